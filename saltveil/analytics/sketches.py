@@ -70,7 +70,8 @@ def frequent_products(items: DataFrame, share: float = 0.002) -> DataFrame:
     partial = items.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"), F.count("*").alias("lines")
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, a constant group is never asked to merge no sketches at all, which fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("total_lines")
     )
     estimates = merged.selectExpr(

@@ -1,10 +1,14 @@
 """Answering an analyst's SQL over the published curated zone."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from saltveil.errors import StatementRefused, StorageError
 from saltveil.sources.zone import Zone
 
+# Plan leaves that read nothing stored: constant rows, and references to the query's own parts.
+SOURCES_WITHOUT_STORAGE = {"LocalRelation", "OneRowRelation", "Range", "CTERelationRef", "UnionLoopRef"}
+
 
 def run_statement(spark: SparkSession, curated: str, statement: str) -> DataFrame:
     """Run one query in which plain table names mean the masked tables of the latest version.
@@ -26,6 +30,19 @@ def run_statement(spark: SparkSession, curated: str, statement: str) -> DataFram
     session.sql(f"CREATE TEMPORARY VIEW _answer AS\n{statement}")
     answer = session.table("_answer")
     published = {file for rows in tables.values() for file in rows.inputFiles()}
-    if not published.issuperset(answer.inputFiles()):
+    if not all(_is_within(source, published) for source in _sources(answer)):
         raise StatementRefused("the statement reads a table outside the curated zone")
     return answer
+
+
+def _sources(query: DataFrame) -> list[JavaObject]:
+    """The leaves of Spark's plan. ``inputFiles`` would overlook subqueries and sources without files."""
+    as_list = getattr(query.sparkSession._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    plan = query._jdf.queryExecution().optimizedPlan()
+    return [leaf for part in (plan, *as_list(plan.subqueriesAll())) for leaf in as_list(part.collectLeaves())]
+
+
+def _is_within(source: JavaObject, published: set[str]) -> bool:
+    if source.nodeName() == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        return published.issuperset(source.relation().inputFiles())
+    return source.nodeName() in SOURCES_WITHOUT_STORAGE

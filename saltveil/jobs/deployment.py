@@ -1,12 +1,15 @@
 """The storage locations that masking jobs work with."""
 
+from dataclasses import asdict
+
 from pyspark.sql import SparkSession
 
 from saltveil.errors import StorageError
+from saltveil.model.policy import Policy
 from saltveil.operators.salts import SaltStore
 from saltveil.plans.scratch import Scratch
 from saltveil.sources.filesystem import Location
-from saltveil.sources.zone import Zone
+from saltveil.sources.zone import Draft, Snapshot, Zone
 
 
 class Deployment:
@@ -43,3 +46,15 @@ class Deployment:
         location = Location(self.spark, raw)
         if location.overlaps(self.private) or location.overlaps(self.curated.root):
             raise StorageError("raw data must lie apart from the private and the curated location")
+
+
+def record_policy(draft: Draft, table: str, policy: Policy) -> None:
+    """Commit a curated table's policy along with it, so that later jobs know whose salts it uses."""
+    draft.marks[f"policy:{table}"] = asdict(policy)
+
+
+def hashed_tables(curated: Snapshot, entity: str) -> dict[str, Policy]:
+    """The published tables that hold hashes under the entity's salts, with their policies."""
+    recorded = {table: curated.marks.get(f"policy:{table}") for table in curated.tables}
+    policies = {table: Policy.from_dict(settings) for table, settings in recorded.items() if settings}
+    return {table: policy for table, policy in policies.items() if policy.hash and policy.entity == entity}

@@ -1,6 +1,5 @@
 """Erasing people: without their salt, their pseudonyms can never be computed again."""
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.errors import AuditFailed
-from saltveil.jobs.deployment import Deployment
+from saltveil.jobs.deployment import Deployment, hashed_tables
 from saltveil.jobs.merge import CUSTOMER_CHANGES
 from saltveil.model.shop import DELETE_OP
 from saltveil.operators.changes import latest_per_key
@@ -46,15 +45,19 @@ def deleted_customers(feed: DataFrame) -> DataFrame:
     return last.where(F.col("op") == DELETE_OP).select("customer_id")
 
 
-def erase(deployment: Deployment, ids: DataFrame, hashed_tables: Sequence[str], entity: str = "customer_id") -> Erasure:
-    """Remove the salts of ``ids`` and their rows in the named curated tables, old versions included.
+def erase(deployment: Deployment, ids: DataFrame, entity: str = "customer_id") -> Erasure:
+    """Remove the salts of ``ids`` and their rows in every hashed table, old versions included.
+
+    Rows without a hash stay. So do those of a table that does not show the id, which nothing can
+    link to the person once the salt is gone.
 
     Superseded files are deleted if this run wrote them. The library deletes nothing else, so files
     left by earlier runs are returned for whoever manages the storage. No version in use needs them.
     """
     store = deployment.salts(entity)
     private, curated = store.zone.draft(), deployment.curated.draft()
-    places = [(private, SALTS), *[(curated, table) for table in hashed_tables]]
+    tables = [table for table, policy in hashed_tables(curated, entity).items() if entity in policy.keep]
+    places = [(private, SALTS), *[(curated, table) for table in tables]]
 
     with Scratch(deployment.spark) as scratch:
         erased = scratch.hold(ids.select(entity).dropna().distinct())

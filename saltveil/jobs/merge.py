@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.jobs.deployment import Deployment
+from saltveil.jobs.deployment import Deployment, record_policy
 from saltveil.model.shop import DELETE_OP, SHOP_POLICIES
 from saltveil.operators.changes import ChangeTarget
 from saltveil.operators.intake import BAD_DATE, MISSING_VALUE, as_orders, first_fault
@@ -66,7 +66,9 @@ def customer_changes(feed: DataFrame) -> DataFrame:
 
 def apply_customer_changes(draft: Draft, store: SaltStore, feed: DataFrame) -> None:
     """A customer keeps their salt through updates and deletes, so an unchanged email keeps its hash."""
+    policy = SHOP_POLICIES["customers"]
+    record_policy(draft, CUSTOMER_CHANGES.table, policy)
     with Scratch(draft.zone.spark) as scratch:
         changes = scratch.hold(CUSTOMER_CHANGES.unapplied(draft, customer_changes(feed)))
         present = changes.where(F.col("op") != DELETE_OP)
-        CUSTOMER_CHANGES.apply(draft, changes, curate(present, SHOP_POLICIES["customers"], store.salts_for(present)))
+        CUSTOMER_CHANGES.apply(draft, changes, curate(present, policy, store.salts_for(present)))

@@ -11,7 +11,7 @@ from saltveil.audits.leaks import leaked_cells
 from saltveil.errors import AuditFailed
 from saltveil.functions.columns import top_level
 from saltveil.functions.hashing import HASH_DIGITS, is_hex
-from saltveil.jobs.deployment import Deployment
+from saltveil.jobs.deployment import Deployment, record_policy
 from saltveil.model.policy import SALT, Policy
 from saltveil.model.shop import FORBIDDEN_COLUMNS, SHOP_POLICIES
 from saltveil.operators.changes import ledger_name
@@ -130,6 +130,7 @@ class Release:
         draft = self.deployment.curated.draft()
         for name, folder in self._folders.items():
             draft.promote(name, folder, self.staged[name].schema)
+            record_policy(draft, name, self.policies[name])
             # The table starts afresh, so changes that were merged into the old one may be merged again.
             draft.drop(ledger_name(name))
         return draft.commit()

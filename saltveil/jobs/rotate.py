@@ -8,9 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from saltveil.jobs.deployment import Deployment
-from saltveil.model.policy import Policy
-from saltveil.model.shop import SHOP_POLICIES
+from saltveil.errors import PolicyError
+from saltveil.jobs.deployment import Deployment, hashed_tables
 from saltveil.operators.masking import curate
 from saltveil.operators.salts import SALTS, SaltStore, new_salts, salt_faults
 from saltveil.plans.joins import narrowed_to
@@ -19,27 +18,29 @@ from saltveil.sources.zone import Snapshot
 AWAITING_REHASH = "awaiting_rehash"
 
 
-def rotate_salts(
-    deployment: Deployment,
-    tables: Mapping[str, DataFrame],
-    policies: Mapping[str, Policy] = SHOP_POLICIES,
-    entity: str = "customer_id",
-) -> DataFrame:
+def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: str = "customer_id") -> DataFrame:
     """Replace every malformed or shared salt, and return the ids of the entities concerned.
 
-    ``tables`` are the raw forms of all published tables that are hashed with these salts.
+    ``raw`` must hold the current source of every published table that is hashed with these salts,
+    or hashes would stop matching across tables.
     """
+    draft = deployment.curated.draft()
+    policies = hashed_tables(draft, entity)
+    lacking = sorted(set(policies) - set(raw))
+    if lacking:
+        raise PolicyError(f"a rotation also needs the raw form of: {', '.join(lacking)}")
+
     store = deployment.salts(entity)
     private = replace_unsafe_salts(store)
-    rotated = private.read(AWAITING_REHASH)
-    salts = private.read(SALTS).join(rotated, entity, "left_semi")
-
-    draft = deployment.curated.draft()
-    for name, rows in tables.items():
-        # Entities that the published table does not hold, such as deleted ones, must not return.
-        published = narrowed_to(draft.read(name), rotated, [entity]).select(entity).distinct()
-        rehashed = curate(rows, policies[name], salts.join(published, entity, "left_semi"), name)
-        draft.merge(name, rotated, rehashed)
+    rotated, salts = private.read(AWAITING_REHASH), private.read(SALTS)
+    for name, policy in policies.items():
+        if entity in policy.keep:
+            # Entities that the published table does not hold, such as deleted ones, must not return.
+            published = narrowed_to(draft.read(name), rotated, [entity]).select(entity).distinct()
+            renewed = salts.join(rotated, entity, "left_semi").join(published, entity, "left_semi")
+            draft.merge(name, rotated, curate(raw[name], policy, renewed, name))
+        else:
+            draft.replace(name, curate(raw[name], policy, salts, name))
     draft.commit()
 
     finished = store.zone.draft()

@@ -36,5 +36,6 @@ def segment_customers(shop: Shop, segments: int = 4, seed: int = 1) -> DataFrame
     scaled = [(log - mean) / spread if spread > NO_SPREAD else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
+    # Only the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, solver="row", maxIter=40, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

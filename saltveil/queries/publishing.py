@@ -99,7 +99,7 @@ def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
     raw = {"customers": shop.customers, "orders": shop.orders, "tickets": read_extract(spark, folder, SUPPORT_TICKETS)}
     publish(deployment, raw, {**SHOP_POLICIES, "tickets": TICKET_POLICY}, add_salts=False)
 
-    erasure = erase(deployment, deleted_customers(read_extract(spark, folder, CUSTOMER_FEED)), ["customers", "tickets"])
+    erasure = erase(deployment, deleted_customers(read_extract(spark, folder, CUSTOMER_FEED)))
     erasure.require_complete()
     orders = rows_per_id(erasure.removed.select("customer_id"), orders_left=deployment.curated.read("orders"))
     return erasure.removed.join(orders, "customer_id").selectExpr(

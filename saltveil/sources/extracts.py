@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from saltveil.errors import SchemaDrift
+from saltveil.functions.columns import top_level
 from saltveil.model.shop import SHOP_TABLES, Shop
 from saltveil.model.tables import TableSpec
 from saltveil.sources.filesystem import Location
@@ -17,7 +18,7 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """
     rows = spark.read.schema(spec.ddl).parquet(path)
     require_columns(spark, path, spec)
-    return rows
+    return rows.select(*map(top_level, spec.columns))
 
 
 def require_columns(spark: SparkSession, path: str, spec: TableSpec) -> None:

@@ -59,6 +59,10 @@ class Snapshot:
         stored = narrowed_to(self.read(table), rows, key).select(*map(top_level, key))
         return join_lookup(rows, stored, key, "left_anti").select(*map(top_level, rows.columns))
 
+    def _manifest(self) -> str:
+        tables = {name: {"schema": t.schema.jsonValue(), "parts": sorted(t.parts)} for name, t in self.tables.items()}
+        return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
+
     def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         schema = self.tables[table].schema
         if not parts:
@@ -118,10 +122,9 @@ class Draft(Snapshot):
 
     def commit(self) -> Snapshot:
         """Make every change visible at once. A draft that changed nothing adds no version."""
-        if (self.tables, self.marks) == (self.base.tables, self.base.marks):
+        if self._manifest() == self.base._manifest():
             return self.base
-        tables = {name: {"schema": t.schema.jsonValue(), "parts": t.parts} for name, t in sorted(self.tables.items())}
-        self.zone.manifest(self.version).create_text(json.dumps({"tables": tables, "marks": self.marks}))
+        self.zone.manifest(self.version).create_text(self._manifest())
         return Snapshot(self.zone, self.version, self.tables, self.marks)
 
     def _write(self, table: str, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> int:

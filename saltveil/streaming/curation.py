@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from saltveil.functions.columns import top_level
-from saltveil.jobs.deployment import Deployment
+from saltveil.jobs.deployment import Deployment, record_policy
 from saltveil.jobs.merge import CUSTOMER_CHANGES, apply_customer_changes, customer_changes, quarantine_records
 from saltveil.model.policy import Policy
 from saltveil.model.shop import CUSTOMER_FEED, ORDER_INBOX, SHOP_POLICIES
@@ -39,6 +39,7 @@ def start_curation(deployment: Deployment, arrivals: Arrivals, feed: TableSpec,
         store.verify()
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        record_policy(draft, feed.name, policy)
         draft.append(feed.name, curate(batch, policy, store.salts_for(batch) if store else None, feed.name))
 
     return start_batches(stream.select(*map(top_level, policy.inputs)), arrivals, deployment.curated, feed.name, apply)

@@ -5,8 +5,10 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
@@ -66,5 +68,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def crashing(owner: type, method: str) -> Iterator[None]:
+    """Make a method fail as if the process had died there, and expect the block to reach it."""
+    with patch.object(owner, method, side_effect=RuntimeError("crash")), pytest.raises(Exception, match="crash"):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
