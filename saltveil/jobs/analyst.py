@@ -19,6 +19,8 @@ def run_statement(spark: SparkSession, curated: str, statement: str) -> DataFram
     """
     session = spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
+    # Analysts should not have to know which keys are hot.
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     version = Zone(session, curated).current()
     if not version.tables:
         raise StorageError(f"nothing is published at {curated}")

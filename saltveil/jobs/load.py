@@ -14,7 +14,7 @@ from saltveil.functions.columns import first_label
 from saltveil.model.shop import SHOP_TABLES
 from saltveil.model.tables import TableSpec
 from saltveil.operators.admission import conflicting_batches
-from saltveil.operators.constraints import require_keys_and_values
+from saltveil.operators.constraints import orphans, require_keys_and_values
 from saltveil.operators.intake import (
     BAD_DATE,
     BAD_STATUS,
@@ -28,12 +28,13 @@ from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import labelled, union_all
 from saltveil.plans.joins import flag_known, join_lookup, narrowed_to
 from saltveil.plans.scratch import Scratch
-from saltveil.sources.zone import Draft, Zone
+from saltveil.sources.zone import Draft, Snapshot, Zone
 
 BATCH_OUTCOMES = "order_batch_outcomes"
 REJECTED_BATCHES = "rejected_order_batches"
 RECORD_OUTCOMES = "order_record_outcomes"
 REJECTED_RECORDS = "rejected_order_records"
+ROW_COUNTS = ["rows_read", "rows_stored", "rows_set_aside"]
 
 
 def set_aside_name(table: str) -> str:
@@ -55,34 +56,38 @@ def replace_tables(
         draft.drop(table)
 
     concurrently(zone.spark, *[partial(draft.replace, n, tables[n]) for n, spec in specs.items() if not spec.parents])
-    for name, spec in specs.items():
-        if spec.parents:
-            _store_children(draft, tables[name], spec)
-    loaded = draft.commit()
-
-    measures = ("rows_read", "rows_stored", "rows_set_aside")
-    counted = []
-    for name in specs:
-        parts = [tables[name], *[loaded.read(part) for part in (name, set_aside_name(name)) if part in loaded]]
-        counted += [labelled(rows.select(), table_name=name, measure=measure) for measure, rows in zip(measures, parts)]
-    per_table = union_all(counted).groupBy("table_name")
-    counts = per_table.agg(*[F.count_if(F.col("measure") == measure).alias(measure) for measure in measures])
-    every_table = zone.spark.range(1).select(F.explode(F.lit(list(specs))).alias("table_name"))
-    return every_table.join(counts, "table_name", "left").fillna(0)
-
-
-def _store_children(draft: Draft, rows: DataFrame, spec: TableSpec) -> None:
-    flagged, faults = rows, {}
-    for column, parent in spec.parents.items():
-        flag = f"known_{column}"
-        flagged = flag_known(flagged, draft.read(parent), column, flag, spread_by=spec.key, skew_from=rows)
-        faults[f"unknown_{column}"] = F.col(column).isNotNull() & ~F.col(flag)
-    judged = flagged.select(*rows.columns, first_label(faults).alias("reason")).persist()
-    try:
-        draft.replace(spec.name, judged.where("reason IS NULL").drop("reason"))
-        draft.replace(set_aside_name(spec.name), judged.where("reason IS NOT NULL"))
-    finally:
-        judged.unpersist()
+    with Scratch(zone.spark) as scratch:
+        for name, spec in specs.items():
+            if spec.parents:
+                _store_children(draft, tables[name], spec, scratch)
+    return _row_counts({name: tables[name] for name in specs}, draft.commit())
+
+
+def _store_children(draft: Draft, rows: DataFrame, spec: TableSpec, scratch: Scratch) -> None:
+    """The keys without a parent are found first. They are usually few, so the rows need no shuffle."""
+
+    def dangling(column: str) -> DataFrame:
+        missing = orphans(rows, draft.read(spec.parents[column]), column)
+        return scratch.hold(missing.select(F.col("missing_id").alias(column)))
+
+    flagged, spark = rows, rows.sparkSession
+    for column, keys in zip(spec.parents, concurrently(spark, *[partial(dangling, c) for c in spec.parents])):
+        flagged = flag_known(flagged, keys, column, f"unknown_{column}", spread_by=spec.key, skew_from=rows)
+    reason = first_label({f"unknown_{column}": F.col(f"unknown_{column}") for column in spec.parents})
+    judged = flagged.select(*rows.columns, reason.alias("reason"))
+    concurrently(
+        spark,
+        lambda: draft.replace(spec.name, judged.where("reason IS NULL").drop("reason")),
+        lambda: draft.replace(set_aside_name(spec.name), judged.where("reason IS NOT NULL")),
+    )
+
+
+def _row_counts(tables: Mapping[str, DataFrame], loaded: Snapshot) -> DataFrame:
+    counts = []
+    for name, rows in tables.items():
+        parts = [rows, *[loaded.read(part) for part in (name, set_aside_name(name)) if part in loaded]]
+        counts += [labelled(part.groupBy().count(), table_name=name, measure=m) for m, part in zip(ROW_COUNTS, parts)]
+    return union_all(counts).groupBy("table_name").pivot("measure", ROW_COUNTS).sum("count").fillna(0)
 
 
 def append_batches(zone: Zone, inbox: DataFrame, customers: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def recommend_products(shop: Shop, cutoff: date, k: int = 5) -> DataFrame:
     )
     affinities = scratch.hold(_affinities(purchases, customers, products))
     groups = _taste_groups(affinities, scratch)
-    shelves = scratch.hold(_shelves(affinities, groups, products, all_customers["count"]))
+    bought = join_lookup(affinities, groups, "customer_id", spread_by=["product_id"])
+    counts = scratch.hold(bought.groupBy("taste", "product_id", "buyers").agg(F.count("*").alias("group_buyers")))
+    shelves = scratch.hold(_shelves(counts, groups, products, all_customers["count"]))
 
     slots = _slots_to_look_at(customers.join(groups, "customer_id"), shelves, all_products["count"], k, groups)
     offers = join_lookup(slots, shelves.drop("taste"), "slot", spread_by=["customer_id"])
@@ -82,13 +84,11 @@ def _taste_groups(affinities: DataFrame, scratch: Scratch) -> DataFrame:
     return groups
 
 
-def _shelves(affinities: DataFrame, groups: DataFrame, products: DataFrame, all_customers: int) -> DataFrame:
+def _shelves(counts: DataFrame, groups: DataFrame, products: DataFrame, all_customers: int) -> DataFrame:
     """The products of the whole shop and then of each group, best first, in consecutive slots."""
     shop_share = F.try_divide("buyers", F.lit(all_customers))
-    bought = join_lookup(affinities, groups, "customer_id", spread_by=["product_id"])
-    counts = bought.groupBy("taste", "product_id", "buyers").agg(F.count("*").alias("group_buyers"))
     members = groups.groupBy("taste").agg(F.count("*").alias("members"))
-    counts = join_lookup(counts, members, "taste", spread_by=["product_id"], skew_from=groups)
+    counts = join_lookup(counts, members, "taste", spread_by=["product_id"])
     group_share = (F.col("group_buyers") + PRIOR_MEMBERS * shop_share) / (F.col("members") + PRIOR_MEMBERS)
 
     scored = counts.select("taste", "product_id", group_share.alias("score")).unionByName(

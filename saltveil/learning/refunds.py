@@ -39,13 +39,17 @@ def score_refund_risk(curated: Shop, cutoff: date) -> DataFrame:
 
     evidence = _evidence(base_rate)
     described = joined.select("order_id", *flags, *[value.alias(name) for name, value in evidence.items()])
-    stored = Scratch(described.sparkSession).hold(described)
-    examples = FeatureHasher(inputCols=list(evidence), outputCol="features", numFeatures=FEATURES).transform(stored)
+    scratch = Scratch(described.sparkSession)
+    stored = scratch.hold(described)
+    hasher = FeatureHasher(inputCols=list(evidence), outputCol="features", numFeatures=FEATURES)
 
-    training = examples.where("training").withColumn("label", F.col("refunded").cast("double"))
-    # Reweighted least squares needs a handful of passes over the orders, where gradient descent needs dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01, predictionCol="refund_score")
-    scored = regression.fit(training).transform(examples.where("NOT training"))
+    # Orders with equal evidence become one weighted example, so the fit does not grow with their number.
+    label = F.col("refunded").cast("double").alias("label")
+    examples = scratch.hold(hasher.transform(stored.where("training").groupBy(label, *evidence).count()))
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=0.001, tol=0.01, predictionCol="refund_score"
+    ).fit(examples)
+    scored = model.transform(hasher.transform(stored.where("NOT training")))
     return scored.select("order_id", "refunded", "refund_score")
 
 
@@ -57,7 +61,7 @@ def _evidence(base_rate: float) -> dict[str, Column]:
     refunds = F.coalesce("refunds", F.lit(0)) - own_refund + PRIOR_ORDERS * base_rate
     orders = F.coalesce("orders", F.lit(0)) - own_order + PRIOR_ORDERS
     return {
-        "refund_log_odds": F.log(refunds / (orders - refunds)),
+        "refund_log_odds": F.round(4 * F.log(refunds / (orders - refunds))) / 4,
         "region": comparable_text(F.col("region")),
         "notes_band": _band(F.col("notes_len"), per_doubling=2),
         "value_band": _band(F.col("value"), per_doubling=0.5),

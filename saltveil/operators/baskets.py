@@ -10,6 +10,7 @@ filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data C
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saltveil.plans.frames import union_all
 from saltveil.plans.joins import join_lookup, shuffle_partitions
 from saltveil.plans.scratch import Scratch
 
@@ -41,7 +42,8 @@ def recurring_pairs(contents: DataFrame, min_baskets: int, block_items: int = BL
     listed = listed.where("aside IS NULL OR NOT array_contains(aside, basket)").select("basket", "item")
     blocks = scratch.hold(_blocks(listed, big, block_items))
     meetings = meetings.unionByName(_pairs_within(blocks)).unionByName(_pairs_between(blocks))
-    return _with_baskets_set_aside(_counted(meetings, "met"), aside, big, min_baskets, scratch)
+    candidates = scratch.hold(_counted(meetings, "baskets"))
+    return _with_baskets_set_aside(candidates, aside, blocks).where(F.col("baskets") >= min_baskets)
 
 
 def _counted(pairs: DataFrame, name: str) -> DataFrame:
@@ -75,21 +77,25 @@ def _pairs_between(blocks: DataFrame) -> DataFrame:
     return _ordered(halves.selectExpr("one", "explode(later_items) AS other"))
 
 
-def _with_baskets_set_aside(
-    candidates: DataFrame, aside: DataFrame, big: DataFrame, min_baskets: int, scratch: Scratch
-) -> DataFrame:
-    """Complete each candidate's count with the shared baskets that either item has set aside."""
-    candidates = stored = scratch.hold(candidates)
-    for item in PAIR:
-        others = [column for column in PAIR if column != item]
-        candidates = join_lookup(candidates, aside.toDF(item, f"{item}_aside"), item, spread_by=others, skew_from=stored)
-    probes = candidates.selectExpr(
+def _with_baskets_set_aside(candidates: DataFrame, aside: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Complete each candidate's count with the shared baskets that either item has set aside.
+
+    A basket that both have set aside plainly holds both. One that only one of them has set aside
+    counts if the other is listed in it.
+    """
+    marked = candidates
+    for item, other in (PAIR, reversed(PAIR)):
+        lookup = aside.toDF(item, f"{item}_aside")
+        marked = join_lookup(marked, lookup, item, spread_by=[other], skew_from=candidates)
+    by_both = marked.selectExpr(*PAIR, "size(array_intersect(item_a_aside, item_b_aside)) AS baskets")
+    probes = marked.selectExpr(
         *PAIR,
         """inline(concat(
-            transform(item_a_aside, id -> struct(id AS basket, item_b AS item)),
+            transform(array_except(item_a_aside, item_b_aside), id -> struct(id AS basket, item_b AS item)),
             transform(array_except(item_b_aside, item_a_aside), id -> struct(id AS basket, item_a AS item))
         ))""",
     )
-    shared = join_lookup(probes, big.select("basket", "item"), ["basket", "item"], "left_semi", spread_by=PAIR)
-    totals = stored.join(_counted(shared, "unmet"), PAIR, "left").selectExpr(*PAIR, "met + coalesce(unmet, 0) AS baskets")
-    return totals.where(F.col("baskets") >= min_baskets)
+    listed = blocks.selectExpr("basket", "explode(items) AS item")
+    by_one = join_lookup(probes, listed, ["basket", "item"], "left_semi", spread_by=PAIR)
+    parts = union_all([candidates, by_both.where("baskets > 0"), by_one.selectExpr(*PAIR, "1 AS baskets")])
+    return parts.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))

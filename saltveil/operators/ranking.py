@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltveil.plans.frames import literal_frame
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, shuffle_partitions
 from saltveil.plans.scratch import Scratch
 
 
@@ -59,5 +59,6 @@ def _with_preceding(rows: DataFrame, order_by: list[Column], weight: Column, wit
         reached[tuple(group)] += total
 
     so_far = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranges.join(F.broadcast(literal_frame(rows.sparkSession, offsets, totals.schema)), ["_range", *within])
+    starts = F.broadcast(literal_frame(rows.sparkSession, offsets, totals.schema))
+    placed = ranges.repartitionById(shuffle_partitions(rows), "_range").join(starts, ["_range", *within])
     return placed.select(*rows.columns, (F.col("_offset") + F.sum(weight).over(so_far) - weight).alias("_preceding"))
