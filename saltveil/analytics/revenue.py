@@ -37,7 +37,8 @@ def period_summary(shop: Shop, start: date, end: date) -> DataFrame:
     """The number of orders in a period, with or without lines, and their total value."""
     orders = orders_between(shop.orders, start, end).select("order_id")
     values = order_values(shop, items=items_of(orders, shop.order_items))
-    return orders.join(values, "order_id", "left").agg(F.count("*").alias("orders"), total("value").alias("order_value"))
+    valued = orders.join(values, "order_id", "left")
+    return valued.agg(F.count("*").alias("orders"), total("value").alias("order_value"))
 
 
 def monthly_summary(shop: Shop) -> DataFrame:
@@ -62,11 +63,10 @@ def revenue_rollup(shop: Shop) -> DataFrame:
     An order has one customer and a customer one region. Counting at the order and then at the
     customer grain therefore gives exact distinct counts from plain sums.
     """
+    order = ["order_id", "customer_id"]
     per_order = (
         completed_order_values(shop, "category")
-        .groupingSets(
-            [["order_id", "customer_id", "category"], ["order_id", "customer_id"]], "order_id", "customer_id", "category"
-        )
+        .groupingSets([[*order, "category"], order], *order, "category")
         .agg(total("value").alias("value"), (F.grouping("category") == 0).alias("by_category"))
     )
     category = ["category", "by_category"]

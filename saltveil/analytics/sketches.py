@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.analytics.lines import completed_order_values
+from saltveil.functions.columns import any_of
 from saltveil.functions.dates import order_month
 from saltveil.model.shop import Shop
-from saltveil.plans.joins import shuffle_partitions
+from saltveil.plans.joins import join_lookup, shuffle_partitions
+from saltveil.plans.scratch import Scratch
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of about 0.8%.
 HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The quantile sketch holds doubles, which lose cents from this amount on.
+EXACT_IN_A_DOUBLE = 10**13
 # Frequent-item sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
 
@@ -49,15 +53,18 @@ def active_customers(daily: DataFrame, days: int = 30) -> DataFrame:
 
 
 def order_value_quantiles(shop: Shop, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
-    """Estimated quantiles of completed order value per month.
-
-    The sketch holds doubles, so an estimate is exactly one of the order values up to 15 digits.
-    """
+    """Estimated quantiles of completed order value per month. Each is one of the month's values."""
+    values = completed_order_values(shop).select(order_month(), "value")
     estimates = F.percentile_approx("value", list(quantiles.values()), QUANTILE_ACCURACY)
-    months = completed_order_values(shop).groupBy(order_month())
-    summary = months.agg(F.count("*").alias("orders"), estimates.alias("estimates"))
-    named = [F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)]
-    return summary.select("order_month", "orders", *named)
+    named = [estimates[index].alias(name) for index, name in enumerate(quantiles)]
+    inexact = any_of(F.abs(name) >= EXACT_IN_A_DOUBLE for name in quantiles)
+    summary, found = Scratch(values.sparkSession).measure(
+        values.groupBy("order_month").agg(F.count("*").alias("orders"), *named), inexact=F.count_if(inexact)
+    )
+    if not found["inexact"]:
+        return summary
+    nearest = [F.min_by("value", F.abs(F.col("value") - F.col(name))).alias(name) for name in quantiles]
+    return join_lookup(values, summary, "order_month").groupBy("order_month", "orders").agg(*nearest)
 
 
 def frequent_products(items: DataFrame, share: float = 0.002) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.functions.columns import sorted_list
+from saltveil.functions.columns import first_label, sorted_list
 from saltveil.model.catalog import (
     BASE_TABLE,
     CURATED_ROLE,
@@ -64,9 +64,8 @@ def raw_access(catalog: DataFrame, grants: DataFrame, members: DataFrame, role:
     tables = raw_selects(catalog, held).groupBy(*TABLE_KEY, "zone").agg(sorted_list(F.col("grantee")).alias("grantees"))
     schema = ["database_id", "table_schema"]
     usable = held.where("privilege_type = 'USAGE' AND table_name IS NULL").select(*schema).distinct()
-    flagged = join_lookup(
-        tables, usable.withColumn("schema_usage", F.lit(True)), schema, "left", spread_by=["table_name"], skew_from=grants
-    )
+    usable = usable.withColumn("schema_usage", F.lit(True))
+    flagged = join_lookup(tables, usable, schema, "left", spread_by=["table_name"], skew_from=grants)
     return flagged.fillna(False, "schema_usage")
 
 
@@ -95,7 +94,7 @@ def grant_plan(catalog: DataFrame, grants: DataFrame, scopes: Mapping[str, str]
     )
     present = grants.where(F.col("grantee").isin(*scopes)).withColumnRenamed("grantee", "role_name")
     sides = wanted.unionByName(present.withColumn("wanted", F.lit(False))).groupBy(*privilege)
-    compared = sides.agg(F.expr("CASE WHEN every(wanted) THEN 'grant' WHEN NOT any(wanted) THEN 'revoke' END AS action"))
+    compared = sides.agg(first_label({"grant": F.bool_and("wanted"), "revoke": ~F.bool_or("wanted")}).alias("action"))
     databases = catalog.select("database_id").distinct()
     return join_lookup(
         compared.where("action IS NOT NULL"), databases, "database_id", spread_by=privilege, skew_from=grants

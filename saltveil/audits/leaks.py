@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from saltveil.functions.columns import any_of, top_level
 from saltveil.functions.hashing import match_key
-from saltveil.functions.text import ascii_lower, comparable_text
+from saltveil.functions.text import ascii_lower, comparable_text, texts_within
 from saltveil.model.shop import CONTACT_COLUMNS
 from saltveil.plans.frames import labelled, literal_frame, union_all
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, narrowed_to
 
 
 def text_cells(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
-    """The non-null cells of text columns, as ``keys``, ``column_name`` and a matchable ``value``."""
-    matchable = rows.select(*keys, *[match_key(top_level(column)).alias(column) for column in columns])
-    return matchable.unpivot(list(keys), None, "column_name", "value").where("value IS NOT NULL")
+    """The non-null texts in ``columns``, nested ones too, as ``keys``, ``column_name`` and a matchable ``value``."""
+    texts = [texts_within(top_level(column), rows.schema[column].dataType).alias(column) for column in columns]
+    per_column = rows.select(*keys, *texts).unpivot(list(keys), None, "column_name", "value")
+    cells = per_column.withColumn("value", F.explode("value")).where("value IS NOT NULL")
+    return cells.withColumn("value", match_key(F.col("value")))
 
 
 def sensitive_values(*sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
@@ -54,7 +56,8 @@ def contact_index(customers: DataFrame) -> DataFrame:
 
 def leak_alerts(rows: DataFrame, key: str, watched: Sequence[str], contacts: DataFrame) -> DataFrame:
     """One alert per key, watched column and kind of value in the ``contact_index`` that the cell equals."""
-    found = join_lookup(text_cells(rows, watched, key), contacts, "value")
+    cells = text_cells(rows, watched, key)
+    found = join_lookup(cells, narrowed_to(contacts, cells, ["value"]), "value")
     return found.select(key, "column_name", "value_kind", "matching_customers").distinct()
 
 

@@ -4,12 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.functions.columns import any_of, first_label
-from saltveil.model.catalog import BASE_TABLE, COLUMN_KEY, CURATED_SCHEMA, NOT_SENSITIVE, PRIVATE_SCHEMA, RAW_SCHEMA
+from saltveil.model.catalog import (
+    BASE_TABLE,
+    COLUMN_KEY,
+    CURATED_SCHEMA,
+    NOT_SENSITIVE,
+    PRIVATE_SCHEMA,
+    RAW_SCHEMA,
+    TABLE_KEY,
+)
 from saltveil.model.shop import FORBIDDEN_COLUMNS
 from saltveil.operators.graph import shortest_paths
 from saltveil.plans.joins import join_lookup
 
 CURATED_COLUMN = ["database_id", "view_name", "view_column"]
+BASE_COLUMN = [
+    "target.table_schema AS base_schema",
+    "target.table_name AS base_table",
+    "target.column_name AS base_column",
+]
 TREATMENTS = ("keep", "hash", "length")
 
 
@@ -50,9 +63,7 @@ def _at_base_columns(paths: DataFrame, catalog: DataFrame) -> DataFrame:
     base = catalog.where(F.col("table_type") == BASE_TABLE).select(F.struct(*COLUMN_KEY).alias("target"), "sensitivity")
     return _named_origin(
         join_lookup(paths, base, "target", spread_by=["origin"]),
-        "target.table_schema AS base_schema",
-        "target.table_name AS base_table",
-        "target.column_name AS base_column",
+        *BASE_COLUMN,
         "hops",
         "marked AS in_clear",
         "sensitivity",
@@ -97,6 +108,31 @@ def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
     return policies.select("database_id", "view_name", "base.*", *TREATMENTS, "status")
 
 
+def exposure_through_views(views: DataFrame, catalog: DataFrame, held: DataFrame) -> DataFrame:
+    """The sensitive base columns that a role reads in the clear through a live view of any schema.
+
+    ``held`` is the role's ``held_privileges``. A view runs with its owner's rights, so one grant on
+    a reporting view is enough, and an audit of the grants on base tables sees nothing of it.
+    """
+    live = catalog.where(F.col("table_type") != BASE_TABLE).select(*COLUMN_KEY)
+    selectable = held.where("privilege_type = 'SELECT'").select(*TABLE_KEY).distinct()
+    readable = join_lookup(live, selectable, TABLE_KEY, "left_semi", spread_by=["column_name"])
+    sensitive = catalog.where((F.col("table_type") == BASE_TABLE) & (F.col("sensitivity") != NOT_SENSITIVE))
+
+    paths = shortest_paths(_column_links(views).where("marked"))
+    bases = sensitive.select(F.struct(*COLUMN_KEY).alias("target"), "sensitivity")
+    leaking = join_lookup(paths, bases, "target", spread_by=["origin"])
+    origins = readable.select(F.struct(*COLUMN_KEY).alias("origin"))
+    return join_lookup(leaking, origins, "origin", "left_semi", spread_by=["target"], skew_from=paths).selectExpr(
+        "origin.database_id",
+        "origin.table_schema AS view_schema",
+        "origin.table_name AS view_name",
+        "origin.column_name AS view_column",
+        *BASE_COLUMN,
+        "sensitivity",
+    )
+
+
 def cascade_impact(views: DataFrame, schema: str = RAW_SCHEMA) -> DataFrame:
     """The views elsewhere that dropping ``schema`` would take along.
 

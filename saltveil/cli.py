@@ -16,7 +16,6 @@ from saltveil.jobs import analyst, clone, erase, gate, load, merge, publish, rol
 from saltveil.jobs.deployment import Deployment
 from saltveil.model import catalog, shop
 from saltveil.model.policy import Policy
-from saltveil.plans.scratch import Scratch
 from saltveil.queries.index import all_queries
 from saltveil.session import build_session
 from saltveil.sources.extracts import extract_path, read_evolving, read_extract, read_shop, read_table
@@ -53,6 +52,7 @@ OPTIONS = {
     "--arrivals": {"required": True, "help": "folder with one <feed>.parquet folder per feed"},
     "--progress": {"required": True, "help": "this job's checkpoint folder, on shared storage"},
     "--every": {"help": "time between batches, such as '1 minute'; otherwise catch up and stop"},
+    "zone": {"help": "location of a zone"},
     "statement": {"help": "one SQL query"},
     "stream": {"choices": STREAMS},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
@@ -78,6 +78,10 @@ def _contact_values(spark: SparkSession, args: Namespace) -> DataFrame:
     return sensitive_values((read_shop(spark, args.raw).customers, shop.CONTACT_COLUMNS))
 
 
+def _named_tables(spark: SparkSession, arguments: Sequence[str]) -> dict[str, DataFrame]:
+    return {name: read_evolving(spark, path) for name, path in (argument.split("=", 1) for argument in arguments)}
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -133,9 +137,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 @command("rollout", "--table", "--policy", "--raw", "--private", "--curated", "--approve")
 def _rollout(spark: SparkSession, args: Namespace) -> None:
     """Dry-run a policy on a table of your own, and publish it if it passes and you approve."""
-    name, path = args.table.split("=", 1)
+    ((name, rows),) = _named_tables(spark, [args.table]).items()
     policy = Policy.from_dict(json.loads(args.policy.read_text()))
-    rows, sensitive = read_evolving(spark, path), _contact_values(spark, args)
+    sensitive = _contact_values(spark, args)
     result = rollout.roll_out(_deployment(spark, args), name, rows, policy, sensitive, lambda _: args.approve)
     print(json.dumps(result._asdict()))
     if result.outcome in ("drift", "leak"):
@@ -147,7 +151,7 @@ def _publish_drafts(spark: SparkSession, args: Namespace) -> None:
     """Publish every table of one database under the policy that its drafted views amount to."""
     exports = [read_extract(spark, args.catalog, spec) for spec in (catalog.VIEW_COLUMNS, catalog.CATALOG_COLUMNS)]
     drafts = drafted_policies(*[rows.where(rows.database_id == args.database) for rows in exports])
-    tables = {name: read_evolving(spark, path) for name, path in (table.split("=", 1) for table in args.tables)}
+    tables = _named_tables(spark, args.tables)
     outcomes = rollout.publish_drafts(_deployment(spark, args), drafts, tables, _contact_values(spark, args))
     outcomes.show(outcomes.count(), truncate=False)
     if not outcomes.where("outcome IN ('drift', 'leak', 'audit_failed')").isEmpty():
@@ -169,8 +173,8 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> None:
 @command("rotate-salts", "--raw", "--private", "--curated", "--others")
 def _rotate_salts(spark: SparkSession, args: Namespace) -> None:
     """Replace malformed and shared salts, and re-hash the rows that used them."""
-    others = {name: read_evolving(spark, path) for name, path in (table.split("=", 1) for table in args.others)}
-    rotated = rotate.rotate_salts(_deployment(spark, args), {"customers": read_shop(spark, args.raw).customers, **others})
+    raw = {"customers": read_shop(spark, args.raw).customers, **_named_tables(spark, args.others)}
+    rotated = rotate.rotate_salts(_deployment(spark, args), raw)
     print(f"rotated {rotated.count()} salts")
 
 
@@ -181,6 +185,13 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erase.erase(_deployment(spark, args), deleted).require_complete()
 
 
+@command("superseded", "zone")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the files and folders that a zone's latest version does not use. Nothing is deleted."""
+    for path in Zone(spark, args.zone).superseded():
+        print(path)
+
+
 @command("monthly-revenue", "--raw", "--inbox", "--target")
 def _monthly_revenue(spark: SparkSession, args: Namespace) -> None:
     """Refresh the stored monthly revenue for an inbox, after building it if there is none."""
@@ -227,13 +238,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one streaming job. The two monitors write to the private location."""
     deployment, raw = _deployment(spark, args), read_shop(spark, args.raw)
     arrivals = Arrivals(args.arrivals, args.progress, every=args.every)
-    monitor = Zone(spark, str(deployment.private / "monitors" / args.stream))
+    curated, monitor = deployment.curated, Zone(spark, str(deployment.private / "monitors" / args.stream))
     starters = {
         "tickets": lambda: curation.start_curation(deployment, arrivals, shop.SUPPORT_TICKETS, shop.TICKET_POLICY),
         "customers": lambda: curation.start_customer_changes(deployment, arrivals),
         "orders": lambda: curation.start_order_intake(deployment, arrivals, raw.customers),
-        "category-revenue": lambda: totals.start_category_revenue(deployment.curated, arrivals, raw.orders, raw.products),
-        "order-totals": lambda: totals.start_order_totals(deployment.curated, arrivals, raw.products),
+        "category-revenue": lambda: totals.start_category_revenue(curated, arrivals, raw.orders, raw.products),
+        "order-totals": lambda: totals.start_order_totals(curated, arrivals, raw.products),
         "intake-monitor": lambda: monitors.start_intake_monitor(monitor, arrivals),
         "leak-monitor": lambda: monitors.start_leak_monitor(
             monitor, arrivals, shop.SUPPORT_TICKETS, shop.WATCHED_TICKET_COLUMNS, contact_index(raw.customers).persist()

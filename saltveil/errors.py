@@ -27,7 +27,11 @@ class AuditFailed(SaltveilError):
 
 
 class StorageError(SaltveilError):
-    """A location cannot be used as asked, or another writer changed it meanwhile."""
+    """A location cannot be used as asked."""
+
+
+class WriteConflict(StorageError):
+    """Another job changed the same table first. Nothing was committed, and the job can be run again."""
 
 
 class StatementRefused(SaltveilError):

@@ -1,9 +1,10 @@
-"""Comparable forms of contact details. Hashing never uses these: it takes values as stored."""
+"""Text as audits and matching see it. Hashing never uses these: it takes values as stored."""
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 
 def ascii_lower(text: Column) -> Column:
@@ -19,3 +20,23 @@ def comparable_text(text: Column) -> Column:
 def comparable_phone(phone: Column) -> Column:
     """The digits of a phone number. Null if it has none."""
     return F.nullif(F.regexp_replace(phone, "[^0-9]", ""), F.lit(""))
+
+
+def texts_within(value: Column, data_type: DataType) -> Column:
+    """Every text in a value, however deep in structs, arrays and maps, as one array that is never null."""
+    nothing = F.array().cast("array<string>")
+    if isinstance(data_type, StringType):
+        return F.array(value)
+    if isinstance(data_type, StructType):
+        return F.concat(nothing, *[texts_within(value[field.name], field.dataType) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        nested = F.transform(value, lambda element: texts_within(element, data_type.elementType))
+        return F.coalesce(F.flatten(nested), nothing)
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return texts_within(F.map_entries(value), ArrayType(entry))
+    return nothing
+
+
+def may_hold_text(data_type: DataType) -> bool:
+    return isinstance(data_type, StringType | StructType | ArrayType | MapType)

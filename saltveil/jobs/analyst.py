@@ -18,6 +18,9 @@ def run_statement(spark: SparkSession, curated: str, statement: str) -> DataFram
     mistakes; the barrier against a hostile analyst is storage access to the curated zone only.
     """
     session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     # Analysts should not have to know which keys are hot.
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")

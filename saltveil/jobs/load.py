@@ -31,6 +31,7 @@ from saltveil.plans.scratch import Scratch
 from saltveil.sources.zone import Draft, Snapshot, Zone
 
 BATCH_OUTCOMES = "order_batch_outcomes"
+BATCHED_RECORDS = "order_batch_records"
 REJECTED_BATCHES = "rejected_order_batches"
 RECORD_OUTCOMES = "order_record_outcomes"
 REJECTED_RECORDS = "rejected_order_records"
@@ -95,11 +96,13 @@ def append_batches(zone: Zone, inbox: DataFrame, customers: DataFrame) -> DataFr
 
     A batch's ``outcome`` is the first that applies: ``invalid`` (a record lacks a value, a real date
     or a known customer), ``repeated_key``, ``key_conflict`` (with a stored order or an earlier loaded
-    batch), else ``loaded``. Batches judged in an earlier run are skipped. Returns all outcomes so far.
+    batch), else ``loaded``. Records seen in an earlier run are skipped, and a new one whose batch was
+    judged then is rejected as ``late``. Returns all outcomes so far.
     """
     draft = zone.draft()
     with Scratch(zone.spark) as scratch:
-        records = scratch.hold(_new_records(draft, BATCH_OUTCOMES, "batch_id", inbox, customers))
+        new = scratch.hold(_new_records(draft, BATCHED_RECORDS, inbox, customers))
+        records = _without_late(draft, new, inbox.columns, scratch)
         batches = scratch.hold(_judge_batches_alone(records))
 
         hopeful = batches.where("outcome IS NULL").select("batch_id")
@@ -117,10 +120,21 @@ def append_batches(zone: Zone, inbox: DataFrame, customers: DataFrame) -> DataFr
             lambda: draft.append("orders", as_orders(decided.where(loaded))),
             lambda: draft.append(REJECTED_BATCHES, decided.where(~loaded).select(*inbox.columns, "outcome")),
             lambda: draft.append(BATCH_OUTCOMES, outcomes.withColumn("rows_added", rows_added)),
+            lambda: draft.append(BATCHED_RECORDS, new.select("record_id", "batch_id")),
         )
     return draft.commit().read(BATCH_OUTCOMES)
 
 
+def _without_late(draft: Draft, records: DataFrame, sent_columns: list[str], scratch: Scratch) -> DataFrame:
+    """Reject the records whose batch already has its outcome, and return the others."""
+    if BATCH_OUTCOMES not in draft:
+        return records
+    judged = narrowed_to(draft.read(BATCH_OUTCOMES), records, ["batch_id"])
+    flagged = scratch.hold(flag_known(records, judged, "batch_id", "late", spread_by=["record_id"]))
+    draft.append(REJECTED_BATCHES, flagged.where("late").select(*sent_columns, F.lit("late").alias("outcome")))
+    return flagged.where("NOT late")
+
+
 def _judge_batches_alone(records: DataFrame) -> DataFrame:
     """Each batch's ``outcome`` as far as it does not depend on other batches, or else null."""
     per_order = records.groupBy("batch_id", "order_id").agg(
@@ -148,7 +162,7 @@ def insert_or_quarantine(zone: Zone, inbox: DataFrame, customers: DataFrame) ->
         F.when(F.col("already_stored"), "already_stored"),
     )
     with Scratch(zone.spark) as scratch:
-        new = _new_records(draft, RECORD_OUTCOMES, "record_id", inbox, customers)
+        new = _new_records(draft, RECORD_OUTCOMES, inbox, customers)
         records = scratch.hold(new.select(*inbox.columns, fault.alias("fault")))
         rivals = records.where("fault IS NULL").groupBy("order_id").agg(F.min("record_id"), F.count("*"))
         winners = scratch.hold(rivals.toDF("order_id", "winner", "rivals").where("rivals > 1"))
@@ -166,9 +180,9 @@ def insert_or_quarantine(zone: Zone, inbox: DataFrame, customers: DataFrame) ->
     return draft.commit().read(RECORD_OUTCOMES)
 
 
-def _new_records(draft: Draft, outcomes: str, unit: str, inbox: DataFrame, customers: DataFrame) -> DataFrame:
-    """The distinct records whose ``unit`` has no outcome yet, with ``known_customer`` and ``already_stored``."""
-    records = draft.absent(outcomes, inbox, [unit]).distinct()
+def _new_records(draft: Draft, seen: str, inbox: DataFrame, customers: DataFrame) -> DataFrame:
+    """The distinct records that the table ``seen`` lacks, with ``known_customer`` and ``already_stored``."""
+    records = draft.absent(seen, inbox, ["record_id"]).distinct()
     stored = narrowed_to(draft.read("orders").select("order_id"), inbox, ["order_id"])
     checked = with_known_customer(records, customers)
     return flag_known(checked, stored, "order_id", "already_stored", spread_by=["record_id"], skew_from=inbox)

@@ -23,10 +23,10 @@ def usable_orders(inbox: DataFrame) -> DataFrame:
     return as_orders(inbox.where(first_fault(MISSING_VALUE, BAD_DATE).isNull()), *ORDER_CHANGES.position)
 
 
-def quarantine_records(quarantine: Zone, table: str, records: DataFrame) -> None:
-    """Keep faulty order records for inspection, each once however often it is delivered."""
+def quarantine_records(quarantine: Zone, table: str, faulty: DataFrame, inbox: DataFrame) -> None:
+    """Keep the faulty records of an inbox for inspection, each once however often it is delivered."""
     draft = quarantine.draft()
-    draft.append(table, draft.absent(table, records, ["record_id"]).distinct())
+    draft.append(table, draft.absent(table, faulty, ["record_id"], inbox).distinct())
     draft.commit()
 
 
@@ -46,7 +46,10 @@ def merge_orders(deployment: Deployment, inbox: DataFrame) -> Snapshot:
             changes = scratch.hold(ORDER_CHANGES.unapplied(draft, masked))
             ORDER_CHANGES.apply(draft, changes, changes.select(*policy.outputs))
 
-    concurrently(deployment.spark, merge, lambda: quarantine_records(deployment.quarantine, UNUSABLE_RECORDS, unusable))
+    def quarantine() -> None:
+        quarantine_records(deployment.quarantine, UNUSABLE_RECORDS, unusable, inbox)
+
+    concurrently(deployment.spark, merge, quarantine)
     return draft.commit()
 
 

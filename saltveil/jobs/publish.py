@@ -11,6 +11,7 @@ from saltveil.audits.leaks import leaked_cells
 from saltveil.errors import AuditFailed
 from saltveil.functions.columns import top_level
 from saltveil.functions.hashing import HASH_DIGITS, is_hex
+from saltveil.functions.text import may_hold_text
 from saltveil.jobs.deployment import Deployment, record_policy
 from saltveil.model.policy import SALT, Policy
 from saltveil.model.shop import FORBIDDEN_COLUMNS, SHOP_POLICIES
@@ -50,7 +51,7 @@ def audit_masked(
     """Check every column and every hash of written tables, in one Spark job.
 
     A column is forbidden if it is listed as such, is the salt, or is not in the table's policy.
-    With ``sensitive`` values, kept text columns are also searched for cells that equal one.
+    With ``sensitive`` values, kept columns are also searched for texts that equal one, at any depth.
     """
     barred = set(forbidden)
     findings, scans, kept_text = [], [], []
@@ -62,7 +63,7 @@ def audit_masked(
         for column in policy.hash_outputs:
             malformed = rows.agg(F.count_if(~is_hex(top_level(column), HASH_DIGITS)).alias("violations"))
             scans.append(labelled(malformed, table_name=name, column_name=column, check=MALFORMED_HASH))
-        texts = [column for column, data_type in rows.dtypes if column in policy.keep and data_type == "string"]
+        texts = [field.name for field in rows.schema if field.name in policy.keep and may_hold_text(field.dataType)]
         if texts:
             kept_text.append((name, rows, texts))
 

@@ -114,4 +114,5 @@ def _slots_to_look_at(
     # A customer who owns very many products is spread over several tasks before the slots are listed.
     pieces = stretches.withColumn("first", F.explode(F.sequence("first", "last", F.lit(SLOTS_PER_ROW))))
     spread = pieces.repartition(shuffle_partitions(pieces), "customer_id", "first")
-    return spread.selectExpr("customer_id", f"explode(sequence(first, least(last, first + {SLOTS_PER_ROW - 1}))) AS slot")
+    slots = F.sequence("first", F.least("last", F.col("first") + (SLOTS_PER_ROW - 1)))
+    return spread.select("customer_id", F.explode(slots).alias("slot"))

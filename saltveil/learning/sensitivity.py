@@ -5,12 +5,17 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltveil.functions.columns import first_label
 from saltveil.functions.text import ascii_lower
-from saltveil.model.catalog import BASE_TABLE, COLUMN_KEY
+from saltveil.model.catalog import BASE_TABLE, COLUMN_KEY, CURATED_SCHEMA, NOT_SENSITIVE, PRIVATE_SCHEMA
+from saltveil.plans.joins import join_lookup
 
 EVIDENCE = ("table_name", "column_name", "data_type")
 FEATURES = 2**16
 SMOOTHING = 0.01
+MIN_PRECEDENTS = 3
+# How a column of each label may be published. Every other label means that it is dropped.
+TREATMENT_BY_LABEL = {NOT_SENSITIVE: "keep", "identifier": "hash", "free_text": "length"}
 # Names are split at anything but letters and digits, and where a capital follows a small letter.
 _WORD_BREAK = r"[^\p{L}\p{N}]+|(?<=\p{Ll})(?=\p{Lu})"
 
@@ -19,8 +24,9 @@ def propose_labels(catalog: DataFrame, held_out: Column | None = None) -> DataFr
     """Learn from the labelled base table columns, and add ``predicted`` to all the others.
 
     Labelled rows that meet ``held_out`` are predicted instead of learnt from, which shows how far
-    the proposals can be trusted. The model is naive Bayes over the words of the names. It trains
-    in one pass on distinct names with their counts, as most names recur in many databases.
+    the proposals can be trusted. A column that has often been labelled under the same table and
+    name gets its usual label. Any other is judged by naive Bayes over the words of its name, which
+    trains in one pass on the distinct names and their counts.
     """
     columns = catalog.where(F.col("table_type") == BASE_TABLE)
     trained_on = F.col("sensitivity").isNotNull() & (F.lit(True) if held_out is None else ~held_out)
@@ -40,8 +46,26 @@ def propose_labels(catalog: DataFrame, held_out: Column | None = None) -> DataFr
         }
     )
     model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(_with_features(numbered))
-    predicted = F.lit(labels)[F.col("prediction").cast("int")]
-    return model.transform(_with_features(others)).select(*COLUMN_KEY, "sensitivity", predicted.alias("predicted"))
+    precedents = examples.groupBy(*EVIDENCE).agg(F.max(F.struct("count", "sensitivity")).alias("usual"))
+    names = model.transform(_with_features(others.select(*EVIDENCE).distinct()))
+    usual = F.when(F.col("usual.count") >= MIN_PRECEDENTS, F.col("usual.sensitivity"))
+    predicted = F.coalesce(usual, F.lit(labels)[F.col("prediction").cast("int")])
+    proposals = names.join(precedents, list(EVIDENCE), "left").select(*EVIDENCE, predicted.alias("predicted"))
+    proposed = join_lookup(others, proposals, EVIDENCE, spread_by=COLUMN_KEY)
+    return proposed.select(*COLUMN_KEY, "sensitivity", "predicted")
+
+
+def propose_treatments(catalog: DataFrame) -> DataFrame:
+    """A first masking policy for every raw table: each column's ``treatment``, from its ``label``.
+
+    ``needs_review`` marks the columns whose label is only a prediction.
+    """
+    labelled = catalog.where((F.col("table_type") == BASE_TABLE) & F.col("sensitivity").isNotNull())
+    known = labelled.selectExpr(*COLUMN_KEY, "sensitivity AS label", "false AS needs_review")
+    guessed = propose_labels(catalog).selectExpr(*COLUMN_KEY, "predicted AS label", "true AS needs_review")
+    treatment = first_label({treatment: F.col("label") == label for label, treatment in TREATMENT_BY_LABEL.items()})
+    columns = known.unionByName(guessed).where(~F.col("table_schema").isin(PRIVATE_SCHEMA, CURATED_SCHEMA))
+    return columns.withColumn("treatment", F.coalesce(treatment, F.lit("drop")))
 
 
 def _with_features(columns: DataFrame) -> DataFrame:

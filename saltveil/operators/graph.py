@@ -86,7 +86,8 @@ def _two_link_walks(jumps: DataFrame) -> float:
 def _compose(jumps: DataFrame) -> DataFrame:
     first = jumps.selectExpr("source", "target AS via", "marked AS first_marked")
     second = jumps.selectExpr("source AS via", "target", "marked")
-    return _distinct_links(first.join(second, "via").selectExpr("source", "target", "first_marked AND marked AS marked"))
+    walks = first.join(second, "via").selectExpr("source", "target", "first_marked AND marked AS marked")
+    return _distinct_links(walks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def link_accounts(customers: DataFrame) -> DataFrame:
         match_key(comparable_phone(F.col("phone"))).alias("phone"),
     )
     values = contacts.unpivot("customer_id", ["email", "phone"], "kind", "value").dropna()
-    holders = values.groupBy("kind", "value").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
-    tied = join_lookup(values, holders.where("accounts > 1"), ["kind", "value"], spread_by=["customer_id"])
+    holders = values.groupBy("kind", "value").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("uses"))
+    tied = join_lookup(values, holders.where("uses > 1"), ["kind", "value"], spread_by=["customer_id"])
 
     members = connected_components(tied.select("customer_id", "first_id")).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

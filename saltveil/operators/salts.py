@@ -1,13 +1,14 @@
 """The private salt store: one stable, unpredictable salt per entity."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltveil.errors import ConstraintViolation, StorageError
+from saltveil.errors import ConstraintViolation, StorageError, WriteConflict
 from saltveil.functions.columns import top_level
 from saltveil.functions.hashing import SALT_DIGITS, is_hex, random_salt
 from saltveil.model.policy import SALT
-from saltveil.operators.constraints import key_violations
 from saltveil.plans.joins import flag_known, narrowed_to
 from saltveil.sources.zone import Draft, Snapshot, Zone
 
@@ -32,7 +33,7 @@ class SaltStore:
         """Take over salts that are in use elsewhere, for the entities that have none here."""
         draft = self._draft()
         added = draft.append(SALTS, draft.absent(SALTS, salts.select(self.entity, SALT), [self.entity]))
-        self.verify(draft)
+        self._require_one_each(draft)
         draft.commit()
         return added
 
@@ -40,24 +41,36 @@ class SaltStore:
         """Give every entity in ``entities`` that lacks a salt a new one, and return how many did."""
         draft = self._draft()
         added = self._add_missing(draft, entities)
-        self.verify(draft)
+        self._require_one_each(draft, entities)
         draft.commit()
         return added
 
     def salts_for(self, batch: DataFrame) -> DataFrame:
         """Backfill for one batch of a feed and return salts that cover it.
 
-        This does not scan the whole store, so call ``verify`` once before the first batch.
+        If another feed commits first, its salts stand and only the rest are drawn again. This does
+        not scan the whole store, so call ``verify`` once before the first batch.
         """
-        draft = self._draft()
-        self._add_missing(draft, batch)
-        return narrowed_to(draft.commit().read(SALTS), batch, [self.entity])
+        while True:
+            draft = self._draft()
+            self._add_missing(draft, batch)
+            with suppress(WriteConflict):
+                return narrowed_to(draft.commit().read(SALTS), batch, [self.entity])
 
-    def verify(self, snapshot: Snapshot | None = None) -> None:
+    def verify(self) -> None:
         """Stop if an entity has two salts, which would double its rows in every masked table."""
-        snapshot = snapshot or self.zone.current()
-        if SALTS in snapshot and not key_violations(snapshot.read(SALTS), [self.entity]).isEmpty():
-            raise ConstraintViolation(f"the salt store holds a null or repeated {self.entity}")
+        stored = self.zone.current()
+        if SALTS in stored:
+            self._require_one_each(stored)
+
+    def _require_one_each(self, stored: Snapshot, entities: DataFrame | None = None) -> None:
+        entity = top_level(self.entity).alias("entity")
+        rows = stored.read(SALTS).select(entity, F.col(SALT).isNotNull().alias("salted"))
+        if entities is not None:
+            rows = rows.unionByName(entities.select(entity).dropna(), allowMissingColumns=True)
+        counts = rows.groupBy("entity").agg(F.count_if("salted").alias("salts"), F.count("salted").alias("entries"))
+        if not counts.where("entity IS NULL OR salts <> 1 OR entries <> 1").isEmpty():
+            raise ConstraintViolation(f"the salt store does not hold exactly one salt for each {self.entity}")
 
     def _draft(self) -> Draft:
         """Only a missing store is empty. Mistaking anything else for one would re-key everybody."""

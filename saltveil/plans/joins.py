@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from saltveil.functions.columns import top_level
 from saltveil.plans.frames import literal_frame
@@ -101,12 +102,12 @@ def flag_known(
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has at least every row whose key occurs in ``batch``.
 
-    A small batch should not shuffle a large table. Its key range is pushed into the scan, where
-    Parquet statistics skip row groups, and its keys filter the rest before any exchange.
+    A batch should not cost a shuffle of a large table. The range of an integer key is pushed into the
+    scan, where Parquet statistics skip row groups, and keys that can be broadcast filter the rest.
     """
-    keys = batch.select(*map(top_level, key))
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    if fits_broadcast(stored):
         return stored
-    leading = top_level(key[0])
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    return stored.where(leading.between(lowest, highest)).join(keys.distinct(), list(key), "left_semi")
+    keys, leading = batch.select(*map(top_level, key)), top_level(key[0])
+    if isinstance(keys.schema[0].dataType, IntegralType):
+        stored = stored.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
+    return stored.join(keys.distinct(), list(key), "left_semi") if fits_broadcast(keys) else stored

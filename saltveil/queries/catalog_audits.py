@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from saltveil.audits import access, catalog, lineage
 from saltveil.functions.columns import sorted_list
 from saltveil.jobs.gate import run_gate
-from saltveil.model.catalog import CATALOG_COLUMNS, CURATED_SCHEMA, ROLE_GRANTS, ROLE_MEMBERS, VIEW_COLUMNS
+from saltveil.model.catalog import (
+    CATALOG_COLUMNS,
+    CURATED_ROLE,
+    CURATED_SCHEMA,
+    ROLE_GRANTS,
+    ROLE_MEMBERS,
+    VIEW_COLUMNS,
+)
 from saltveil.model.tables import TableSpec
 from saltveil.queries.inputs import throwaway_zone
 from saltveil.sources.extracts import read_extract
@@ -68,6 +75,12 @@ def audit_raw_access(spark: SparkSession, folder: str) -> DataFrame:
     return access.raw_access(*_exports(spark, folder, CATALOG_COLUMNS, ROLE_GRANTS, ROLE_MEMBERS))
 
 
+def audit_view_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensitive columns that the curated role can read unmasked through any view. There must be none."""
+    held = access.held_privileges(*_exports(spark, folder, ROLE_GRANTS, ROLE_MEMBERS), [CURATED_ROLE])
+    return lineage.exposure_through_views(*_exports(spark, folder, VIEW_COLUMNS, CATALOG_COLUMNS), held)
+
+
 def audit_write_access(spark: SparkSession, folder: str) -> DataFrame:
     """Tables that one of the two reading roles could change. There must be none."""
     return access.write_access(*_exports(spark, folder, CATALOG_COLUMNS, ROLE_GRANTS, ROLE_MEMBERS))

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from saltveil.jobs.clone import clone_sample
 from saltveil.jobs.load import append_batches, insert_or_quarantine, replace_tables
-from saltveil.model.shop import CUSTOMER_FEED, CUSTOMERS, DELETE_OP, ORDER_INBOX, ORDER_ITEMS, ORDERS, SALT_KEYS, STATUSES
+from saltveil.model.shop import (
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    DELETE_OP,
+    ORDER_INBOX,
+    ORDER_ITEMS,
+    ORDERS,
+    SALT_KEYS,
+    STATUSES,
+)
 from saltveil.model.tables import TableSpec
 from saltveil.operators.constraints import domain_violations, key_violations, null_violations, orphans
 from saltveil.operators.intake import typed_records

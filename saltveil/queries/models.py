@@ -1,5 +1,6 @@
 """The models, each trained on one part of the data and applied to the part held out."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from saltveil.learning.recommendations import recommend_products
 from saltveil.learning.refunds import score_refund_risk
 from saltveil.learning.segments import segment_customers
-from saltveil.learning.sensitivity import propose_labels
+from saltveil.learning.sensitivity import propose_labels, propose_treatments
 from saltveil.model.catalog import CATALOG_COLUMNS
 from saltveil.model.shop import SHOP_POLICIES, Shop
-from saltveil.operators.masking import allow, curated_shop
+from saltveil.operators.masking import curate
 from saltveil.sources.extracts import read_extract, read_shop
 
 TRAINING_CUTOFF = date(2025, 7, 1)
@@ -22,12 +23,17 @@ def learn_sensitive_columns(spark: SparkSession, folder: str) -> DataFrame:
     return propose_labels(read_extract(spark, folder, CATALOG_COLUMNS), held_out=F.col("database_id") % 5 == 0)
 
 
+def propose_masking_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep, hash, length or drop for every raw column, from its own label or else a predicted one."""
+    return propose_treatments(read_extract(spark, folder, CATALOG_COLUMNS))
+
+
 def learn_refund_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Refund scores for the orders from July 2025 on, learnt from curated columns of earlier ones."""
     raw = read_shop(spark, folder)
     # The model needs no hash, so customers without a salt can stay in.
-    customers, curated = allow(raw.customers, SHOP_POLICIES["customers"].keep), curated_shop(raw)
-    return score_refund_risk(Shop(lambda name: customers if name == "customers" else curated.table(name)), TRAINING_CUTOFF)
+    curated = Shop(lambda name: curate(raw.table(name), replace(SHOP_POLICIES[name], hash=()), name=name))
+    return score_refund_risk(curated, TRAINING_CUTOFF)
 
 
 def learn_customer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,16 +149,18 @@ def rollout_policy(spark: SparkSession, folder: str) -> DataFrame:
 def publish_all_by_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Work out every database's drafted policies, and publish the extracts under those that fit best.
 
-    The extracts do not say which database they came from. The one with ready drafts for the most
-    of them is taken, and of several the lowest id.
+    The extracts do not say which database they came from. The one whose ready drafts cover the most
+    of them with the fewest views is taken, and of several the lowest id.
     """
     views, catalog = read_extract(spark, folder, VIEW_COLUMNS), read_extract(spark, folder, CATALOG_COLUMNS)
     drafts, deployment = concurrently(
         spark, lambda: Scratch(spark).hold(drafted_policies(views, catalog)), lambda: salted_deployment(spark, folder)
     )
     fits = (F.col("status") == "ready") & (F.col("base_schema") == RAW_SCHEMA) & F.col("base_table").isin(*SHOP_TABLES)
-    coverage = drafts.groupBy("database_id").agg(F.count_distinct(F.when(fits, F.col("base_table"))).alias("tables"))
-    best = coverage.orderBy(F.desc("tables"), "database_id").first()
+    coverage = drafts.groupBy("database_id").agg(
+        F.count_distinct(F.when(fits, F.col("base_table"))).alias("tables"), F.count_if(fits).alias("views")
+    )
+    best = coverage.orderBy(F.desc("tables"), "views", "database_id").first()
     chosen = drafts.where(F.col("database_id") == best["database_id"]) if best else drafts
 
     shop = read_shop(spark, folder)

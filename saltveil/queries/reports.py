@@ -131,7 +131,8 @@ def line_values(spark: SparkSession, folder: str) -> DataFrame:
 def price_list(spark: SparkSession, folder: str) -> DataFrame:
     """The curated products under the names that a price list uses, with prices in cents."""
     listed = curated_shop(read_shop(spark, folder)).products
-    return listed.selectExpr("product_id", "name AS product_name", "category", "bigint(unit_price * 100) AS price_cents")
+    cents = (F.col("unit_price") * 100).cast("bigint")
+    return listed.select("product_id", F.col("name").alias("product_name"), "category", cents.alias("price_cents"))
 
 
 def revenue_by_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH searches AS (
-    SELECT order_id, customer_id, notes, unnest(['name', 'email', 'phone']) AS kind, unnest([name, email, phone]) AS value
+    SELECT order_id, customer_id, notes, unnest(['name', 'email', 'phone']) AS kind,
+           unnest([name, email, phone]) AS value
     FROM shop_orders JOIN shop_customers USING (customer_id)
 )
 SELECT order_id, customer_id,

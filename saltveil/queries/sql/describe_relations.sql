@@ -14,6 +14,7 @@ WITH relations (child_table, parent_table, child_rows) AS (
 )
 SELECT child_table, parent_table, count(children) AS parent_rows, child_rows,
        (child_rows - coalesce(sum(children), 0))::BIGINT AS orphan_rows,
-       count(*) FILTER (children = 0) AS childless_parents, max(children) AS max_children, avg(children) AS mean_children
+       count(*) FILTER (children = 0) AS childless_parents, max(children) AS max_children,
+       avg(children) AS mean_children
 FROM relations LEFT JOIN parents USING (parent_table)
 GROUP BY child_table, parent_table, child_rows

@@ -6,7 +6,8 @@ WITH last_changes AS (
            if(customer_id IN (SELECT customer_id FROM shop_customers), 'updated', 'inserted') AS merge_action
     FROM last_changes WHERE op <> 'delete'
     UNION ALL
-    SELECT customer_id, region, signup_date, email, 'kept' FROM shop_customers ANTI JOIN last_changes USING (customer_id)
+    SELECT customer_id, region, signup_date, email, 'kept'
+    FROM shop_customers ANTI JOIN last_changes USING (customer_id)
 )
 SELECT customer_id, region, signup_date, sha256(email || salt) AS email_hash, merge_action
 FROM merged LEFT JOIN salt_keys USING (customer_id)

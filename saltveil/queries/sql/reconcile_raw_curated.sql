@@ -3,7 +3,8 @@ WITH order_values AS (
     FROM shop_order_items JOIN shop_products USING (product_id) GROUP BY order_id
 )
 SELECT date_trunc('month', order_date)::DATE AS order_month,
-       CASE WHEN email IS NULL THEN 'unknown_customer' WHEN salt IS NULL THEN 'unsalted' ELSE 'visible' END AS visibility,
+       CASE WHEN email IS NULL THEN 'unknown_customer' WHEN salt IS NULL THEN 'unsalted'
+            ELSE 'visible' END AS visibility,
        count(*) AS orders, count(DISTINCT customer_id) AS customers, sum(value) AS revenue
 FROM shop_orders
 LEFT JOIN order_values USING (order_id)

@@ -17,7 +17,8 @@ WITH records AS (
     SELECT date_trunc('month', order_date)::DATE AS order_month, status, count(*) AS orders, sum(value) AS revenue
     FROM current_orders LEFT JOIN order_values USING (order_id) GROUP BY ALL
 ), earlier AS (
-    SELECT date_trunc('month', order_date)::DATE AS order_month, status, count(*) AS orders FROM shop_orders GROUP BY ALL
+    SELECT date_trunc('month', order_date)::DATE AS order_month, status, count(*) AS orders
+    FROM shop_orders GROUP BY ALL
 )
 SELECT refreshed.*, coalesce(earlier.orders, 0) AS orders_before
 FROM refreshed LEFT JOIN earlier USING (order_month, status)

@@ -1,8 +1,10 @@
 WITH guests AS (
-    SELECT DISTINCT ticket_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    SELECT DISTINCT ticket_id,
+           translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
     FROM support_tickets WHERE customer_id IS NULL
 ), owners AS (
-    SELECT customer_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    SELECT customer_id,
+           translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
     FROM shop_customers WHERE trim(email, ' ') <> ''
 ), matched AS (
     SELECT ticket_id, count(customer_id) AS candidates,

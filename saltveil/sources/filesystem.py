@@ -49,7 +49,10 @@ class Location:
         """The entries of this folder. A missing folder has none, and any other failure is raised."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, since a call per entry would take minutes for a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -58,17 +61,24 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
-        unfinished = Location(self.spark, f"{self._text}.{uuid.uuid4().hex}.tmp")
-        with closing(self._fs.create(unfinished._path, False)) as stream:
+    def claim(self, file_name: str, text: str) -> bool:
+        """Create this folder with one small file in it, all at once. False if another writer was first.
+
+        Renaming never replaces a folder that has content, so reading back tells who won a race.
+        """
+        if self.exists():
+            return False
+        unfinished = Location(self.spark, f"{self._text}.{uuid.uuid4().hex}")
+        with closing(self._fs.create((unfinished / file_name)._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        unfinished.move_to(self)
+        if not self._fs.rename(unfinished._path, self._path) and not self.exists():
+            raise StorageError(f"cannot create {self}")
+        return (self / file_name).read_text() == text
 
     def move_to(self, target: "Location") -> None:
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
-            raise StorageError(f"cannot create {target}: is another job writing there?")
+            raise StorageError(f"cannot move {self} to {target}")
 
     def first_parquet_columns(self) -> list[str]:
         """The column names in the footer of one Parquet file here, read without a Spark job."""
@@ -89,10 +99,15 @@ class FreshFolder:
 
     def __init__(self, parent: Location):
         self.name = uuid.uuid4().hex
-        self.location = parent / self.name
+        self._parent = parent
+
+    @property
+    def location(self) -> Location:
+        return self._parent / self.name
 
     def remove(self) -> None:
-        self.location._fs.delete(self.location._path, True)
+        folder = self.location
+        folder._fs.delete(folder._path, True)
 
     def remove_files(self, names: set[str]) -> None:
         """Remove those of the folder's own files that have one of the given names."""

@@ -2,9 +2,9 @@
 
 Parquet has no transactions, so a job writes new files beside the old ones and then adds one
 small manifest that names the files of the next version. Readers follow the highest manifest and
-never see a job's unfinished work. A zone has one writer at a time::
+never see a job's unfinished work::
 
-    <zone>/_versions/0000000002.json
+    <zone>/_versions/0000000002/manifest.json
     <zone>/<table>/<write id>/part-*.parquet
 """
 
@@ -14,17 +14,19 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saltveil.errors import StorageError
+from saltveil.errors import StorageError, WriteConflict
 from saltveil.functions.columns import top_level
 from saltveil.plans.frames import literal_frame
 from saltveil.plans.joins import join_lookup, narrowed_to
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
 MANIFESTS = "_versions"
+MANIFEST = "manifest.json"
+SMALL_FILE_BYTES = 32 * 2**20
 TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -52,12 +54,15 @@ class Snapshot:
             raise StorageError(f"{self.zone.root} has no table {table}")
         return self._read_parts(table, self.tables[table].parts)
 
-    def absent(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold: all, if there is no such table."""
+    def absent(self, table: str, rows: DataFrame, key: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold: all, if there is no such table.
+
+        If the rows were derived from a ``batch``, its keys are measured in place of theirs.
+        """
         if table not in self:
             return rows
-        stored = narrowed_to(self.read(table), rows, key).select(*map(top_level, key))
-        return join_lookup(rows, stored, key, "left_anti").select(*map(top_level, rows.columns))
+        stored = narrowed_to(self.read(table), rows if batch is None else batch, key).select(*map(top_level, key))
+        return join_lookup(rows, stored, key, "left_anti", skew_from=batch).select(*map(top_level, rows.columns))
 
     def _manifest(self) -> str:
         tables = {name: {"schema": t.schema.jsonValue(), "parts": sorted(t.parts)} for name, t in self.tables.items()}
@@ -108,6 +113,15 @@ class Draft(Snapshot):
         untouched = self._parts_without(table, touched)
         return self._write(table, self._aligned(table, rewritten), self.tables[table].schema, untouched)
 
+    def compact(self, table: str) -> None:
+        """Rewrite the table's small files, of which a stream adds some with every batch, as larger ones."""
+        if not self.tables[table].parts:
+            return
+        small = _files_of(self.read(table).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES).select(_file()))
+        if len(small) > 1:
+            rows = self._read_parts(table, small).hint("rebalance")
+            self._write(table, rows, self.tables[table].schema, self._parts_without(table, small))
+
     def promote(self, table: str, staged: FreshFolder, schema: StructType) -> None:
         """Replace a table by files that this run staged elsewhere, moving them where it can."""
         if staged.location.shares_filesystem(self.zone.root):
@@ -121,11 +135,20 @@ class Draft(Snapshot):
         self.tables.pop(table, None)
 
     def commit(self) -> Snapshot:
-        """Make every change visible at once. A draft that changed nothing adds no version."""
+        """Make every change visible at once. A draft that changed nothing adds no version.
+
+        Jobs on different tables may commit side by side. On one table the later gets ``WriteConflict``.
+        """
         if self._manifest() == self.base._manifest():
             return self.base
-        self.zone.manifest(self.version).create_text(self._manifest())
-        return Snapshot(self.zone, self.version, self.tables, self.marks)
+        latest = self.base
+        while True:
+            tables = _combined(self.base.tables, self.tables, latest.tables)
+            marks = _combined(self.base.marks, self.marks, latest.marks)
+            following = Snapshot(self.zone, latest.version + 1, tables, marks)
+            if self.zone.version_folder(following.version).claim(MANIFEST, following._manifest()):
+                return following
+            latest = self.zone.current()
 
     def _write(self, table: str, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> int:
         folder = self.zone.new_folder(table)
@@ -147,8 +170,7 @@ class Draft(Snapshot):
         parts = set()
         for part in self.tables[table].parts:
             if part in opened:
-                names = (self.zone.root / table / part).names()
-                parts.update(f"{part}/{name}" for name in names if name.endswith(".parquet"))
+                parts.update(f"{part}/{name}" for name in _data_files(self.zone.root / table / part))
             else:
                 parts.add(part)
         return sorted(parts.difference(files))
@@ -168,10 +190,10 @@ class Zone:
     def current(self) -> Snapshot:
         """The latest committed version, or an empty version 0 if there is none."""
         names = (self.root / MANIFESTS).names()
-        version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        version = max((int(name) for name in names if name.isdigit()), default=0)
         if not version:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self.manifest(version).read_text())
+        manifest = json.loads((self.version_folder(version) / MANIFEST).read_text())
         tables = {
             name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["parts"]))
             for name, table in manifest["tables"].items()
@@ -191,8 +213,8 @@ class Zone:
         draft.replace(table, rows)
         return draft.commit().read(table)
 
-    def manifest(self, version: int) -> Location:
-        return self.root / MANIFESTS / f"{version:010d}.json"
+    def version_folder(self, version: int) -> Location:
+        return self.root / MANIFESTS / f"{version:010d}"
 
     def new_folder(self, table: str) -> FreshFolder:
         if not TABLE_NAME.fullmatch(table):
@@ -202,6 +224,22 @@ class Zone:
         self._made[folder.name] = folder
         return folder
 
+    def superseded(self) -> list[str]:
+        """The data that the latest version does not use. It can go once no job or older reader is running."""
+        latest, unused = self.current(), []
+        if not latest.version:
+            raise StorageError(f"nothing is committed at {self.root}")
+        for table in set(self.root.names()) - {MANIFESTS}:
+            live = set(latest.tables[table].parts) if table in latest else set()
+            opened = _by_folder(part for part in live if "/" in part)
+            for folder in set((self.root / table).names()) - live:
+                place = self.root / table / folder
+                if folder in opened:
+                    unused += [place / file for file in _data_files(place) - opened[folder]]
+                else:
+                    unused.append(place)
+        return sorted(map(str, unused))
+
     def files_holding(self, table: str, keys: DataFrame) -> list[str]:
         """The table's files that hold one of ``keys``, in any version or abandoned draft."""
         folder = self.root / table
@@ -219,12 +257,33 @@ class Zone:
                 self._made[folder].remove_files(names)
 
 
+def _combined(base: dict, mine: dict, theirs: dict) -> dict:
+    """``theirs`` with the entries that ``mine`` has changed or dropped since ``base``."""
+    changed = {name for name in base.keys() | mine.keys() if base.get(name) != mine.get(name)}
+    clashes = sorted(name for name in changed if theirs.get(name) != base.get(name))
+    if clashes:
+        raise WriteConflict(f"another job has changed: {', '.join(clashes)}")
+    merged = theirs | {name: mine.get(name) for name in changed}
+    return {name: entry for name, entry in merged.items() if entry is not None}
+
+
+def _file() -> Column:
+    """The file that a row was read from, as ``<write id>/<file>``."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    """At most the listing that Spark already holds in order to scan the table."""
+    return sorted(row["_file"] for row in rows.select("_file").distinct().collect())
+
+
 def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
-    """File names as ``<write id>/<file>``: at most the listing that Spark holds to scan them."""
-    file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-    located = narrowed_to(stored.select(*map(top_level, keys.columns), file), keys, keys.columns)
-    holding = join_lookup(located, keys, keys.columns, "left_semi")
-    return sorted(row["_file"] for row in holding.select("_file").distinct().collect())
+    located = narrowed_to(stored.select(*map(top_level, keys.columns), _file()), keys, keys.columns)
+    return _files_of(join_lookup(located, keys, keys.columns, "left_semi"))
+
+
+def _data_files(folder: Location) -> set[str]:
+    return {name for name in folder.names() if name.endswith(".parquet")}
 
 
 def _by_folder(files: Iterable[str]) -> dict[str, set[str]]:

@@ -65,10 +65,11 @@ def start_order_intake(deployment: Deployment, arrivals: Arrivals, customers: Da
         reason = first_fault(MISSING_VALUE, BAD_DATE, UNKNOWN_CUSTOMER)
         judged = with_known_customer(batch, customers).select(*batch.columns, reason.alias("reason"))
         valid = curate(as_orders(judged.where("reason IS NULL"), "record_id"), policy).distinct()
+        invalid = judged.where("reason IS NOT NULL")
         concurrently(
             deployment.spark,
-            lambda: draft.append(ORDER_RECORDS, draft.absent(ORDER_RECORDS, valid, ["record_id"])),
-            lambda: quarantine_records(deployment.quarantine, INVALID_RECORDS, judged.where("reason IS NOT NULL")),
+            lambda: draft.append(ORDER_RECORDS, draft.absent(ORDER_RECORDS, valid, ["record_id"], batch)),
+            lambda: quarantine_records(deployment.quarantine, INVALID_RECORDS, invalid, batch),
         )
 
     stream = arrivals.read(deployment.spark, ORDER_INBOX)

@@ -52,7 +52,7 @@ def start_leak_monitor(
     (key,) = feed.key
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        alerts = leak_alerts(batch, key, watched, contacts)
-        draft.append(LEAK_ALERTS, draft.absent(LEAK_ALERTS, alerts, [key, "column_name", "value_kind"]))
+        # Rows with one key are copies, so a key that has alerts has all of them.
+        draft.append(LEAK_ALERTS, draft.absent(LEAK_ALERTS, leak_alerts(batch, key, watched, contacts), [key], batch))
 
     return start_batches(arrivals.read(zone.spark, feed).select(key, *watched), arrivals, zone, LEAK_ALERTS, apply)

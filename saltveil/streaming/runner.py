@@ -12,6 +12,8 @@ from saltveil.sources.extracts import extract_path, require_columns
 from saltveil.sources.filesystem import Location
 from saltveil.sources.zone import Draft, Zone
 
+BATCHES_PER_COMPACTION = 25
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -57,6 +59,9 @@ def start_batches(
             raise StorageError(f"the progress in {arrivals.progress} does not belong to {name} in {zone.root}")
         if number > last["batch"]:
             apply(batch, draft)
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in [t for t, stored in draft.tables.items() if stored != draft.base.tables.get(t)]:
+                    draft.compact(table)
             draft.marks[mark] = {"query": query, "batch": number}
             draft.commit()
 

@@ -75,8 +75,8 @@ def _updated_totals(batch: DataFrame, draft: Draft, products: DataFrame) -> Data
 
     for table in (ORDER_TOTALS, EARLY_LINES):
         if table in draft:
-            stored = narrowed_to(draft.read(table), batch, ["order_id"])
-            facts = facts.unionByName(stored.withColumn("is_order", F.lit(table == ORDER_TOTALS)), allowMissingColumns=True)
+            stored = draft.read(table).withColumn("is_order", F.lit(table == ORDER_TOTALS))
+            facts = facts.unionByName(narrowed_to(stored, batch, ["order_id"]), allowMissingColumns=True)
 
     combined = facts.groupBy("order_id").agg(
         *[F.max(column).alias(column) for column in (*ORDER_HEADER, "is_order", "touched")],

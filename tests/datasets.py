@@ -154,13 +154,15 @@ def _awkward_shop(rng: random.Random) -> dict[str, list[tuple]]:
         owner = _hot(rng, customers)
         notes = [None, None, "", " ", "North", "y" * 9000 + owner[2].upper(), f"call {owner[1]}\n{owner[5]}"]
         customer_id = owner[0] if rng.random() < 0.95 else 900
-        orders.append((key, customer_id, _day(rng), "completed" if key < 4 else rng.choice(STATUSES), rng.choice(notes)))
+        status = "completed" if key < 4 else rng.choice(STATUSES)
+        orders.append((key, customer_id, _day(rng), status, rng.choice(notes)))
+
+    baskets = [rng.sample(range(115), 90) for _ in range(4)]
+    baskets += [{_hot(rng, range(15)) for _ in range(rng.randrange(4))} for _ in range(406)]
     items = [
-        (order_id, product_id, rng.choice([1, 1, 2, 0, -3, 5000]))
-        for order_id in range(410)
-        for product_id in (
-            rng.sample(range(115), 90) if order_id < 4 else {_hot(rng, range(-1, 14)) + 1 for _ in range(rng.randrange(4))}
-        )
+        (order_id, product_id, rng.choice([1, 1, 2, 0, -3, 5000, 2**31 - 1]))
+        for order_id, basket in enumerate(baskets)
+        for product_id in basket
     ]
     lines = [(rng.randrange(30), rng.choice([None, *range(20)])) for _ in range(80)]
     return {
@@ -242,17 +244,18 @@ def _awkward_catalogs(rng: random.Random) -> dict[str, list[tuple]]:
     columns, views, grants, members = [], [], [], []
     for database in range(1, 12):
         for schema, table in rng.sample(tables, 11) if database < 11 else []:
-            is_base = (schema in schemas[:3]) != (rng.random() < 0.1)
+            table_type = "BASE TABLE" if (schema in schemas[:3]) != (rng.random() < 0.1) else "VIEW"
             for position, name in enumerate(rng.sample(names, 4), 1):
                 label = rng.choice([None, "none", "none", "personal"])
-                columns.append((database, schema, table, name, "BASE TABLE" if is_base else "VIEW", position, "text", label))
+                columns.append((database, schema, table, name, table_type, position, "text", label))
         for _ in range(rng.choice([0, 8, 40])):
             view, source = rng.choice(tables[9:] + tables[:1]), rng.choice(tables)
             treatment = rng.choice(["keep"] * 5 + ["hash", "length", "Keep"])
             views.append((database, *view, rng.choice(names), *source, rng.choice(names), treatment))
         for _ in range(rng.choice([0, 50, 50])):
             schema, table = rng.choice(tables)
-            grants.append((database, rng.choice(roles), schema, rng.choice([table, table, None]), rng.choice(privileges)))
+            target = (schema, rng.choice([table, table, None]))
+            grants.append((database, rng.choice(roles), *target, rng.choice(privileges)))
         members += [(database, rng.choice(roles), rng.choice(roles), rng.random() < 0.7) for _ in range(12)]
     return {
         "catalog_columns": columns,

@@ -40,11 +40,13 @@ def test_a_small_lookup_is_simply_broadcast(spark, skewed):
 
 
 def test_a_small_batch_reads_only_its_key_range_of_a_large_table(spark):
-    with Scratch(spark) as scratch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
-        stored = scratch.hold(spark.range(100_000))
+    small_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "10000", "spark.sql.adaptive.enabled": "false"}
+    with Scratch(spark) as scratch, settings(spark, small_broadcasts):
+        stored = scratch.hold(spark.range(0, 100_000, numPartitions=10))
         narrowed = narrowed_to(stored, spark.range(500, 510, 3), ["id"])
-        assert "GreaterThanOrEqual(id,500), LessThanOrEqual(id,509)" in plan_of(narrowed)
         assert_rows(narrowed, [(500,), (503,), (506,), (509,)])
+        scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == 10_000
         assert narrowed_to(stored, spark.range(0), ["id"]).isEmpty()
 
 

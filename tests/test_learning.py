@@ -38,6 +38,21 @@ def test_labels_are_right_on_databases_held_out(spark, sample):
     assert_rows(propose_labels(catalog, held_out).drop("sensitivity"), proposed.drop("sensitivity"))
 
 
+def test_proposed_treatments_follow_the_masking_rules_even_for_unlabelled_columns(spark, sample):
+    proposed = models.propose_masking_policies(spark, sample).where("table_schema = 'shop' AND needs_review")
+    telling = proposed.where(F.col("column_name").isin("name", "email", "notes", "status"))
+    assert_rows(
+        telling.select("table_name", "column_name", "treatment").distinct(),
+        [
+            ("customers", "name", "drop"),
+            ("customers", "email", "hash"),
+            ("orders", "notes", "length"),
+            ("orders", "status", "keep"),
+            ("products", "name", "keep"),
+        ],
+    )
+
+
 @pytest.mark.parametrize("label", [None, "secret"])
 def test_fewer_than_two_labels_need_no_model(spark, awkward_folder, label):
     only = F.when(F.col("database_id") == 1, F.lit(label).cast("string"))

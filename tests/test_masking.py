@@ -35,11 +35,9 @@ def test_unsafe_policies_are_rejected(unsafe):
 
 def test_values_are_hashed_exactly_as_stored(spark):
     # Made-up addresses and salts.
-    rows = literal_frame(
-        spark,
-        [(1, " Zoë@x.test", 7), (2, " Zoë@x.test", -7), (1, "", None), (1, None, 0), (3, "no@salt.test", 1), (None, "g", 1)],
-        "id bigint, email string, login bigint",
-    )
+    salted = [(1, " Zoë@x.test", 7), (2, " Zoë@x.test", -7), (1, "", None), (1, None, 0)]
+    unsalted = [(3, "new@x.test", 1), (None, "guest@x.test", 1)]
+    rows = literal_frame(spark, salted + unsalted, "id bigint, email string, login bigint")
     salts = literal_frame(spark, [(1, "s1"), (2, "s2")], "id bigint, salt string")
     assert_rows(
         curate(rows, Policy(keep=["id"], hash=["email", "login"], entity="id"), salts),

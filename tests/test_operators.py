@@ -89,9 +89,9 @@ def test_batches_are_admitted_as_if_one_after_another(spark, claims_per_walk):
     rng = random.Random(5)
     chain = {(batch, 1000 + batch + step) for batch in range(200) for step in (0, 1)}
     claims = sorted(chain | {(rng.randrange(200, 300), rng.choice([7, rng.randrange(80)])) for _ in range(200)})
+    table = literal_frame(spark, claims, "batch bigint, key bigint")
     with Scratch(spark) as scratch:
-        rejected = conflicting_batches(literal_frame(spark, claims, "batch bigint, key bigint"), scratch, claims_per_walk)
-        assert_rows(rejected, rejected_in_order(claims))
+        assert_rows(conflicting_batches(table, scratch, claims_per_walk), rejected_in_order(claims))
 
 
 @pytest.mark.parametrize(("min_baskets", "block_items"), [(1, 4), (2, 4), (3, 4), (3, 1000)])
@@ -99,7 +99,8 @@ def test_recurring_pairs_are_counted_exactly(spark, min_baskets, block_items):
     rng = random.Random(min_baskets)
     baskets = [rng.sample(range(60), size) for size in [55, 50, 50, 30, 12, 9, 5] + [1, 2, 3, 4] * 40]
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    contents = literal_frame(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    contents = literal_frame(spark, rows, "basket int, item int")
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
     assert_rows(recurring_pairs(contents, min_baskets, block_items), expected)
 
@@ -114,19 +115,23 @@ def test_huge_baskets_count_without_their_pairs_being_listed(spark):
 def test_serial_ids_have_no_gaps_whatever_the_input_splitting(spark, partitions):
     rng = random.Random(9)
     rows = [(rng.choice([0, 0, rng.randrange(50)]), key) for key in rng.sample(range(10_000), 900)]
+    table = literal_frame(spark, rows, "sent int, key int").repartition(partitions)
     with settings(spark, MANY_RANGES):
-        numbered = with_serial(literal_frame(spark, rows, "sent int, key int").repartition(partitions), "id", ["sent", "key"], 41)
+        numbered = with_serial(table, "id", ["sent", "key"], 41)
         assert "SinglePartition" not in plan_of(numbered)
         assert_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), 41)])
 
 
 def test_ranks_share_ties_and_skip_nulls_across_ranges(spark):
     rng = random.Random(2)
-    rows = [(key, rng.choice([1, 1, rng.randrange(40)]), rng.choice([None, rng.randrange(-99, 99)])) for key in range(500)]
+    rows = [
+        (key, rng.choice([1, 1, rng.randrange(40)]), rng.choice([None, rng.randrange(-99, 99)])) for key in range(500)
+    ]
+    table = literal_frame(spark, rows, "key int, a int, b bigint")
 
     def rank(column, value):
         return None if value is None else 1 + sum(row[column] is not None and row[column] > value for row in rows)
 
     with settings(spark, MANY_RANGES):
-        ranked = with_ranks(literal_frame(spark, rows, "key int, a int, b bigint"), {"a": "a_rank", "b": "b_rank"}, "key")
+        ranked = with_ranks(table, {"a": "a_rank", "b": "b_rank"}, "key")
         assert_rows(ranked, [(key, a, b, rank(1, a), rank(2, b)) for key, a, b in rows])

@@ -86,7 +86,8 @@ def test_the_audit_finds_malformed_hashes_and_stray_columns(spark):
     values = ["a" * 64, None, "A" * 64, "a" * 63, "a" * 64 + "\n"]
     rows = literal_frame(spark, [(value, "x") for value in values], "email_hash string, salt string")
     findings = audit_masked({"t": rows}, {"t": Policy(hash=["email"], entity="id")})
-    assert {f for f in findings if f.violations} == {("t", "salt", "forbidden_column", 1), ("t", "email_hash", "malformed_hash", 3)}
+    failed = {finding for finding in findings if finding.violations}
+    assert failed == {("t", "salt", "forbidden_column", 1), ("t", "email_hash", "malformed_hash", 3)}
 
 
 @pytest.mark.parametrize(("owner", "step"), [(Release, "stage"), (Release, "audit"), (Draft, "drop")])
@@ -130,6 +131,15 @@ class TestRollout:
         assert result == (None, 3, 1, "leak", 0)
         assert not deployment.curated.root.exists()
 
+    def test_leaks_are_found_inside_kept_structs_arrays_and_maps(self, spark, deployment, contacts):
+        nested = spark.sql("""
+            SELECT array('fine', NULL, 'pim@shop.test') AS tags,
+                   named_struct('n', 1, 'none', CAST(NULL AS array<string>), 'to', array(struct('Pim Valk'))) AS parcel,
+                   map('Rue Tansy', array('+999 100 200')) AS calls
+        """)
+        result = roll_out(deployment, "nested", nested, Policy(keep=nested.columns), contacts, lambda findings: True)
+        assert result == (None, 1, 4, "leak", 0)
+
     def test_a_failed_recheck_brings_the_earlier_table_back(self, shop, deployment, contacts):
         roll_out(deployment, "goods", shop.products.limit(1), self.POLICY, contacts, lambda findings: True)
         failure = [Finding("goods", "name", "raw_value", 1)]

@@ -13,7 +13,9 @@ from saltveil.jobs.publish import publish
 from saltveil.jobs.rotate import replace_unsafe_salts, rotate_salts
 from saltveil.model.shop import CUSTOMER_FEED, SALT_KEYS, SHOP_POLICIES
 from saltveil.operators.salts import SALTS, SaltStore
+from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
+from saltveil.sources.zone import MANIFEST
 from tests.datasets import customer_change, frame, sha256
 from tests.support import assert_rows
 
@@ -54,6 +56,15 @@ def test_backfill_adds_only_what_is_absent(spark, deployment):
     assert (dict(store.read().collect()), store.zone.current().version) == (first, version)
 
 
+def test_feeds_that_race_for_one_entity_end_up_with_the_same_salt(spark, deployment):
+    def feed():
+        return dict(reopened(deployment).salts().salts_for(ids(spark, 20)).collect())
+
+    used = concurrently(spark, feed, feed, feed)
+    assert used == [dict(deployment.salts().read().collect())] * 3
+    deployment.salts().verify()
+
+
 def test_two_salts_for_one_entity_stop_the_store(spark, deployment):
     store, doubled = deployment.salts(), frame(spark, SALT_KEYS, [(1, "first"), (1, "second")])
     with pytest.raises(ConstraintViolation):
@@ -72,7 +83,7 @@ def test_only_a_missing_store_counts_as_empty(spark, tmp_path, deployment):
     store = deployment.salts()
     store.backfill(ids(spark, 3))
     # A manifest that is cut short on purpose.
-    store.zone.manifest(2).create_text('{"tables": ')
+    store.zone.version_folder(2).claim(MANIFEST, '{"tables": ')
     with pytest.raises(ValueError):
         store.backfill(ids(spark, 3))
 

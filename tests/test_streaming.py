@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -30,7 +31,11 @@ def arrivals(tmp_path):
 @pytest.fixture
 def deliver(spark, arrivals):
     numbers = count()
-    return lambda spec, *rows: write_rows(Path(extract_path(arrivals.folder, spec), f"{next(numbers)}.parquet"), spec, rows)
+
+    def write_next_file(spec, *rows):
+        write_rows(Path(extract_path(arrivals.folder, spec), f"{next(numbers)}.parquet"), spec, rows)
+
+    return write_next_file
 
 
 def forget_last_batch(arrivals):
@@ -57,6 +62,16 @@ def test_an_entity_keeps_its_salt_across_batches_restarts_and_replays(deployment
     assert deployment.salts("user_id").read().count() == 2
 
 
+def test_a_long_stream_does_not_pile_up_small_files(deployment, arrivals, deliver, monkeypatch):
+    monkeypatch.setattr("saltveil.streaming.runner.BATCHES_PER_COMPACTION", 3)
+    for login_id in range(4):
+        deliver(LOGINS, (login_id, 7, "a@x.test"))
+    curation.start_curation(deployment, arrivals, LOGINS, Policy(keep=["login_id"])).awaitTermination()
+    logins = deployment.curated.read("logins")
+    assert_rows(logins, [(0,), (1,), (2,), (3,)])
+    assert len(logins.inputFiles()) == 2
+
+
 def test_revenue_counts_each_batch_once_through_crashes(shop, zone, arrivals, deliver):
     def run():
         totals.start_category_revenue(zone, arrivals, shop.orders, shop.products).awaitTermination()
@@ -125,13 +140,14 @@ def test_redelivered_records_are_stored_or_quarantined_once(shop, deployment, ar
     curation.start_order_intake(deployment, arrivals, shop.customers).awaitTermination()
 
     assert_rows(deployment.curated.read(curation.ORDER_RECORDS).select("record_id", "notes_len"), [(1, 3), (2, None)])
-    assert_rows(deployment.quarantine.read(curation.INVALID_RECORDS).select("record_id", "reason"), [(3, "unknown_customer")])
+    invalid = deployment.quarantine.read(curation.INVALID_RECORDS)
+    assert_rows(invalid.select("record_id", "reason"), [(3, "unknown_customer")])
 
 
 def test_a_record_that_is_years_late_corrects_its_own_day(zone, arrivals, deliver):
     long_ago = datetime(2020, 1, 1, 23, 59, 59)
     deliver(ORDER_INBOX, order_record(1, 10, sent_at=long_ago), order_record(2, 11))
-    running = monitors.start_intake_monitor(zone, Arrivals(arrivals.folder, arrivals.progress, every="200 milliseconds"))
+    running = monitors.start_intake_monitor(zone, replace(arrivals, every="200 milliseconds"))
     running.processAllAvailable()
     running.stop()
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltveil import Zone
-from saltveil.errors import StorageError
+from saltveil.errors import StorageError, WriteConflict
+from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
 from tests.support import assert_rows
 
@@ -27,12 +28,21 @@ def test_readers_see_all_tables_of_a_version_or_none(spark, zone):
     assert_rows(earlier.read("a"), [(1, "old")])
 
 
-def test_the_second_of_two_writers_is_refused(spark, zone):
+def test_writers_of_different_tables_commit_side_by_side(spark, zone):
+    drafts = [zone.draft() for _ in range(8)]
+    for number, draft in enumerate(drafts):
+        draft.replace(f"table_{number}", pairs(spark, (number, "x")))
+    committed = concurrently(spark, *[draft.commit for draft in drafts])
+    assert sorted(snapshot.version for snapshot in committed) == list(range(1, 9))
+    assert len(zone.current().tables) == 8
+
+
+def test_the_second_of_two_writers_of_one_table_is_refused(spark, zone):
     first, second = zone.draft(), zone.draft()
     first.replace("a", pairs(spark, (1, "first")))
     second.replace("a", pairs(spark, (1, "second")))
     first.commit()
-    with pytest.raises(StorageError):
+    with pytest.raises(WriteConflict):
         second.commit()
     assert_rows(zone.read("a"), [(1, "first")])
 
@@ -49,6 +59,19 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, zone):
     assert_rows(zone.read("a"), [*kept, (5, "new"), (1000, "new")])
 
 
+def test_superseded_data_is_exactly_what_the_latest_version_does_not_read(spark, zone):
+    zone.store("dropped", pairs(spark, (1, "x")))
+    zone.store("a", spark.range(0, 4, numPartitions=2))
+    zone.draft().replace("a", spark.range(9))
+    draft = zone.draft()
+    draft.merge("a", spark.range(1))
+    draft.drop("dropped")
+    live = {Path(file.removeprefix("file://")) for file in draft.commit().read("a").inputFiles()}
+
+    listed, files = zone.superseded(), set(Path(str(zone.root)).rglob("*.parquet"))
+    assert {file for file in files if not any(file.is_relative_to(path) for path in listed)} == live
+
+
 def test_appends_match_columns_by_name_and_refuse_others(spark, zone):
     zone.store("a", pairs(spark, (1, "x")))
     draft = zone.draft()
