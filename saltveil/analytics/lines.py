@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltveil.functions.dates import order_month
 from saltveil.functions.money import MONEY, line_value, total
 from saltveil.model.shop import COMPLETED, Shop
 from saltveil.plans.joins import join_lookup
@@ -34,10 +35,10 @@ def priced_lines(shop: Shop, *product_columns: str, items: DataFrame | None = No
     return priced.withColumn("value", line_value())
 
 
-def order_values(shop: Shop, *product_columns: str, items: DataFrame | None = None) -> DataFrame:
-    """The number of ``lines`` and their ``value`` per order, split by the named product columns."""
-    lines = priced_lines(shop, *product_columns, items=items)
-    return lines.groupBy("order_id", *product_columns).agg(F.count("*").alias("lines"), total("value").alias("value"))
+def order_values(shop: Shop, items: DataFrame | None = None) -> DataFrame:
+    """The number of ``lines`` and their ``value`` per order."""
+    per_order = priced_lines(shop, items=items).groupBy("order_id")
+    return per_order.agg(F.count("*").alias("lines"), total("value").alias("value"))
 
 
 def valued_orders(shop: Shop) -> DataFrame:
@@ -45,9 +46,20 @@ def valued_orders(shop: Shop) -> DataFrame:
     return shop.orders.join(order_values(shop), "order_id", "left")
 
 
-def completed_order_values(shop: Shop, *product_columns: str) -> DataFrame:
-    """The completed orders that have lines, as ``order_values`` with the order's own columns."""
-    return shop.orders.where(is_completed()).join(order_values(shop, *product_columns), "order_id")
+def completed_order_values(shop: Shop) -> DataFrame:
+    """Like ``valued_orders``, for the completed orders that have lines."""
+    return shop.orders.where(is_completed()).join(order_values(shop), "order_id")
+
+
+def completed_category_values(shop: Shop) -> DataFrame:
+    """The ``value`` of each completed order in each ``category``, with its customer and month.
+
+    Few lines of an order share a category, so the sum comes after the join and reuses its shuffle.
+    """
+    orders = shop.orders.where(is_completed()).select("order_id", "customer_id", order_month())
+    priced = priced_lines(shop, "category")
+    lines = join_lookup(priced, orders, "order_id", spread_by=["product_id"], skew_from=shop.order_items)
+    return lines.groupBy(*orders.columns, "category").agg(total("value").alias("value"))
 
 
 def product_sales(shop: Shop, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

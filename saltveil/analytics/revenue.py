@@ -1,19 +1,19 @@
 """Revenue over time, by status, by region and by category."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltveil.analytics.lines import (
-    completed_order_values,
+    completed_category_values,
     is_completed,
     items_of,
     order_values,
     product_sales,
     valued_orders,
 )
+from saltveil.functions.columns import first_label
 from saltveil.functions.dates import order_month
 from saltveil.functions.money import MONEY, total
 from saltveil.model.shop import REFUNDED, Shop
@@ -60,29 +60,18 @@ def monthly_summary(shop: Shop) -> DataFrame:
 def revenue_rollup(shop: Shop) -> DataFrame:
     """Completed revenue, orders and buyers by region and category, with every subtotal.
 
-    An order has one customer and a customer one region. Counting at the order and then at the
-    customer grain therefore gives exact distinct counts from plain sums.
+    An order has one customer and a customer one region, so distinct counts add up across regions.
+    Across categories, each order and each customer is counted in their first category only.
     """
-    order = ["order_id", "customer_id"]
-    per_order = (
-        completed_order_values(shop, "category")
-        .groupingSets([[*order, "category"], order], *order, "category")
-        .agg(total("value").alias("value"), (F.grouping("category") == 0).alias("by_category"))
-    )
-    category = ["category", "by_category"]
-    regional = _by_region(per_order, shop.customers, category)
-    rolled = regional.groupingSets([["region", *category], category], "region", *category).agg(
-        (F.grouping("region") == 0).alias("by_region"),
-        *_sums(),
-        F.sum("customers").alias("customers"),
-    )
-    grain = (
-        F.when(F.col("by_region") & F.col("by_category"), "region_category")
-        .when(F.col("by_region"), "region")
-        .when(F.col("by_category"), "category")
-        .otherwise("total")
-    )
-    return rolled.select(grain.alias("grain"), "region", "category", "revenue", "orders", "customers")
+    groups = _regional_sales(completed_category_values(shop), shop.customers).cube("region", "category")
+    by_region, by_category = F.grouping("region") == 0, F.grouping("category") == 0
+    grain = {"region_category": by_region & by_category, "region": by_region, "category": by_category}
+    counts = [
+        F.when(by_category, F.sum(count)).otherwise(F.sum(f"first_{count}")).alias(count)
+        for count in ("orders", "customers")
+    ]
+    rolled = groups.agg(first_label(grain).alias("grain"), total("revenue").alias("revenue"), *counts)
+    return rolled.select("grain", "region", "category", "revenue", "orders", "customers").fillna("total", "grain")
 
 
 def safe_aggregates(shop: Shop, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
@@ -90,21 +79,32 @@ def safe_aggregates(shop: Shop, min_customers: int = MIN_CUSTOMERS) -> DataFrame
 
     There are no subtotals, because a withheld figure could be worked out from them.
     """
-    per_order = completed_order_values(shop, "category").select("*", order_month())
-    groups = _by_region(per_order, shop.customers, ["order_month", "category"])
+    groups = _regional_sales(completed_category_values(shop), shop.customers, "order_month")
     withheld = F.col("customers") < min_customers
     figures = [F.when(~withheld, F.col(figure)).alias(figure) for figure in ("customers", "orders", "revenue")]
     return groups.select("order_month", "region", "category", withheld.alias("withheld"), *figures).alias("aggregates")
 
 
-def _sums() -> list[Column]:
-    return [F.sum("orders").alias("orders"), total("revenue").alias("revenue")]
+def _regional_sales(category_values: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
+    """Customers, orders and revenue per region, category and ``by``.
 
+    ``first_orders`` and ``first_customers`` count only those whose first category this is. The windows
+    behind them see one row per category, and Spark leaves them out where these columns go unused.
+    """
+
+    def is_first(key: str) -> Column:
+        return F.row_number().over(Window.partitionBy(key, *by).orderBy("category")) == 1
 
-def _by_region(per_order: DataFrame, customers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Customers, orders and revenue per region and ``by``, from one row per order and ``by``."""
-    per_customer = per_order.groupBy("customer_id", *by).agg(
-        F.count("*").alias("orders"), total("value").alias("revenue")
+    orders = category_values.withColumn("first", is_first("order_id"))
+    per_customer = orders.groupBy("customer_id", "category", *by).agg(
+        F.count("*").alias("orders"), F.count_if("first").alias("first_orders"), total("value").alias("revenue")
     )
     placed = per_customer.join(customers.select("customer_id", "region"), "customer_id")
-    return placed.groupBy("region", *by).agg(F.count("*").alias("customers"), *_sums())
+    buyers = placed.withColumn("first", is_first("customer_id"))
+    return buyers.groupBy("region", "category", *by).agg(
+        F.count("*").alias("customers"),
+        F.count_if("first").alias("first_customers"),
+        F.sum("orders").alias("orders"),
+        F.sum("first_orders").alias("first_orders"),
+        total("revenue").alias("revenue"),
+    )

@@ -37,6 +37,9 @@ OPTIONS = {
     "--feed": {"required": True, "help": "Parquet file or folder of customer changes"},
     "--salts": {"help": "Parquet file or folder of salts that are already in use"},
     "--output": {"help": "new folder for the whole result as Parquet; otherwise the first rows are printed"},
+    "--into": {"required": True, "choices": list(shop.SHOP_TABLES)},
+    "--rows": {"required": True, "help": "Parquet file or folder of the rows to insert"},
+    "--serial-order": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "assign new ids in this order"},
     "--fraction": {"type": float, "default": 1 / 8, "help": "share of the customers to copy"},
     "--url": {"required": True, "help": "JDBC URL, without credentials"},
     "--user": {"help": "database user"},
@@ -105,6 +108,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load.replace_tables(Zone(spark, args.raw), read_shop(spark, args.extracts).tables()).show()
 
 
+@command("insert", "--raw", "--into", "--rows", "--serial-order")
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Insert rows into one table of the raw zone, all or none."""
+    zone, rows = Zone(spark, args.raw), read_evolving(spark, args.rows)
+    print(f"inserted {load.insert_rows(zone, shop.SHOP_TABLES[args.into], rows, args.serial_order)} rows")
+
+
 @command("append-batches", "--raw", "--inbox")
 def _append_batches(spark: SparkSession, args: Namespace) -> None:
     """Append batches of orders to the raw zone, each whole or not at all."""

@@ -4,17 +4,24 @@ Each load commits its rows, its rejects and its verdicts as one version, so a ru
 leaves no trace for readers and a rerun adds nothing twice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.functions.columns import first_label
+from saltveil.errors import SchemaDrift
+from saltveil.functions.columns import any_of, first_label, top_level
 from saltveil.model.shop import SHOP_TABLES
 from saltveil.model.tables import TableSpec
 from saltveil.operators.admission import conflicting_batches
-from saltveil.operators.constraints import orphans, require_keys_and_values
+from saltveil.operators.constraints import (
+    declared_values,
+    orphans,
+    require_keys_and_values,
+    require_none,
+    require_parents,
+)
 from saltveil.operators.intake import (
     BAD_DATE,
     BAD_STATUS,
@@ -24,6 +31,7 @@ from saltveil.operators.intake import (
     first_fault,
     with_known_customer,
 )
+from saltveil.operators.ranking import next_serial, with_serial
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import labelled, union_all
 from saltveil.plans.joins import flag_known, join_lookup, narrowed_to
@@ -91,6 +99,36 @@ def _row_counts(tables: Mapping[str, DataFrame], loaded: Snapshot) -> DataFrame:
     return union_all(counts).groupBy("table_name").pivot("measure", ROW_COUNTS).sum("count").fillna(0)
 
 
+def insert_rows(zone: Zone, spec: TableSpec, rows: DataFrame, serial_order: Sequence[str] = ()) -> int:
+    """Insert rows into any table by column name. One violation rejects them all, as in a database.
+
+    Nullable columns may be left out. With ``serial_order`` so may the key: rows then get the next
+    consecutive ids in the order of those columns. Returns the number of rows inserted.
+    """
+    draft, name = zone.draft(), spec.name
+    if serial_order:
+        (key,) = spec.key
+        rows = with_serial(rows, key, serial_order, next_serial(draft.read(name), key) if name in draft else 1)
+    missing = [column for column in spec.required if column not in rows.columns]
+    if missing:
+        raise SchemaDrift(name, missing)
+
+    values = declared_values(rows, spec)
+    typed = rows.select(*[value.alias(column) for column, value in values.items()])
+    lost = any_of(top_level(c).isNotNull() & values[c].isNull() for c in spec.columns if c in rows.columns)
+    checks = {f"{name} has values of the wrong type": rows.where(lost)}
+    if name in draft and spec.key:
+        stored = narrowed_to(draft.read(name), typed, spec.key)
+        checks[f"{name} already holds some of the keys"] = stored.select(*spec.key).intersect(typed.select(*spec.key))
+    require_none(checks)
+    require_keys_and_values({name: typed}, {name: spec})
+    require_parents({name: typed} | {parent: draft.read(parent) for parent in spec.parents.values()}, {name: spec})
+
+    inserted = draft.append(name, typed)
+    draft.commit()
+    return inserted
+
+
 def append_batches(zone: Zone, inbox: DataFrame, customers: DataFrame) -> DataFrame:
     """Append batches of order records to the zone's orders, in batch order, each whole or not at all.
 

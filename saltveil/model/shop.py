@@ -175,5 +175,10 @@ class Shop:
     def order_items(self) -> DataFrame:
         return self.table("order_items")
 
+    def with_statuses(self, *statuses: str) -> "Shop":
+        """The shop with only the orders of these statuses, for questions that otherwise count them all."""
+        orders = self.orders.where(self.orders["status"].isin(*statuses))
+        return Shop(lambda name: orders if name == "orders" else self.table(name))
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SHOP_TABLES}

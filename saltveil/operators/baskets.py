@@ -7,7 +7,7 @@ and the baskets set aside are then counted by looking candidates up in them. Thi
 filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltveil.plans.frames import union_all
@@ -31,23 +31,32 @@ def recurring_pairs(contents: DataFrame, min_baskets: int, block_items: int = BL
     small = join_lookup(contents, big_sizes, "basket", "left_anti", spread_by=["item"])
     meetings = _pairs_within(small.groupBy("basket").agg(F.collect_list("item").alias("items")))
     if not found["baskets"]:
-        return _counted(meetings, "baskets").where(F.col("baskets") >= min_baskets)
+        return _counted(meetings).where(F.col("baskets") >= min_baskets)
 
     big = scratch.hold(join_lookup(contents, big_sizes, "basket", spread_by=["item"]))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    aside = big.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_baskets)
-    aside = scratch.hold(aside.groupBy("item").agg(F.collect_list("basket").alias("aside")))
+    aside = scratch.hold(_set_aside(big, min_baskets - 1))
+    listed = join_lookup(big, aside, "item", spread_by=["basket"]).where("NOT array_contains(aside, basket)")
+    blocks = scratch.hold(_blocks(listed.select("basket", "item"), big, block_items))
+
+    met = _counted(union_all([meetings, _pairs_within(blocks), _pairs_between(blocks)]))
+    within_reach = F.col("baskets") + F.size("probes") >= min_baskets
+    candidates = scratch.hold(_with_probes(met, aside, contents).where(within_reach))
+    settled = candidates.where("size(probes) = 0").drop("probes")
+    return settled.unionByName(_probed(candidates, blocks)).where(F.col("baskets") >= min_baskets)
+
 
-    listed = join_lookup(big, aside, "item", "left", spread_by=["basket"])
-    listed = listed.where("aside IS NULL OR NOT array_contains(aside, basket)").select("basket", "item")
-    blocks = scratch.hold(_blocks(listed, big, block_items))
-    meetings = meetings.unionByName(_pairs_within(blocks)).unionByName(_pairs_between(blocks))
-    candidates = scratch.hold(_counted(meetings, "baskets"))
-    return _with_baskets_set_aside(candidates, aside, blocks).where(F.col("baskets") >= min_baskets)
+def _set_aside(big: DataFrame, count: int) -> DataFrame:
+    """Each item's ``count`` largest baskets as ``aside``, and whether it is ``listed`` in further big ones."""
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    placed = big.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= count + 1)
+    return placed.groupBy("item").agg(
+        F.collect_list(F.when(F.col("place") <= count, F.col("basket"))).alias("aside"),
+        (F.max("place") > count).alias("listed"),
+    )
 
 
-def _counted(pairs: DataFrame, name: str) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias(name))
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -77,25 +86,29 @@ def _pairs_between(blocks: DataFrame) -> DataFrame:
     return _ordered(halves.selectExpr("one", "explode(later_items) AS other"))
 
 
-def _with_baskets_set_aside(candidates: DataFrame, aside: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Complete each candidate's count with the shared baskets that either item has set aside.
+def _with_probes(met: DataFrame, aside: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add the baskets that both items have set aside, and name in ``probes`` those that may count too.
 
-    A basket that both have set aside plainly holds both. One that only one of them has set aside
-    counts if the other is listed in it.
+    A basket that only one item has set aside counts if the other is listed in it.
     """
-    marked = candidates
     for item, other in (PAIR, reversed(PAIR)):
-        lookup = aside.toDF(item, f"{item}_aside")
-        marked = join_lookup(marked, lookup, item, spread_by=[other], skew_from=candidates)
-    by_both = marked.selectExpr(*PAIR, "size(array_intersect(item_a_aside, item_b_aside)) AS baskets")
-    probes = marked.selectExpr(
-        *PAIR,
-        """inline(concat(
-            transform(array_except(item_a_aside, item_b_aside), id -> struct(id AS basket, item_b AS item)),
-            transform(array_except(item_b_aside, item_a_aside), id -> struct(id AS basket, item_a AS item))
-        ))""",
-    )
-    listed = blocks.selectExpr("basket", "explode(items) AS item")
-    by_one = join_lookup(probes, listed, ["basket", "item"], "left_semi", spread_by=PAIR)
-    parts = union_all([candidates, by_both.where("baskets > 0"), by_one.selectExpr(*PAIR, "1 AS baskets")])
-    return parts.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
+        lookup = aside.toDF(item, f"{item}_aside", f"{item}_listed")
+        popularity = contents.withColumnRenamed("item", item)
+        met = join_lookup(met, lookup, item, "left", spread_by=[other], skew_from=popularity)
+
+    def probes(owner: str, other: str) -> Column:
+        only_owner = F.when(F.col(f"{other}_listed"), F.array_except(f"{owner}_aside", f"{other}_aside"))
+        found = F.transform(only_owner, lambda basket: F.struct(basket.alias("basket"), F.col(other).alias("item")))
+        return F.coalesce(found, F.array())
+
+    by_both = F.coalesce(F.array_size(F.array_intersect("item_a_aside", "item_b_aside")), F.lit(0))
+    both_ways = F.concat(probes("item_a", "item_b"), probes("item_b", "item_a"))
+    return met.select(*PAIR, (F.col("baskets") + by_both).alias("baskets"), both_ways.alias("probes"))
+
+
+def _probed(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The final count of each candidate that has probes."""
+    probes = candidates.select(*PAIR, "baskets", F.inline("probes"))
+    listed = blocks.selectExpr("basket", "explode(items) AS item", "true AS found")
+    answered = join_lookup(probes, listed, ["basket", "item"], "left", spread_by=PAIR)
+    return answered.groupBy(*PAIR).agg((F.max("baskets") + F.count("found")).alias("baskets"))

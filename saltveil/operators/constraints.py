@@ -2,15 +2,31 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.errors import ConstraintViolation
 from saltveil.functions.columns import any_null, top_level
+from saltveil.functions.dates import iso_date
 from saltveil.model.tables import TableSpec
 from saltveil.plans.frames import labelled, union_all
 
 
+def declared_values(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """Each declared column, taken from ``rows`` by name and converted to its type.
+
+    A value that cannot be converted becomes null, because a failing cast would print the cell.
+    """
+    sent = dict(rows.dtypes)
+
+    def converted(column: str, data_type: str) -> Column:
+        if (sent.get(column), data_type) == ("string", "date"):
+            return iso_date(top_level(column))
+        return (top_level(column) if column in sent else F.lit(None)).try_cast(data_type)
+
+    return {column: converted(column, data_type) for column, data_type in spec.columns.items()}
+
+
 def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The required columns that hold nulls, with the number of those and of all rows."""
     nulls = [F.count_if(top_level(column).isNull()).alias(column) for column in required]
@@ -47,12 +63,12 @@ def require_keys_and_values(tables: Mapping[str, DataFrame], specs: Mapping[str,
         checks[f"{name} has rows that lack a required value"] = tables[name].where(any_null(spec.required))
         if spec.key:
             checks[f"{name} has null or repeated keys"] = key_violations(tables[name], spec.key)
-    _require_none(checks)
+    require_none(checks)
 
 
 def require_parents(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> None:
     """Stop unless every foreign key finds its parent row."""
-    _require_none(
+    require_none(
         {
             f"{name}.{column} has values that {parent} lacks": orphans(tables[name], tables[parent], column)
             for name, spec in specs.items()
@@ -61,8 +77,8 @@ def require_parents(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSp
     )
 
 
-def _require_none(checks: Mapping[str, DataFrame]) -> None:
-    """Count the violations of all checks in one job."""
+def require_none(checks: Mapping[str, DataFrame]) -> None:
+    """Stop if any of the named checks has rows. All are counted in one job."""
     if not checks:
         return
     counts = union_all(labelled(found.groupBy().count(), problem=problem) for problem, found in checks.items())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from saltveil.functions.columns import any_null, first_label
 from saltveil.functions.dates import iso_date
 from saltveil.model.shop import ORDERS, STATUSES
+from saltveil.operators.constraints import declared_values
 from saltveil.plans.joins import flag_known, narrowed_to
 
 MISSING_VALUE = "missing_value"
@@ -39,9 +40,7 @@ def with_known_customer(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 def as_orders(records: DataFrame, *extra: str | Column) -> DataFrame:
     """Convert records to the declared orders schema by column name, followed by ``extra``."""
-    converted = {column: F.col(column).try_cast(data_type) for column, data_type in ORDERS.columns.items()}
-    converted["order_date"] = iso_date(F.col("order_date"))
-    return records.select(*[value.alias(column) for column, value in converted.items()], *extra)
+    return records.select(*[value.alias(column) for column, value in declared_values(records, ORDERS).items()], *extra)
 
 
 def typed_records(inbox: DataFrame) -> DataFrame:

@@ -58,6 +58,17 @@ def allow(rows: DataFrame, columns: Sequence[str], name: str = "curated") -> Dat
     return curate(rows, Policy(keep=columns), name=name)
 
 
+def pseudonymize(rows: DataFrame, columns: Sequence[str], salts: DataFrame, entity: str) -> DataFrame:
+    """Replace ``columns`` by their salted hashes. All others stay, so apply ``allow`` first."""
+    others = [column for column in rows.columns if column not in columns]
+    return curate(rows, Policy(keep=others, hash=columns, entity=entity), salts)
+
+
+def text_to_length(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the free text in ``columns`` by its length. All others stay, so apply ``allow`` first."""
+    return curate(rows, Policy(keep=[column for column in rows.columns if column not in columns], length=columns))
+
+
 def curated_shop(raw: Shop, salts: DataFrame | None = None) -> Shop:
     """The shop as analysts see it, computed from the raw tables on every read like a view.
 

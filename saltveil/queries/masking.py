@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saltveil.model.policy import Policy
 from saltveil.model.shop import CUSTOMERS, ORDERS, SALT_KEYS, SUPPORT_TICKETS
 from saltveil.operators.identity import link_accounts, resolve_customers
-from saltveil.operators.masking import curate, curated_shop
+from saltveil.operators.masking import allow, curate, curated_shop, pseudonymize, text_to_length
 from saltveil.queries.inputs import masked_shop
 from saltveil.sources.extracts import read_extract, read_shop
 
@@ -17,8 +17,6 @@ DETAILED_TICKETS = Policy(
     entity="customer_id",
 )
 ORDER_HISTORY = Policy(keep=["order_id", "order_date", "status"], hash=["customer_id"], entity="customer_id")
-CONTACT_HASHES = Policy(keep=["customer_id"], hash=["email", "phone"], entity="customer_id", one_row_per_entity=True)
-TICKET_SIZES = Policy(keep=["ticket_id"], length=["subject", "body"])
 
 
 def curated_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +47,14 @@ def curate_by_policy(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_salted_hash(spark: SparkSession, folder: str) -> DataFrame:
     """Each salted customer's email and phone as hashes that can be joined but not read."""
-    return curate(read_extract(spark, folder, CUSTOMERS), CONTACT_HASHES, read_extract(spark, folder, SALT_KEYS))
+    contacts = allow(read_extract(spark, folder, CUSTOMERS), ["customer_id", "email", "phone"])
+    return pseudonymize(contacts, ["email", "phone"], read_extract(spark, folder, SALT_KEYS), "customer_id")
 
 
 def mask_text_length(spark: SparkSession, folder: str) -> DataFrame:
     """The free text of every ticket, guests' too, reduced to its length."""
-    return curate(read_extract(spark, folder, SUPPORT_TICKETS), TICKET_SIZES)
+    texts = allow(read_extract(spark, folder, SUPPORT_TICKETS), ["ticket_id", "subject", "body"])
+    return text_to_length(texts, ["subject", "body"])
 
 
 def mask_entity_key(spark: SparkSession, folder: str) -> DataFrame:
