@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from saltveil.audits.leaks import contact_index, sensitive_values
@@ -184,8 +185,10 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> None:
 def _rotate_salts(spark: SparkSession, args: Namespace) -> None:
     """Replace malformed and shared salts, and re-hash the rows that used them."""
     raw = {"customers": read_shop(spark, args.raw).customers, **_named_tables(spark, args.others)}
-    rotated = rotate.rotate_salts(_deployment(spark, args), raw)
-    print(f"rotated {rotated.count()} salts")
+    rotation = rotate.rotate_salts(_deployment(spark, args), raw)
+    print(f"rotated {rotation.ids.count()} salts")
+    if rotation.files_to_purge:
+        print("old hashes remain until these superseded files are deleted:", *rotation.files_to_purge, sep="\n")
 
 
 @command("erase", "--feed", "--private", "--curated")
@@ -287,4 +290,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except SaltveilError as error:
         print(f"saltveil: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        print(f"saltveil: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        return 1
     return 0

@@ -31,9 +31,9 @@ def run_statement(spark: SparkSession, curated: str, statement: str) -> DataFram
     for name, rows in tables.items():
         rows.createTempView(name)
 
-    # Spark accepts only a query as the body of a view, and analyses it without running it.
-    session.sql(f"CREATE TEMPORARY VIEW _answer AS\n{statement}")
-    answer = session.table("_answer")
+    # Only a query parses as the body of a view. This must come first, since ``sql`` runs commands at once.
+    session._jsparkSession.sessionState().sqlParser().parsePlan(f"CREATE TEMPORARY VIEW answer AS\n{statement}")
+    answer = session.sql(statement)
     published = {file for rows in tables.values() for file in rows.inputFiles()}
     if not all(_is_within(source, published) for source in _sources(answer)):
         raise StatementRefused("the statement reads a table outside the curated zone")

@@ -23,7 +23,7 @@ class Deployment:
         self.spark = spark
         self.private = Location(spark, private)
         self.curated = Zone(spark, curated)
-        if self.private.overlaps(self.curated.root):
+        if self.private.contains(self.curated.root) or self.curated.root.contains(self.private):
             raise StorageError("the private and the curated location must not contain each other")
         self.staging = self.private / "staging"
         self.quarantine = Zone(spark, str(self.private / "quarantine"))
@@ -44,8 +44,8 @@ class Deployment:
 
     def require_apart_from(self, raw: str) -> None:
         location = Location(self.spark, raw)
-        if location.overlaps(self.private) or location.overlaps(self.curated.root):
-            raise StorageError("raw data must lie apart from the private and the curated location")
+        if self.private.contains(location) or self.curated.root.contains(location):
+            raise StorageError("raw data must lie outside the private and the curated location")
 
 
 def record_policy(draft: Draft, table: str, policy: Policy) -> None:

@@ -83,5 +83,5 @@ def rows_per_id(ids: DataFrame, **tables: DataFrame) -> DataFrame:
 
 def _purge(zone: Zone, table: str, erased: DataFrame) -> list[str]:
     """Delete what this run may, then read every remaining file back to see where the ids still are."""
-    zone.discard_superseded(table, zone.files_holding(table, erased))
+    zone.discard_superseded(table, erased)
     return [str(zone.root / table / file) for file in zone.files_holding(table, erased)]

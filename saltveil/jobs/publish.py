@@ -140,10 +140,9 @@ class Release:
 def record_audit(deployment: Deployment, stage: str, findings: list[Finding]) -> None:
     """Add findings to the private audit report. They hold names and counts only."""
     schema = "table_name string, column_name string, check string, violations bigint"
-    rows = labelled(literal_frame(deployment.spark, findings, schema), stage=stage)
-    draft = deployment.reports.draft()
-    draft.append(AUDIT_REPORT, rows.withColumn("audited_at", F.current_timestamp()).coalesce(1))
-    draft.commit()
+    rows = labelled(literal_frame(deployment.spark, findings, schema), zone=str(deployment.curated.root), stage=stage)
+    stamped = rows.withColumn("audited_at", F.current_timestamp()).coalesce(1)
+    deployment.reports.update(lambda draft: draft.append(AUDIT_REPORT, stamped))
 
 
 def require_passed(findings: Iterable[Finding]) -> None:

@@ -97,6 +97,7 @@ def publish_drafts(
     source = F.concat_ws(".", "base_schema", "base_table")
     at_hand = drafts.withColumn("source", source).where((F.col("status") == "ready") & source.isin(*tables))
     raw, policies, outcomes = {}, {}, {}
+    # One row per table that is about to be published.
     for draft in at_hand.collect():
         policy = _as_policy(draft, entity)
         if policy is None:

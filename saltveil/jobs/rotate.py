@@ -5,6 +5,7 @@ private store until the curated zone has caught up, so a restart finishes the sa
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,20 @@ from saltveil.sources.zone import Snapshot
 AWAITING_REHASH = "awaiting_rehash"
 
 
-def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: str = "customer_id") -> DataFrame:
-    """Replace every malformed or shared salt, and return the ids of the entities concerned.
+class Rotation(NamedTuple):
+    """The result of a rotation.
+
+    Attributes:
+        ids: The entities that got a new salt.
+        files_to_purge: Superseded curated files of earlier runs. They still tie old hashes to ids.
+    """
+
+    ids: DataFrame
+    files_to_purge: list[str]
+
+
+def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: str = "customer_id") -> Rotation:
+    """Replace every malformed or shared salt, and bring the published hashes up to date.
 
     ``raw`` must hold the current source of every published table that is hashed with these salts,
     or hashes would stop matching across tables.
@@ -42,11 +55,13 @@ def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: s
         else:
             draft.replace(name, curate(raw[name], policy, salts, name))
     draft.commit()
+    keyed = [name for name, policy in policies.items() if entity in policy.keep]
+    left = [file for name in keyed for file in deployment.curated.discard_superseded(name, rotated)]
 
     finished = store.zone.draft()
     finished.drop(AWAITING_REHASH)
     finished.commit()
-    return rotated
+    return Rotation(rotated, left)
 
 
 def replace_unsafe_salts(store: SaltStore) -> Snapshot:

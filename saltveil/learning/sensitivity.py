@@ -5,6 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltveil.errors import ConstraintViolation
 from saltveil.functions.columns import first_label
 from saltveil.functions.text import ascii_lower
 from saltveil.model.catalog import BASE_TABLE, COLUMN_KEY, CURATED_SCHEMA, NOT_SENSITIVE, PRIVATE_SCHEMA
@@ -13,6 +14,8 @@ from saltveil.plans.joins import join_lookup
 EVIDENCE = ("table_name", "column_name", "data_type")
 FEATURES = 2**16
 SMOOTHING = 0.01
+# The model holds FEATURES weights per label and is sent to every task.
+MAX_LABELS = 200
 MIN_PRECEDENTS = 3
 # How a column of each label may be published. Every other label means that it is dropped.
 TREATMENT_BY_LABEL = {NOT_SENSITIVE: "keep", "identifier": "hash", "free_text": "length"}
@@ -33,7 +36,9 @@ def propose_labels(catalog: DataFrame, held_out: Column | None = None) -> DataFr
     examples = columns.where(trained_on).groupBy(*EVIDENCE, "sensitivity").count()
     others = columns.where(~trained_on)
 
-    labels = sorted(row[0] for row in examples.select("sensitivity").distinct().collect())
+    labels = sorted(row[0] for row in examples.select("sensitivity").distinct().take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise ConstraintViolation(f"the catalog has more than {MAX_LABELS} different sensitivity labels")
     if len(labels) < 2:
         only_label = F.lit(labels[0] if labels else None).cast("string")
         return others.select(*COLUMN_KEY, "sensitivity", only_label.alias("predicted"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.plans.concurrency import concurrently
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, join_many
 from saltveil.plans.scratch import Scratch
 
 # The stride is doubled only while that join yields at most this many rows per link.
@@ -53,12 +53,12 @@ def shortest_paths(links: DataFrame, starts: Column | None = None) -> DataFrame:
     depth = stride = 1
     open_ends = size["links"]
     while open_ends:
-        (longer, measured), (jumps, next_stride) = concurrently(
+        (longer, measured), (next_jumps, next_stride) = concurrently(
             spark, partial(extended, paths, jumps, stride, depth), partial(doubled, jumps, stride)
         )
-        if depth > 1:
-            scratch.release(paths)
-        paths, open_ends, depth, stride = longer, measured["open_ends"], depth + stride, next_stride
+        scratch.keep_only(longer, next_jumps)
+        paths, open_ends, depth = longer, measured["open_ends"], depth + stride
+        jumps, stride = next_jumps, next_stride
     return paths.selectExpr("origin", "target", "hops", "marked_hops IS NOT NULL AS marked")
 
 
@@ -67,9 +67,9 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _extend(paths: DataFrame, jumps: DataFrame, stride: int, depth: int) -> DataFrame:
-    """Both sides of the join are stored tables, so adaptive execution can split a hub on either."""
+    """``paths`` and those that one more jump gives, each pair with its fewest links."""
     frontier = paths.where(F.greatest("hops", "marked_hops") > depth - stride).withColumnRenamed("target", "source")
-    longer = frontier.join(jumps, "source").selectExpr(
+    longer = join_many(frontier, jumps, "source").selectExpr(
         "origin", "target", f"hops + {stride} AS hops", f"IF(marked, marked_hops + {stride}, NULL) AS marked_hops"
     )
     shortest = [F.min("hops").alias("hops"), F.min("marked_hops").alias("marked_hops")]
@@ -86,7 +86,7 @@ def _two_link_walks(jumps: DataFrame) -> float:
 def _compose(jumps: DataFrame) -> DataFrame:
     first = jumps.selectExpr("source", "target AS via", "marked AS first_marked")
     second = jumps.selectExpr("source AS via", "target", "marked")
-    walks = first.join(second, "via").selectExpr("source", "target", "first_marked AND marked AS marked")
+    walks = join_many(first, second, "via").selectExpr("source", "target", "first_marked AND marked AS marked")
     return _distinct_links(walks)
 
 
@@ -106,7 +106,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merged = step(current).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         following, measured = scratch.measure(merged, moved=F.count_if("moved"))
-        scratch.release(current)
+        scratch.keep_only(following)
         current, idle_steps = following, 0 if measured["moved"] else idle_steps + 1
     return current.selectExpr("high AS node", "low AS root")
 

@@ -1,11 +1,9 @@
 """The private salt store: one stable, unpredictable salt per entity."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltveil.errors import ConstraintViolation, StorageError, WriteConflict
+from saltveil.errors import ConstraintViolation, StorageError
 from saltveil.functions.columns import top_level
 from saltveil.functions.hashing import SALT_DIGITS, is_hex, random_salt
 from saltveil.model.policy import SALT
@@ -31,7 +29,7 @@ class SaltStore:
 
     def adopt(self, salts: DataFrame) -> int:
         """Take over salts that are in use elsewhere, for the entities that have none here."""
-        draft = self._draft()
+        draft = self._checked_zone().draft()
         added = draft.append(SALTS, draft.absent(SALTS, salts.select(self.entity, SALT), [self.entity]))
         self._require_one_each(draft)
         draft.commit()
@@ -39,7 +37,7 @@ class SaltStore:
 
     def backfill(self, entities: DataFrame) -> int:
         """Give every entity in ``entities`` that lacks a salt a new one, and return how many did."""
-        draft = self._draft()
+        draft = self._checked_zone().draft()
         added = self._add_missing(draft, entities)
         self._require_one_each(draft, entities)
         draft.commit()
@@ -51,11 +49,8 @@ class SaltStore:
         If another feed commits first, its salts stand and only the rest are drawn again. This does
         not scan the whole store, so call ``verify`` once before the first batch.
         """
-        while True:
-            draft = self._draft()
-            self._add_missing(draft, batch)
-            with suppress(WriteConflict):
-                return narrowed_to(draft.commit().read(SALTS), batch, [self.entity])
+        stored = self._checked_zone().update(lambda draft: self._add_missing(draft, batch))
+        return narrowed_to(stored.read(SALTS), batch, [self.entity])
 
     def verify(self) -> None:
         """Stop if an entity has two salts, which would double its rows in every masked table."""
@@ -72,11 +67,11 @@ class SaltStore:
         if not counts.where("entity IS NULL OR salts <> 1 OR entries <> 1").isEmpty():
             raise ConstraintViolation(f"the salt store does not hold exactly one salt for each {self.entity}")
 
-    def _draft(self) -> Draft:
+    def _checked_zone(self) -> Zone:
         """Only a missing store is empty. Mistaking anything else for one would re-key everybody."""
         if not self.zone.exists() and self.zone.root.names():
             raise StorageError(f"{self.zone.root} holds files but is not a salt store")
-        return self.zone.draft()
+        return self.zone
 
     def _add_missing(self, draft: Draft, entities: DataFrame) -> int:
         ids = entities.select(top_level(self.entity)).dropna().distinct()

@@ -51,24 +51,39 @@ def join_lookup(
     measured = rows if skew_from is None else skew_from
     if rows.isStreaming or fits_broadcast(measured) or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
+    rows, lookup, lanes = _split_hot_keys(rows, lookup, keys, measured, spread_by, "_lane")
+    return rows.join(lookup, keys + lanes, how).drop(*lanes)
 
+
+def join_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join of two stored tables of distinct rows, where a key may be hot on either side or both."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, on)
+    first, second, left_lanes = _split_hot_keys(left, right, [on], left, left.columns, "_left_lane")
+    second, first, right_lanes = _split_hot_keys(second, first, [on], right, right.columns, "_right_lane")
+    return first.join(second, [on, *left_lanes, *right_lanes]).drop(*left_lanes, *right_lanes)
+
+
+def _split_hot_keys(
+    rows: DataFrame, partners: DataFrame, keys: list[str], measured: DataFrame, spread_by: Sequence[str], lane: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join with a ``lane`` column, and its name as a further key, if any key is hot."""
     # Keys may be personal values, so only their digests are collected and shown in plans.
     digest = F.xxhash64(*[top_level(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot = _hot_keys(measured, digest)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return rows, partners, []
 
     lanes = F.broadcast(literal_frame(rows.sparkSession, hot, "_digest bigint, _lanes bigint"))
     lane_count = F.coalesce("_lanes", F.lit(1))
 
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+    def with_lane(side: DataFrame, number: Column) -> DataFrame:
         marked = side.join(lanes, digest == F.col("_digest"), "left")
-        return marked.withColumn("_lane", lane).drop("_digest", "_lanes")
+        return marked.withColumn(lane, number).drop("_digest", "_lanes")
 
     spread = F.xxhash64(*map(top_level, spread_by)) if spread_by else F.spark_partition_id()
     dealt = with_lane(rows, F.pmod(spread, lane_count))
-    repeated = with_lane(lookup, F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
+    return dealt, with_lane(partners, F.explode(F.sequence(F.lit(0), lane_count - 1))), [lane]
 
 
 def _hot_keys(rows: DataFrame, digest: Column) -> list[tuple[int, int]]:

@@ -37,7 +37,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._folder = FreshFolder(Location(spark, shared_folder(spark)) / "saltveil")
-        self._held: dict[int, FreshFolder] = {}
+        self._held: list[tuple[DataFrame, FreshFolder]] = []
 
     def __enter__(self) -> "Scratch":
         return self
@@ -57,9 +57,14 @@ class Scratch:
         folder = FreshFolder(self._folder.location)
         measured = write_parquet(rows, folder, **metrics)
         held = rows.sparkSession.read.schema(rows.schema).parquet(str(folder.location))
-        self._held[id(held)] = folder
+        self._held.append((held, folder))
         return held, measured
 
-    def release(self, held: DataFrame) -> None:
-        """Free the storage of a held table that nothing will read again."""
-        self._held.pop(id(held)).remove()
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Free the storage of all other held tables, such as those of an iteration's earlier passes."""
+        tables, self._held = self._held, []
+        for held, folder in tables:
+            if any(held is table for table in needed):
+                self._held.append((held, folder))
+            else:
+                folder.remove()

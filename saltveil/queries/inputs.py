@@ -18,9 +18,9 @@ def masked_shop(spark: SparkSession, folder: str) -> Shop:
 
 
 def masked_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct tickets of salted customers, masked."""
+    """The distinct tickets of salted customers, masked and stored like a published table."""
     tickets = read_extract(spark, folder, SUPPORT_TICKETS)
-    return curate(tickets, TICKET_POLICY, read_extract(spark, folder, SALT_KEYS), "tickets").distinct()
+    return Scratch(spark).hold(curate(tickets, TICKET_POLICY, read_extract(spark, folder, SALT_KEYS)).distinct())
 
 
 def throwaway_zone(spark: SparkSession) -> Zone:

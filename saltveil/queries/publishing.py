@@ -86,8 +86,8 @@ def salt_rotate(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the customers, replace the unsafe salts, and compare each hash before and after."""
     deployment, raw = salted_deployment(spark, folder), {"customers": read_extract(spark, folder, CUSTOMERS)}
     before = publish(deployment, raw, add_salts=False).read("customers")
-    rotated = rotate_salts(deployment, raw).withColumn("rotated", F.lit(True))
-    old = before.selectExpr("customer_id", "email_hash AS old_hash")
+    old = deployment.reports.store("hashes_before_rotation", before.selectExpr("customer_id", "email_hash AS old_hash"))
+    rotated = rotate_salts(deployment, raw).ids.withColumn("rotated", F.lit(True))
     new = deployment.curated.read("customers").selectExpr("customer_id", "email_hash AS new_hash")
     compared = old.join(new, "customer_id").join(rotated, "customer_id", "left").fillna(False, "rotated")
     return compared.select("customer_id", "rotated", "old_hash", "new_hash")
@@ -133,9 +133,10 @@ def rollout_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Roll out three candidate policies for the tickets, each to its own target, approval given."""
     tickets, scratch = read_extract(spark, folder, SUPPORT_TICKETS), Scratch(spark)
     sensitive = scratch.hold(sensitive_values((read_extract(spark, folder, CUSTOMERS), CONTACT_COLUMNS)))
+    private = str(salted_deployment(spark, folder).private)
 
     def attempt(name: str, policy: Policy) -> tuple:
-        deployment = salted_deployment(spark, folder)
+        deployment = Deployment(spark, private, scratch.path(name))
         return name, *roll_out(deployment, "tickets", tickets, policy, sensitive, approve=lambda findings: True)
 
     results = concurrently(spark, *[partial(attempt, *candidate) for candidate in CANDIDATE_POLICIES.items()])

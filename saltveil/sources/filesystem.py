@@ -37,10 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def overlaps(self, other: "Location") -> bool:
-        """Whether the two are the same, or one lies inside the other."""
-        first, second = (place._fs.makeQualified(place._path).toString() + "/" for place in (self, other))
-        return first.startswith(second) or second.startswith(first)
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this location or lies inside it."""
+        outer, inner = (place._fs.makeQualified(place._path).toString() + "/" for place in (self, other))
+        return inner.startswith(outer)
 
     def shares_filesystem(self, other: "Location") -> bool:
         return self._fs.getUri().equals(other._fs.getUri())

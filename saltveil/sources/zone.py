@@ -11,7 +11,8 @@ never see a job's unfinished work::
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.functions.columns import top_level
 from saltveil.plans.frames import literal_frame
-from saltveil.plans.joins import join_lookup, narrowed_to
+from saltveil.plans.joins import fits_broadcast, join_lookup, narrowed_to
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
 MANIFESTS = "_versions"
@@ -78,7 +79,7 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a zone. It reads its own writes, and nobody else does before ``commit``.
 
-    Different tables may be written from different threads. Writes return the rows they stored.
+    Different tables may be written from different threads. Writes return the number of rows stored.
     """
 
     def __init__(self, base: Snapshot):
@@ -108,6 +109,9 @@ class Draft(Snapshot):
             return 0 if rows is None else self.append(table, rows)
         touched = _files_holding(self.read(table), keys)
         rewritten = join_lookup(self._read_parts(table, touched), keys, keys.columns, "left_anti")
+        if not fits_broadcast(keys):
+            # That join has scattered the rows. Left so, every later merge would touch all of their files.
+            rewritten = rewritten.repartitionByRange(*map(top_level, keys.columns))
         if rows is not None:
             rewritten = rewritten.unionByName(self._aligned(table, rows))
         untouched = self._parts_without(table, touched)
@@ -207,11 +211,17 @@ class Zone:
     def draft(self) -> Draft:
         return Draft(self.current())
 
+    def update(self, change: Callable[[Draft], object]) -> Snapshot:
+        """Commit a change that is safe to repeat, making it anew whenever another job got in first."""
+        while True:
+            draft = self.draft()
+            change(draft)
+            with suppress(WriteConflict):
+                return draft.commit()
+
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a version of its own, and read it back."""
-        draft = self.draft()
-        draft.replace(table, rows)
-        return draft.commit().read(table)
+        return self.update(lambda draft: draft.replace(table, rows)).read(table)
 
     def version_folder(self, version: int) -> Location:
         return self.root / MANIFESTS / f"{version:010d}"
@@ -248,13 +258,20 @@ class Zone:
         every_file = self.spark.read.schema(keys.schema).option("recursiveFileLookup", "true")
         return _files_holding(every_file.parquet(str(folder)), keys)
 
-    def discard_superseded(self, table: str, files: Iterable[str]) -> None:
-        """Remove those of ``files`` that this run wrote and that the latest version does not use."""
-        stored = self.current().tables.get(table)
-        live = set(stored.parts) if stored else set()
-        for folder, names in _by_folder(set(files) - live).items():
-            if folder in self._made and folder not in live:
+    def discard_superseded(self, table: str, keys: DataFrame) -> list[str]:
+        """Remove the superseded files that hold one of ``keys``, as far as this run wrote them.
+
+        Returns the paths of those that earlier runs wrote, which are not this run's to remove.
+        """
+        live, left = set(self.current().tables[table].parts), []
+        for folder, names in _by_folder(set(self.files_holding(table, keys)) - live).items():
+            if folder in live:
+                continue
+            if folder in self._made:
                 self._made[folder].remove_files(names)
+            else:
+                left += [str(self.root / table / folder / name) for name in names]
+        return sorted(left)
 
 
 def _combined(base: dict, mine: dict, theirs: dict) -> dict:

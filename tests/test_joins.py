@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltveil.errors import StorageError
-from saltveil.plans.joins import join_lookup, narrowed_to
+from saltveil.plans.joins import join_lookup, join_many, narrowed_to
 from saltveil.plans.scratch import Scratch, shared_folder
 from tests.support import NO_BROADCAST, assert_rows, plan_of, settings
 
@@ -34,6 +34,15 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed, spread_by):
     assert max(sizes) < sum(sizes) / 10
 
 
+def test_keys_that_are_hot_on_either_side_or_both_are_joined_exactly(spark):
+    left = spark.range(3000).selectExpr("IF(id < 1000, -1, IF(id < 1400, -3, id)) AS key", "id AS a")
+    right = left.selectExpr("IF(key = -1 AND a > 1, -2, key) AS key", "a AS b")
+    with settings(spark, WIDE_SHUFFLE):
+        joined = join_many(left, right, "key")
+        assert "_left_lane" in plan_of(joined) and "_right_lane" in plan_of(joined)
+        assert_rows(joined, left.join(right, "key"))
+
+
 def test_a_small_lookup_is_simply_broadcast(spark, skewed):
     plan = plan_of(join_lookup(skewed, spark.range(10).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "_lane" not in plan

@@ -13,10 +13,13 @@ from saltveil.learning.refunds import score_refund_risk
 from saltveil.learning.segments import MEASURES, segment_customers
 from saltveil.learning.sensitivity import propose_labels
 from saltveil.model.catalog import CATALOG_COLUMNS
+from saltveil.model.shop import ORDERS, SALT_KEYS
+from saltveil.operators.masking import curated_shop
 from saltveil.queries import models
 from saltveil.queries.inputs import masked_shop
 from saltveil.queries.models import TRAINING_CUTOFF
 from saltveil.sources.extracts import read_extract, read_shop
+from tests.datasets import frame
 from tests.support import assert_rows, data_folder, duck
 
 
@@ -82,6 +85,15 @@ def test_scores_are_equal_if_nothing_was_refunded_in_training(spark, small_folde
     assert_rows(scored, [(4, False, 0.0), (5, True, 0.0)])
 
 
+@pytest.mark.parametrize("notes", [None, "the only difference"])
+def test_two_training_orders_are_enough(spark, shop, notes):
+    early, late = date(2025, 1, 1), date(2025, 12, 1)
+    rows = [(1, 8, early, "completed", None), (2, 9, early, "refunded", notes), (3, 1, late, "completed", "x")]
+    raw = Shop.of(shop.tables() | {"orders": frame(spark, ORDERS, rows), "order_items": shop.order_items.limit(0)})
+    ((_, _, score),) = score_refund_risk(curated_shop(raw, frame(spark, SALT_KEYS, [])), TRAINING_CUTOFF).collect()
+    assert 0 < score < 1
+
+
 def test_segments_are_tight_and_points_lie_with_their_nearest_mean(spark, sample):
     customers = models.learn_customer_segments(spark, sample).toPandas()
     points = np.log1p(customers[list(MEASURES)].astype(float).clip(lower=0).to_numpy())

@@ -212,12 +212,18 @@ class TestAnalystStatements:
             "DROP VIEW orders",
             "INSERT INTO products SELECT * FROM products",
             "WITH p AS (SELECT * FROM products) INSERT INTO products SELECT * FROM p",
+            "FROM products INSERT INTO products SELECT *",
             "SELECT 1; SET spark.sql.runSQLOnFiles=true",
         ],
     )
     def test_dropped_columns_and_commands_fail(self, ask, statement):
         with pytest.raises(AnalysisException):
             ask(statement)
+        assert ask("SELECT * FROM products").count() == 3
+
+    def test_an_answer_may_repeat_a_column_name(self, ask):
+        answer = ask("SELECT * FROM customers c JOIN orders o ON o.customer_id = c.customer_id")
+        assert (answer.columns.count("customer_id"), answer.count()) == (2, 5)
 
     def test_the_callers_views_and_raw_files_are_out_of_reach(self, ask, shop, small_folder):
         shop.customers.createOrReplaceTempView("callers_view")

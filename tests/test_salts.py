@@ -31,6 +31,12 @@ def hashes(deployment):
     return dict(deployment.curated.read("customers").select("customer_id", "email_hash").collect())
 
 
+def stored(folder, column="customer_id"):
+    """A column's values in every file under the folder, whichever version it belongs to."""
+    files = Path(str(folder)).rglob("*.parquet")
+    return {value for file in files for value in pq.read_table(file)[column].to_pylist()}
+
+
 def reopened(deployment):
     return Deployment(deployment.spark, str(deployment.private), str(deployment.curated.root))
 
@@ -95,12 +101,16 @@ def test_a_restarted_rotation_uses_the_salts_that_were_drawn(spark, shop, deploy
 
     drawn = dict(replace_unsafe_salts(deployment.salts()).read(SALTS).collect())
     assert [key for key, salt in MIXED_SALTS if drawn[key] == salt] == [1]
-    assert_rows(rotate_salts(reopened(deployment), raw), [(2,), (3,), (99,)])
+    rotation = rotate_salts(reopened(deployment), raw)
+    assert_rows(rotation.ids, [(2,), (3,), (99,)])
+    for file in rotation.files_to_purge:
+        Path(file).unlink()
+    assert stored(deployment.curated.root, "email_hash") == set(hashes(deployment).values())
 
     assert dict(deployment.salts().read().collect()) == drawn
     emails = {1: "ode@shop.test", 2: "pim@shop.test", 3: "quil@shop.test"}
     assert hashes(deployment) == {key: sha256(email + drawn[key]) for key, email in emails.items()}
-    assert rotate_salts(deployment, raw).isEmpty()
+    assert rotate_salts(deployment, raw).ids.isEmpty()
 
 
 def test_rotation_covers_every_hashed_table_and_revives_nobody(spark, shop, deployment):
@@ -112,18 +122,15 @@ def test_rotation_covers_every_hashed_table_and_revives_nobody(spark, shop, depl
 
     with pytest.raises(PolicyError, match="history"):
         rotate_salts(deployment, {"customers": shop.customers})
-    rotate_salts(deployment, raw)
+    old_hash = hashes(deployment)[2]
+    assert not rotate_salts(deployment, raw).files_to_purge
 
+    assert old_hash not in stored(deployment.curated.root / "customers", "email_hash")
     assert set(hashes(deployment)) == {1, 2}
     salt = dict(deployment.salts().read().collect())[2]
     assert dict(deployment.curated.read("history").collect())[4] == sha256(f"2{salt}")
 
 
-def stored_ids(folder):
-    files = Path(str(folder)).rglob("*.parquet")
-    return {key for file in files for key in pq.read_table(file)["customer_id"].to_pylist()}
-
-
 def test_erasure_leaves_no_file_with_the_salt_or_the_hash(spark, shop, deployment):
     publish(deployment, shop.tables())
     before, erased = hashes(deployment), literal_frame(spark, [(1,), (77,)], "customer_id bigint")
@@ -131,7 +138,7 @@ def test_erasure_leaves_no_file_with_the_salt_or_the_hash(spark, shop, deploymen
     erasure = erase(deployment, erased)
     erasure.require_complete()
     assert_rows(erasure.removed, [(1, 1, 1), (77, 0, 0)])
-    assert stored_ids(deployment.private / "salts") == stored_ids(deployment.curated.root / "customers") == {2, 3, 4}
+    assert stored(deployment.private / "salts") == stored(deployment.curated.root / "customers") == {2, 3, 4}
     assert hashes(deployment) == {key: before[key] for key in (2, 3, 4)}
     assert deployment.curated.read("orders").count() == 5
     assert_rows(erase(deployment, erased).removed, [(1, 0, 0), (77, 0, 0)])
@@ -149,4 +156,4 @@ def test_erasure_is_incomplete_until_the_files_of_earlier_runs_are_purged(spark,
         Path(file).unlink()
 
     erase(reopened(deployment), erased).require_complete()
-    assert set(hashes(deployment)) == stored_ids(deployment.private / "salts") == {2, 3, 4}
+    assert set(hashes(deployment)) == stored(deployment.private / "salts") == {2, 3, 4}
