@@ -18,11 +18,6 @@ from saltveil.operators.graph import shortest_paths
 from saltveil.plans.joins import join_lookup
 
 CURATED_COLUMN = ["database_id", "view_name", "view_column"]
-BASE_COLUMN = [
-    "target.table_schema AS base_schema",
-    "target.table_name AS base_table",
-    "target.column_name AS base_column",
-]
 TREATMENTS = ("keep", "hash", "length")
 
 
@@ -50,6 +45,11 @@ def _named_origin(paths: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def _as_base_column(node: str) -> list[str]:
+    names = {"table_schema": "base_schema", "table_name": "base_table", "column_name": "base_column"}
+    return [f"{node}.{field} AS {name}" for field, name in names.items()]
+
+
 def column_lineage(views: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each curated column with every base column that it reads, through any stack of views.
 
@@ -63,7 +63,7 @@ def _at_base_columns(paths: DataFrame, catalog: DataFrame) -> DataFrame:
     base = catalog.where(F.col("table_type") == BASE_TABLE).select(F.struct(*COLUMN_KEY).alias("target"), "sensitivity")
     return _named_origin(
         join_lookup(paths, base, "target", spread_by=["origin"]),
-        *BASE_COLUMN,
+        *_as_base_column("target"),
         "hops",
         "marked AS in_clear",
         "sensitivity",
@@ -119,16 +119,18 @@ def exposure_through_views(views: DataFrame, catalog: DataFrame, held: DataFrame
     readable = join_lookup(live, selectable, TABLE_KEY, "left_semi", spread_by=["column_name"])
     sensitive = catalog.where((F.col("table_type") == BASE_TABLE) & (F.col("sensitivity") != NOT_SENSITIVE))
 
-    paths = shortest_paths(_column_links(views).where("marked"))
-    bases = sensitive.select(F.struct(*COLUMN_KEY).alias("target"), "sensitivity")
-    leaking = join_lookup(paths, bases, "target", spread_by=["origin"])
-    origins = readable.select(F.struct(*COLUMN_KEY).alias("origin"))
-    return join_lookup(leaking, origins, "origin", "left_semi", spread_by=["target"], skew_from=paths).selectExpr(
-        "origin.database_id",
-        "origin.table_schema AS view_schema",
-        "origin.table_name AS view_name",
-        "origin.column_name AS view_column",
-        *BASE_COLUMN,
+    # Few columns are sensitive, so the search starts from them and runs towards their readers.
+    kept_by = _column_links(views).where("marked").selectExpr("target AS source", "source AS target", "marked")
+    bases = sensitive.select(F.struct(*COLUMN_KEY).alias("source"), "sensitivity")
+    paths = shortest_paths(kept_by, bases)
+    readers = readable.select(F.struct(*COLUMN_KEY).alias("target"))
+    exposed = join_lookup(paths, readers, "target", "left_semi", spread_by=["origin"])
+    return join_lookup(exposed, bases.toDF("origin", "sensitivity"), "origin", spread_by=["target"]).selectExpr(
+        "target.database_id",
+        "target.table_schema AS view_schema",
+        "target.table_name AS view_name",
+        "target.column_name AS view_column",
+        *_as_base_column("origin"),
         "sensitivity",
     )
 

@@ -110,7 +110,7 @@ class Release:
         salts = self.deployment.salts(policy.entity).read() if policy.hash else None
         folder = self._folders[name] = FreshFolder(self.deployment.staging)
         self._passed = False
-        written = write_parquet(curate(self.tables[name], policy, salts, name), folder, written=F.count("*"))
+        written = write_parquet(curate(self.tables[name], policy, salts, name), folder, {"written": F.count("*")})
         # The schema is taken from the files, so that the audit judges what was really written.
         self.staged[name] = self.deployment.spark.read.parquet(str(folder.location))
         return written["written"]

@@ -10,20 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.plans.concurrency import concurrently
-from saltveil.plans.joins import join_lookup, join_many
+from saltveil.plans.frames import union_all
+from saltveil.plans.joins import fits_broadcast, join_lookup, join_many
 from saltveil.plans.scratch import Scratch
 
 # The stride is doubled only while that join yields at most this many rows per link.
 JUMPS_PER_LINK = 4
+# Setting finished origins apart pays once less than this share of the paths can still grow.
+FEW_OPEN = 0.1
 
 
-def shortest_paths(links: DataFrame, starts: Column | None = None) -> DataFrame:
+def shortest_paths(links: DataFrame, starts: Column | DataFrame | None = None) -> DataFrame:
     """Every node that each origin reaches through one or more links, at any depth.
 
     Args:
         links: Columns ``source`` and ``target`` of one type, structs included, and a boolean
             ``marked``. Repeated links and loops are fine.
-        starts: A condition on ``source`` that picks the origins. By default every node is one.
+        starts: The origins, as a condition on ``source`` or a table with that column. By default
+            every node is one.
 
     Returns:
         ``origin``, ``target``, ``hops`` (the fewest links between them) and ``marked`` (whether
@@ -31,18 +35,21 @@ def shortest_paths(links: DataFrame, starts: Column | None = None) -> DataFrame:
 
     Each pass extends the longest known paths by ``stride`` links at once, and the stride doubles,
     so a chain takes a logarithmic number of passes. Doubling pauses where it would pair the many
-    ways into a hub with the many ways out.
+    ways into a hub with the many ways out. Origins that can get no further leave the later passes.
     """
     spark = links.sparkSession
-    scratch = Scratch(spark)
+    scratch, results = Scratch(spark), Scratch(spark)
     jumps, size = scratch.measure(_distinct_links(links), links=F.count("*"))
-    paths = (jumps if starts is None else jumps.where(starts)).selectExpr(
-        "source AS origin", "target", "1 AS hops", "IF(marked, 1, NULL) AS marked_hops"
-    )
+    finished = []
 
-    def extended(known: DataFrame, by: DataFrame, stride: int, depth: int) -> tuple[DataFrame, dict]:
-        at_limit = F.greatest("hops", "marked_hops") == depth + stride
-        return scratch.measure(_extend(known, by, stride, depth), open_ends=F.count_if(at_limit))
+    def extended(known: DataFrame, by: DataFrame, stride: int, depth: int) -> tuple[DataFrame, int]:
+        is_open = F.greatest("hops", "marked_hops") == depth + stride
+        longer, found = scratch.measure(_extend(known, by, stride, depth), paths=F.count("*"), open=F.count_if(is_open))
+        if 0 < found["open"] < FEW_OPEN * found["paths"] and not fits_broadcast(longer):
+            going = scratch.hold(longer.where(is_open).select("origin").distinct())
+            finished.append(results.hold(join_lookup(longer, going, "origin", "left_anti", spread_by=["target"])))
+            longer = scratch.hold(join_lookup(longer, going, "origin", "left_semi", spread_by=["target"]))
+        return longer, found["open"]
 
     def doubled(current: DataFrame, stride: int) -> tuple[DataFrame, int]:
         if _two_link_walks(current) > JUMPS_PER_LINK * size["links"]:
@@ -50,16 +57,22 @@ def shortest_paths(links: DataFrame, starts: Column | None = None) -> DataFrame:
         return scratch.hold(_compose(current)), 2 * stride
 
     # Every path of up to ``depth`` links is known, and ``jumps`` are exactly ``stride`` links long.
-    depth = stride = 1
-    open_ends = size["links"]
+    paths, open_ends, depth, stride = _first_steps(jumps, starts), size["links"], 1, 1
     while open_ends:
-        (longer, measured), (next_jumps, next_stride) = concurrently(
+        (paths, open_ends), (jumps, next_stride) = concurrently(
             spark, partial(extended, paths, jumps, stride, depth), partial(doubled, jumps, stride)
         )
-        scratch.keep_only(longer, next_jumps)
-        paths, open_ends, depth = longer, measured["open_ends"], depth + stride
-        jumps, stride = next_jumps, next_stride
-    return paths.selectExpr("origin", "target", "hops", "marked_hops IS NOT NULL AS marked")
+        scratch.keep_only(paths, jumps)
+        depth, stride = depth + stride, next_stride
+    return union_all([*finished, paths]).selectExpr("origin", "target", "hops", "marked_hops IS NOT NULL AS marked")
+
+
+def _first_steps(links: DataFrame, starts: Column | DataFrame | None) -> DataFrame:
+    if isinstance(starts, DataFrame):
+        links = join_lookup(links, starts.select("source"), "source", "left_semi", spread_by=["target"])
+    elif starts is not None:
+        links = links.where(starts)
+    return links.selectExpr("source AS origin", "target", "1 AS hops", "IF(marked, 1, NULL) AS marked_hops")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from saltveil.errors import StorageError
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark judges a broadcast by file size, which dictionaries can make a hundredth of the size in memory.
+WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +57,7 @@ class Scratch:
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``hold``, and also evaluate aggregates over the rows while they are written."""
         folder = FreshFolder(self._folder.location)
-        measured = write_parquet(rows, folder, **metrics)
+        measured = write_parquet(rows, folder, metrics, **WRITE_OPTIONS)
         held = rows.sparkSession.read.schema(rows.schema).parquet(str(folder.location))
         self._held.append((held, folder))
         return held, measured

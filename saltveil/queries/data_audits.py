@@ -16,6 +16,7 @@ from saltveil.model.shop import (
     WATCHED_TICKET_COLUMNS,
 )
 from saltveil.plans.frames import labelled, union_all
+from saltveil.plans.scratch import Scratch
 from saltveil.queries.inputs import masked_shop, masked_tickets
 from saltveil.sources.extracts import extract_path, read_evolving, read_extract, read_shop
 
@@ -27,7 +28,7 @@ def audit_hash_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_hash_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose email hash differs between the masked customers and the masked tickets."""
-    customers, tickets = masked_shop(spark, folder).customers, masked_tickets(spark, folder)
+    customers, tickets = masked_shop(spark, folder).customers, Scratch(spark).hold(masked_tickets(spark, folder))
     mismatches = hash_mismatches(customers, tickets, "customer_id", "email_hash")
     return mismatches.withColumnsRenamed({"rows": "tickets", "mismatched_rows": "mismatched_tickets"})
 

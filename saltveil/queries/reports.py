@@ -11,6 +11,7 @@ from saltveil.functions.money import MONEY, total
 from saltveil.jobs.summaries import store_daily_customers
 from saltveil.model.shop import ORDER_ITEMS, ORDERS, PENDING, REFUNDED
 from saltveil.operators.masking import curated_shop
+from saltveil.plans.scratch import Scratch
 from saltveil.queries.inputs import masked_shop, masked_tickets, throwaway_zone
 from saltveil.sources.extracts import read_extract, read_shop
 
@@ -89,7 +90,8 @@ def join_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_on_hash(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets matched to customers by pseudonym, after each table was masked on its own."""
-    return support.link_tickets(masked_tickets(spark, folder), masked_shop(spark, folder).customers)
+    tickets = Scratch(spark).hold(masked_tickets(spark, folder))
+    return support.link_tickets(tickets, masked_shop(spark, folder).customers)
 
 
 def group_by_hash(spark: SparkSession, folder: str) -> DataFrame:

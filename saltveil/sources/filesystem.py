@@ -116,9 +116,9 @@ class FreshFolder:
             file._fs.delete(file._path, False)
 
 
-def write_parquet(rows: DataFrame, folder: FreshFolder, **metrics: Column) -> dict[str, Any]:
+def write_parquet(rows: DataFrame, folder: FreshFolder, metrics: dict[str, Column], **options: str) -> dict[str, Any]:
     """Write rows to a new folder and return aggregates that were measured in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
-    observed.write.parquet(str(folder.location))
+    observed.write.options(**options).parquet(str(folder.location))
     return observation.get

@@ -156,7 +156,7 @@ class Draft(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> int:
         folder = self.zone.new_folder(table)
-        written = write_parquet(rows, folder, written=F.count("*"))["written"]
+        written = write_parquet(rows, folder, {"written": F.count("*")})["written"]
         if not written:
             folder.remove()
         self.tables[table] = StoredTable(schema, (*kept, folder.name) if written else tuple(kept))

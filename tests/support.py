@@ -46,14 +46,16 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert not extra and not missing, f"{len(extra)} unexpected: {extra[:5]}\n{len(missing)} missing: {missing[:5]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str, open_columns: Iterable[str] = ()) -> None:
-    """Compare names, order, types and rows. ``open_columns`` are those that the SQL cannot state."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, open_columns: Iterable[str] = ()) -> int:
+    """Compare names, order, types and rows, and count the rows. The SQL cannot state ``open_columns``."""
     with duck(folder) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
         fixed = result.drop(*open_columns)
         assert fixed.dtypes == [(name, SPARK_TYPES.get(t, t)) for name, t in zip(expected.columns, types, strict=True)]
-        assert_rows(fixed, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(fixed, rows)
+    return len(rows)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from saltveil.operators.graph import connected_components, shortest_paths
 from saltveil.operators.ranking import with_ranks, with_serial
 from saltveil.plans.frames import literal_frame
 from saltveil.plans.scratch import Scratch
-from tests.support import assert_rows, plan_of, settings
+from tests.support import NO_BROADCAST, assert_rows, plan_of, settings
 
 LINKS = "source bigint, target bigint, marked boolean"
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,6 +45,14 @@ def test_shortest_paths_in_random_graphs_with_loops(spark, size):
     assert_rows(shortest_paths(literal_frame(spark, links, LINKS)), all_paths(links, range(40)))
 
 
+def test_origins_that_finish_early_keep_their_paths(spark):
+    links = [(node, node + 1, node != 3) for node in range(9)]
+    links += [(-node, 100 + node % 3, True) for node in range(1, 200)]
+    with settings(spark, NO_BROADCAST):
+        paths = shortest_paths(literal_frame(spark, links, LINKS), spark.range(-150, 3).toDF("source"))
+        assert_rows(paths, all_paths(links, range(-150, 3)))
+
+
 def test_a_long_marked_detour_is_found_behind_short_unmarked_links(spark):
     links = [(node, node + 1, True) for node in range(700)] + [(0, node, False) for node in range(2, 701)]
     assert_rows(shortest_paths(literal_frame(spark, links, LINKS), F.col("source") == 0), all_paths(links, [0]))

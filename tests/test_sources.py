@@ -58,7 +58,15 @@ def test_a_database_table_is_extracted_whole_in_any_number_of_ranges(spark, data
     assert extracted.dtypes == list(CUSTOMERS.columns.items())
     assert_rows(extracted, rows)
     if rows is STORED_CUSTOMERS:
-        assert extracted.rdd.getNumPartitions() == ranges
+        assert extracted.rdd.getNumPartitions() == min(ranges, len(rows))
+
+
+def test_far_off_keys_do_not_leave_the_table_to_one_connection(spark, database):
+    keys = [-(2**60), *range(400), 10**6, 2**62]
+    frame(spark, CUSTOMERS, [(key, *STORED_CUSTOMERS[2][1:]) for key in keys]).write.jdbc(database.url, "customers")
+    extracted = read_jdbc(spark, database, "customers", CUSTOMERS, 8)
+    sizes = [size for _, size in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(keys) and len(sizes) <= 8 and max(sizes) <= len(keys) / 3
 
 
 def test_database_columns_match_in_any_case_but_must_be_there(spark, shop, database):
