@@ -1,5 +1,6 @@
 """Erasing people: without their salt, their pseudonyms can never be computed again."""
 
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -61,7 +62,7 @@ def erase(deployment: Deployment, ids: DataFrame, entity: str = "customer_id") -
 
     with Scratch(deployment.spark) as scratch:
         erased = scratch.hold(ids.select(entity).dropna().distinct())
-        removed = rows_per_id(erased, **{table: draft.read(table) for draft, table in places})
+        removed = rows_per_id(erased, {table: draft.read(table) for draft, table in places})
         report, *_ = concurrently(
             deployment.spark,
             partial(deployment.reports.store, ERASURE_REPORT, removed),
@@ -73,7 +74,7 @@ def erase(deployment: Deployment, ids: DataFrame, entity: str = "customer_id") -
     return Erasure(report, [file for files in left for file in files])
 
 
-def rows_per_id(ids: DataFrame, **tables: DataFrame) -> DataFrame:
+def rows_per_id(ids: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each of the distinct ``ids`` with its number of rows in each table."""
     (entity,) = ids.columns
     found = union_all(labelled(narrowed_to(rows.select(entity), ids, [entity]), table=t) for t, rows in tables.items())

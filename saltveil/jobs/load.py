@@ -64,31 +64,36 @@ def replace_tables(
     for table in list(draft.tables):
         draft.drop(table)
 
-    concurrently(zone.spark, *[partial(draft.replace, n, tables[n]) for n, spec in specs.items() if not spec.parents])
     with Scratch(zone.spark) as scratch:
+        outputs = {}
         for name, spec in specs.items():
+            outputs[name] = tables[name]
             if spec.parents:
-                _store_children(draft, tables[name], spec, scratch)
+                judged = _with_missing_parent(tables[name], spec, outputs, scratch)
+                outputs[name] = judged.where("reason IS NULL").drop("reason")
+                outputs[set_aside_name(name)] = judged.where("reason IS NOT NULL")
+        concurrently(zone.spark, *[partial(draft.replace, name, rows) for name, rows in outputs.items()])
     return _row_counts({name: tables[name] for name in specs}, draft.commit())
 
 
-def _store_children(draft: Draft, rows: DataFrame, spec: TableSpec, scratch: Scratch) -> None:
-    """The keys without a parent are found first. They are usually few, so the rows need no shuffle."""
+def _with_missing_parent(
+    rows: DataFrame, spec: TableSpec, kept: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Add ``reason``: the first foreign key whose parent is not among the rows ``kept``, or null.
+
+    The keys without a parent are found first. They are usually few, so the rows need no shuffle.
+    """
 
     def dangling(column: str) -> DataFrame:
-        missing = orphans(rows, draft.read(spec.parents[column]), column)
+        missing = orphans(rows, kept[spec.parents[column]], column)
         return scratch.hold(missing.select(F.col("missing_id").alias(column)))
 
-    flagged, spark = rows, rows.sparkSession
-    for column, keys in zip(spec.parents, concurrently(spark, *[partial(dangling, c) for c in spec.parents])):
+    flagged = rows
+    for keys in concurrently(rows.sparkSession, *[partial(dangling, column) for column in spec.parents]):
+        (column,) = keys.columns
         flagged = flag_known(flagged, keys, column, f"unknown_{column}", spread_by=spec.key, skew_from=rows)
     reason = first_label({f"unknown_{column}": F.col(f"unknown_{column}") for column in spec.parents})
-    judged = flagged.select(*rows.columns, reason.alias("reason"))
-    concurrently(
-        spark,
-        lambda: draft.replace(spec.name, judged.where("reason IS NULL").drop("reason")),
-        lambda: draft.replace(set_aside_name(spec.name), judged.where("reason IS NOT NULL")),
-    )
+    return flagged.select(*rows.columns, reason.alias("reason"))
 
 
 def _row_counts(tables: Mapping[str, DataFrame], loaded: Snapshot) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from saltveil.audits.leaks import leaked_cells
 from saltveil.errors import AuditFailed
-from saltveil.functions.columns import top_level
+from saltveil.functions.columns import any_null, top_level
 from saltveil.functions.hashing import HASH_DIGITS, is_hex
 from saltveil.functions.text import may_hold_text
 from saltveil.jobs.deployment import Deployment, record_policy
 from saltveil.model.policy import SALT, Policy
 from saltveil.model.shop import FORBIDDEN_COLUMNS, SHOP_POLICIES
 from saltveil.operators.changes import ledger_name
+from saltveil.operators.constraints import null_violations
 from saltveil.operators.masking import curate, require_policy_columns
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import labelled, literal_frame, union_all
@@ -26,6 +27,7 @@ from saltveil.sources.zone import Snapshot
 AUDIT_REPORT = "publish_audits"
 FORBIDDEN_COLUMN = "forbidden_column"
 MALFORMED_HASH = "malformed_hash"
+MISSING_VALUE = "missing_value"
 RAW_VALUE = "raw_value"
 
 
@@ -48,7 +50,7 @@ def audit_masked(
     sensitive: DataFrame | None = None,
     forbidden: Iterable[tuple[str, str]] = FORBIDDEN_COLUMNS,
 ) -> list[Finding]:
-    """Check every column and every hash of written tables, in one Spark job.
+    """Check the columns, hashes and required values of written tables, in one Spark query.
 
     A column is forbidden if it is listed as such, is the salt, or is not in the table's policy.
     With ``sensitive`` values, kept columns are also searched for texts that equal one, at any depth.
@@ -63,6 +65,11 @@ def audit_masked(
         for column in policy.hash_outputs:
             malformed = rows.agg(F.count_if(~is_hex(top_level(column), HASH_DIGITS)).alias("violations"))
             scans.append(labelled(malformed, table_name=name, column_name=column, check=MALFORMED_HASH))
+        if policy.required:
+            # Filtering first lets Parquet's null counts skip every row group that is complete.
+            nulls = null_violations(rows.where(any_null(policy.required)), policy.required)
+            counts = nulls.selectExpr("column_name", "null_rows AS violations")
+            scans.append(labelled(counts, table_name=name, check=MISSING_VALUE))
         texts = [field.name for field in rows.schema if field.name in policy.keep and may_hold_text(field.dataType)]
         if texts:
             kept_text.append((name, rows, texts))
@@ -70,7 +77,7 @@ def audit_masked(
     if sensitive is not None and kept_text:
         leaks = leaked_cells(kept_text, sensitive).withColumnRenamed("leaked_cells", "violations")
         scans.append(labelled(leaks, check=RAW_VALUE).select(*Finding._fields))
-    return findings + ([Finding(*row) for row in union_all(scans).collect()] if scans else [])
+    return findings + ([Finding(**row.asDict()) for row in union_all(scans).collect()] if scans else [])
 
 
 class Release:

@@ -46,7 +46,7 @@ def recommend_products(shop: Shop, cutoff: date, k: int = 5) -> DataFrame:
     counts = scratch.hold(bought.groupBy("taste", "product_id", "buyers").agg(F.count("*").alias("group_buyers")))
     shelves = scratch.hold(_shelves(counts, groups, products, all_customers["count"]))
 
-    slots = _slots_to_look_at(customers.join(groups, "customer_id"), shelves, all_products["count"], k, groups)
+    slots = _slots_to_look_at(customers, groups, shelves, all_products["count"], k)
     offers = join_lookup(slots, shelves.drop("taste"), "slot", spread_by=["customer_id"])
     new = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     new = new.join(purchases, ["customer_id", "product_id"], "left_anti")
@@ -85,7 +85,10 @@ def _taste_groups(affinities: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _shelves(counts: DataFrame, groups: DataFrame, products: DataFrame, all_customers: int) -> DataFrame:
-    """The products of the whole shop and then of each group, best first, in consecutive slots."""
+    """The products of the whole shop and then of each group, best first, in consecutive slots.
+
+    A product's ``score`` is the share of the shelf's customers who bought it.
+    """
     shop_share = F.try_divide("buyers", F.lit(all_customers))
     members = groups.groupBy("taste").agg(F.count("*").alias("members"))
     counts = join_lookup(counts, members, "taste", spread_by=["product_id"])
@@ -99,11 +102,11 @@ def _shelves(counts: DataFrame, groups: DataFrame, products: DataFrame, all_cust
 
 
 def _slots_to_look_at(
-    customers: DataFrame, shelves: DataFrame, all_products: int, k: int, groups: DataFrame
+    customers: DataFrame, groups: DataFrame, shelves: DataFrame, all_products: int, k: int
 ) -> DataFrame:
     """The first ``owned + k`` slots of a shelf are certain to hold its ``k`` best new products."""
     spans = shelves.groupBy("taste").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
-    placed = join_lookup(customers, spans, "taste", spread_by=["customer_id"], skew_from=groups)
+    placed = join_lookup(groups, spans, "taste", spread_by=["customer_id"]).join(customers, "customer_id")
     stretches = placed.selectExpr(
         "customer_id",
         f"""stack(2,

@@ -28,6 +28,8 @@ class Policy:
         length: Free text published as ``<column>_len``.
         entity: The column that says whose salt a row is hashed with.
         one_row_per_entity: A promise that ``entity`` is unique, which spares the search for hot keys.
+        required: Published columns that must never be null. This also catches a column that only
+            some of the raw files have lost, which Spark reads as null.
     """
 
     keep: Sequence[str] = ()
@@ -35,13 +37,14 @@ class Policy:
     length: Sequence[str] = ()
     entity: str | None = None
     one_row_per_entity: bool = False
+    required: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        for treatment in ("keep", "hash", "length"):
-            columns = getattr(self, treatment)
+        for setting in ("keep", "hash", "length", "required"):
+            columns = getattr(self, setting)
             if isinstance(columns, str):
-                raise PolicyError(f"'{treatment}' takes a list of column names")
-            object.__setattr__(self, treatment, tuple(columns))
+                raise PolicyError(f"'{setting}' takes a list of column names")
+            object.__setattr__(self, setting, tuple(columns))
         self._validate()
 
     def _validate(self) -> None:
@@ -60,6 +63,9 @@ class Policy:
         repeated = [name for name, count in Counter(_folded(self.outputs)).items() if count > 1]
         if repeated:
             raise PolicyError(f"columns would be published twice: {', '.join(sorted(repeated))}")
+        unpublished = set(self.required) - set(self.outputs)
+        if unpublished:
+            raise PolicyError(f"columns are required but not published: {', '.join(sorted(unpublished))}")
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> "Policy":

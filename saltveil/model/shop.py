@@ -126,10 +126,15 @@ SHOP_POLICIES = {
         hash=["email"],
         entity="customer_id",
         one_row_per_entity=True,
+        required=["customer_id", "region", "signup_date", "email_hash"],
     ),
-    "products": Policy(keep=["product_id", "name", "category", "unit_price"]),
-    "orders": Policy(keep=["order_id", "customer_id", "order_date", "status"], length=["notes"]),
-    "order_items": Policy(keep=["order_id", "product_id", "quantity"]),
+    "products": Policy(keep=["product_id", "name", "category", "unit_price"], required=PRODUCTS.required),
+    "orders": Policy(
+        keep=["order_id", "customer_id", "order_date", "status"],
+        length=["notes"],
+        required=ORDERS.required,
+    ),
+    "order_items": Policy(keep=["order_id", "product_id", "quantity"], required=ORDER_ITEMS.required),
 }
 
 TICKET_POLICY = Policy(

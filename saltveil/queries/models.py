@@ -32,7 +32,7 @@ def learn_refund_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Refund scores for the orders from July 2025 on, learnt from curated columns of earlier ones."""
     raw = read_shop(spark, folder)
     # The model needs no hash, so customers without a salt can stay in.
-    curated = Shop(lambda name: curate(raw.table(name), replace(SHOP_POLICIES[name], hash=()), name=name))
+    curated = Shop(lambda name: curate(raw.table(name), replace(SHOP_POLICIES[name], hash=(), required=()), name=name))
     return score_refund_risk(curated, TRAINING_CUTOFF)
 
 

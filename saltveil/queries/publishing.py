@@ -101,7 +101,7 @@ def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     erasure = erase(deployment, deleted_customers(read_extract(spark, folder, CUSTOMER_FEED)))
     erasure.require_complete()
-    orders = rows_per_id(erasure.removed.select("customer_id"), orders_left=deployment.curated.read("orders"))
+    orders = rows_per_id(erasure.removed.select("customer_id"), {"orders_left": deployment.curated.read("orders")})
     return erasure.removed.join(orders, "customer_id").selectExpr(
         "customer_id",
         "salts > 0 AS salt_removed",

@@ -25,6 +25,7 @@ from tests.support import NO_BROADCAST, assert_rows, data_folder, plan_of, setti
         {"keep": ["email"], "hash": ["email"], "entity": "id"},
         {"keep": ["Notes"], "length": ["notes"]},
         {"keep": ["email_hash"], "hash": ["email"], "entity": "id"},
+        {"keep": ["id"], "required": ["email"]},
         {"keep": ["id"], "hashed": ["email"]},
     ],
 )

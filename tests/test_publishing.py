@@ -18,7 +18,7 @@ from saltveil.model.catalog import CATALOG_COLUMNS, VIEW_COLUMNS
 from saltveil.model.shop import CONTACT_COLUMNS, SHOP_POLICIES
 from saltveil.plans.frames import literal_frame
 from saltveil.queries.publishing import publish_all_by_policy
-from saltveil.sources.extracts import read_shop
+from saltveil.sources.extracts import read_evolving, read_shop
 from saltveil.sources.zone import Draft
 from tests.datasets import SMALL_SHOP, frame, sha256
 from tests.support import assert_rows, crashing, data_folder
@@ -65,6 +65,14 @@ def test_drift_stops_a_publish_before_anything_is_written(shop, deployment):
     assert not deployment.private.exists() and not deployment.curated.root.exists()
 
 
+def test_a_column_that_only_newer_files_have_lost_stops_a_publish(spark, shop, deployment, tmp_path):
+    raw = str(tmp_path / "raw")
+    shop.customers.where("customer_id < 4").write.parquet(raw)
+    shop.customers.where("customer_id = 4").withColumnRenamed("email", "mail").write.parquet(raw, mode="append")
+    with pytest.raises(AuditFailed, match=r"customers.email_hash: missing_value \(1\)"):
+        publish(deployment, {"customers": read_evolving(spark, raw)})
+
+
 def test_a_failed_audit_publishes_nothing_but_is_reported(shop, deployment):
     careless = {**SHOP_POLICIES, "customers": SHOP_POLICIES["customers"].also_keeping("name")}
     with pytest.raises(AuditFailed, match="customers.name"):
