@@ -42,8 +42,8 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns that vary among the rows of a key and so choose a row's lane. Without
-            them the row's input partition chooses, which also splits exact copies. Either way
-            a retried task chooses the same lanes.
+            them its integer columns and its input partition choose, which also splits exact
+            copies. Either way a retried task chooses the same lanes.
         skew_from: A stored table with the same spread of keys, to sample in place of ``rows``
             when those are costly to compute.
     """
@@ -81,11 +81,17 @@ def _split_hot_keys(
         marked = side.join(lanes, digest == F.col("_digest"), "left")
         return marked.withColumn(lane, number).drop("_digest", "_lanes")
 
-    spread = F.xxhash64(*map(top_level, spread_by)) if spread_by else F.spark_partition_id()
-    dealt = with_lane(rows, F.pmod(spread, lane_count))
+    dealt = with_lane(rows, F.pmod(_spread(rows, spread_by), lane_count))
     return dealt, with_lane(partners, F.explode(F.sequence(F.lit(0), lane_count - 1))), [lane]
 
 
+def _spread(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    if spread_by:
+        return F.xxhash64(*map(top_level, spread_by))
+    integers = [top_level(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return F.xxhash64(F.spark_partition_id(), *integers)
+
+
 def _hot_keys(rows: DataFrame, digest: Column) -> list[tuple[int, int]]:
     """The digest and lane count of each hot key.
 

@@ -108,10 +108,7 @@ class Draft(Snapshot):
         if table not in self or not self.tables[table].parts:
             return 0 if rows is None else self.append(table, rows)
         touched = _files_holding(self.read(table), keys)
-        rewritten = join_lookup(self._read_parts(table, touched), keys, keys.columns, "left_anti")
-        if not fits_broadcast(keys):
-            # That join has scattered the rows. Left so, every later merge would touch all of their files.
-            rewritten = rewritten.repartitionByRange(*map(top_level, keys.columns))
+        rewritten = self._rows_without(table, touched, keys)
         if rows is not None:
             rewritten = rewritten.unionByName(self._aligned(table, rows))
         untouched = self._parts_without(table, touched)
@@ -169,6 +166,19 @@ class Draft(Snapshot):
             raise StorageError(f"{table} is stored as {stored}, which {dict(rows.dtypes)} does not match")
         return rows.select(*map(top_level, stored))
 
+    def _rows_without(self, table: str, files: Sequence[str], keys: DataFrame) -> DataFrame:
+        """The rows of ``files`` that match none of ``keys``.
+
+        A shuffled join scatters them, after which every merge would touch all of their files. So they
+        are put back in key order, with their old position to spread a key that many rows share.
+        """
+        rows = self._read_parts(table, files)
+        if not files or fits_broadcast(keys):
+            return rows.join(keys, keys.columns, "left_anti")
+        placed = rows.withColumn("_row", F.col("_metadata.row_index"))
+        others = join_lookup(placed, keys, keys.columns, "left_anti", spread_by=["_row"])
+        return others.repartitionByRange(*map(top_level, keys.columns), "_row").drop("_row")
+
     def _parts_without(self, table: str, files: Sequence[str]) -> list[str]:
         opened = _by_folder(files)
         parts = set()
@@ -295,8 +305,9 @@ def _files_of(rows: DataFrame) -> list[str]:
 
 
 def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
-    located = narrowed_to(stored.select(*map(top_level, keys.columns), _file()), keys, keys.columns)
-    return _files_of(join_lookup(located, keys, keys.columns, "left_semi"))
+    located = stored.select(*map(top_level, keys.columns), _file(), F.col("_metadata.row_index").alias("_row"))
+    candidates = narrowed_to(located, keys, keys.columns)
+    return _files_of(join_lookup(candidates, keys, keys.columns, "left_semi", spread_by=["_file", "_row"]))
 
 
 def _data_files(folder: Location) -> set[str]:

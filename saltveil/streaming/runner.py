@@ -4,9 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saltveil.errors import StorageError
+from saltveil.functions.columns import any_null
 from saltveil.model.tables import TableSpec
 from saltveil.sources.extracts import extract_path, require_columns
 from saltveil.sources.filesystem import Location
@@ -33,12 +35,16 @@ class Arrivals:
     every: str | None = None
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A feed as a stream under its declared schema."""
+        """A feed as a stream under its declared schema.
+
+        A null in a required column stops the job, since that is how a later file without the column shows.
+        """
         path = extract_path(self.folder, spec)
         if Location(spark, path).first_parquet_columns():
             require_columns(spark, path, spec)
         reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(path, recursiveFileLookup=True)
+        complete = F.assert_true(~any_null(spec.required), f"{spec.name} has rows that lack a required value")
+        return reader.parquet(path, recursiveFileLookup=True).where(complete.isNull())
 
 
 def start_batches(

@@ -19,7 +19,12 @@ from tests.datasets import SMALL_SHOP, customer_change, order_record, sha256, wr
 from tests.support import assert_rows, crashing
 
 # A feed of made-up addresses.
-LOGINS = TableSpec("logins", {"login_id": "bigint", "user_id": "bigint", "email": "string"}, key=("login_id",))
+LOGINS = TableSpec(
+    name="logins",
+    columns={"login_id": "bigint", "user_id": "bigint", "email": "string"},
+    key=("login_id",),
+    nullable=("user_id", "email"),
+)
 LOGIN_POLICY = Policy(keep=["login_id"], hash=["email"], entity="user_id")
 
 
@@ -33,7 +38,9 @@ def deliver(spark, arrivals):
     numbers = count()
 
     def write_next_file(spec, *rows):
-        write_rows(Path(extract_path(arrivals.folder, spec), f"{next(numbers)}.parquet"), spec, rows)
+        unfinished = Path(extract_path(arrivals.folder, spec), "_unfinished")
+        write_rows(unfinished, spec, rows)
+        unfinished.rename(unfinished.with_name(f"{next(numbers)}.parquet"))
 
     return write_next_file
 
@@ -102,6 +109,16 @@ def test_a_feed_that_lost_a_column_does_not_start(shop, zone, arrivals, deliver)
         totals.start_category_revenue(zone, arrivals, shop.orders, shop.products)
 
 
+def test_a_later_file_without_a_required_column_stops_the_job(shop, zone, arrivals, deliver):
+    deliver(ORDER_ITEMS, (5, 3, 1))
+    running = totals.start_category_revenue(zone, replace(arrivals, every="1 second"), shop.orders, shop.products)
+    running.processAllAvailable()
+    deliver(TableSpec(ORDER_ITEMS.extract_name, {"order_id": "bigint", "product_id": "bigint"}), (4, 3))
+    with pytest.raises(StreamingQueryException, match="lack a required value"):
+        running.awaitTermination(60)
+    assert_rows(zone.read(totals.CATEGORY_REVENUE), [("Camping", 1, Decimal(180), None)])
+
+
 def test_lines_count_whether_they_come_before_or_after_their_order(shop, zone, arrivals, deliver):
     def run():
         totals.start_order_totals(zone, arrivals, shop.products).awaitTermination()
