@@ -70,7 +70,7 @@ def _split_hot_keys(
     """Both sides of a join with a ``lane`` column, and its name as a further key, if any key is hot."""
     # Keys may be personal values, so only their digests are collected and shown in plans.
     digest = F.xxhash64(*[top_level(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = _hot_keys(measured, digest)
+    hot = hot_keys(measured, digest)
     if not hot:
         return rows, partners, []
 
@@ -92,7 +92,7 @@ def _spread(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     return F.xxhash64(F.spark_partition_id(), *integers)
 
 
-def _hot_keys(rows: DataFrame, digest: Column) -> list[tuple[int, int]]:
+def hot_keys(rows: DataFrame, digest: Column) -> list[tuple[int, int]]:
     """The digest and lane count of each hot key.
 
     A hot key holds more than ``1 / all_lanes`` of the sample, so fewer than ``all_lanes`` keys
