@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import AtomicType, IntegralType
 
 from saltveil.functions.columns import top_level
 from saltveil.plans.frames import literal_frame
@@ -12,12 +12,18 @@ from saltveil.plans.frames import literal_frame
 HOT_KEY_SAMPLE = 0.01
 # A key is hot once it would fill more than a quarter of an average shuffle partition.
 LANES_PER_PARTITION = 4
+REMEMBERED_SAMPLES = 256
+_hot_keys_by_plan: dict[tuple[int, int], list[tuple[int, int]]] = {}
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -42,8 +48,8 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns that vary among the rows of a key and so choose a row's lane. Without
-            them its integer columns and its input partition choose, which also splits exact
-            copies. Either way a retried task chooses the same lanes.
+            them its place in its file chooses, which also splits exact copies, or else its values.
+            The choice is deterministic, so retried tasks repeat it and filters are pushed below it.
         skew_from: A stored table with the same spread of keys, to sample in place of ``rows``
             when those are costly to compute.
     """
@@ -81,28 +87,46 @@ def _split_hot_keys(
         marked = side.join(lanes, digest == F.col("_digest"), "left")
         return marked.withColumn(lane, number).drop("_digest", "_lanes")
 
-    dealt = with_lane(rows, F.pmod(_spread(rows, spread_by), lane_count))
+    dealt = with_lane(rows.withColumn(lane, _spread(rows, spread_by)), F.pmod(lane, lane_count))
     return dealt, with_lane(partners, F.explode(F.sequence(F.lit(0), lane_count - 1))), [lane]
 
 
 def _spread(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     if spread_by:
         return F.xxhash64(*map(top_level, spread_by))
-    integers = [top_level(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return F.xxhash64(F.spark_partition_id(), *integers)
+    if _is_file_scan(rows):
+        return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return F.xxhash64(F.lit(0), *[top_level(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)])
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    """Whether each row is one row of a Parquet file, and so has a place there."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if "_metadata" in rows.columns or plan.metadataOutput().isEmpty():
+        return False
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
 def hot_keys(rows: DataFrame, digest: Column) -> list[tuple[int, int]]:
     """The digest and lane count of each hot key.
 
     A hot key holds more than ``1 / all_lanes`` of the sample, so fewer than ``all_lanes`` keys
-    are returned however large the table is.
+    are returned however large the table is. A table is sampled once per key: an answer that has
+    gone stale can cost balance, but never a row.
     """
-    all_lanes = LANES_PER_PARTITION * shuffle_partitions(rows)
-    counts = rows.select(digest.alias("digest")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest").count()
-    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
-    hot = counts.select("digest", F.ceil(share * all_lanes).alias("lanes")).where("lanes > 1")
-    return [tuple(row) for row in hot.collect()]
+    all_lanes, digests = LANES_PER_PARTITION * shuffle_partitions(rows), rows.select(digest.alias("digest"))
+    question = (digests.semanticHash(), all_lanes)
+    found = _hot_keys_by_plan.get(question)
+    if found is None:
+        counts = digests.sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest").count()
+        share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
+        hot = counts.select("digest", F.ceil(share * all_lanes).alias("lanes")).where("lanes > 1")
+        if len(_hot_keys_by_plan) >= REMEMBERED_SAMPLES:
+            _hot_keys_by_plan.clear()
+        found = _hot_keys_by_plan[question] = [tuple(row) for row in hot.collect()]
+    return found
 
 
 def flag_known(
@@ -124,11 +148,11 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     """A part of ``stored`` that has at least every row whose key occurs in ``batch``.
 
     A batch should not cost a shuffle of a large table. The range of an integer key is pushed into the
-    scan, where Parquet statistics skip row groups, and keys that can be broadcast filter the rest.
+    scan, where Parquet statistics skip row groups, and a semi join filters the rest.
     """
     if fits_broadcast(stored):
         return stored
     keys, leading = batch.select(*map(top_level, key)), top_level(key[0])
     if isinstance(keys.schema[0].dataType, IntegralType):
         stored = stored.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
-    return stored.join(keys.distinct(), list(key), "left_semi") if fits_broadcast(keys) else stored
+    return stored.join(keys.distinct(), list(key), "left_semi")

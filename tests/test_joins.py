@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from saltveil.errors import StorageError
 from saltveil.plans.joins import join_lookup, join_many, narrowed_to
 from saltveil.plans.scratch import Scratch, shared_folder
-from tests.support import NO_BROADCAST, assert_rows, plan_of, settings
+from saltveil.queries import masking
+from tests.support import NO_BROADCAST, assert_rows, data_folder, plan_of, settings
 
 WIDE_SHUFFLE = {**NO_BROADCAST, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
 
@@ -43,6 +44,31 @@ def test_keys_that_are_hot_on_either_side_or_both_are_joined_exactly(spark):
         assert_rows(joined, left.join(right, "key"))
 
 
+@pytest.mark.parametrize(
+    ("query", "condition", "pushed"),
+    [
+        (masking.curate_by_policy, "ticket_id = 5", "EqualTo(ticket_id,5)"),
+        (masking.mask_entity_key, "order_date = '2025-05-01'", "EqualTo(order_date,2025-05-01)"),
+    ],
+)
+def test_filters_reach_the_scan_although_a_hot_customer_is_split(spark, query, condition, pushed):
+    with settings(spark, WIDE_SHUFFLE):
+        plan = plan_of(query(spark, data_folder("sf0.1")).where(condition))
+    assert pushed in plan and "_lane" in plan
+
+
+def test_exact_copies_in_one_file_are_split_too(spark):
+    with Scratch(spark) as scratch, settings(spark, WIDE_SHUFFLE):
+        copies = scratch.hold(spark.range(0, 9000, numPartitions=1).selectExpr("0L AS key"))
+        sizes = join_lookup(copies, spark.range(9).toDF("key"), "key").groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 900
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_a_table_to_its_keys(spark):
+    with settings(spark, NO_BROADCAST):
+        assert_rows(narrowed_to(spark.range(1000), spark.range(1, 1000, 997), ["id"]), [(1,), (998,)])
+
+
 def test_a_small_lookup_is_simply_broadcast(spark, skewed):
     plan = plan_of(join_lookup(skewed, spark.range(10).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "_lane" not in plan
