@@ -1,21 +1,18 @@
 """Proposing sensitivity labels for catalog columns, as the first draft of a masking policy."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.errors import ConstraintViolation
 from saltveil.functions.columns import first_label
 from saltveil.functions.text import ascii_lower
 from saltveil.model.catalog import BASE_TABLE, COLUMN_KEY, CURATED_SCHEMA, NOT_SENSITIVE, PRIVATE_SCHEMA
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, join_many
+from saltveil.plans.scratch import Scratch
 
 EVIDENCE = ("table_name", "column_name", "data_type")
-FEATURES = 2**16
+# Every label is taken to have seen each of so many possible terms this much.
+POSSIBLE_TERMS = 2**16
 SMOOTHING = 0.01
-# The model holds FEATURES weights per label and is sent to every task.
-MAX_LABELS = 200
 MIN_PRECEDENTS = 3
 # How a column of each label may be published. Every other label means that it is dropped.
 TREATMENT_BY_LABEL = {NOT_SENSITIVE: "keep", "identifier": "hash", "free_text": "length"}
@@ -28,36 +25,21 @@ def propose_labels(catalog: DataFrame, held_out: Column | None = None) -> DataFr
 
     Labelled rows that meet ``held_out`` are predicted instead of learnt from, which shows how far
     the proposals can be trusted. A column that has often been labelled under the same table and
-    name gets its usual label. Any other is judged by naive Bayes over the words of its name, which
-    trains in one pass on the distinct names and their counts.
+    name gets its usual label. Any other is judged by naive Bayes over the words of its name. The
+    model is a table of counts, so there may be any number of labels. Without any, nothing is predicted.
     """
     columns = catalog.where(F.col("table_type") == BASE_TABLE)
     trained_on = F.col("sensitivity").isNotNull() & (F.lit(True) if held_out is None else ~held_out)
-    examples = columns.where(trained_on).groupBy(*EVIDENCE, "sensitivity").count()
-    others = columns.where(~trained_on)
-
-    labels = sorted(row[0] for row in examples.select("sensitivity").distinct().take(MAX_LABELS + 1))
-    if len(labels) > MAX_LABELS:
-        raise ConstraintViolation(f"the catalog has more than {MAX_LABELS} different sensitivity labels")
-    if len(labels) < 2:
-        only_label = F.lit(labels[0] if labels else None).cast("string")
-        return others.select(*COLUMN_KEY, "sensitivity", only_label.alias("predicted"))
-
-    numbered = examples.withColumns(
-        {
-            "label": F.array_position(F.lit(labels), F.col("sensitivity")) - 1,
-            # A name that every database shares must not drown out the rarer ones.
-            "weight": F.ceil(F.sqrt("count")),
-        }
-    )
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(_with_features(numbered))
+    scratch, others = Scratch(catalog.sparkSession), columns.where(~trained_on)
+    examples = scratch.hold(columns.where(trained_on).groupBy(*EVIDENCE, "sensitivity").count())
+
     precedents = examples.groupBy(*EVIDENCE).agg(F.max(F.struct("count", "sensitivity")).alias("usual"))
-    names = model.transform(_with_features(others.select(*EVIDENCE).distinct()))
     usual = F.when(F.col("usual.count") >= MIN_PRECEDENTS, F.col("usual.sensitivity"))
-    predicted = F.coalesce(usual, F.lit(labels)[F.col("prediction").cast("int")])
-    proposals = names.join(precedents, list(EVIDENCE), "left").select(*EVIDENCE, predicted.alias("predicted"))
-    proposed = join_lookup(others, proposals, EVIDENCE, spread_by=COLUMN_KEY)
-    return proposed.select(*COLUMN_KEY, "sensitivity", "predicted")
+    guesses = _likeliest_labels(examples, others.select(*EVIDENCE).distinct(), scratch)
+    proposals = guesses.join(precedents, list(EVIDENCE), "left").select(*EVIDENCE, F.coalesce(usual, "guess").alias("own"))
+    commonest = examples.groupBy("sensitivity").agg(F.sum("count").alias("count")).agg(_best_by("count")).scalar()
+    proposed = join_lookup(others, scratch.hold(proposals), EVIDENCE, "left", spread_by=COLUMN_KEY)
+    return proposed.select(*COLUMN_KEY, "sensitivity", F.coalesce("own", commonest).alias("predicted"))
 
 
 def propose_treatments(catalog: DataFrame) -> DataFrame:
@@ -73,8 +55,30 @@ def propose_treatments(catalog: DataFrame) -> DataFrame:
     return columns.withColumn("treatment", F.coalesce(treatment, F.lit("drop")))
 
 
-def _with_features(columns: DataFrame) -> DataFrame:
-    """The end of a name says most: ``phone_verified`` is a flag, and ``billing_phone`` is a number."""
+def _best_by(score: str) -> Column:
+    return F.max(F.struct(score, "sensitivity"))["sensitivity"]
+
+
+def _likeliest_labels(examples: DataFrame, names: DataFrame, scratch: Scratch) -> DataFrame:
+    """The best ``guess`` for each name, among the labels that share a term with it."""
+    # A name that every database shares must not drown out the rarer ones.
+    weighted = _with_terms(examples).withColumn("weight", F.ceil(F.sqrt("count")))
+    counts = scratch.hold(weighted.groupBy("sensitivity", "term").agg(F.sum("weight").alias("weight")))
+    labels = weighted.groupBy("sensitivity").agg(
+        F.log(F.sum(F.col("weight") / F.col("terms"))).alias("prior"),
+        F.log(SMOOTHING / (F.sum("weight") + SMOOTHING * POSSIBLE_TERMS)).alias("unseen"),
+    )
+    shared = join_many(scratch.hold(_with_terms(names)), counts, "term").groupBy(*EVIDENCE, "terms", "sensitivity")
+    lifts = scratch.hold(shared.agg(F.sum(F.log1p(F.col("weight") / SMOOTHING)).alias("lift")))
+    scores = join_lookup(lifts, labels, "sensitivity").withColumn("score", F.expr("round(prior + terms * unseen + lift, 9)"))
+    return scores.groupBy(*EVIDENCE).agg(_best_by("score").alias("guess"))
+
+
+def _with_terms(columns: DataFrame) -> DataFrame:
+    """A row for each ``term`` of a column, with its number of ``terms``.
+
+    The end of a name says most: ``phone_verified`` is a flag, and ``billing_phone`` is a number.
+    """
     spaced = ascii_lower(F.regexp_replace("column_name", _WORD_BREAK, " "))
     terms = """concat(
         words,
@@ -87,5 +91,5 @@ def _with_features(columns: DataFrame) -> DataFrame:
             'place:' || table_name || '.' || array_join(words, ' ')
         )
     )"""
-    described = columns.withColumn("words", F.split(F.trim(spaced), " ")).withColumn("terms", F.expr(terms))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(described)
+    described = columns.withColumn("words", F.split(F.trim(spaced), " ")).withColumn("all", F.array_distinct(F.expr(terms)))
+    return described.select(*columns.columns, F.size("all").alias("terms"), F.explode("all").alias("term"))

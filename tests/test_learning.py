@@ -63,6 +63,13 @@ def test_fewer_than_two_labels_need_no_model(spark, awkward_folder, label):
     assert_rows(propose_labels(catalog).select("predicted").distinct(), [(label,)])
 
 
+def test_any_number_of_labels_is_learnt(spark):
+    columns = [("shop", "t", f"name{n}", "BASE TABLE", 1, "text") for n in range(500)]
+    rows = [(1, *column, f"label of {column[2]}") for column in columns] + [(2, *column, None) for column in columns]
+    proposed = propose_labels(frame(spark, CATALOG_COLUMNS, rows)).select("column_name", "predicted")
+    assert_rows(proposed, [(column[2], f"label of {column[2]}") for column in columns])
+
+
 def test_refunded_orders_outscore_completed_ones_without_their_status_being_seen(spark, sample):
     scored = models.learn_refund_risk(spark, sample).toPandas()
     refunds, ranks = scored.refunded.sum(), scored.refund_score.rank()
