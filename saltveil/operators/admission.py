@@ -4,66 +4,76 @@ A batch is admitted unless an earlier admitted batch holds one of its keys. A re
 nothing, so one verdict can hang on a whole chain of earlier ones.
 """
 
-from itertools import cycle
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saltveil.operators.graph import connected_components
 from saltveil.plans.frames import union_all
 from saltveil.plans.joins import join_lookup
 from saltveil.plans.scratch import Scratch
 
-# The most claims that one task walks through in order. The others wait for the next pass.
-CLAIMS_PER_WALK = 1_000_000
+# A parallel pass that settles less than this share of the claims has met long chains.
+WORTHWHILE_SHARE = 0.25
 
 
-def conflicting_batches(claims: DataFrame, scratch: Scratch, claims_per_walk: int = CLAIMS_PER_WALK) -> DataFrame:
+def conflicting_batches(claims: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``batch`` numbers to reject, given distinct claims with the columns ``batch`` and ``key``.
 
-    Two steps take turns on the keys that several batches claim. The first admits, in parallel,
-    every batch that is first in line for all of its keys, which usually settles everything. The
-    second walks the earliest remaining claims in order, so that a long chain of conflicts does
-    not cost one pass per link.
+    Only keys that several batches claim matter. Every batch that is first in line for all of its keys is
+    admitted in parallel, which also clears any crowd around one key, and this is repeated while it pays.
+    What is left are chains of conflicts. Each connected group of them is walked in order, on its own.
     """
     contested = claims.groupBy("key").count().where("count > 1").select("key")
     pending, size = scratch.measure(
         join_lookup(claims, contested, "key", "left_semi", spread_by=["batch"]), claims=F.count("*")
     )
-    rejected = [pending.select("batch").limit(0)]
-    for walk in cycle((False, True)):
-        if not size["claims"]:
-            break
-        admitted = _walk_earliest(pending, claims_per_walk / size["claims"]) if walk else _first_in_line(pending)
-        settled = scratch.hold(_verdicts(pending, admitted))
+    rejected, worthwhile = [pending.select("batch").limit(0)], True
+    while size["claims"] and worthwhile:
+        settled, before = scratch.hold(_verdicts(pending, _first_in_line(pending))), size["claims"]
         rejected.append(settled.where("rejected").select("batch"))
         pending, size = scratch.measure(
             join_lookup(pending, settled, "batch", "left_anti", spread_by=["key"]), claims=F.count("*")
         )
+        worthwhile = before - size["claims"] >= WORTHWHILE_SHARE * before
+    if size["claims"]:
+        rejected.append(scratch.hold(walk_chains(pending)))
     return union_all(rejected)
 
 
+def walk_chains(claims: DataFrame) -> DataFrame:
+    """The batches to reject. Claims stream past in order, and a task remembers only one group's taken keys."""
+
+    def reject_in_order(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rejected = []
+        for _, chain in groupby((claim for part in parts for claim in part.itertuples(False)), itemgetter(0)):
+            taken = set()
+            for batch, claimed in groupby(chain, itemgetter(1)):
+                keys = {key for _, _, key in claimed}
+                if taken.isdisjoint(keys):
+                    taken |= keys
+                else:
+                    rejected.append(batch)
+        yield pd.DataFrame({"batch": rejected}, dtype="int64")
+
+    roots = connected_components(_with_heads(claims).select("batch", "head")).toDF("batch", "root")
+    chains = join_lookup(claims, roots, "batch", "left").selectExpr("coalesce(root, batch) AS chain", "batch", "key")
+    ordered = chains.repartition("chain").sortWithinPartitions("chain", "batch")
+    return ordered.mapInPandas(reject_in_order, claims.select("batch").schema)
+
+
+def _with_heads(pending: DataFrame) -> DataFrame:
+    """Add ``head``, the first batch in line for the claim's key."""
+    return join_lookup(pending, pending.groupBy("key").agg(F.min("batch").alias("head")), "key", spread_by=["batch"])
+
+
 def _first_in_line(pending: DataFrame) -> DataFrame:
-    heads = pending.groupBy("key").agg(F.min("batch").alias("head"))
-    places = join_lookup(pending, heads, "key", spread_by=["batch"])
-    return places.groupBy("batch").agg(F.expr("every(batch = head) AS leads")).where("leads").select("batch")
-
-
-def _walk_earliest(pending: DataFrame, share: float) -> DataFrame:
-    """Admit in order among whole batches that hold about the earliest ``share`` of the claims."""
-    if share < 1:
-        cut = pending.agg(F.percentile_approx("batch", share, max(10_000, int(10 / share)))).first()[0]
-        pending = pending.where(F.col("batch") < cut)
-
-    def admit_in_order(earliest: pd.DataFrame) -> pd.DataFrame:
-        taken, admitted = set(), []
-        for batch, keys in earliest.groupby("batch", sort=True)["key"]:
-            if taken.isdisjoint(keys):
-                taken.update(keys)
-                admitted.append(batch)
-        return pd.DataFrame({"batch": admitted})
-
-    return pending.groupBy().applyInPandas(admit_in_order, pending.select("batch").schema)
+    leads = _with_heads(pending).groupBy("batch").agg(F.expr("every(batch = head) AS leads"))
+    return leads.where("leads").select("batch")
 
 
 def _verdicts(pending: DataFrame, admitted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from saltveil.operators.admission import conflicting_batches
+from saltveil.operators.admission import conflicting_batches, walk_chains
 from saltveil.operators.baskets import recurring_pairs
 from saltveil.operators.graph import connected_components, shortest_paths
 from saltveil.operators.ranking import with_ranks, with_serial
@@ -92,14 +92,22 @@ def rejected_in_order(claims):
     return rejected
 
 
-@pytest.mark.parametrize("claims_per_walk", [150, 1_000_000])
-def test_batches_are_admitted_as_if_one_after_another(spark, claims_per_walk):
+def test_batches_are_admitted_as_if_one_after_another(spark):
     rng = random.Random(5)
     chain = {(batch, 1000 + batch + step) for batch in range(200) for step in (0, 1)}
     claims = sorted(chain | {(rng.randrange(200, 300), rng.choice([7, rng.randrange(80)])) for _ in range(200)})
     table = literal_frame(spark, claims, "batch bigint, key bigint")
     with Scratch(spark) as scratch:
-        assert_rows(conflicting_batches(table, scratch, claims_per_walk), rejected_in_order(claims))
+        assert_rows(conflicting_batches(table, scratch), rejected_in_order(claims))
+
+
+def test_unrelated_chains_of_conflicts_are_walked_by_many_tasks(spark):
+    claims = [(link * 10_000 + chain, 10 * chain + link + step) for chain in range(10_000) for link in range(5) for step in (0, 1)]
+    with settings(spark, MANY_RANGES):
+        walked = walk_chains(literal_frame(spark, claims, "batch bigint, key bigint"))
+        rejected = walked.select("batch", F.spark_partition_id()).collect()
+    assert_rows([row[:1] for row in rejected], rejected_in_order(claims))
+    assert max(Counter(task for _, task in rejected).values()) < len(rejected) / 6
 
 
 @pytest.mark.parametrize(("min_baskets", "block_items"), [(1, 4), (2, 4), (3, 4), (3, 1000)])
