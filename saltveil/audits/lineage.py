@@ -13,12 +13,12 @@ from saltveil.model.catalog import (
     RAW_SCHEMA,
     TABLE_KEY,
 )
+from saltveil.model.policy import TREATMENTS
 from saltveil.model.shop import FORBIDDEN_COLUMNS
 from saltveil.operators.graph import shortest_paths
 from saltveil.plans.joins import join_lookup
 
 CURATED_COLUMN = ["database_id", "view_name", "view_column"]
-TREATMENTS = ("keep", "hash", "length")
 
 
 def _node(*names: str) -> Column:
@@ -74,9 +74,14 @@ def _at_base_columns(paths: DataFrame, catalog: DataFrame) -> DataFrame:
 def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reduce each drafted curated view to a masking policy over its base table.
 
-    ``keep``, ``hash`` and ``length`` list base columns. ``status`` is ``ready``, or else the first
-    of: ``drift`` (a column reaches no live data), ``leak`` (a sensitive or forbidden column or the
-    salt arrives in the clear) and ``unsupported`` (several base tables, or an unknown treatment).
+    ``keep``, ``hash`` and ``length`` list base columns, and ``outputs`` has each view column's ``name``,
+    ``treatment`` and base ``column``. ``status`` is ``ready``, or else the first of:
+
+    * ``drift``: a column reaches no live data.
+    * ``leak``: a sensitive or forbidden column or the salt arrives in the clear.
+    * ``unsupported``: several base tables, an unknown treatment, or a column that is made from several
+      or masked twice.
+    * ``needs_review``: a column that nobody has labelled arrives in the clear.
     """
     links = _column_links(views)
     paths = _curated_paths(links)
@@ -84,28 +89,39 @@ def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
     # A column is treated by the first step that does more than keep it, counting from the curated end.
     masking = links.where("NOT marked").select(F.col("source").alias("target"), "treatment").distinct()
     on_top = masking.where(F.col("target.table_schema") == CURATED_SCHEMA).withColumnRenamed("target", "origin")
-    beneath = join_lookup(paths.where("marked"), masking, "target", spread_by=["origin"]).select("origin", "treatment")
-    masks = _named_origin(on_top.unionByName(beneath), "treatment AS mask").distinct()
+    beneath = join_lookup(paths, masking, "target", spread_by=["origin"]).drop("hops")
+    steps = on_top.withColumns({"target": F.col("origin"), "marked": F.lit(True)}).unionByName(beneath)
+    step = F.struct("target", "treatment")
+    masks = _named_origin(steps, "target", "treatment", "marked").groupBy(*CURATED_COLUMN).agg(
+        F.collect_set(F.when(F.col("marked"), F.col("treatment"))).alias("mask"), (F.min(step) != F.max(step)).alias("twice")
+    )
 
     private = F.col("base_schema") == PRIVATE_SCHEMA
     sources = _at_base_columns(paths, catalog).where(F.col("in_clear") | ~private)
     drafted = views.where(F.col("view_schema") == CURATED_SCHEMA).select(*CURATED_COLUMN).distinct()
     columns = drafted.join(sources, CURATED_COLUMN, "left").join(masks, CURATED_COLUMN, "left")
+    columns = columns.withColumn("mask", F.explode_outer("mask"))
 
     treatment = F.when(F.col("in_clear"), "keep").otherwise(F.col("mask"))
     forbidden = any_of((F.col("base_table") == t) & (F.col("base_column") == c) for t, c in FORBIDDEN_COLUMNS)
     table = F.when(F.col("base_table").isNotNull(), F.struct("base_schema", "base_table"))
+    output = F.struct(F.col("view_column").alias("name"), treatment.alias("treatment"), F.col("base_column").alias("column"))
+    combined = F.size(F.collect_set(output)) > F.size(F.collect_set("view_column"))
     status = {
         "drift": F.bool_or(F.col("base_column").isNull()),
         "leak": F.bool_or(F.col("leaks") | (F.col("in_clear") & (private | forbidden))),
-        "unsupported": (F.min(table) != F.max(table)) | F.bool_or(~treatment.isin(*TREATMENTS)),
+        "unsupported": (F.min(table) != F.max(table)) | combined | F.bool_or(F.col("twice") | ~treatment.isin(*TREATMENTS)),
+        "needs_review": F.bool_or(F.col("in_clear") & F.col("sensitivity").isNull()),
         "ready": F.lit(True),
     }
     lists = [F.array_sort(F.collect_set(F.when(treatment == t, F.col("base_column")))).alias(t) for t in TREATMENTS]
     policies = columns.groupBy("database_id", "view_name").agg(
-        F.min(table).alias("base"), *lists, first_label(status).alias("status")
+        F.min(table).alias("base"),
+        *lists,
+        F.array_sort(F.collect_set(output)).alias("outputs"),
+        first_label(status).alias("status"),
     )
-    return policies.select("database_id", "view_name", "base.*", *TREATMENTS, "status")
+    return policies.select("database_id", "view_name", "base.*", *TREATMENTS, "outputs", "status")
 
 
 def exposure_through_views(views: DataFrame, catalog: DataFrame, held: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.functions.columns import first_label, top_level
-from saltveil.functions.hashing import HASH_DIGITS, is_hex, sha256
+from saltveil.functions.hashing import HASH_DIGITS, is_hex, salted_hash, sha256
 from saltveil.functions.text import ascii_lower
+from saltveil.model.policy import SALT, Output
 from saltveil.operators.salts import salt_faults
 from saltveil.plans.joins import join_lookup
 
@@ -44,6 +45,28 @@ def hash_mismatches(entities: DataFrame, rows: DataFrame, entity: str, column: s
     return summary.where("mismatched_rows > 0")
 
 
+def hash_owners(raw: DataFrame, output: Output, salts: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``value`` that it has in a raw column, and the ``hash`` of that under its salt.
+
+    ``salts`` has the ids in its first column. Its other columns are passed on.
+    """
+    values = raw.select(top_level(output.entity).alias("id"), top_level(output.column).alias("value")).dropna()
+    keyed = salts.withColumnRenamed(salts.columns[0], "id")
+    salted = join_lookup(values, keyed, "id").distinct()
+    return salted.withColumn("hash", salted_hash(F.col("value"), F.col(SALT)))
+
+
+def inconsistent_hashes(owned: DataFrame) -> DataFrame:
+    """Count, per ``table_name`` and ``column_name``, the hashes that would spoil a join across tables.
+
+    ``owned`` has each such column's distinct ``hash`` values with their ``id`` and ``shared`` label. A hash
+    is among the ``violations`` if it has no id, or if its id has another hash under the same label.
+    """
+    variants = owned.groupBy("shared", "id").agg((F.min("hash") == F.max("hash")).alias("agreed"))
+    judged = join_lookup(owned, variants, ["shared", "id"], "left", spread_by=["hash"])
+    return judged.groupBy("table_name", "column_name").agg(F.expr("count_if(agreed IS NOT TRUE) AS violations"))
+
+
 def unsalted_hashes(rows: DataFrame, key: str, column: str, customers: DataFrame) -> DataFrame:
     """The rows whose pseudonym is the plain SHA-256 of a customer's email, which anyone can guess.
 

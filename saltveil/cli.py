@@ -11,15 +11,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from saltveil.audits.leaks import contact_index, sensitive_values
-from saltveil.audits.lineage import drafted_policies
 from saltveil.errors import AuditFailed, SaltveilError
 from saltveil.jobs import analyst, clone, erase, gate, load, merge, publish, rollout, rotate, summaries, validate
 from saltveil.jobs.deployment import Deployment
+from saltveil.jobs.extract import extract_tables
+from saltveil.jobs.upkeep import maintain
 from saltveil.model import catalog, shop
 from saltveil.model.policy import Policy
+from saltveil.model.tables import TableSpec
 from saltveil.queries.index import all_queries
 from saltveil.session import build_session
-from saltveil.sources.extracts import extract_path, read_evolving, read_extract, read_shop, read_table
+from saltveil.sources.exports import read_exports
+from saltveil.sources.extracts import extract_path, read_extract, read_shop, read_table, read_undeclared
 from saltveil.sources.jdbc import Connection, read_jdbc
 from saltveil.sources.zone import Zone
 from saltveil.streaming import curation, monitors, totals
@@ -36,6 +39,9 @@ OPTIONS = {
     "--catalog": {"required": True, "help": "folder with the exported catalogs"},
     "--inbox": {"required": True, "help": "Parquet file or folder of order records"},
     "--feed": {"required": True, "help": "Parquet file or folder of customer changes"},
+    "--merged-feed": {"help": "Parquet file or folder of the customer changes that have been merged"},
+    "--declarations": {"required": True, "type": Path, "help": "JSON list of tables, each with name, columns and key"},
+    "--policies": {"required": True, "type": Path, "help": "JSON object with a policy for each table"},
     "--salts": {"help": "Parquet file or folder of salts that are already in use"},
     "--output": {"help": "new folder for the whole result as Parquet; otherwise the first rows are printed"},
     "--into": {"required": True, "choices": list(shop.SHOP_TABLES)},
@@ -48,7 +54,7 @@ OPTIONS = {
     "--schema": {"default": catalog.RAW_SCHEMA, "help": "database schema of the shop tables"},
     "--ranges": {"type": int, "default": 8, "help": "key ranges to read in parallel"},
     "--table": {"required": True, "metavar": "NAME=PATH", "help": "a raw Parquet table and its name"},
-    "--tables": {"required": True, "nargs": "+", "metavar": "SCHEMA.TABLE=PATH", "help": "the raw Parquet tables"},
+    "--tables": {"required": True, "nargs": "+", "metavar": "NAME=PATH", "help": "the raw Parquet tables"},
     "--others": {"nargs": "*", "default": [], "metavar": "NAME=PATH", "help": "raw form of other hashed tables"},
     "--policy": {"required": True, "type": Path, "help": "JSON file with keep, hash, length and entity"},
     "--approve": {"action": "store_true", "help": "publish if the dry run passes"},
@@ -78,12 +84,17 @@ def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
     return Deployment(spark, args.private, args.curated)
 
 
+def _connection(args: Namespace) -> Connection:
+    login = {"user": args.user, "password": os.environ[args.password_env] if args.password_env else None}
+    return Connection(args.url, {name: value for name, value in login.items() if value})
+
+
 def _contact_values(spark: SparkSession, args: Namespace) -> DataFrame:
     return sensitive_values((read_shop(spark, args.raw).customers, shop.CONTACT_COLUMNS))
 
 
 def _named_tables(spark: SparkSession, arguments: Sequence[str]) -> dict[str, DataFrame]:
-    return {name: read_evolving(spark, path) for name, path in (argument.split("=", 1) for argument in arguments)}
+    return {name: read_undeclared(spark, path) for name, path in (argument.split("=", 1) for argument in arguments)}
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -96,13 +107,19 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 @command("extract", "--url", "--user", "--password-env", "--schema", "--ranges", "--extracts")
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the four shop tables from a relational database into a new folder of extracts."""
-    login = {"user": args.user, "password": os.environ[args.password_env] if args.password_env else None}
-    connection = Connection(args.url, {name: value for name, value in login.items() if value})
+    connection = _connection(args)
     for name, spec in shop.SHOP_TABLES.items():
         rows = read_jdbc(spark, connection, f"{args.schema}.{name}", spec, args.ranges)
         rows.write.parquet(extract_path(args.extracts, spec))
 
 
+@command("extract-tables", "--url", "--user", "--password-env", "--declarations", "--ranges", "--raw")
+def _extract_tables(spark: SparkSession, args: Namespace) -> None:
+    """Copy any declared tables from a relational database into the raw zone, and check their row counts."""
+    specs = [TableSpec(**declared) for declared in json.loads(args.declarations.read_text())]
+    extract_tables(Zone(spark, args.raw), _connection(args), specs, args.ranges)
+
+
 @command("load", "--extracts", "--raw")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the raw zone from extracts, setting aside rows without a parent."""
@@ -112,7 +129,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 @command("insert", "--raw", "--into", "--rows", "--serial-order")
 def _insert(spark: SparkSession, args: Namespace) -> None:
     """Insert rows into one table of the raw zone, all or none."""
-    zone, rows = Zone(spark, args.raw), read_evolving(spark, args.rows)
+    zone, rows = Zone(spark, args.raw), read_undeclared(spark, args.rows)
     print(f"inserted {load.insert_rows(zone, shop.SHOP_TABLES[args.into], rows, args.serial_order)} rows")
 
 
@@ -145,6 +162,14 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     print(f"published version {publish.publish_shop(deployment, args.raw).version}")
 
 
+@command("publish-tables", "--tables", "--policies", "--raw", "--private", "--curated")
+def _publish_tables(spark: SparkSession, args: Namespace) -> None:
+    """Mask, audit and publish tables of your own together, each under its policy."""
+    policies = {name: Policy.from_dict(settings) for name, settings in json.loads(args.policies.read_text()).items()}
+    tables, contacts = _named_tables(spark, args.tables), _contact_values(spark, args)
+    print(f"published version {publish.publish(_deployment(spark, args), tables, policies, sensitive=contacts).version}")
+
+
 @command("rollout", "--table", "--policy", "--raw", "--private", "--curated", "--approve")
 def _rollout(spark: SparkSession, args: Namespace) -> None:
     """Dry-run a policy on a table of your own, and publish it if it passes and you approve."""
@@ -159,13 +184,11 @@ def _rollout(spark: SparkSession, args: Namespace) -> None:
 
 @command("publish-drafts", "--catalog", "--database", "--tables", "--raw", "--private", "--curated")
 def _publish_drafts(spark: SparkSession, args: Namespace) -> None:
-    """Publish every table of one database under the policy that its drafted views amount to."""
-    exports = [read_extract(spark, args.catalog, spec) for spec in (catalog.VIEW_COLUMNS, catalog.CATALOG_COLUMNS)]
-    drafts = drafted_policies(*[rows.where(rows.database_id == args.database) for rows in exports])
-    tables = _named_tables(spark, args.tables)
-    outcomes = rollout.publish_drafts(_deployment(spark, args), drafts, tables, _contact_values(spark, args))
+    """Publish one database's tables, named SCHEMA.TABLE, under the policies that its drafted views amount to."""
+    exports, tables = read_exports(spark, args.catalog, args.database), _named_tables(spark, args.tables)
+    outcomes = rollout.publish_database(_deployment(spark, args), exports, tables, _contact_values(spark, args))
     outcomes.show(outcomes.count(), truncate=False)
-    if not outcomes.where("outcome IN ('drift', 'leak', 'audit_failed')").isEmpty():
+    if not outcomes.where("outcome NOT IN ('published', 'no_data')").isEmpty():
         raise AuditFailed("some drafts were refused")
 
 
@@ -181,10 +204,13 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> None:
     merge.merge_customers(_deployment(spark, args), read_table(spark, args.feed, shop.CUSTOMER_FEED))
 
 
-@command("rotate-salts", "--raw", "--private", "--curated", "--others")
+@command("rotate-salts", "--raw", "--private", "--curated", "--merged-feed", "--others")
 def _rotate_salts(spark: SparkSession, args: Namespace) -> None:
     """Replace malformed and shared salts, and re-hash the rows that used them."""
-    raw = {"customers": read_shop(spark, args.raw).customers, **_named_tables(spark, args.others)}
+    customers = read_shop(spark, args.raw).customers
+    if args.merged_feed:
+        customers = merge.current_customers(customers, read_table(spark, args.merged_feed, shop.CUSTOMER_FEED))
+    raw = {"customers": customers, **_named_tables(spark, args.others)}
     rotation = rotate.rotate_salts(_deployment(spark, args), raw)
     print(f"rotated {rotation.ids.count()} salts")
     if rotation.files_to_purge:
@@ -198,6 +224,15 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erase.erase(_deployment(spark, args), deleted).require_complete()
 
 
+@command("maintain", "--feed", "--raw", "--private", "--curated", "--others")
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Merge customer changes, rotate unsafe salts and erase deleted customers. Fails while old files remain."""
+    feed, others = read_table(spark, args.feed, shop.CUSTOMER_FEED), _named_tables(spark, args.others)
+    left = maintain(_deployment(spark, args), args.raw, feed, others)
+    if left:
+        raise AuditFailed("\n".join(["old hashes or erased ids remain until these superseded files are deleted:", *left]))
+
+
 @command("superseded", "zone")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the files and folders that a zone's latest version does not use. Nothing is deleted."""

@@ -34,7 +34,7 @@ def run_statement(spark: SparkSession, curated: str, statement: str) -> DataFram
     # Only a query parses as the body of a view. This must come first, since ``sql`` runs commands at once.
     session._jsparkSession.sessionState().sqlParser().parsePlan(f"CREATE TEMPORARY VIEW answer AS\n{statement}")
     answer = session.sql(statement)
-    published = {file for rows in tables.values() for file in rows.inputFiles()}
+    published = [_files(source) for rows in tables.values() for source in _sources(rows)]
     if not all(_is_within(source, published) for source in _sources(answer)):
         raise StatementRefused("the statement reads a table outside the curated zone")
     return answer
@@ -47,7 +47,13 @@ def _sources(query: DataFrame) -> list[JavaObject]:
     return [leaf for part in (plan, *as_list(plan.subqueriesAll())) for leaf in as_list(part.collectLeaves())]
 
 
-def _is_within(source: JavaObject, published: set[str]) -> bool:
+def _files(source: JavaObject) -> JavaObject | None:
+    """A file source's index. Two are equal if they have the same root paths, so no file needs listing."""
     if source.nodeName() == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation":
-        return published.issuperset(source.relation().inputFiles())
-    return source.nodeName() in SOURCES_WITHOUT_STORAGE
+        return source.relation().location()
+    return None
+
+
+def _is_within(source: JavaObject, published: list[JavaObject | None]) -> bool:
+    files = _files(source)
+    return source.nodeName() in SOURCES_WITHOUT_STORAGE if files is None else any(map(files.equals, published))

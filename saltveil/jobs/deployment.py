@@ -16,7 +16,7 @@ class Deployment:
     """A curated zone that analysts may read, and a private location that only the jobs may.
 
     Everything that is not yet known to be safe lies on the private side: the salts, masked tables
-    that wait for their audit, quarantined records and audit reports.
+    that wait for their audit, quarantined records, audit reports and the last changes of erased people.
     """
 
     def __init__(self, spark: SparkSession, private: str, curated: str):
@@ -28,6 +28,7 @@ class Deployment:
         self.staging = self.private / "staging"
         self.quarantine = Zone(spark, str(self.private / "quarantine"))
         self.reports = Zone(spark, str(self.private / "reports"))
+        self.erased = Zone(spark, str(self.private / "erased"))
         self._stores: dict[str, SaltStore] = {}
 
     @classmethod
@@ -37,7 +38,7 @@ class Deployment:
         return cls(spark, scratch.path("private"), scratch.path("curated"))
 
     def salts(self, entity: str = "customer_id") -> SaltStore:
-        """The salt store that all tables with this entity column share."""
+        """The salt store of this name. Policies name it by their entity column, unless they say otherwise."""
         if entity not in self._stores:
             self._stores[entity] = SaltStore(self.spark, str(self.private / "salts" / entity), entity)
         return self._stores[entity]
@@ -53,8 +54,12 @@ def record_policy(draft: Draft, table: str, policy: Policy) -> None:
     draft.marks[f"policy:{table}"] = asdict(policy)
 
 
+def restore_policy(draft: Draft, table: str, earlier: Snapshot) -> None:
+    draft.marks[f"policy:{table}"] = earlier.marks.get(f"policy:{table}")
+
+
 def hashed_tables(curated: Snapshot, entity: str) -> dict[str, Policy]:
     """The published tables that hold hashes under the entity's salts, with their policies."""
     recorded = {table: curated.marks.get(f"policy:{table}") for table in curated.tables}
     policies = {table: Policy.from_dict(settings) for table, settings in recorded.items() if settings}
-    return {table: policy for table, policy in policies.items() if policy.hash and policy.entity == entity}
+    return {table: policy for table, policy in policies.items() if policy.hashes and policy.store == entity}

@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.errors import AuditFailed
+from saltveil.errors import AuditFailed, StorageError
 from saltveil.jobs.deployment import Deployment, hashed_tables
 from saltveil.jobs.merge import CUSTOMER_CHANGES
 from saltveil.model.shop import DELETE_OP
-from saltveil.operators.changes import latest_per_key
-from saltveil.operators.salts import SALTS
+from saltveil.operators.changes import latest_per_key, ledger_name
+from saltveil.operators.salts import REPLACED_SALTS, SALTS
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import labelled, union_all
 from saltveil.plans.joins import narrowed_to
@@ -50,27 +50,34 @@ def erase(deployment: Deployment, ids: DataFrame, entity: str = "customer_id") -
     """Remove the salts of ``ids`` and their rows in every hashed table, old versions included.
 
     Rows without a hash stay. So do those of a table that does not show the id, which nothing can
-    link to the person once the salt is gone.
+    link to the person once the salt is gone. Their entries in a table's ledger move to the private side.
 
     Superseded files are deleted if this run wrote them. The library deletes nothing else, so files
     left by earlier runs are returned for whoever manages the storage. No version in use needs them.
     """
     store = deployment.salts(entity)
     private, curated = store.zone.draft(), deployment.curated.draft()
-    tables = [table for table, policy in hashed_tables(curated, entity).items() if entity in policy.keep]
-    places = [(private, SALTS), *[(curated, table) for table in tables]]
+    if REPLACED_SALTS in private:
+        raise StorageError("a rotation of these salts is unfinished; run it again first")
+    shown = {table: policy.shown_as(policy.entity) for table, policy in hashed_tables(curated, entity).items()}
+    counted = [(private, SALTS, entity), *[(curated, table, key) for table, key in shown.items() if key]]
+    ledgers = [(curated, ledger_name(table), key) for _, table, key in counted[1:] if ledger_name(table) in curated]
 
     with Scratch(deployment.spark) as scratch:
         erased = scratch.hold(ids.select(entity).dropna().distinct())
-        removed = rows_per_id(erased, {table: draft.read(table) for draft, table in places})
+        tables = {table: draft.read(table).select(key).toDF(entity) for draft, table, key in counted}
+        for _, ledger, key in ledgers:
+            _remember(deployment.erased, ledger, key, curated.read(ledger).join(erased.toDF(key), key, "left_semi"))
         report, *_ = concurrently(
             deployment.spark,
-            partial(deployment.reports.store, ERASURE_REPORT, removed),
-            *[partial(draft.merge, table, erased) for draft, table in places],
+            partial(deployment.reports.store, ERASURE_REPORT, rows_per_id(erased, tables)),
+            *[partial(draft.merge, table, erased.toDF(key)) for draft, table, key in counted + ledgers],
         )
         curated.commit()
         private.commit()
-        left = concurrently(deployment.spark, *[partial(_purge, draft.zone, table, erased) for draft, table in places])
+        searched = [*counted, *ledgers, (private, REPLACED_SALTS, entity)]
+        purges = [partial(_purge, draft.zone, table, erased.toDF(key)) for draft, table, key in searched]
+        left = concurrently(deployment.spark, *purges)
     return Erasure(report, [file for files in left for file in files])
 
 
@@ -82,6 +89,10 @@ def rows_per_id(ids: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return ids.join(counts, entity, "left").fillna(0)
 
 
+def _remember(zone: Zone, ledger: str, key: str, entries: DataFrame) -> None:
+    zone.update(lambda draft: draft.upsert(ledger, entries.select(key), entries))
+
+
 def _purge(zone: Zone, table: str, erased: DataFrame) -> list[str]:
     """Delete what this run may, then read every remaining file back to see where the ids still are."""
     zone.discard_superseded(table, erased)

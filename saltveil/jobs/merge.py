@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from saltveil.jobs.deployment import Deployment, record_policy
 from saltveil.model.shop import DELETE_OP, SHOP_POLICIES
-from saltveil.operators.changes import ChangeTarget
+from saltveil.operators.changes import ChangeTarget, latest_per_key
 from saltveil.operators.intake import BAD_DATE, MISSING_VALUE, as_orders, first_fault
 from saltveil.operators.masking import curate
-from saltveil.operators.salts import SaltStore
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.scratch import Scratch
 from saltveil.sources.zone import Draft, Snapshot, Zone
@@ -55,10 +54,9 @@ def merge_orders(deployment: Deployment, inbox: DataFrame) -> Snapshot:
 
 def merge_customers(deployment: Deployment, feed: DataFrame) -> Snapshot:
     """Apply inserts, updates and deletes to the curated customers. Each customer's last change wins."""
-    store = deployment.salts()
-    store.verify()
+    deployment.salts().verify()
     draft = deployment.curated.draft()
-    apply_customer_changes(draft, store, feed)
+    apply_customer_changes(deployment, draft, feed)
     return draft.commit()
 
 
@@ -67,11 +65,25 @@ def customer_changes(feed: DataFrame) -> DataFrame:
     return feed.select("op", *CUSTOMER_CHANGES.position, *SHOP_POLICIES["customers"].inputs)
 
 
-def apply_customer_changes(draft: Draft, store: SaltStore, feed: DataFrame) -> None:
-    """A customer keeps their salt through updates and deletes, so an unchanged email keeps its hash."""
-    policy = SHOP_POLICIES["customers"]
-    record_policy(draft, CUSTOMER_CHANGES.table, policy)
+def current_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """The raw columns that the curated customers are made from, as the feed has left them."""
+    needed = SHOP_POLICIES["customers"].inputs
+    last = latest_per_key(customer_changes(feed), CUSTOMER_CHANGES.key, CUSTOMER_CHANGES.position)
+    unchanged = customers.join(last, CUSTOMER_CHANGES.key, "left_anti")
+    return unchanged.select(*needed).union(last.where(F.col("op") != DELETE_OP).select(*needed))
+
+
+def apply_customer_changes(deployment: Deployment, draft: Draft, feed: DataFrame) -> None:
+    """A customer keeps their salt through updates and deletes, so an unchanged email keeps its hash.
+
+    An erased customer's last change is known on the private side, so an older one cannot bring them back.
+    """
+    policy, target, erased = SHOP_POLICIES["customers"], CUSTOMER_CHANGES, deployment.erased.current()
+    record_policy(draft, target.table, policy)
+    unapplied = target.unapplied(draft, customer_changes(feed))
+    if target.ledger in erased:
+        unapplied = target.later_than(draft.absent(target.table, erased.read(target.ledger), [target.key]), unapplied)
     with Scratch(draft.zone.spark) as scratch:
-        changes = scratch.hold(CUSTOMER_CHANGES.unapplied(draft, customer_changes(feed)))
+        changes = scratch.hold(unapplied)
         present = changes.where(F.col("op") != DELETE_OP)
-        CUSTOMER_CHANGES.apply(draft, changes, curate(present, policy, store.salts_for(present)))
+        target.apply(draft, changes, curate(present, policy, deployment.salts().salts_for(present)))

@@ -7,25 +7,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.audits.leaks import leaked_cells
+from saltveil.audits.leaks import leaked_cells, sensitive_values
+from saltveil.audits.pseudonyms import hash_owners, inconsistent_hashes
 from saltveil.errors import AuditFailed
 from saltveil.functions.columns import any_null, top_level
 from saltveil.functions.hashing import HASH_DIGITS, is_hex
 from saltveil.functions.text import may_hold_text
-from saltveil.jobs.deployment import Deployment, record_policy
-from saltveil.model.policy import SALT, Policy
-from saltveil.model.shop import FORBIDDEN_COLUMNS, SHOP_POLICIES
+from saltveil.jobs.deployment import Deployment, record_policy, restore_policy
+from saltveil.model.policy import KEEP, SALT, Policy
+from saltveil.model.shop import CONTACT_COLUMNS, FORBIDDEN_COLUMNS, SHOP_POLICIES
 from saltveil.operators.changes import ledger_name
 from saltveil.operators.constraints import null_violations
-from saltveil.operators.masking import curate, require_policy_columns
+from saltveil.operators.masking import curate, entity_ids, require_policy_columns
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import labelled, literal_frame, union_all
+from saltveil.plans.scratch import Scratch
 from saltveil.sources.extracts import read_shop
 from saltveil.sources.filesystem import FreshFolder, write_parquet
 from saltveil.sources.zone import Snapshot
 
 AUDIT_REPORT = "publish_audits"
 FORBIDDEN_COLUMN = "forbidden_column"
+INCONSISTENT_HASH = "inconsistent_hash"
 MALFORMED_HASH = "malformed_hash"
 MISSING_VALUE = "missing_value"
 RAW_VALUE = "raw_value"
@@ -62,7 +65,7 @@ def audit_masked(
         for column in rows.columns:
             allowed = column in policy.outputs and column != SALT and (name, column) not in barred
             findings.append(Finding(name, column, FORBIDDEN_COLUMN, int(not allowed)))
-        for column in policy.hash_outputs:
+        for column in [output.name for output in policy.hashes]:
             malformed = rows.agg(F.count_if(~is_hex(top_level(column), HASH_DIGITS)).alias("violations"))
             scans.append(labelled(malformed, table_name=name, column_name=column, check=MALFORMED_HASH))
         if policy.required:
@@ -70,7 +73,8 @@ def audit_masked(
             nulls = null_violations(rows.where(any_null(policy.required)), policy.required)
             counts = nulls.selectExpr("column_name", "null_rows AS violations")
             scans.append(labelled(counts, table_name=name, check=MISSING_VALUE))
-        texts = [field.name for field in rows.schema if field.name in policy.keep and may_hold_text(field.dataType)]
+        kept = {output.name for output in policy.treated(KEEP)}
+        texts = [field.name for field in rows.schema if field.name in kept and may_hold_text(field.dataType)]
         if texts:
             kept_text.append((name, rows, texts))
 
@@ -95,7 +99,7 @@ class Release:
         self.policies = {name: policies[name] for name in tables}
         self.staged: dict[str, DataFrame] = {}
         self._folders: dict[str, FreshFolder] = {}
-        self._passed = False
+        self._passed: set[str] = set()
 
     def __enter__(self) -> "Release":
         return self
@@ -106,43 +110,82 @@ class Release:
 
     def backfill_salts(self) -> None:
         """Store a salt for every entity that is about to be hashed, so that none is left out."""
-        hashed = {name: policy.entity for name, policy in self.policies.items() if policy.hash}
-        for entity in sorted(set(hashed.values())):
-            ids = union_all(self.tables[name].select(top_level(entity)) for name in hashed if hashed[name] == entity)
-            self.deployment.salts(entity).backfill(ids)
+        hashed = {name: policy for name, policy in self.policies.items() if policy.hashes}
+        for store in sorted({policy.store for policy in hashed.values()}):
+            ids = [entity_ids(self.tables[name], policy) for name, policy in hashed.items() if policy.store == store]
+            self.deployment.salts(store).backfill(union_all(ids))
 
     def stage(self, name: str) -> int:
         """Write one masked table to staging and return its number of rows."""
         policy = self.policies[name]
-        salts = self.deployment.salts(policy.entity).read() if policy.hash else None
+        masked = curate(self.tables[name], policy, self._salts(policy), name)
+        if policy.cluster_by:
+            layout = [top_level(column) for column in policy.cluster_by]
+            masked = masked.repartitionByRange(*layout).sortWithinPartitions(*layout)
         folder = self._folders[name] = FreshFolder(self.deployment.staging)
-        self._passed = False
-        written = write_parquet(curate(self.tables[name], policy, salts, name), folder, {"written": F.count("*")})
+        self._passed.clear()
+        written = write_parquet(masked, folder, {"written": F.count("*")})
         # The schema is taken from the files, so that the audit judges what was really written.
         self.staged[name] = self.deployment.spark.read.parquet(str(folder.location))
         return written["written"]
 
-    def stage_all(self) -> None:
-        concurrently(self.deployment.spark, *[partial(self.stage, name) for name in self.tables])
+    def stage_all(self) -> dict[str, int]:
+        written = concurrently(self.deployment.spark, *[partial(self.stage, name) for name in self.tables])
+        return dict(zip(self.tables, written, strict=True))
 
     def audit(self, sensitive: DataFrame | None = None) -> list[Finding]:
-        findings = audit_masked(self.staged, self.policies, sensitive)
+        findings = audit_masked(self.staged, self.policies, sensitive) + self._audit_shared_hashes()
         record_audit(self.deployment, "staged", findings)
-        self._passed = not violations(findings)
+        self._passed = set(self.staged) - {finding.table_name for finding in findings if finding.violations}
         return findings
 
+    def withdraw_failed(self) -> set[str]:
+        """Take out the tables that did not pass the audit, so that the others can be promoted, and name them."""
+        failed = set(self.tables) - self._passed
+        self.tables = {name: rows for name, rows in self.tables.items() if name not in failed}
+        return failed
+
     def promote(self) -> Snapshot:
         """Switch readers to all tables of the release at once."""
-        if not self._passed or set(self.staged) != set(self.tables):
+        if not self._passed.issuperset(self.tables):
             raise AuditFailed("only a release that is fully staged and has passed its audit can be promoted")
         draft = self.deployment.curated.draft()
-        for name, folder in self._folders.items():
-            draft.promote(name, folder, self.staged[name].schema)
+        for name in self.tables:
+            draft.promote(name, self._folders[name], self.staged[name].schema)
             record_policy(draft, name, self.policies[name])
             # The table starts afresh, so changes that were merged into the old one may be merged again.
             draft.drop(ledger_name(name))
         return draft.commit()
 
+    def roll_back(self, before: Snapshot, promoted: Snapshot) -> None:
+        """Bring back the earlier tables with their policies and ledgers, and remove the files that were promoted."""
+        draft = self.deployment.curated.draft()
+        for name in self.tables:
+            draft.restore(name, before)
+            draft.restore(ledger_name(name), before)
+            restore_policy(draft, name, before)
+        draft.commit()
+        for name in self.tables:
+            self.deployment.curated.discard(name, promoted)
+
+    def _salts(self, policy: Policy) -> DataFrame | None:
+        return self.deployment.salts(policy.store).read() if policy.hashes else None
+
+    def _audit_shared_hashes(self) -> list[Finding]:
+        """Staged tables need not show ids, so each staged hash is traced to its id through the raw table."""
+        owned = []
+        for name, staged in self.staged.items():
+            for output in [output for output in self.policies[name].hashes if output.shared]:
+                owners = hash_owners(self.tables[name], output, self._salts(self.policies[name])).select("hash", "id")
+                hashes = staged.select(top_level(output.name).alias("hash")).dropna().distinct()
+                labels = {"table_name": name, "column_name": output.name, "shared": output.shared}
+                owned.append(labelled(hashes.join(owners, "hash", "left"), **labels))
+        if not owned:
+            return []
+        with Scratch(self.deployment.spark) as scratch:
+            counts = inconsistent_hashes(scratch.hold(union_all(owned))).collect()
+        return [Finding(check=INCONSISTENT_HASH, **row.asDict()) for row in counts]
+
 
 def record_audit(deployment: Deployment, stage: str, findings: list[Finding]) -> None:
     """Add findings to the private audit report. They hold names and counts only."""
@@ -180,6 +223,11 @@ def publish(
 
 
 def publish_shop(deployment: Deployment, raw: str, *, add_salts: bool = True) -> Snapshot:
-    """Publish the four shop tables from a raw zone or a folder of extracts, which is only read."""
+    """Publish the four shop tables from a raw zone or a folder of extracts, which is only read.
+
+    A kept text that equals any customer's name, email or phone stops the publish.
+    """
     deployment.require_apart_from(raw)
-    return publish(deployment, read_shop(deployment.spark, raw).tables(), add_salts=add_salts)
+    shop = read_shop(deployment.spark, raw)
+    contacts = sensitive_values((shop.customers, CONTACT_COLUMNS))
+    return publish(deployment, shop.tables(), add_salts=add_salts, sensitive=contacts)

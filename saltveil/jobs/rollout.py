@@ -6,21 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from saltveil.errors import AuditFailed, PolicyError
+from saltveil.audits.lineage import drafted_policies
+from saltveil.errors import PolicyError
 from saltveil.jobs.deployment import Deployment
-from saltveil.jobs.publish import (
-    RAW_VALUE,
-    Finding,
-    Release,
-    audit_masked,
-    publish,
-    record_audit,
-    require_passed,
-    violations,
-)
+from saltveil.jobs.gate import gate_findings
+from saltveil.jobs.publish import RAW_VALUE, Finding, Release, audit_masked, record_audit, require_passed, violations
 from saltveil.model.policy import Policy
-from saltveil.plans.frames import labelled, literal_frame, union_all
-from saltveil.sources.zone import TABLE_NAME, Snapshot
+from saltveil.plans.concurrency import concurrently
+from saltveil.plans.frames import literal_frame
+from saltveil.plans.scratch import Scratch
+from saltveil.sources.exports import DatabaseExports
+from saltveil.sources.zone import TABLE_NAME
 
 
 class Rollout(NamedTuple):
@@ -59,22 +55,34 @@ def roll_out(
             return Rollout(None, staged_rows, leaked, "leak")
         if not approve(findings):
             return Rollout(None, staged_rows, leaked, "not_approved")
-        published = release.promote().read(name)
+        promoted = release.promote()
 
+    published = promoted.read(name)
     recheck = audit_masked({name: published}, {name: policy}, sensitive)
     if violations(recheck):
-        _restore(before, name)
+        release.roll_back(before, promoted)
     record_audit(deployment, "published", recheck)
     require_passed(recheck)
     return Rollout(None, staged_rows, leaked, "published", published.count())
 
 
-def _restore(before: Snapshot, name: str) -> None:
-    draft = before.zone.draft()
-    draft.drop(name)
-    if name in before:
-        draft.tables[name] = before.tables[name]
-    draft.commit()
+def publish_database(
+    deployment: Deployment, exports: DatabaseExports, tables: Mapping[str, DataFrame], sensitive: DataFrame | None = None
+) -> DataFrame:
+    """Publish a database's tables under its drafted views, as ``publish_drafts`` does, if it passes the gate.
+
+    While its curated role can read raw or private tables, or its curated schema has a forbidden column,
+    masking protects nobody and every ready draft comes out as ``gate_failed``. Drift is judged view by view.
+    """
+    findings = gate_findings(exports.catalog, exports.views, exports.grants, exports.members)
+    drafts, passed, entities = concurrently(
+        deployment.spark,
+        lambda: Scratch(deployment.spark).hold(drafted_policies(exports.views, exports.catalog)),
+        findings.where("check <> 'missing_columns'").isEmpty,
+        exports.extracts.select("source", "entity_column").collect,
+    )
+    judged = drafts if passed else drafts.replace("ready", "gate_failed", "status")
+    return publish_drafts(deployment, judged, tables, sensitive, dict(entities))
 
 
 def publish_drafts(
@@ -82,43 +90,44 @@ def publish_drafts(
     drafts: DataFrame,
     tables: Mapping[str, DataFrame],
     sensitive: DataFrame | None = None,
-    entity: str = "customer_id",
+    entities: Mapping[str, str | None] | None = None,
+    salts: str = "customer_id",
 ) -> DataFrame:
-    """Publish the tables of one database together, each under its drafted policy.
+    """Publish the ready drafts of one database in one version, under the drafted table and column names.
 
     Args:
         drafts: The database's rows of ``drafted_policies``, as a stored table.
         tables: Its raw tables by ``<schema>.<table>``.
+        entities: The entity column of those tables in which it is not named like the salt store.
+        salts: The one salt store that all tables share.
 
     Returns:
-        Every draft with its ``published_rows`` and its ``outcome``: ``published``, ``audit_failed``
-        (which withholds all tables), ``no_data``, or the reason why the draft is not ready.
+        Every draft with its ``published_rows`` and its ``outcome``: ``published``, ``audit_failed``,
+        ``no_data``, or the reason why the draft is not ready.
     """
     source = F.concat_ws(".", "base_schema", "base_table")
     at_hand = drafts.withColumn("source", source).where((F.col("status") == "ready") & source.isin(*tables))
-    raw, policies, outcomes = {}, {}, {}
+    raw, policies, outcomes = {}, {}, []
     # One row per table that is about to be published.
     for draft in at_hand.collect():
-        policy = _as_policy(draft, entity)
+        policy = _as_policy(draft, (entities or {}).get(draft.source, salts), salts)
         if policy is None:
-            outcomes[draft.view_name] = "unsupported"
+            outcomes.append((draft.view_name, "unsupported", 0))
         elif policy.missing_from(tables[draft.source].columns):
-            outcomes[draft.view_name] = "drift"
+            outcomes.append((draft.view_name, "drift", 0))
         else:
             raw[draft.view_name], policies[draft.view_name] = tables[draft.source], policy
 
-    results = []
-    try:
-        if raw:
-            version = publish(deployment, raw, policies, sensitive=sensitive)
-            counts = {name: version.read(name).agg(F.count("*").alias("published_rows")) for name in raw}
-            results = [labelled(count, view_name=name, outcome="published") for name, count in counts.items()]
-    except AuditFailed:
-        outcomes |= dict.fromkeys(raw, "audit_failed")
-
-    refused = [(name, outcome, 0) for name, outcome in outcomes.items()]
-    results.append(literal_frame(deployment.spark, refused, "view_name string, outcome string, published_rows bigint"))
-    return drafts.join(union_all(results), "view_name", "left").select(
+    with Release(deployment, raw, policies) as release:
+        release.backfill_salts()
+        staged = release.stage_all()
+        release.audit(sensitive)
+        failed = release.withdraw_failed()
+        release.promote()
+    outcomes += [(name, "audit_failed", 0) if name in failed else (name, "published", rows) for name, rows in staged.items()]
+
+    results = literal_frame(deployment.spark, outcomes, "view_name string, outcome string, published_rows bigint")
+    return drafts.join(results, "view_name", "left").select(
         "database_id",
         "view_name",
         "base_schema",
@@ -128,10 +137,10 @@ def publish_drafts(
     )
 
 
-def _as_policy(draft: Row, entity: str) -> Policy | None:
+def _as_policy(draft: Row, entity: str | None, salts: str) -> Policy | None:
     if not TABLE_NAME.fullmatch(draft.view_name):
         return None
     try:
-        return Policy(keep=draft["keep"], hash=draft["hash"], length=draft["length"], entity=entity)
+        return Policy(named=draft.outputs, entity=entity, salts=salts)
     except PolicyError:
         return None

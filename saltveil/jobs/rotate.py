@@ -1,22 +1,26 @@
-"""Replacing unsafe salts and re-hashing the rows that depend on them.
+"""Replacing unsafe salts and the hashes that were made with them. No row and no other column changes.
 
-The new salts are committed together with the list of their entities. That list stays in the
-private store until the curated zone has caught up, so a restart finishes the same rotation.
+The new salts are committed together with the old ones that they replace. Those stay in the private
+store until the curated zone has caught up, so a restart finishes the same rotation.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from saltveil.audits.pseudonyms import hash_owners
 from saltveil.errors import PolicyError
+from saltveil.functions.columns import top_level
+from saltveil.functions.hashing import salted_hash
 from saltveil.jobs.deployment import Deployment, hashed_tables
-from saltveil.operators.masking import curate
-from saltveil.operators.salts import SALTS, SaltStore, new_salts, salt_faults
-from saltveil.plans.joins import narrowed_to
-from saltveil.sources.zone import Snapshot
-
-AWAITING_REHASH = "awaiting_rehash"
+from saltveil.model.policy import SALT, Policy
+from saltveil.operators.constraints import require_none
+from saltveil.operators.salts import REPLACED_SALTS, SALTS, SaltStore, new_salts, salt_faults
+from saltveil.plans.joins import join_lookup
+from saltveil.plans.scratch import Scratch
+from saltveil.sources.zone import Draft, Snapshot
 
 
 class Rotation(NamedTuple):
@@ -32,44 +36,88 @@ class Rotation(NamedTuple):
 
 
 def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: str = "customer_id") -> Rotation:
-    """Replace every malformed or shared salt, and bring the published hashes up to date.
+    """Replace every malformed or shared salt, and each published hash by that of the same value under the new one.
 
-    ``raw`` must hold the current source of every published table that is hashed with these salts,
-    or hashes would stop matching across tables.
+    ``raw`` needs, for every table that is hashed with these salts, the values behind its hashes. For a table
+    that a feed was merged into, these include the feed's; further rows do no harm. If a hash that must change
+    cannot be traced to its value, the job stops before it draws a salt.
     """
-    draft = deployment.curated.draft()
+    draft, store = deployment.curated.draft(), deployment.salts(entity)
     policies = hashed_tables(draft, entity)
     lacking = sorted(set(policies) - set(raw))
     if lacking:
         raise PolicyError(f"a rotation also needs the raw form of: {', '.join(lacking)}")
 
-    store = deployment.salts(entity)
-    private = replace_unsafe_salts(store)
-    rotated, salts = private.read(AWAITING_REHASH), private.read(SALTS)
-    for name, policy in policies.items():
-        if entity in policy.keep:
-            # Entities that the published table does not hold, such as deleted ones, must not return.
-            published = narrowed_to(draft.read(name), rotated, [entity]).select(entity).distinct()
-            renewed = salts.join(rotated, entity, "left_semi").join(published, entity, "left_semi")
-            draft.merge(name, rotated, curate(raw[name], policy, renewed, name))
-        else:
-            draft.replace(name, curate(raw[name], policy, salts, name))
-    draft.commit()
-    keyed = [name for name, policy in policies.items() if entity in policy.keep]
-    left = [file for name in keyed for file in deployment.curated.discard_superseded(name, rotated)]
-
-    finished = store.zone.draft()
-    finished.drop(AWAITING_REHASH)
-    finished.commit()
+    with Scratch(deployment.spark) as scratch:
+        old, found = scratch.measure(_unsafe_salts(store), salts=F.count("*"))
+        rotated = Scratch(deployment.spark).hold(old.select(entity))
+        if not found["salts"]:
+            return Rotation(rotated, [])
+        in_use = scratch.hold(store.read().join(rotated, entity, "left_semi").unionByName(old).distinct())
+        for name, policy in policies.items():
+            require_none(_untraceable(name, draft.read(name), raw[name], policy, in_use))
+
+        private = replace_unsafe_salts(store)
+        salts = scratch.hold(old.join(private.read(SALTS).withColumnRenamed(SALT, "new_salt"), entity))
+        keys = {name: _rehash(draft, name, raw[name], policy, salts) for name, policy in policies.items()}
+        draft.commit()
+        left = [f for name, ids in keys.items() if ids is not None for f in draft.zone.discard_superseded(name, ids)]
+
+    store.zone.update(lambda finished: finished.drop(REPLACED_SALTS))
+    store.zone.discard(REPLACED_SALTS, private)
     return Rotation(rotated, left)
 
 
 def replace_unsafe_salts(store: SaltStore) -> Snapshot:
     """The first half of a rotation. It draws nothing while an earlier rotation is unfinished."""
     draft = store.zone.draft()
-    if AWAITING_REHASH not in draft:
-        faults = salt_faults(draft.read(SALTS), store.entity)
-        draft.replace(AWAITING_REHASH, faults.where("malformed OR shared").select(store.entity))
-        unsafe = draft.read(AWAITING_REHASH)
+    if REPLACED_SALTS not in draft:
+        if not draft.replace(REPLACED_SALTS, _unsafe_salts(store)):
+            return draft.base
+        unsafe = draft.read(REPLACED_SALTS).select(store.entity)
         draft.merge(SALTS, unsafe, new_salts(unsafe, store.entity))
     return draft.commit()
+
+
+def _unsafe_salts(store: SaltStore) -> DataFrame:
+    """The salts to replace, or those that an unfinished rotation has replaced."""
+    stored = store.zone.current()
+    if REPLACED_SALTS in stored:
+        return stored.read(REPLACED_SALTS)
+    faulty = salt_faults(stored.read(SALTS), store.entity).where("malformed OR shared")
+    return stored.read(SALTS).join(faulty, store.entity, "left_semi")
+
+
+def _untraceable(name: str, rows: DataFrame, raw: DataFrame, policy: Policy, salts: DataFrame) -> dict[str, DataFrame]:
+    """Where a table shows the id, each of its hashes needs a value. Where not, a hash must not fit two ids."""
+    checks = {}
+    for output in policy.hashes:
+        owners, shown = hash_owners(raw, output, salts), policy.shown_as(output.entity)
+        if shown:
+            hashes = rows.select(top_level(shown).alias("id"), top_level(output.name).alias("hash")).dropna()
+            affected = join_lookup(hashes, salts.toDF("id", SALT), "id", "left_semi").distinct()
+            unknown = affected.join(owners, ["id", "hash"], "left_anti")
+            checks[f"{name}.{output.name} has hashes of values that its raw form lacks"] = unknown
+        else:
+            ambiguous = owners.groupBy("hash").count().where("count > 1")
+            checks[f"{name}.{output.name} has hashes that fit several entities; publish it again afterwards"] = ambiguous
+    return checks
+
+
+def _rehash(draft: Draft, name: str, raw: DataFrame, policy: Policy, salts: DataFrame) -> DataFrame | None:
+    """Rewrite a table's hashes. If it shows the one id that they depend on, only those ids' files, and return the ids."""
+    rows, key = draft.read(name), policy.shown_as(policy.entity) if len(policy.entities) == 1 else None
+    ids = salts.select(top_level(policy.store).alias(key)) if key else None
+    if key:
+        rows = join_lookup(rows, ids, key, "left_semi")
+    for output in policy.hashes:
+        on = {"hash": output.name} | ({"id": shown} if (shown := policy.shown_as(output.entity)) else {})
+        renewal = salted_hash(F.col("value"), F.col("new_salt")).alias("_renewed")
+        renewed = hash_owners(raw, output, salts).select(*[F.col(ours).alias(on[ours]) for ours in on], renewal)
+        matched = join_lookup(rows, renewed, list(on.values()), "left")
+        rows = matched.withColumn(output.name, F.coalesce("_renewed", top_level(output.name))).drop("_renewed")
+    if key:
+        draft.merge(name, ids, rows)
+    else:
+        draft.replace(name, rows.select(*map(top_level, policy.outputs)))
+    return ids

@@ -43,8 +43,9 @@ def refresh_monthly_revenue(zone: Zone, shop: Shop, inbox: DataFrame) -> Snapsho
     draft = zone.draft()
     sent = usable_orders(inbox).select("order_id", order_month(), "status", *CONTRIBUTIONS.position)
     with Scratch(zone.spark) as scratch:
-        values = order_values(shop, items=narrowed_to(shop.order_items, sent, ["order_id"]))
-        changes = scratch.hold(_with_value(CONTRIBUTIONS.unapplied(draft, sent), values))
+        changed = scratch.hold(CONTRIBUTIONS.unapplied(draft, sent))
+        lines = narrowed_to(shop.order_items, changed, ["order_id"])
+        changes = scratch.hold(_with_value(changed, order_values(shop, items=lines)))
         new = changes.drop(*CONTRIBUTIONS.position)
         old = narrowed_to(draft.read(CONTRIBUTIONS.table), changes, ["order_id"]).join(changes, "order_id", "left_semi")
 

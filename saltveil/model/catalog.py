@@ -76,3 +76,23 @@ ROLE_MEMBERS = TableSpec(
         "inherit_option": "boolean",
     },
 )
+
+# The tables that a database extracts, and its tables and views beyond those of the two exports above.
+ADDED_CATALOG = TableSpec(
+    name="added_catalog",
+    columns={
+        "database_id": "bigint",
+        "table_schema": "string",
+        "table_name": "string",
+        "table_type": "string",
+        "extract_name": "string",
+        "entity_column": "string",
+        "columns": "array<struct<column_name:string,ordinal_position:int,data_type:string,sensitivity:string>>",
+        "links": (
+            "array<struct<view_column:string,source_schema:string,source_table:string,"
+            "source_column:string,treatment:string>>"
+        ),
+    },
+    key=TABLE_KEY,
+    nullable=("extract_name", "entity_column"),
+)

@@ -3,11 +3,12 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from saltveil.errors import PolicyError
 
 SALT = "salt"
+KEEP, HASH, LENGTH = TREATMENTS = ("keep", "hash", "length")
 
 
 def hash_name(column: str) -> str:
@@ -18,6 +19,23 @@ def length_name(column: str) -> str:
     return f"{column}_len"
 
 
+class Output(NamedTuple):
+    """One published column, spelt out.
+
+    Attributes:
+        entity: For a hash, the column that says whose salt to use, if not the policy's own. Where that
+            entity is null or has no salt, the hash is null and the row stays.
+        shared: For a hash that tables are joined on, a label that they all give it. A publish checks
+            that an entity has the same hash wherever the label is used.
+    """
+
+    name: str
+    treatment: str
+    column: str
+    entity: str | None = None
+    shared: str | None = None
+
+
 @dataclass(frozen=True)
 class Policy:
     """An allow-list for one table. A column that it does not name is dropped.
@@ -28,8 +46,11 @@ class Policy:
         length: Free text published as ``<column>_len``.
         entity: The column that says whose salt a row is hashed with.
         one_row_per_entity: A promise that ``entity`` is unique, which spares the search for hot keys.
-        required: Published columns that must never be null. This also catches a column that only
-            some of the raw files have lost, which Spark reads as null.
+        required: Published columns that must never be null.
+        named: Further columns, under names of their own.
+        salts: The salt store, if it is not named like ``entity``. Tables that call the same people
+            ``customer_id`` and ``buyer_id`` name one store, and so get the same hashes.
+        cluster_by: Published columns by whose ranges the files are laid out, so that filters skip the others.
     """
 
     keep: Sequence[str] = ()
@@ -38,13 +59,21 @@ class Policy:
     entity: str | None = None
     one_row_per_entity: bool = False
     required: Sequence[str] = ()
+    named: Sequence[Output] = ()
+    salts: str | None = None
+    cluster_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        for setting in ("keep", "hash", "length", "required"):
+        for setting in ("keep", "hash", "length", "required", "cluster_by"):
             columns = getattr(self, setting)
             if isinstance(columns, str):
                 raise PolicyError(f"'{setting}' takes a list of column names")
             object.__setattr__(self, setting, tuple(columns))
+        try:
+            named = tuple(Output(**output) if isinstance(output, Mapping) else Output(*output) for output in self.named)
+        except TypeError:
+            raise PolicyError(f"'named' takes a list of columns with: {', '.join(Output._fields)}") from None
+        object.__setattr__(self, "named", named)
         self._validate()
 
     def _validate(self) -> None:
@@ -53,17 +82,22 @@ class Policy:
             raise PolicyError("the policy publishes no column")
         if any("*" in column for column in self.inputs):
             raise PolicyError("a wildcard would publish columns that are added later")
-        if SALT in _folded(self.inputs):
+        if SALT in _folded([*self.inputs, *self.outputs]):
             raise PolicyError("the salt must never be published")
-        if self.hash and not self.entity:
+        if any(output.treatment not in TREATMENTS for output in self.named):
+            raise PolicyError(f"a treatment is one of: {', '.join(TREATMENTS)}")
+        if self.hashes and not self.entity:
             raise PolicyError("hashing needs an entity column to choose the salt")
-        both = set(_folded(self.keep)) & set(_folded([*self.hash, *self.length]))
+        # An id may stand beside its pseudonym only where a shared hash spells that out.
+        masked = [output for output in self.columns if output.treatment != KEEP]
+        hidden = [output.column for output in masked if not (output.shared and output.column == output.entity)]
+        both = set(_folded(output.column for output in self.treated(KEEP))) & set(_folded(hidden))
         if both:
             raise PolicyError(f"columns are both kept and masked: {', '.join(sorted(both))}")
         repeated = [name for name, count in Counter(_folded(self.outputs)).items() if count > 1]
         if repeated:
             raise PolicyError(f"columns would be published twice: {', '.join(sorted(repeated))}")
-        unpublished = set(self.required) - set(self.outputs)
+        unpublished = {*self.required, *self.cluster_by} - set(self.outputs)
         if unpublished:
             raise PolicyError(f"columns are required but not published: {', '.join(sorted(unpublished))}")
 
@@ -76,19 +110,45 @@ class Policy:
         return cls(**settings)
 
     @property
-    def inputs(self) -> list[str]:
-        """The raw columns that the policy reads."""
-        entity = [self.entity] if self.hash and self.entity else []
-        return list(dict.fromkeys([*self.keep, *self.hash, *self.length, *entity]))
+    def columns(self) -> list[Output]:
+        """The columns of the masked table, in order."""
+        return [
+            *[Output(column, KEEP, column) for column in self.keep],
+            *[Output(hash_name(column), HASH, column) for column in self.hash],
+            *[Output(length_name(column), LENGTH, column) for column in self.length],
+            *self.named,
+        ]
+
+    def treated(self, treatment: str) -> list[Output]:
+        return [output for output in self.columns if output.treatment == treatment]
 
     @property
-    def hash_outputs(self) -> list[str]:
-        return [hash_name(column) for column in self.hash]
+    def hashes(self) -> list[Output]:
+        """The hashed columns, each with its entity."""
+        return [output._replace(entity=output.entity or self.entity) for output in self.treated(HASH)]
+
+    @property
+    def entities(self) -> list[str]:
+        """The raw columns that choose salts, the policy's own first."""
+        return list(dict.fromkeys(filter(None, (name for output in self.hashes for name in (self.entity, output.entity)))))
+
+    @property
+    def store(self) -> str | None:
+        """The name of the salt store, and of the id column there."""
+        return self.salts or self.entity
+
+    @property
+    def inputs(self) -> list[str]:
+        """The raw columns that the policy reads."""
+        return list(dict.fromkeys([*[output.column for output in self.columns], *self.entities]))
 
     @property
     def outputs(self) -> list[str]:
-        """The columns of the masked table, in order."""
-        return [*self.keep, *self.hash_outputs, *map(length_name, self.length)]
+        return [output.name for output in self.columns]
+
+    def shown_as(self, column: str | None) -> str | None:
+        """The name under which a raw column is published in the clear, if it is."""
+        return next((output.name for output in self.treated(KEEP) if output.column == column), None)
 
     def also_keeping(self, *columns: str) -> "Policy":
         return replace(self, keep=(*self.keep, *columns))

@@ -133,6 +133,7 @@ SHOP_POLICIES = {
         keep=["order_id", "customer_id", "order_date", "status"],
         length=["notes"],
         required=ORDERS.required,
+        cluster_by=["order_date", "order_id"],
     ),
     "order_items": Policy(keep=["order_id", "product_id", "quantity"], required=ORDER_ITEMS.required),
 }

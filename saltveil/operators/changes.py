@@ -47,7 +47,10 @@ class ChangeTarget:
         latest = latest_per_key(changes, self.key, self.position)
         if self.ledger not in snapshot:
             return latest
-        ledger = narrowed_to(snapshot.read(self.ledger), changes, [self.key])
+        return self.later_than(narrowed_to(snapshot.read(self.ledger), changes, [self.key]), latest)
+
+    def later_than(self, ledger: DataFrame, latest: DataFrame) -> DataFrame:
+        """Of one change per key, those whose key has no entry in a ledger, or an earlier one."""
         compared = latest.join(ledger.select(self.key, F.struct(*self.position).alias("applied")), self.key, "left")
         return compared.where(F.col("applied").isNull() | (F.struct(*self.position) > F.col("applied"))).drop("applied")
 
@@ -60,8 +63,8 @@ class ChangeTarget:
         entries = changes.select(self.key, *self.position, F.lit(draft.version).alias("version"))
         concurrently(
             changes.sparkSession,
-            lambda: draft.merge(self.table, keys, rows),
-            lambda: draft.merge(self.ledger, keys, entries),
+            lambda: draft.upsert(self.table, keys, rows),
+            lambda: draft.upsert(self.ledger, keys, entries),
         )
 
     def with_merge_action(self, before: Snapshot, after: Snapshot) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from saltveil.errors import PolicyError, SchemaDrift
 from saltveil.functions.columns import top_level
 from saltveil.functions.hashing import salted_hash
-from saltveil.model.policy import SALT, Policy, hash_name, length_name
+from saltveil.model.policy import LENGTH, SALT, Policy
 from saltveil.model.shop import SHOP_POLICIES, Shop
+from saltveil.plans.frames import union_all
 from saltveil.plans.joins import join_lookup
 
 
@@ -32,25 +33,30 @@ def curate(rows: DataFrame, policy: Policy, salts: DataFrame | None = None, name
     are left out, since there is no safe way to hash them.
     """
     require_policy_columns(name, rows, policy)
-    # Free text is reduced first, so that it never travels through a shuffle.
-    lengths = [F.length(top_level(column)).alias(length_name(column)) for column in policy.length]
-    carried = dict.fromkeys([*policy.keep, *policy.hash, *([policy.entity] if policy.hash else [])])
-    reduced = rows.select(*map(top_level, carried), *lengths)
-    if not policy.hash:
-        return reduced.alias(name)
-
-    if salts is None:
+    if policy.hashes and salts is None:
         raise PolicyError(f"the policy of {name} hashes columns, so it needs salts")
-    salts = salts.select(top_level(policy.entity), SALT)
-    if policy.one_row_per_entity:
-        salted = reduced.join(salts, policy.entity)
-    else:
-        salted = join_lookup(reduced, salts, policy.entity)
-    return salted.select(
-        *map(top_level, policy.keep),
-        *[salted_hash(top_level(column), F.col(SALT)).alias(hash_name(column)) for column in policy.hash],
-        *[top_level(length_name(column)) for column in policy.length],
-    ).alias(name)
+
+    # Free text is reduced first, so that it never travels through a shuffle.
+    values = {output.name: top_level(output.column) for output in policy.columns}
+    values |= {output.name: F.length(values[output.name]) for output in policy.treated(LENGTH)}
+    ids = {entity: f"_entity_{number}" for number, entity in enumerate(policy.entities)}
+    masked = rows.select(*[v.alias(output) for output, v in values.items()], *[top_level(e).alias(ids[e]) for e in ids])
+
+    for entity, key in ids.items():
+        keyed, own = salts.select(top_level(policy.store).alias(key), SALT), entity == policy.entity
+        if own and policy.one_row_per_entity:
+            salted = masked.join(keyed, key)
+        else:
+            skew_from = None if own else rows.select(top_level(entity).alias(key))
+            salted = join_lookup(masked, keyed, key, "inner" if own else "left", skew_from=skew_from)
+        hashed = [output.name for output in policy.hashes if output.entity == entity]
+        masked = salted.withColumns({output: salted_hash(top_level(output), F.col(SALT)) for output in hashed}).drop(SALT)
+    return masked.select(*map(top_level, policy.outputs)).alias(name)
+
+
+def entity_ids(rows: DataFrame, policy: Policy) -> DataFrame:
+    """The ids whose salts a policy needs for these rows, in the column that the salt store has them in."""
+    return union_all(rows.select(top_level(entity).alias(policy.store)) for entity in policy.entities)
 
 
 def allow(rows: DataFrame, columns: Sequence[str], name: str = "curated") -> DataFrame:

@@ -7,10 +7,13 @@ from saltveil.errors import ConstraintViolation, StorageError
 from saltveil.functions.columns import top_level
 from saltveil.functions.hashing import SALT_DIGITS, is_hex, random_salt
 from saltveil.model.policy import SALT
+from saltveil.plans.frames import union_all
 from saltveil.plans.joins import flag_known, narrowed_to
 from saltveil.sources.zone import Draft, Snapshot, Zone
 
 SALTS = "salts"
+# The old salts of a rotation that is under way.
+REPLACED_SALTS = "replaced_salts"
 
 
 class SaltStore:
@@ -36,10 +39,16 @@ class SaltStore:
         return added
 
     def backfill(self, entities: DataFrame) -> int:
-        """Give every entity in ``entities`` that lacks a salt a new one, and return how many did."""
+        """Give every entity in ``entities`` that lacks a salt a new one, and return how many did.
+
+        The pass that finds them also checks the store: an entity whose entry is unsound comes out without a salt.
+        """
         draft = self._checked_zone().draft()
-        added = self._add_missing(draft, entities)
-        self._require_one_each(draft, entities)
+        salt = F.when(F.col("entries") == 0, random_salt(F.col("entity")))
+        drawn = self._without_one_salt(draft, entities).select(F.col("entity").alias(self.entity), salt.alias(SALT))
+        added = draft.append(SALTS, drawn)
+        if added and not draft.added(SALTS).where(F.col(SALT).isNull()).isEmpty():
+            raise self._unsound()
         draft.commit()
         return added
 
@@ -58,14 +67,22 @@ class SaltStore:
         if SALTS in stored:
             self._require_one_each(stored)
 
-    def _require_one_each(self, stored: Snapshot, entities: DataFrame | None = None) -> None:
-        entity = top_level(self.entity).alias("entity")
-        rows = stored.read(SALTS).select(entity, F.col(SALT).isNotNull().alias("salted"))
+    def _require_one_each(self, stored: Snapshot) -> None:
+        if not self._without_one_salt(stored).isEmpty():
+            raise self._unsound()
+
+    def _unsound(self) -> ConstraintViolation:
+        return ConstraintViolation(f"the salt store does not hold exactly one salt for each {self.entity}")
+
+    def _without_one_salt(self, stored: Snapshot, entities: DataFrame | None = None) -> DataFrame:
+        """Each stored or given ``entity`` that does not have exactly one salt, with its number of ``entries``."""
+        entity, parts = top_level(self.entity).alias("entity"), []
+        if SALTS in stored:
+            parts.append(stored.read(SALTS).select(entity, F.col(SALT).isNotNull().alias("salted")))
         if entities is not None:
-            rows = rows.unionByName(entities.select(entity).dropna(), allowMissingColumns=True)
-        counts = rows.groupBy("entity").agg(F.count_if("salted").alias("salts"), F.count("salted").alias("entries"))
-        if not counts.where("entity IS NULL OR salts <> 1 OR entries <> 1").isEmpty():
-            raise ConstraintViolation(f"the salt store does not hold exactly one salt for each {self.entity}")
+            parts.append(entities.select(entity).dropna().withColumn("salted", F.lit(None).cast("boolean")))
+        sums = [F.count_if("salted").alias("salts"), F.count("salted").alias("entries")]
+        return union_all(parts).groupBy("entity").agg(*sums).where("entity IS NULL OR salts <> 1 OR entries <> 1")
 
     def _checked_zone(self) -> Zone:
         """Only a missing store is empty. Mistaking anything else for one would re-key everybody."""

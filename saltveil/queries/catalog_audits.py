@@ -14,6 +14,7 @@ from saltveil.model.catalog import (
     ROLE_MEMBERS,
     VIEW_COLUMNS,
 )
+from saltveil.model.policy import TREATMENTS
 from saltveil.model.tables import TableSpec
 from saltveil.queries.inputs import throwaway_zone
 from saltveil.sources.extracts import read_extract
@@ -57,7 +58,7 @@ def audit_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def drafted_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Each drafted curated view as a masking policy, and whether it is ready to be published."""
     policies = lineage.drafted_policies(*_exports(spark, folder, VIEW_COLUMNS, CATALOG_COLUMNS))
-    return policies.withColumns({treatment: F.array_join(treatment, ",") for treatment in lineage.TREATMENTS})
+    return policies.withColumns({treatment: F.array_join(treatment, ",") for treatment in TREATMENTS}).drop("outputs")
 
 
 def drop_cascade_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,14 +34,16 @@ def salted_deployment(spark: SparkSession, folder: str) -> Deployment:
     return deployment
 
 
-def with_fresh_hash(rows: DataFrame, folder: str, skew_from: DataFrame | None = None) -> DataFrame:
-    """Move ``email_hash`` to ``fresh_hash`` where the salt was drawn in this run.
+def with_fresh_hash(
+    rows: DataFrame, folder: str, skew_from: DataFrame | None = None, column: str = "email_hash"
+) -> DataFrame:
+    """Move the hash in ``column`` to ``fresh_hash`` where the salt was drawn in this run.
 
     Only hashes under an existing salt can be compared with those of another run.
     """
     existing = read_extract(rows.sparkSession, folder, SALT_KEYS)
     flagged = flag_known(rows, existing, "customer_id", "had_salt", skew_from=skew_from)
-    had_salt, digest = F.col("had_salt"), F.col("email_hash")
-    split = flagged.withColumns({"email_hash": F.when(had_salt, digest), "fresh_hash": F.when(~had_salt, digest)})
-    position = rows.columns.index("email_hash") + 1
+    had_salt, digest = F.col("had_salt"), F.col(column)
+    split = flagged.withColumns({column: F.when(had_salt, digest), "fresh_hash": F.when(~had_salt, digest)})
+    position = rows.columns.index(column) + 1
     return split.select(*rows.columns[:position], "fresh_hash", *rows.columns[position:])

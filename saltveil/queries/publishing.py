@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.analytics.customers import customer_activity
+from saltveil.analytics.people import activity_by_pseudonym
 from saltveil.audits.leaks import sensitive_values
-from saltveil.audits.lineage import drafted_policies
 from saltveil.jobs import summaries
 from saltveil.jobs.analyst import run_statement
 from saltveil.jobs.deployment import Deployment
 from saltveil.jobs.erase import deleted_customers, erase, rows_per_id
 from saltveil.jobs.merge import CUSTOMER_CHANGES, ORDER_CHANGES, merge_customers, merge_orders
 from saltveil.jobs.publish import publish, publish_shop
-from saltveil.jobs.rollout import publish_drafts, roll_out
+from saltveil.jobs.rollout import publish_database, roll_out
 from saltveil.jobs.rotate import rotate_salts
+from saltveil.jobs.upkeep import maintain
 from saltveil.jobs.validate import validate
-from saltveil.model.catalog import CATALOG_COLUMNS, RAW_SCHEMA, VIEW_COLUMNS
+from saltveil.model.business import INVOICES, PERSON_POLICIES, REFERRALS
 from saltveil.model.policy import Policy
 from saltveil.model.shop import (
     CONTACT_COLUMNS,
@@ -28,7 +29,6 @@ from saltveil.model.shop import (
     ORDERS,
     SALT_KEYS,
     SHOP_POLICIES,
-    SHOP_TABLES,
     SUPPORT_TICKETS,
     TICKET_POLICY,
     Shop,
@@ -37,7 +37,12 @@ from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
 from saltveil.plans.scratch import Scratch
 from saltveil.queries.inputs import salted_deployment, throwaway_zone, with_fresh_hash
-from saltveil.sources.extracts import read_extract, read_shop
+from saltveil.sources.exports import read_exports
+from saltveil.sources.extracts import read_extract, read_shop, read_undeclared
+from saltveil.sources.filesystem import Location
+
+# The database in the exported catalogs that the extracts come from.
+SHOP_DATABASE = 1
 
 _BASE_POLICY = replace(TICKET_POLICY, hash=["email", "phone"])
 CANDIDATE_POLICIES = {
@@ -147,26 +152,39 @@ def rollout_policy(spark: SparkSession, folder: str) -> DataFrame:
     return literal_frame(spark, results, schema)
 
 
-def publish_all_by_policy(spark: SparkSession, folder: str) -> DataFrame:
-    """Work out every database's drafted policies, and publish the extracts under those that fit best.
+def publish_all_by_policy(spark: SparkSession, folder: str, database: int = SHOP_DATABASE) -> DataFrame:
+    """Publish every extracted table of one database under its drafted views, and say what became of each view."""
+    exports = read_exports(spark, folder, database)
+    paths = {row.source: Location(spark, folder) / f"{row.extract_name}.parquet" for row in exports.extracts.collect()}
+    tables = {source: read_undeclared(spark, str(path)) for source, path in paths.items() if path.exists()}
+    contacts = sensitive_values((read_extract(spark, folder, CUSTOMERS), CONTACT_COLUMNS))
+    return publish_database(salted_deployment(spark, folder), exports, tables, contacts)
 
-    The extracts do not say which database they came from. The one whose ready drafts cover the most
-    of them with the fewest views is taken, and of several the lowest id.
-    """
-    views, catalog = read_extract(spark, folder, VIEW_COLUMNS), read_extract(spark, folder, CATALOG_COLUMNS)
-    drafts, deployment = concurrently(
-        spark, lambda: Scratch(spark).hold(drafted_policies(views, catalog)), lambda: salted_deployment(spark, folder)
-    )
-    fits = (F.col("status") == "ready") & (F.col("base_schema") == RAW_SCHEMA) & F.col("base_table").isin(*SHOP_TABLES)
-    coverage = drafts.groupBy("database_id").agg(
-        F.count_distinct(F.when(fits, F.col("base_table"))).alias("tables"), F.count_if(fits).alias("views")
-    )
-    best = coverage.orderBy(F.desc("tables"), "views", "database_id").first()
-    chosen = drafts.where(F.col("database_id") == best["database_id"]) if best else drafts
 
-    shop = read_shop(spark, folder)
-    tables = {f"{RAW_SCHEMA}.{name}": rows for name, rows in shop.tables().items()}
-    return publish_drafts(deployment, chosen, tables, sensitive_values((shop.customers, CONTACT_COLUMNS)))
+def publish_shared_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish customers, invoices and referrals under one pseudonym per customer, and match them by it alone."""
+    deployment = salted_deployment(spark, folder)
+    raw = {spec.name: read_extract(spark, folder, spec) for spec in (CUSTOMERS, INVOICES, REFERRALS)}
+    deployment.salts().backfill(raw[CUSTOMERS.name])
+    contacts = sensitive_values((raw[CUSTOMERS.name], CONTACT_COLUMNS))
+    version = publish(deployment, raw, PERSON_POLICIES, add_salts=False, sensitive=contacts)
+    activity = activity_by_pseudonym(*map(version.read, raw)).withColumnRenamed("person", "person_hash")
+    return with_fresh_hash(activity, folder, skew_from=version.read(CUSTOMERS.name), column="person_hash")
+
+
+def maintain_curated_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the customers, run the whole upkeep on them, and show whose salt was kept, rotated or new."""
+    deployment = salted_deployment(spark, folder)
+    publish(deployment, {"customers": read_extract(spark, folder, CUSTOMERS)})
+    maintain(deployment, folder, read_extract(spark, folder, CUSTOMER_FEED))
+    first = read_extract(spark, folder, SALT_KEYS).withColumnRenamed("salt", "first_salt")
+    salts = deployment.salts().read().join(first, "customer_id", "left")
+    return deployment.curated.read("customers").join(salts, "customer_id").selectExpr(
+        *SHOP_POLICIES["customers"].keep,
+        "CASE WHEN first_salt IS NULL THEN 'new' WHEN first_salt = salt THEN 'kept' ELSE 'rotated' END AS salt_state",
+        "IF(first_salt = salt, email_hash, NULL) AS email_hash",
+        "IF(first_salt = salt, NULL, email_hash) AS fresh_hash",
+    )
 
 
 def upsert_curated_orders(spark: SparkSession, folder: str) -> DataFrame:

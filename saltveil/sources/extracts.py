@@ -6,30 +6,32 @@ from saltveil.errors import SchemaDrift
 from saltveil.functions.columns import top_level
 from saltveil.model.shop import SHOP_TABLES, Shop
 from saltveil.model.tables import TableSpec
-from saltveil.sources.filesystem import Location
+from saltveil.sources.footers import common_columns
 from saltveil.sources.zone import Zone
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a Parquet file or folder under its declared schema, matching columns by name.
 
-    Undeclared columns are never read. An absent column stops the job, since Spark would fill it
-    with nulls in silence.
+    Undeclared columns are never read. A column that is absent from any one file stops the job, since
+    Spark would fill it with nulls in silence.
     """
     rows = spark.read.schema(spec.ddl).parquet(path)
-    require_columns(spark, path, spec)
+    require_columns(spec, common_columns(spark, path))
     return rows.select(*map(top_level, spec.columns))
 
 
-def require_columns(spark: SparkSession, path: str, spec: TableSpec) -> None:
-    """Raise ``SchemaDrift`` unless the files have every declared column.
+def require_columns(spec: TableSpec, present: set[str] | None) -> None:
+    """Raise ``SchemaDrift`` unless the declared columns are among those that all files have, if there are files."""
+    missing = [] if present is None else spec.missing_from(list(present))
+    if missing:
+        raise SchemaDrift(spec.name, missing)
 
-    One footer usually settles it. All of them are read only if that one falls short.
-    """
-    if spec.missing_from(Location(spark, path).first_parquet_columns()):
-        missing = spec.missing_from(read_evolving(spark, path).columns)
-        if missing:
-            raise SchemaDrift(spec.name, missing)
+
+def read_undeclared(spark: SparkSession, path: str) -> DataFrame:
+    """Read the columns that all files have. A policy that needs any other then stops as having drifted."""
+    rows, present = spark.read.parquet(path), common_columns(spark, path)
+    return rows.select(*[top_level(column) for column in rows.columns if column.lower() in present])
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Paths on any filesystem that Spark can reach, for the few steps that are not table reads."""
 
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 from typing import Any
@@ -9,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from saltveil.errors import StorageError
 
+HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+
 
 class Location:
     """A file or folder. It cannot be removed: only a ``FreshFolder`` can."""
@@ -61,6 +65,11 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create(self, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(bytearray(content))
+
     def claim(self, file_name: str, text: str) -> bool:
         """Create this folder with one small file in it, all at once. False if another writer was first.
 
@@ -69,8 +78,7 @@ class Location:
         if self.exists():
             return False
         unfinished = Location(self.spark, f"{self._text}.{uuid.uuid4().hex}")
-        with closing(self._fs.create((unfinished / file_name)._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+        (unfinished / file_name).create(text.encode())
         if not self._fs.rename(unfinished._path, self._path) and not self.exists():
             raise StorageError(f"cannot create {self}")
         return (self / file_name).read_text() == text
@@ -80,18 +88,20 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise StorageError(f"cannot move {self} to {target}")
 
-    def first_parquet_columns(self) -> list[str]:
-        """The column names in the footer of one Parquet file here, read without a Spark job."""
+    def data_files(self) -> Iterator["Location"]:
+        """The files here, at any depth, without those that Spark takes for hidden. They are listed as needed."""
+        depth = len(self._fs.makeQualified(self._path).toString())
         files = self._fs.listFiles(self._path, True)
         while files.hasNext():
-            status = files.next()
-            name = status.getPath().getName()
-            if name.endswith(".parquet") and not name.startswith(("_", ".")):
-                input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
-                reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
-                with closing(reader.open(input_file.fromStatus(status, self._fs.getConf()))) as opened:
-                    return [field.getName() for field in opened.getFileMetaData().getSchema().getFields().toArray()]
-        return []
+            path = files.next().getPath().toString()
+            if not HIDDEN.search(path[depth:]):
+                yield Location(self.spark, path)
+
+    def footer_columns(self) -> list[str]:
+        """The column names of this Parquet file, read without a Spark job."""
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._fs.getConf())
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as opened:
+            return [field.getName() for field in opened.getFileMetaData().getSchema().getFields().toArray()]
 
 
 class FreshFolder:

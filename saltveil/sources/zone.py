@@ -6,6 +6,8 @@ never see a job's unfinished work::
 
     <zone>/_versions/0000000002/manifest.json
     <zone>/<table>/<write id>/part-*.parquet
+
+Upserts only add their rows as a change set, which readers lay over the table's other files.
 """
 
 import json
@@ -22,20 +24,32 @@ from pyspark.sql.types import StructType
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.functions.columns import top_level
 from saltveil.plans.frames import literal_frame
-from saltveil.plans.joins import fits_broadcast, join_lookup, narrowed_to
+from saltveil.plans.joins import estimated_bytes, fits_broadcast, join_lookup, narrowed_to
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
 MANIFESTS = "_versions"
 MANIFEST = "manifest.json"
 SMALL_FILE_BYTES = 32 * 2**20
+# Beyond so many change sets they are compacted: into the table if they have this share of its size, else into one.
+MOST_CHANGE_SETS = 25
+FOLDED_SHARE = 0.25
 TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
 class StoredTable(NamedTuple):
-    """A table's schema and its parts: whole write folders, or single files of one."""
+    """A table's schema, its parts (whole write folders, or single files of one), and its change sets by ``key``."""
 
     schema: StructType
     parts: tuple[str, ...]
+    key: tuple[str, ...] = ()
+    changes: tuple[str, ...] = ()
+
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> "StoredTable":
+        return cls(StructType.fromJson(stored["schema"]), *[tuple(stored.get(name, ())) for name in cls._fields[1:]])
+
+    def as_json(self) -> dict[str, Any]:
+        return self._asdict() | {"schema": self.schema.jsonValue(), "parts": sorted(self.parts)}
 
 
 class Snapshot:
@@ -53,7 +67,13 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         if table not in self:
             raise StorageError(f"{self.zone.root} has no table {table}")
-        return self._read_parts(table, self.tables[table].parts)
+        stored = self.tables[table]
+        rows = self._read_parts(table, stored.parts)
+        if not stored.changes:
+            return rows
+        columns = [top_level(name) for name in stored.schema.names]
+        unchanged = rows.join(self._change_sets(table), list(stored.key), "left_anti").select(*columns)
+        return unchanged.union(self._latest_changes(table).where("NOT _deleted").select(*columns))
 
     def absent(self, table: str, rows: DataFrame, key: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold: all, if there is no such table.
@@ -65,10 +85,26 @@ class Snapshot:
         stored = narrowed_to(self.read(table), rows if batch is None else batch, key).select(*map(top_level, key))
         return join_lookup(rows, stored, key, "left_anti", skew_from=batch).select(*map(top_level, rows.columns))
 
+    def in_use(self, table: str) -> set[str]:
+        """The folders and files that a table is read from."""
+        return {*self.tables[table].parts, *self.tables[table].changes} if table in self else set()
+
     def _manifest(self) -> str:
-        tables = {name: {"schema": t.schema.jsonValue(), "parts": sorted(t.parts)} for name, t in self.tables.items()}
+        tables = {name: stored.as_json() for name, stored in self.tables.items()}
         return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
 
+    def _change_sets(self, table: str) -> DataFrame:
+        stored = self.tables[table]
+        schema = StructType(list(stored.schema)).add("_deleted", "boolean").add("_turn", "integer")
+        return self.zone.spark.read.schema(schema).parquet(*[str(self.zone.root / table / c) for c in stored.changes])
+
+    def _latest_changes(self, table: str) -> DataFrame:
+        changes, key = self._change_sets(table), self.tables[table].key
+        if len(self.tables[table].changes) == 1:
+            return changes
+        latest = F.max_by(F.struct(*[top_level(name) for name in changes.columns if name not in key]), "_turn")
+        return changes.groupBy(*map(top_level, key)).agg(latest.alias("_row")).select(*map(top_level, key), "_row.*")
+
     def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         schema = self.tables[table].schema
         if not parts:
@@ -92,19 +128,38 @@ class Draft(Snapshot):
     def append(self, table: str, rows: DataFrame) -> int:
         if table not in self:
             return self.replace(table, rows)
-        return self._write(table, self._aligned(table, rows), *self.tables[table])
+        self._fold_changes(table)
+        return self._write(table, self._aligned(table, rows), self.tables[table].schema, self.tables[table].parts)
 
     def added(self, table: str) -> DataFrame:
         """The rows that this draft has appended to a table, read back."""
         before = set(self.base.tables[table].parts) if table in self.base else set()
         return self._read_parts(table, [part for part in self.tables[table].parts if part not in before])
 
+    def upsert(self, table: str, keys: DataFrame, rows: DataFrame) -> int:
+        """In a table with one row per key, give the distinct ``keys`` the ``rows``, and delete those without one.
+
+        This writes a row per key, whatever the size of the table. Both inputs should be stored tables.
+        """
+        if not self.in_use(table):
+            return self.append(table, rows)
+        stored, key = self.tables[table], tuple(keys.columns)
+        if stored.changes and stored.key != key:
+            raise StorageError(f"{table} is being changed by {stored.key}, not by {key}")
+        present = self._aligned(table, rows).withColumn("_deleted", F.lit(False))
+        deleted = keys.join(rows, list(key), "left_anti").withColumn("_deleted", F.lit(True))
+        written = self._add_changes(table, key, present.unionByName(deleted, allowMissingColumns=True), stored.changes)
+        if len(self.tables[table].changes) > MOST_CHANGE_SETS:
+            self.compact(table)
+        return written
+
     def merge(self, table: str, keys: DataFrame, rows: DataFrame | None = None) -> int:
         """Remove the stored rows that match one of the distinct ``keys``, then add ``rows``.
 
-        Only the files that hold one of the keys are rewritten. ``keys`` is read twice, so it
-        should be a stored table.
+        Unlike ``upsert`` this rewrites the files that hold one of the keys, so that none in use has
+        the old rows. ``keys`` is read twice, so it should be a stored table.
         """
+        self._fold_changes(table)
         if table not in self or not self.tables[table].parts:
             return 0 if rows is None else self.append(table, rows)
         touched = _files_holding(self.read(table), keys)
@@ -115,7 +170,14 @@ class Draft(Snapshot):
         return self._write(table, self._aligned(table, rewritten), self.tables[table].schema, untouched)
 
     def compact(self, table: str) -> None:
-        """Rewrite the table's small files, of which a stream adds some with every batch, as larger ones."""
+        """Gather the change sets and small files, of which a stream adds some with every batch, in larger files."""
+        stored = self.tables[table]
+        if stored.changes:
+            size = estimated_bytes(self._read_parts(table, stored.parts))
+            if estimated_bytes(self._change_sets(table)) < FOLDED_SHARE * size:
+                self._add_changes(table, stored.key, self._latest_changes(table), kept=())
+                return
+            self._fold_changes(table)
         if not self.tables[table].parts:
             return
         small = _files_of(self.read(table).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES).select(_file()))
@@ -135,6 +197,12 @@ class Draft(Snapshot):
     def drop(self, table: str) -> None:
         self.tables.pop(table, None)
 
+    def restore(self, table: str, earlier: Snapshot) -> None:
+        """Make a table what it was in an earlier version, or absent if it was."""
+        self.drop(table)
+        if table in earlier:
+            self.tables[table] = earlier.tables[table]
+
     def commit(self) -> Snapshot:
         """Make every change visible at once. A draft that changed nothing adds no version.
 
@@ -152,12 +220,30 @@ class Draft(Snapshot):
             latest = self.zone.current()
 
     def _write(self, table: str, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> int:
+        written, folders = self._store(table, rows)
+        self.tables[table] = StoredTable(schema, (*kept, *folders))
+        return written
+
+    def _add_changes(self, table: str, key: tuple[str, ...], changes: DataFrame, kept: Sequence[str]) -> int:
+        written, folders = self._store(table, changes.withColumn("_turn", F.lit(len(kept))))
+        if folders:
+            self.tables[table] = self.tables[table]._replace(key=key, changes=(*kept, *folders))
+        return written
+
+    def _store(self, table: str, rows: DataFrame) -> tuple[int, list[str]]:
+        """Write rows to a new folder, which stays only if there are any."""
         folder = self.zone.new_folder(table)
         written = write_parquet(rows, folder, {"written": F.count("*")})["written"]
         if not written:
             folder.remove()
-        self.tables[table] = StoredTable(schema, (*kept, folder.name) if written else tuple(kept))
-        return written
+        return written, [folder.name] if written else []
+
+    def _fold_changes(self, table: str) -> None:
+        if table in self and self.tables[table].changes:
+            stored, latest = self.tables[table], self._latest_changes(table)
+            self.tables[table] = StoredTable(stored.schema, stored.parts)
+            present = latest.where("NOT _deleted").drop("_deleted", "_turn")
+            self.merge(table, latest.select(*map(top_level, stored.key)), present)
 
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order. Other columns or types would corrupt or leak."""
@@ -208,10 +294,7 @@ class Zone:
         if not version:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads((self.version_folder(version) / MANIFEST).read_text())
-        tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["parts"]))
-            for name, table in manifest["tables"].items()
-        }
+        tables = {name: StoredTable.from_json(table) for name, table in manifest["tables"].items()}
         return Snapshot(self, version, tables, manifest["marks"])
 
     def read(self, table: str) -> DataFrame:
@@ -250,7 +333,7 @@ class Zone:
         if not latest.version:
             raise StorageError(f"nothing is committed at {self.root}")
         for table in set(self.root.names()) - {MANIFESTS}:
-            live = set(latest.tables[table].parts) if table in latest else set()
+            live = latest.in_use(table)
             opened = _by_folder(part for part in live if "/" in part)
             for folder in set((self.root / table).names()) - live:
                 place = self.root / table / folder
@@ -268,12 +351,17 @@ class Zone:
         every_file = self.spark.read.schema(keys.schema).option("recursiveFileLookup", "true")
         return _files_holding(every_file.parquet(str(folder)), keys)
 
+    def discard(self, table: str, version: Snapshot) -> None:
+        """Remove the folders that this run wrote for a version of a table, and that are no longer in use."""
+        for folder in (version.in_use(table) & self._made.keys()) - _folders(self.current().in_use(table)):
+            self._made[folder].remove()
+
     def discard_superseded(self, table: str, keys: DataFrame) -> list[str]:
         """Remove the superseded files that hold one of ``keys``, as far as this run wrote them.
 
         Returns the paths of those that earlier runs wrote, which are not this run's to remove.
         """
-        live, left = set(self.current().tables[table].parts), []
+        live, left = self.current().in_use(table), []
         for folder, names in _by_folder(set(self.files_holding(table, keys)) - live).items():
             if folder in live:
                 continue
@@ -314,6 +402,10 @@ def _data_files(folder: Location) -> set[str]:
     return {name for name in folder.names() if name.endswith(".parquet")}
 
 
+def _folders(parts: Iterable[str]) -> set[str]:
+    return {part.partition("/")[0] for part in parts}
+
+
 def _by_folder(files: Iterable[str]) -> dict[str, set[str]]:
     folders = defaultdict(set)
     for file in files:

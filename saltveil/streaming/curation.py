@@ -17,7 +17,7 @@ from saltveil.operators.intake import (
     first_fault,
     with_known_customer,
 )
-from saltveil.operators.masking import curate, require_policy_columns
+from saltveil.operators.masking import curate, entity_ids, require_policy_columns
 from saltveil.plans.concurrency import concurrently
 from saltveil.sources.zone import Draft
 from saltveil.streaming.runner import Arrivals, start_batches
@@ -34,27 +34,28 @@ def start_curation(deployment: Deployment, arrivals: Arrivals, feed: TableSpec,
     """
     stream = arrivals.read(deployment.spark, feed)
     require_policy_columns(feed.name, stream, policy)
-    store = deployment.salts(policy.entity) if policy.hash else None
+    store = deployment.salts(policy.store) if policy.hashes else None
     if store:
         store.verify()
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         record_policy(draft, feed.name, policy)
-        draft.append(feed.name, curate(batch, policy, store.salts_for(batch) if store else None, feed.name))
+        salts = store.salts_for(entity_ids(batch, policy)) if store else None
+        draft.append(feed.name, curate(batch, policy, salts, feed.name))
 
-    return start_batches(stream.select(*map(top_level, policy.inputs)), arrivals, deployment.curated, feed.name, apply)
+    needed = stream.select(*map(top_level, policy.inputs))
+    return start_batches(needed, [feed], arrivals, deployment.curated, feed.name, apply)
 
 
 def start_customer_changes(deployment: Deployment, arrivals: Arrivals) -> StreamingQuery:
     """Merge arriving changes into the curated customers. A late one never undoes a newer one."""
-    store = deployment.salts()
-    store.verify()
+    deployment.salts().verify()
     stream = customer_changes(arrivals.read(deployment.spark, CUSTOMER_FEED))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        apply_customer_changes(draft, store, batch)
+        apply_customer_changes(deployment, draft, batch)
 
-    return start_batches(stream, arrivals, deployment.curated, CUSTOMER_CHANGES.table, apply)
+    return start_batches(stream, [CUSTOMER_FEED], arrivals, deployment.curated, CUSTOMER_CHANGES.table, apply)
 
 
 def start_order_intake(deployment: Deployment, arrivals: Arrivals, customers: DataFrame) -> StreamingQuery:
@@ -73,4 +74,4 @@ def start_order_intake(deployment: Deployment, arrivals: Arrivals, customers: Da
         )
 
     stream = arrivals.read(deployment.spark, ORDER_INBOX)
-    return start_batches(stream, arrivals, deployment.curated, ORDER_RECORDS, apply)
+    return start_batches(stream, [ORDER_INBOX], arrivals, deployment.curated, ORDER_RECORDS, apply)

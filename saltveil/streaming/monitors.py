@@ -39,7 +39,7 @@ def start_intake_monitor(zone: Zone, arrivals: Arrivals) -> StreamingQuery:
             counts = counts.unionByName(draft.read(DAILY_INTAKE))
         draft.replace(DAILY_INTAKE, counts.groupBy("sent_day").agg(*[F.sum(m).alias(m) for m in measures]))
 
-    return start_batches(stream, arrivals, zone, DAILY_INTAKE, apply)
+    return start_batches(stream, [ORDER_INBOX], arrivals, zone, DAILY_INTAKE, apply)
 
 
 def start_leak_monitor(
@@ -55,4 +55,5 @@ def start_leak_monitor(
         # Rows with one key are copies, so a key that has alerts has all of them.
         draft.append(LEAK_ALERTS, draft.absent(LEAK_ALERTS, leak_alerts(batch, key, watched, contacts), [key], batch))
 
-    return start_batches(arrivals.read(zone.spark, feed).select(key, *watched), arrivals, zone, LEAK_ALERTS, apply)
+    stream = arrivals.read(zone.spark, feed).select(key, *watched)
+    return start_batches(stream, [feed], arrivals, zone, LEAK_ALERTS, apply)

@@ -1,6 +1,6 @@
 """Applying each micro-batch of a file stream to a zone exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from saltveil.errors import StorageError
 from saltveil.functions.columns import any_null
 from saltveil.model.tables import TableSpec
 from saltveil.sources.extracts import extract_path, require_columns
-from saltveil.sources.filesystem import Location
+from saltveil.sources.footers import common_columns, common_columns_of
 from saltveil.sources.zone import Draft, Zone
 
 BATCHES_PER_COMPACTION = 25
@@ -35,25 +35,27 @@ class Arrivals:
     every: str | None = None
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A feed as a stream under its declared schema.
-
-        A null in a required column stops the job, since that is how a later file without the column shows.
-        """
+        """A feed as a stream under its declared schema. A null in a required column stops the job."""
         path = extract_path(self.folder, spec)
-        if Location(spark, path).first_parquet_columns():
-            require_columns(spark, path, spec)
+        require_columns(spec, common_columns(spark, path))
         reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         complete = F.assert_true(~any_null(spec.required), f"{spec.name} has rows that lack a required value")
         return reader.parquet(path, recursiveFileLookup=True).where(complete.isNull())
 
 
 def start_batches(
-    stream: DataFrame, arrivals: Arrivals, zone: Zone, name: str, apply: Callable[[DataFrame, Draft], object]
+    stream: DataFrame,
+    feeds: Sequence[TableSpec],
+    arrivals: Arrivals,
+    zone: Zone,
+    name: str,
+    apply: Callable[[DataFrame, Draft], object],
 ) -> StreamingQuery:
     """Start a query that commits one version of ``zone`` per batch.
 
     The batch's number is committed together with its rows. Spark replays the last batch after a
-    crash, and that one is then recognised and skipped.
+    crash, and that one is then recognised and skipped. A batch stops the job if any of its files
+    lacks a declared column of the one among ``feeds`` that it belongs to.
     """
     mark = f"stream:{name}"
 
@@ -64,6 +66,7 @@ def start_batches(
         if last["query"] != query or number > last["batch"] + 1:
             raise StorageError(f"the progress in {arrivals.progress} does not belong to {name} in {zone.root}")
         if number > last["batch"]:
+            _require_feed_columns(batch, feeds)
             apply(batch, draft)
             if (number + 1) % BATCHES_PER_COMPACTION == 0:
                 for table in [t for t, stored in draft.tables.items() if stored != draft.base.tables.get(t)]:
@@ -73,3 +76,11 @@ def start_batches(
 
     trigger = {"processingTime": arrivals.every} if arrivals.every else {"availableNow": True}
     return stream.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=arrivals.progress)
+
+
+def _require_feed_columns(batch: DataFrame, feeds: Sequence[TableSpec]) -> None:
+    """The names collected are at most ``Arrivals.files_per_batch`` for each feed."""
+    files = batch.select(F.input_file_name().alias("file")).agg(F.collect_set("file")).first()[0]
+    for feed in feeds:
+        own = [file for file in files if f"{extract_path('', feed)}/" in file]
+        require_columns(feed, common_columns_of(batch.sparkSession, own))

@@ -39,7 +39,7 @@ def start_category_revenue(zone: Zone, arrivals: Arrivals, orders: DataFrame, pr
         revenues = [total(revenue).alias(revenue) for revenue in ("revenue_all", "revenue_completed")]
         draft.replace(CATEGORY_REVENUE, amounts.groupBy("category").agg(F.sum("lines").alias("lines"), *revenues))
 
-    return start_batches(arrivals.read(zone.spark, ORDER_ITEMS), arrivals, zone, CATEGORY_REVENUE, apply)
+    return start_batches(arrivals.read(zone.spark, ORDER_ITEMS), [ORDER_ITEMS], arrivals, zone, CATEGORY_REVENUE, apply)
 
 
 def start_order_totals(zone: Zone, arrivals: Arrivals, products: DataFrame) -> StreamingQuery:
@@ -59,11 +59,12 @@ def start_order_totals(zone: Zone, arrivals: Arrivals, products: DataFrame) -> S
             early = totals.where("NOT is_order").select("order_id", "lines", "order_value")
             concurrently(
                 zone.spark,
-                lambda: draft.merge(ORDER_TOTALS, keys, complete),
-                lambda: draft.merge(EARLY_LINES, keys, early),
+                lambda: draft.upsert(ORDER_TOTALS, keys, complete),
+                lambda: draft.upsert(EARLY_LINES, keys, early),
             )
 
-    return start_batches(orders.unionByName(lines, allowMissingColumns=True), arrivals, zone, ORDER_TOTALS, apply)
+    both = orders.unionByName(lines, allowMissingColumns=True)
+    return start_batches(both, [ORDERS, ORDER_ITEMS], arrivals, zone, ORDER_TOTALS, apply)
 
 
 def _updated_totals(batch: DataFrame, draft: Draft, products: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from saltveil.model import catalog, shop
+from saltveil.model import business, catalog, shop
 from saltveil.model.tables import TableSpec
 from saltveil.plans.frames import literal_frame
 from saltveil.queries.loading import INCOMING_LINES
@@ -28,6 +28,10 @@ SPECS = (
     catalog.VIEW_COLUMNS,
     catalog.ROLE_GRANTS,
     catalog.ROLE_MEMBERS,
+    catalog.ADDED_CATALOG,
+    business.INVOICES,
+    business.REFERRALS,
+    business.VISITS,
     INCOMING_LINES,
 )
 
@@ -115,7 +119,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """
     rng = random.Random(seed)
     tables = _awkward_shop(rng)
-    return tables | _awkward_feeds(rng, tables) | _awkward_catalogs(rng)
+    return tables | _awkward_feeds(rng, tables) | _awkward_catalogs(rng) | _awkward_business(rng, tables)
 
 
 def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
@@ -263,3 +267,25 @@ def _awkward_catalogs(rng: random.Random) -> dict[str, list[tuple]]:
         "role_grants": _with_copies(rng, grants),
         "role_members": _with_copies(rng, members),
     }
+
+
+def _awkward_business(rng: random.Random, tables: Mapping[str, list[tuple]]) -> dict[str, list[tuple]]:
+    people = [*[customer[0] for customer in tables["customers"]], 900, 950]
+    texts = [None, "", " ", "Zoë \U0001f600", "m" * 40_000]
+    moments = [datetime(2025, 3, 30, 2, 30, 0, 1), datetime(2025, 10, 26, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+
+    def someone() -> int | None:
+        return _hot(rng, [*people, None, None])
+
+    numbers = ["INV-1", "inv-1", "INV-1 ", "O'Neil\\", "100%", "Ü-7", "", *[f"INV-{n}" for n in range(80)]]
+    amounts = [Decimal(amount) for amount in ("0.00", "-0.01", "12.34", "99999999.99")]
+    invoices = [
+        (key, number, someone(), rng.choice(EMAILS), _day(rng), rng.choice(amounts), None, rng.choice(texts), "made-up")
+        for key, number in enumerate(numbers)
+    ]
+    referrals = [
+        (key, sha256(str(key // 2))[:36], _hot(rng, people), someone(), None, rng.choice(moments), rng.choice(texts))
+        for key in range(90)
+    ]
+    visits = [(_hot(rng, range(9)), someone(), rng.choice(moments), "/", rng.choice(texts), None, n) for n in range(60)]
+    return {"billing_invoices": invoices, "member_referrals": referrals, "site_visits": _with_copies(rng, visits)}

@@ -4,7 +4,6 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from saltveil import Deployment, Policy
 from saltveil.audits.leaks import sensitive_values
@@ -12,16 +11,19 @@ from saltveil.audits.lineage import drafted_policies
 from saltveil.errors import AuditFailed, SchemaDrift, StatementRefused, StorageError
 from saltveil.jobs.analyst import run_statement
 from saltveil.jobs.publish import AUDIT_REPORT, Finding, Release, audit_masked, publish, publish_shop
-from saltveil.jobs.rollout import publish_drafts, roll_out
+from saltveil.jobs.rollout import publish_database, publish_drafts, roll_out
 from saltveil.jobs.validate import inspect_curated
+from saltveil.model.business import INVOICES
 from saltveil.model.catalog import CATALOG_COLUMNS, VIEW_COLUMNS
+from saltveil.model.policy import Output
 from saltveil.model.shop import CONTACT_COLUMNS, SHOP_POLICIES
 from saltveil.plans.frames import literal_frame
-from saltveil.queries.publishing import publish_all_by_policy
-from saltveil.sources.extracts import read_evolving, read_shop
+from saltveil.queries.publishing import REGIONAL_SALES, publish_all_by_policy
+from saltveil.sources.exports import read_exports
+from saltveil.sources.extracts import read_evolving, read_extract, read_shop
 from saltveil.sources.zone import Draft
-from tests.datasets import SMALL_SHOP, frame, sha256
-from tests.support import assert_rows, crashing, data_folder
+from tests.datasets import SMALL_SHOP, frame, sha256, write_extracts
+from tests.support import NO_BROADCAST, assert_rows, crashing, data_folder, plan_of, settings
 
 
 def cells_under(folder):
@@ -150,10 +152,13 @@ class TestRollout:
 
     def test_a_failed_recheck_brings_the_earlier_table_back(self, shop, deployment, contacts):
         roll_out(deployment, "goods", shop.products.limit(1), self.POLICY, contacts, lambda findings: True)
-        failure = [Finding("goods", "name", "raw_value", 1)]
+        deployment.curated.store("goods_changes", shop.products.select("product_id"))
+        before, failure = deployment.curated.current(), [Finding("goods", "name", "raw_value", 1)]
         with patch("saltveil.jobs.rollout.audit_masked", return_value=failure), pytest.raises(AuditFailed):
-            roll_out(deployment, "goods", shop.products, self.POLICY, contacts, lambda findings: True)
-        assert deployment.curated.read("goods").count() == 1
+            roll_out(deployment, "goods", shop.products, Policy(keep=["category"]), contacts, lambda findings: True)
+        after = deployment.curated.current()
+        assert (after.tables, after.marks, after.read("goods").count()) == (before.tables, before.marks, 1)
+        assert not deployment.curated.superseded()
 
 
 def test_drafted_views_are_published_together_under_one_salt_store(spark, shop, deployment):
@@ -188,14 +193,59 @@ def test_drafted_views_are_published_together_under_one_salt_store(spark, shop,
     )
     version = deployment.curated.current()
     assert (version.version, set(version.tables)) == (1, {"people", "mail"})
-    assert version.read("people").join(version.read("mail"), "email_hash").count() == 2
-
-
-def test_the_sample_shop_is_published_whole_from_its_drafts(spark):
-    folder = data_folder("sf0.001")
-    outcomes = publish_all_by_policy(spark, folder).where(F.col("outcome") == "published")
-    expected = [(name, rows.count()) for name, rows in read_shop(spark, folder).tables().items()]
-    assert_rows(outcomes.select("base_table", "published_rows").distinct(), expected)
+    assert version.read("people").join(version.read("mail"), "who").count() == 2
+
+
+def test_each_drafted_view_of_the_sample_database_gets_its_due(spark):
+    folder = data_folder("sf0.01")
+    results = {row.view_name: row for row in publish_all_by_policy(spark, folder).collect()}
+    assert {name: row.outcome for name, row in results.items() if row.outcome != "published"} == {
+        "payouts": "no_data",
+        "ticket_callers": "drift",
+        "bill_payments": "leak",
+        "screens": "needs_review",
+        "ticket_receipts": "audit_failed",
+        **dict.fromkeys(["invite_pairs", "bill_regions", "bill_payers"], "unsupported"),
+    }
+    sources = read_shop(spark, folder).tables() | {"bills": read_extract(spark, folder, INVOICES).dropna(subset="buyer_id")}
+    assert all(results[name].published_rows == rows.count() for name, rows in sources.items())
+
+
+def test_a_database_whose_curated_role_reads_raw_tables_publishes_nothing(spark, shop, deployment, tmp_path):
+    exports = {
+        "catalog_columns": [(7, "shop", "products", "category", "BASE TABLE", 1, "text", "none")],
+        "view_columns": [(7, "ai_curated", "kinds", "kind", "shop", "products", "category", "keep")],
+        "role_grants": [(7, "ai_agent", "shop", None, "USAGE"), (7, "ai_agent", "shop", "products", "SELECT")],
+    }
+    database = read_exports(spark, write_extracts(tmp_path / "catalog", exports), 7)
+    assert publish_database(deployment, database, {"shop.products": shop.products}).first().outcome == "gate_failed"
+    assert not deployment.curated.root.exists()
+
+
+def test_an_email_in_a_kept_column_stops_the_shop_from_being_published(deployment, tmp_path):
+    planted = [(*SMALL_SHOP["customers"][0][:3], "pim@shop.test", *SMALL_SHOP["customers"][0][4:])]
+    raw = write_extracts(tmp_path / "raw", SMALL_SHOP | {"customers": planted + SMALL_SHOP["customers"][1:]})
+    with pytest.raises(AuditFailed, match="customers.region: raw_value"):
+        publish_shop(deployment, raw)
+    assert not deployment.curated.root.exists()
+
+
+class TestSharedHashes:
+    POLICIES = {
+        "people": Policy(named=[Output("who", "hash", "email", shared="mail")], entity="customer_id"),
+        "buyers": Policy(named=[Output("payer", "hash", "email", shared="mail")], entity="buyer_id", salts="customer_id"),
+    }
+
+    def test_tables_that_name_their_entity_differently_join_on_their_hashes(self, shop, deployment):
+        buyers = shop.customers.withColumnRenamed("customer_id", "buyer_id")
+        version = publish(deployment, {"people": shop.customers, "buyers": buyers}, self.POLICIES)
+        assert_rows(version.read("buyers"), version.read("people"))
+        assert (deployment.private / "salts").names() == ["customer_id"]
+
+    def test_an_entity_with_two_hashes_stops_the_publish(self, shop, deployment):
+        buyers = shop.customers.withColumnRenamed("customer_id", "buyer_id").replace("pim@shop.test", "Pim@shop.test")
+        with pytest.raises(AuditFailed, match=r"buyers.payer: inconsistent_hash \(1\)"):
+            publish(deployment, {"people": shop.customers, "buyers": buyers}, self.POLICIES)
 
 
 class TestAnalystStatements:
@@ -244,3 +294,18 @@ class TestAnalystStatements:
         shop.customers.createOrReplaceGlobalTempView("shared_raw")
         with pytest.raises(StatementRefused):
             ask(statement.format("global_temp.shared_raw"))
+
+    def test_a_join_on_a_hot_product_is_split_without_the_analysts_help(self, spark, zone, published):
+        for name in ("customers", "orders", "products"):
+            zone.store(name, published.curated.read(name))
+        lines = spark.range(0, 240_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 1, id)", "1")
+        zone.store("order_items", lines.toDF("order_id", "product_id", "quantity"))
+        scaled_down = {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        }
+        with settings(spark, NO_BROADCAST | scaled_down):
+            answer = run_statement(spark, str(zone.root), REGIONAL_SALES)
+        answer.collect()
+        assert "skew=true" in plan_of(answer)

@@ -1,4 +1,5 @@
 import uuid
+from contextlib import closing
 from datetime import date
 
 import pytest
@@ -6,11 +7,14 @@ from pyspark.sql import functions as F
 
 from saltveil.errors import SchemaDrift
 from saltveil.functions.dates import iso_date
+from saltveil.jobs.extract import extract_tables
 from saltveil.model.shop import CUSTOMERS, ORDERS
+from saltveil.model.tables import TableSpec
 from saltveil.plans.frames import literal_frame
-from saltveil.sources.extracts import read_table
+from saltveil.sources.extracts import read_table, read_undeclared
+from saltveil.sources.footers import FEW_FILES
 from saltveil.sources.jdbc import Connection, read_jdbc
-from tests.datasets import BAD_DATES, GOOD_DATES, frame
+from tests.datasets import BAD_DATES, GOOD_DATES, SMALL_SHOP, frame, write_rows
 from tests.support import assert_rows
 
 
@@ -34,6 +38,19 @@ def test_an_absent_column_stops_the_read_unless_it_was_added_later(spark, shop,
     assert_rows(read_table(spark, str(tmp_path / "phone"), CUSTOMERS).select("phone"), [(None,)] * 4)
 
 
+@pytest.mark.parametrize("files", [1, 2 * FEW_FILES])
+@pytest.mark.parametrize("column", ["order_date", "notes"])
+def test_a_column_that_any_one_file_lacks_stops_the_read(spark, shop, tmp_path, files, column):
+    folder = tmp_path / "odd name"
+    for number in range(files):
+        write_rows(folder / f"{number}.parquet", ORDERS, SMALL_SHOP["orders"])
+    assert read_table(spark, str(folder), ORDERS).count() == 5 * files
+    shop.orders.withColumnRenamed(column, "renamed").write.parquet(str(folder), mode="append")
+    with pytest.raises(SchemaDrift, match=column):
+        read_table(spark, str(folder), ORDERS)
+    assert set(read_undeclared(spark, str(folder)).columns) == set(ORDERS.columns) - {column}
+
+
 def test_only_real_days_in_iso_form_are_dates(spark):
     bad = [*BAD_DATES, "2026-01-05 or later", "2026-01-05T00", "+2026-01-05", "２０２６-01-05", "1900-02-29"]
     texts = literal_frame(spark, [(text,) for text in GOOD_DATES + bad], "text string")
@@ -78,6 +95,28 @@ def test_database_columns_match_in_any_case_but_must_be_there(spark, shop, datab
         read_jdbc(spark, database, "drifted", CUSTOMERS, 2)
 
 
+@pytest.mark.parametrize("key_type", ["VARCHAR(40)", None])
+@pytest.mark.parametrize("key", [("code",), ()])
+def test_a_table_without_an_integer_is_extracted_whole_and_in_parallel(spark, database, zone, key_type, key):
+    spec = TableSpec("codes", {"code": "string", "day": "date"}, key=key)
+    rows = [(code, None) for code in ["", "a", "A", "a ", "a", "ü", *[f"O'{n:03d}%" for n in range(100)]]]
+    types = {"createTableColumnTypes": f"code {key_type}"} if key_type else {}
+    frame(spark, spec, rows).write.options(**types).jdbc(database.url, "codes")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        connection.createStatement().execute("INSERT INTO codes VALUES (NULL, NULL)")
+    for _ in range(2):
+        stored = extract_tables(zone, database, [spec], ranges=4).read("codes")
+    assert_rows(stored, [*rows, (None, None)])
+    assert len(stored.inputFiles()) == 4
+
+
+def test_a_value_that_does_not_convert_is_not_shown(spark, database, zone):
+    literal_frame(spark, [(1, "made-up secret")], "id bigint, day string").write.jdbc(database.url, "days")
+    with pytest.raises(Exception, match="days.day has a value that is not a date") as stopped:
+        extract_tables(zone, database, [TableSpec("days", {"id": "bigint", "day": "date"})])
+    assert "secret" not in str(stopped.value) and not zone.current().tables
+
+
 def test_a_connection_never_prints_its_password():
     # A made-up password.
     secret = uuid.uuid4().hex

@@ -119,6 +119,17 @@ def test_a_later_file_without_a_required_column_stops_the_job(shop, zone, arriva
     assert_rows(zone.read(totals.CATEGORY_REVENUE), [("Camping", 1, Decimal(180), None)])
 
 
+def test_a_later_file_without_a_nullable_column_stops_the_job(zone, arrivals, deliver):
+    deliver(ORDER_INBOX, order_record(1, 1))
+    running = monitors.start_intake_monitor(zone, replace(arrivals, every="1 second"))
+    running.processAllAvailable()
+    renamed = {column.replace("notes", "remarks"): kind for column, kind in ORDER_INBOX.columns.items()}
+    deliver(replace(ORDER_INBOX, columns=renamed), order_record(2, 2))
+    with pytest.raises(StreamingQueryException, match="lacks the columns: notes"):
+        running.awaitTermination(60)
+    assert zone.read(monitors.COUNTED_RECORDS).count() == 1
+
+
 def test_lines_count_whether_they_come_before_or_after_their_order(shop, zone, arrivals, deliver):
     def run():
         totals.start_order_totals(zone, arrivals, shop.products).awaitTermination()

@@ -1,5 +1,8 @@
+import random
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from saltveil import Zone
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def pairs(spark, *rows):
@@ -59,6 +62,36 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, zone):
     assert_rows(zone.read("a"), [*kept, (5, "new"), (1000, "new")])
 
 
+def rows_on_disk(zone):
+    return sum(pq.read_metadata(file).num_rows for file in Path(str(zone.root)).rglob("*.parquet"))
+
+
+def test_scattered_upserts_write_only_their_own_rows(spark, zone):
+    zone.store("a", spark.range(0, 20_000, numPartitions=100).withColumn("value", F.lit("old")))
+    changed = pairs(spark, *[(key, "new") for key in range(0, 20_000, 100)])
+    after = zone.update(lambda draft: draft.upsert("a", changed.select("id"), changed)).read("a")
+    assert rows_on_disk(zone) == 20_200 and not zone.superseded()
+    assert_rows(after.groupBy("value").count(), [("old", 19_800), ("new", 200)])
+    assert plan_of(after.where("id = 7")).count("EqualTo(id,7)") == 3
+
+
+@pytest.mark.parametrize("stored", [6, 20_000])
+def test_upserts_and_deletes_add_up_across_compactions_and_merges(spark, zone, stored):
+    rng, expected = random.Random(0), dict.fromkeys(range(stored), "old")
+    zone.store("a", pairs(spark, *expected.items()).coalesce(1))
+    for turn in range(5):
+        keys = rng.sample(range(10), 5)
+        rows = [(key, f"turn {turn}") for key in keys[:3]]
+        expected = {key: value for key, value in expected.items() if key not in keys} | dict(rows)
+        draft = zone.draft()
+        with patch("saltveil.sources.zone.MOST_CHANGE_SETS", 2):
+            draft.upsert("a", literal_frame(spark, zip(keys), "id bigint").coalesce(1), pairs(spark, *rows).coalesce(1))
+        assert_rows(draft.commit().read("a"), expected.items())
+        assert len(draft.tables["a"].changes) <= 2
+    merged = zone.update(lambda draft: draft.merge("a", spark.range(3)))
+    assert_rows(merged.read("a"), [row for row in expected.items() if row[0] >= 3])
+
+
 def test_superseded_data_is_exactly_what_the_latest_version_does_not_read(spark, zone):
     zone.store("dropped", pairs(spark, (1, "x")))
     zone.store("a", spark.range(0, 4, numPartitions=2))
