@@ -69,7 +69,7 @@ class Measures:
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
         """Words inside a window of ``REPEAT_WINDOW`` words that the text has more than once."""
-        words = batches.word_hashes(self.texts)
+        words = self._words
         hashes, full = batches.window_hashes(words, REPEAT_WINDOW)
         _, places = batches.distinct(_within_text(words.holding(hashes))[full])
         repeated = np.flatnonzero(full)[np.bincount(places)[places] > 1]
@@ -78,6 +78,17 @@ class Measures:
             covered[repeated + step] = True
         return words.sums(covered)
 
+    @cached_property
+    def n_echo_words(self) -> np.ndarray:
+        """Words that equal the word before them."""
+        echoes = self._words.values == np.roll(self._words.values, 1)
+        echoes[self._words.firsts] = False
+        return self._words.sums(echoes)
+
+    @cached_property
+    def _words(self) -> Ragged:
+        return batches.word_hashes(self.texts)
+
     @cached_property
     def _in_word(self) -> np.ndarray:
         return batches.in_word(self.texts.values)
@@ -103,6 +114,7 @@ RULES = (
     Rule("too_short", lambda m: m.n_words < 20),
     Rule("repeated_passages", lambda m: 100 * m.n_repeat_words > 30 * m.n_words),
     Rule("repeated_lines", lambda m: 2 * m.n_dup_lines > m.n_lines),
+    Rule("stuttering", lambda m: 100 * m.n_echo_words > 30 * m.n_words),
     Rule("symbols", lambda m: 4 * m.n_symbols > m.n_words),
     Rule("capitals", lambda m: 100 * m.n_capitals > 40 * m.word_chars),
     Rule("digits", lambda m: 100 * m.n_digits > 30 * m.word_chars),
