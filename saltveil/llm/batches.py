@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saltveil.llm.shipping import ship_package
+
 # Small enough for the working arrays of a chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
 # Longer spans are few for their bytes, so they are hashed one by one.
@@ -107,6 +109,7 @@ def per_text(function: Callable[[Ragged], pa.Array], text: Column, returns: str,
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts, size)])
 
+    ship_package()
     return F.arrow_udf(over_chunks, returns)(text)
 
 

@@ -8,10 +8,10 @@ made distinct per bundle and not per corpus, because joining every word back wou
 import base64
 import heapq
 import json
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -20,20 +20,22 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from saltveil.llm.batches import Ragged, slices_of
 from saltveil.llm.columns import let, packed, text_of, unpacked
+from saltveil.llm.shipping import ship_package
 from saltveil.sources.filesystem import Location
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUNDLE_BYTES = 16 << 20
-# The fold takes time in the square of a word's length, and keeps a position in one byte.
-FOLDED_BYTES = 255
-# A pair of neighbouring pieces is one number: its rank, then where it starts, is cut and ends, at these bits.
-RANK, START, CUT, END = 24, 16, 8, 0
-UNRANKED = 2**31 - 1
+BUNDLE_BYTES = 32 << 20
+# The fold takes time in the square of a word's length.
+FOLDED_BYTES = 256
+# Ranks are lowered by this much in the fold, so that they sort before all ids in one array.
+RANK_OFFSET = 1 << 30
+# Spreads the pairs of neighbouring ids over the small maps of the rank table.
+SPREAD = 1009
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,15 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Replace the text by its ``token_ids``, of which a null or empty text has none. Nothing is shuffled.
 
-    Each match of the vocabulary's pattern is encoded on its own, and there are no special tokens. The rare
-    words of more than ``FOLDED_BYTES`` bytes get the same merges from a heap, in time close to linear.
+    Each match of the vocabulary's pattern is encoded on its own, and there are no special tokens. Two kinds of
+    words are settled without the fold: those that are a token as they stand, and the rare ones of more than
+    ``FOLDED_BYTES`` bytes, which get the same merges from a heap in time close to linear.
     """
     rows = docs.select(packed(docs, blank=text), text_of(text).alias("text"))
     numbers = ArrayType(IntegerType())
     document = StructType().add("row", rows.schema["row"].dataType).add("words", numbers)
-    schema = StructType().add("documents", ArrayType(document)).add("words", ArrayType(BinaryType()))
-    schema.add("long_words", ArrayType(numbers))
+    schema = StructType().add("documents", ArrayType(document))
+    schema.add("words", ArrayType(numbers)).add("settled", ArrayType(numbers))
     shared, arrow_schema = docs.sparkSession.sparkContext.broadcast(vocabulary), to_arrow_schema(schema)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,18 +80,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
             for part in slices_of(Ragged.of_texts(batch["text"]).lengths, BUNDLE_BYTES):
                 yield _bundled(batch[part], shared.value).cast(arrow_schema)
 
-    def word_ids(table: Column) -> Column:
-        rank = _rank_in(table)
-        return F.zip_with("words", "long_words", lambda word, merged: F.coalesce(merged, _folded(word, rank)))
-
     def documents(ids: Column) -> Column:
         def spelt(doc: Column) -> Column:
             return F.flatten(F.transform(doc["words"], lambda word: ids[word])).alias("token_ids")
 
         return F.transform("documents", lambda doc: F.struct(doc["row"].alias("row"), spelt(doc)))
 
+    ship_package()
     bundles = rows.mapInArrow(bundle, schema)
-    encoded = bundles.select(F.inline(let(let(_rank_table(vocabulary), word_ids), documents)))
+    encoded = bundles.select(F.inline(let(_word_ids(vocabulary), documents)))
     return unpacked(encoded, {"token_ids": F.col("token_ids")}).drop(text)
 
 
@@ -98,12 +98,13 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def concatenated(numbers: Column, pieces: Sequence[bytes | None]) -> Column:
-    """The pieces at the given places, joined into one binary value. Null if one of them does not exist."""
+    """The non-empty pieces at the given places, joined into one binary value. Null if one of them does not exist."""
     listed = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
     # Casts between binary and string leave the bytes alone, and only strings can be joined in linear time.
     table = _literal(listed, "array<binary>").cast("array<string>")
     found = F.transform(numbers, lambda number: F.get(table, number))
-    return let(found, lambda parts: F.when(~F.exists(parts, F.isnull), F.array_join(parts, ""))).cast("binary")
+    # No piece is empty, so this search ends in null, and not in false, exactly if a piece is missing.
+    return let(found, lambda parts: F.when(~F.array_contains(parts, ""), F.array_join(parts, ""))).cast("binary")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -111,50 +112,55 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _rank_table(vocabulary: Vocabulary) -> Column:
-    """The rank map, cut into many small maps by a checksum, since Spark searches a map from its start."""
-    maps: list[dict[str, int]] = [{} for _ in range(len(vocabulary.ranks) // 2)]
-    for piece, rank in vocabulary.ranks.items():
-        maps[zlib.crc32(piece) % len(maps)][piece.hex().upper()] = rank
-    return _literal(maps, "array<map<string, int>>")
+def _word_ids(vocabulary: Vocabulary) -> Column:
+    """The ids of each distinct word of a bundle.
+
+    Spark searches a map from its start, so the ranks of all pairs of tokens are kept in many small maps.
+    A pair's left id tells it from the others in its map.
+    """
+    ranks, size = vocabulary.ranks, max(vocabulary.ranks.values()) + 1
+    maps: list[dict[int, int]] = [{} for _ in range(size)]
+    for token, rank in ranks.items():
+        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
+            if left is not None and right is not None:
+                maps[(left * SPREAD + right) % size][left] = rank - RANK_OFFSET
+    table = _literal(maps, "array<map<string, int>>").cast("array<map<int, int>>")
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
+    def with_table(pairs: Column) -> Column:
+        def rank_of(left: Column, right: Column) -> Column:
+            return pairs[(left * SPREAD + right) % size][left]
 
-def _rank_in(table: Column) -> Callable[[Column], Column]:
-    return lambda piece: table[(F.crc32(piece) % F.size(table)).cast("int")][F.hex(piece)]
+        def ids(word: Column, settled: Column) -> Column:
+            return F.coalesce(settled, let(F.transform(word, lambda byte: byte_ids[byte]), partial(_folded, rank_of)))
 
+        return F.zip_with("words", "settled", ids)
 
-def _folded(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of a word. Each step of the fold merges the pair of lowest rank, and of those the leftmost."""
-    size = F.octet_length(word)
+    return let(table, with_table)
 
-    def rank(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start + 1, end - start))
 
-    def pair(start: Column, cut: Column, end: Column) -> Column:
-        place = F.shiftleft(start, START).bitwiseOR(F.shiftleft(cut, CUT)).bitwiseOR(end)
-        return F.shiftleft(F.coalesce(rank(start, end), F.lit(UNRANKED)).cast("long"), RANK).bitwiseOR(place)
+def _folded(rank_of: Callable[[Column, Column], Column], ids: Column) -> Column:
+    """Merge a word's leftmost pair of lowest rank until no pair has one.
 
-    def at(packed_pair: Column, bit: int) -> Column:
-        return F.shiftright(packed_pair, bit).bitwiseAND(0xFF)
+    The state is the word's ids, with the rank of each pair between its two, and null at both ends. A merge
+    replaces five entries by three, and so looks up only the two pairs that are new.
+    """
 
-    def merged(pairs: Column, best: Column) -> Column:
-        start, end = at(best, START), at(best, END)
-        return F.transform(
-            F.array_remove(pairs, best),
-            lambda other: F.when(at(other, CUT) == start, pair(at(other, START), start, end))
-            .when(at(other, CUT) == end, pair(start, end, at(other, END)))
-            .otherwise(other),
-        )
+    def merged(state: Column, at: Column, token: Column) -> Column:
+        middle = F.array(rank_of(F.get(state, at - 4), token), token, rank_of(token, F.get(state, at + 2)))
+        return F.flatten(F.array(F.slice(state, 1, at - 3), middle, F.slice(state, at + 3, 2 * FOLDED_BYTES)))
 
-    def step(pairs: Column, _: Column) -> Column:
-        return let(F.array_min(pairs), lambda best: F.when(best < UNRANKED << RANK, merged(pairs, best)).otherwise(pairs))
+    def step(state: Column, _: Column) -> Column:
+        def apply(best: Column) -> Column:
+            at, token = F.array_position(state, best).cast("int"), best + RANK_OFFSET
+            return F.when(best < 0, let(at, lambda place: let(token, partial(merged, state, place)))).otherwise(state)
 
-    def ids(pairs: Column) -> Column:
-        first = rank(F.lit(0), F.coalesce(at(F.get(pairs, 0), CUT), size))
-        return F.concat(F.array(first), F.transform(pairs, lambda left: rank(at(left, CUT), at(left, END))))
+        return let(F.array_min(state), apply)
 
-    cuts = F.array_repeat(F.lit(0), size - 1)
-    return F.aggregate(cuts, F.transform(cuts, lambda _, byte: pair(byte, byte + 1, byte + 2)), step, ids)
+    following = F.slice(ids, 2, FOLDED_BYTES)
+    ranked = F.flatten(F.zip_with(ids, following, lambda left, right: F.array(left, rank_of(left, right))))
+    start = F.array_prepend(ranked, F.lit(None).cast("int"))
+    return F.aggregate(following, start, step, lambda state: F.filter(state, lambda entry: entry >= 0))
 
 
 def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
@@ -163,17 +169,19 @@ def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
     decoded = (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()))
     spelt = [np.fromiter(map(places.__getitem__, split(text)), np.int32) for text in decoded]
     words = [word.encode() for word in places]
-    long_words = [_merged_by_heap(word, vocabulary.ranks) if len(word) > FOLDED_BYTES else None for word in words]
-    numbers = pa.list_(pa.int32())
+    ranks, numbers = vocabulary.ranks, pa.list_(pa.int32())
+    settled = [_merged_by_heap(word, ranks) if word in ranks or len(word) > FOLDED_BYTES else None for word in words]
     columns = {
         "documents": pa.StructArray.from_arrays([batch["row"], pa.array(spelt, numbers)], ["row", "words"]),
-        "words": pa.array(words, pa.binary()),
-        "long_words": pa.array(long_words, numbers),
+        "words": Ragged.of_texts(pa.array(words, pa.binary())).as_lists(),
+        "settled": pa.array(settled, numbers),
     }
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()})
 
 
 def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    if word in ranks:
+        return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     heap: list[tuple[int, int, int, int]] = []

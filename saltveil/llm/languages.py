@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from saltveil.functions.columns import top_level
 from saltveil.llm.batches import LOW_BYTES, Ragged, chunks, distinct, eights, find, per_text, record
 from saltveil.llm.columns import text_of, with_fields
+from saltveil.llm.shipping import ship_package
 from saltveil.plans.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -111,6 +112,7 @@ def learn_languages(
         language = pa.repeat(group["language"][0], len(grams))
         return pa.table({"language": language, "gram": grams.view(np.int64), "count": np.bincount(places, counts)})
 
+    ship_package()
     named = docs.select(top_level(label).cast("string").alias("language"), text_of(text).alias("text"))
     labelled = named.dropna().where(F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saltveil.llm import batches
 from saltveil.llm.batches import Ragged
 from saltveil.llm.columns import packed, text_of, unpacked
+from saltveil.llm.shipping import ship_package
 from saltveil.plans.joins import join_lookup
 from saltveil.plans.scratch import Scratch
 
@@ -68,6 +69,7 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, text: str = "text") -> Ngra
                 if complete.any():
                     yield _by_range(length, *np.unique(hashes[complete], return_counts=True), range_bits)
 
+    ship_package()
     partial = texts.mapInArrow(count, PACKED).groupBy("order", "range")
     merged = partial.applyInArrow(_merge, f"{PACKED}, distinct array<long>, occurrences array<long>")
     table = Scratch(docs.sparkSession).hold(merged)
