@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.llm import bpe, duplicates, languages, licenses, lines, mixing, ngrams, quality, scoring, urls
+from saltveil.llm.columns import text_of
 from saltveil.operators.ranking import with_serial
 
 URL_RULES = (
@@ -76,7 +77,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, and a digest of the rest."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     cleaned = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_of("text"), 256).alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

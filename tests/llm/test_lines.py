@@ -7,7 +7,7 @@ from saltveil.llm.lines import apply_bitmaps, keep_bitmaps
 from saltveil.llm.queries import repeated_lines
 from saltveil.plans.frames import literal_frame
 from tests.datasets import sha256
-from tests.llm.corpus import documents, lower, mixed_texts, sample_rows
+from tests.llm.corpus import documents, lower, mixed_texts, sample_rows, write_documents
 from tests.support import NO_BROADCAST, assert_rows, data_folder, plan_of, settings
 
 
@@ -44,7 +44,7 @@ def test_bitmaps_are_runs_from_sorted_ranges_and_need_no_python(spark):
     assert "rangepartitioning" in plan and not any(step in plan for step in ("Python", "Arrow", "Pandas"))
 
 
-def test_the_sample_loses_its_repeated_lines(spark):
-    folder = data_folder("sf0.01")
-    expected = cleaned([(doc["doc_id"], doc["text"]) for doc in sample_rows(folder)])
+def test_sample_and_odd_texts_get_the_digest_of_what_they_keep(spark, tmp_path):
+    rows = list(enumerate([*[doc["text"] for doc in sample_rows(data_folder("sf0.01"))], *mixed_texts()]))
+    folder, expected = write_documents(spark, tmp_path, [(*row, None, None) for row in rows]), cleaned(rows)
     assert_rows(repeated_lines(spark, folder), [(key, n, lost, sha256(text or "")) for key, text, n, lost in expected])
