@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.llm import bpe, duplicates, languages, lines, mixing
-from saltveil.llm.columns import packed, unpacked
+from saltveil.llm.columns import WORD, packed, unpacked
 from saltveil.llm.queries import MIX, cycled_weights, read_documents, read_vocabulary
 from saltveil.plans.scratch import Scratch
 
@@ -19,9 +19,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents have. Every document stays, if need be with an empty text."""
-    carried = docs.select(packed(docs, blank="text"), "doc_id", "text")
-    return unpacked(lines.apply_bitmaps(carried, lines.keep_bitmaps(docs)), {"text": F.col("text")})
+    """Take out the lines that ten or more documents have, and drop the documents that have no word left."""
+    cleaned = lines.apply_bitmaps(docs.select(packed(docs, blank="text"), "doc_id", "text"), lines.keep_bitmaps(docs))
+    return unpacked(cleaned.where(F.col("text").rlike(WORD)), {"text": F.col("text")})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the weighted mix does, in shuffled shards. A repeat keeps its id."""
     carried = docs.select(packed(docs, blank="text"), "doc_id", "source", "text")
-    return unpacked(mixing.apply_mix(carried, mixing.plan_mix(docs, cycled_weights(docs), MIX)), {"text": F.col("text")})
+    plan = mixing.plan_mix(docs, cycled_weights(docs), MIX)
+    return unpacked(mixing.apply_mix(carried, plan), {"text": F.col("text")})
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
