@@ -1,8 +1,10 @@
 """Helpers for comparing Spark results with expected rows and with DuckDB."""
 
+import multiprocessing
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ProcessPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -11,11 +13,15 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from saltveil import build_session
+
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -79,3 +85,32 @@ def crashing(owner: type, method: str) -> Iterator[None]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def recomputed(queries: Sequence[Callable[[SparkSession, str], DataFrame]], folder: str, scratch: Path) -> list[tuple]:
+    """Each query's rows, and its rows again after the loss of all shuffle files and cached blocks.
+
+    This takes a process of its own. A local session that has lost its files forgets its only block
+    manager, after which every task result of more than a megabyte is lost too.
+    """
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        return process.submit(_before_and_after_loss, queries, folder, scratch).result()
+
+
+def _before_and_after_loss(queries: Sequence[Callable], folder: str, scratch: Path) -> list[tuple]:
+    own = {
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.log.level": "OFF",
+    }
+    with build_session("local[4]", NO_BROADCAST | own) as spark:
+        results = [query(spark, folder) for query in queries]
+        before = [bag(result) for result in results]
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        for local in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+            for file in Path(local).rglob("shuffle_*"):
+                file.unlink(missing_ok=True)
+        return list(zip(before, map(bag, results), strict=True))
