@@ -1,6 +1,7 @@
 """Applying each micro-batch of a file stream to a zone exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,8 @@ def start_batches(
         if last["query"] != query or number > last["batch"] + 1:
             raise StorageError(f"the progress in {arrivals.progress} does not belong to {name} in {zone.root}")
         if number > last["batch"]:
-            _require_feed_columns(batch, feeds)
-            apply(batch, draft)
+            with _read_once(batch, feeds) as rows:
+                apply(rows, draft)
             if (number + 1) % BATCHES_PER_COMPACTION == 0:
                 for table in [t for t, stored in draft.tables.items() if stored != draft.base.tables.get(t)]:
                     draft.compact(table)
@@ -78,9 +79,15 @@ def start_batches(
     return stream.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=arrivals.progress)
 
 
-def _require_feed_columns(batch: DataFrame, feeds: Sequence[TableSpec]) -> None:
-    """The names collected are at most ``Arrivals.files_per_batch`` for each feed."""
-    files = batch.select(F.input_file_name().alias("file")).agg(F.collect_set("file")).first()[0]
-    for feed in feeds:
-        own = [file for file in files if f"{extract_path('', feed)}/" in file]
-        require_columns(feed, common_columns_of(batch.sparkSession, own))
+@contextmanager
+def _read_once(batch: DataFrame, feeds: Sequence[TableSpec]) -> Iterator[DataFrame]:
+    """Cache a batch for the several passes of a job, and check its files, at most ``files_per_batch`` per feed."""
+    cached = batch.withColumn("_file", F.input_file_name()).persist()
+    try:
+        files = cached.agg(F.collect_set("_file")).first()[0]
+        for feed in feeds:
+            own = [file for file in files if f"{extract_path('', feed)}/" in file]
+            require_columns(feed, common_columns_of(batch.sparkSession, own))
+        yield cached.drop("_file")
+    finally:
+        cached.unpersist()
