@@ -12,7 +12,8 @@ def activity_by_pseudonym(customers: DataFrame, invoices: DataFrame, referrals:
     All are summed per pseudonym in one aggregation, so a busy customer meets the join as one row.
     """
     bought = invoices.selectExpr("buyer AS person", "'invoices' AS role", "amount")
-    named = referrals.selectExpr("stack(2, referrer, 'referrals_made', referred, 'referrals_received') AS (person, role)")
+    sides = "stack(2, referrer, 'referrals_made', referred, 'referrals_received') AS (person, role)"
+    named = referrals.selectExpr(sides)
     roles = ["invoices", "referrals_made", "referrals_received"]
     invoiced, *referred = (F.count_if(F.col("role") == role).alias(role) for role in roles)
     facts = bought.unionByName(named, allowMissingColumns=True)

@@ -93,7 +93,8 @@ def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
     steps = on_top.withColumns({"target": F.col("origin"), "marked": F.lit(True)}).unionByName(beneath)
     step = F.struct("target", "treatment")
     masks = _named_origin(steps, "target", "treatment", "marked").groupBy(*CURATED_COLUMN).agg(
-        F.collect_set(F.when(F.col("marked"), F.col("treatment"))).alias("mask"), (F.min(step) != F.max(step)).alias("twice")
+        F.collect_set(F.when(F.col("marked"), F.col("treatment"))).alias("mask"),
+        (F.min(step) != F.max(step)).alias("twice"),
     )
 
     private = F.col("base_schema") == PRIVATE_SCHEMA
@@ -105,12 +106,15 @@ def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
     treatment = F.when(F.col("in_clear"), "keep").otherwise(F.col("mask"))
     forbidden = any_of((F.col("base_table") == t) & (F.col("base_column") == c) for t, c in FORBIDDEN_COLUMNS)
     table = F.when(F.col("base_table").isNotNull(), F.struct("base_schema", "base_table"))
-    output = F.struct(F.col("view_column").alias("name"), treatment.alias("treatment"), F.col("base_column").alias("column"))
+    output = F.struct(
+        F.col("view_column").alias("name"), treatment.alias("treatment"), F.col("base_column").alias("column")
+    )
+    oddly_masked = F.bool_or(F.col("twice") | ~treatment.isin(*TREATMENTS))
     combined = F.size(F.collect_set(output)) > F.size(F.collect_set("view_column"))
     status = {
         "drift": F.bool_or(F.col("base_column").isNull()),
         "leak": F.bool_or(F.col("leaks") | (F.col("in_clear") & (private | forbidden))),
-        "unsupported": (F.min(table) != F.max(table)) | combined | F.bool_or(F.col("twice") | ~treatment.isin(*TREATMENTS)),
+        "unsupported": (F.min(table) != F.max(table)) | combined | oddly_masked,
         "needs_review": F.bool_or(F.col("in_clear") & F.col("sensitivity").isNull()),
         "ready": F.lit(True),
     }

@@ -167,7 +167,8 @@ def _publish_tables(spark: SparkSession, args: Namespace) -> None:
     """Mask, audit and publish tables of your own together, each under its policy."""
     policies = {name: Policy.from_dict(settings) for name, settings in json.loads(args.policies.read_text()).items()}
     tables, contacts = _named_tables(spark, args.tables), _contact_values(spark, args)
-    print(f"published version {publish.publish(_deployment(spark, args), tables, policies, sensitive=contacts).version}")
+    published = publish.publish(_deployment(spark, args), tables, policies, sensitive=contacts)
+    print(f"published version {published.version}")
 
 
 @command("rollout", "--table", "--policy", "--raw", "--private", "--curated", "--approve")
@@ -230,7 +231,8 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     feed, others = read_table(spark, args.feed, shop.CUSTOMER_FEED), _named_tables(spark, args.others)
     left = maintain(_deployment(spark, args), args.raw, feed, others)
     if left:
-        raise AuditFailed("\n".join(["old hashes or erased ids remain until these superseded files are deleted:", *left]))
+        listing = "\n".join(left)
+        raise AuditFailed(f"old hashes or erased ids remain until these superseded files are deleted:\n{listing}")
 
 
 @command("superseded", "zone")

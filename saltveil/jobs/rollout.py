@@ -67,7 +67,10 @@ def roll_out(
 
 
 def publish_database(
-    deployment: Deployment, exports: DatabaseExports, tables: Mapping[str, DataFrame], sensitive: DataFrame | None = None
+    deployment: Deployment,
+    exports: DatabaseExports,
+    tables: Mapping[str, DataFrame],
+    sensitive: DataFrame | None = None,
 ) -> DataFrame:
     """Publish a database's tables under its drafted views, as ``publish_drafts`` does, if it passes the gate.
 
@@ -124,7 +127,8 @@ def publish_drafts(
         release.audit(sensitive)
         failed = release.withdraw_failed()
         release.promote()
-    outcomes += [(name, "audit_failed", 0) if name in failed else (name, "published", rows) for name, rows in staged.items()]
+    outcomes += [(name, "audit_failed", 0) for name in failed]
+    outcomes += [(name, "published", rows) for name, rows in staged.items() if name not in failed]
 
     results = literal_frame(deployment.spark, outcomes, "view_name string, outcome string, published_rows bigint")
     return drafts.join(results, "view_name", "left").select(

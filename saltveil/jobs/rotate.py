@@ -100,12 +100,12 @@ def _untraceable(name: str, rows: DataFrame, raw: DataFrame, policy: Policy, sal
             checks[f"{name}.{output.name} has hashes of values that its raw form lacks"] = unknown
         else:
             ambiguous = owners.groupBy("hash").count().where("count > 1")
-            checks[f"{name}.{output.name} has hashes that fit several entities; publish it again afterwards"] = ambiguous
+            checks[f"{name}.{output.name} has hashes that fit several entities"] = ambiguous
     return checks
 
 
 def _rehash(draft: Draft, name: str, raw: DataFrame, policy: Policy, salts: DataFrame) -> DataFrame | None:
-    """Rewrite a table's hashes. If it shows the one id that they depend on, only those ids' files, and return the ids."""
+    """Rewrite a table's hashes. If it shows the id behind them, rewrite only those ids' files and return the ids."""
     rows, key = draft.read(name), policy.shown_as(policy.entity) if len(policy.entities) == 1 else None
     ids = salts.select(top_level(policy.store).alias(key)) if key else None
     if key:

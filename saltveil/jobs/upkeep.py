@@ -15,7 +15,9 @@ from saltveil.plans.scratch import Scratch
 from saltveil.sources.extracts import read_shop
 
 
-def maintain(deployment: Deployment, raw: str, feed: DataFrame, others: Mapping[str, DataFrame] | None = None) -> list[str]:
+def maintain(
+    deployment: Deployment, raw: str, feed: DataFrame, others: Mapping[str, DataFrame] | None = None
+) -> list[str]:
     """Merge customer changes, rotate unsafe salts, erase the deleted customers, and verify the result.
 
     Every step keeps its own progress, so a run that stopped is finished by the next, and a further

@@ -36,7 +36,8 @@ def propose_labels(catalog: DataFrame, held_out: Column | None = None) -> DataFr
     precedents = examples.groupBy(*EVIDENCE).agg(F.max(F.struct("count", "sensitivity")).alias("usual"))
     usual = F.when(F.col("usual.count") >= MIN_PRECEDENTS, F.col("usual.sensitivity"))
     guesses = _likeliest_labels(examples, others.select(*EVIDENCE).distinct(), scratch)
-    proposals = guesses.join(precedents, list(EVIDENCE), "left").select(*EVIDENCE, F.coalesce(usual, "guess").alias("own"))
+    compared = guesses.join(precedents, list(EVIDENCE), "left")
+    proposals = compared.select(*EVIDENCE, F.coalesce(usual, "guess").alias("own"))
     commonest = examples.groupBy("sensitivity").agg(F.sum("count").alias("count")).agg(_best_by("count")).scalar()
     proposed = join_lookup(others, scratch.hold(proposals), EVIDENCE, "left", spread_by=COLUMN_KEY)
     return proposed.select(*COLUMN_KEY, "sensitivity", F.coalesce("own", commonest).alias("predicted"))
@@ -70,7 +71,8 @@ def _likeliest_labels(examples: DataFrame, names: DataFrame, scratch: Scratch) -
     )
     shared = join_many(scratch.hold(_with_terms(names)), counts, "term").groupBy(*EVIDENCE, "terms", "sensitivity")
     lifts = scratch.hold(shared.agg(F.sum(F.log1p(F.col("weight") / SMOOTHING)).alias("lift")))
-    scores = join_lookup(lifts, labels, "sensitivity").withColumn("score", F.expr("round(prior + terms * unseen + lift, 9)"))
+    score = F.expr("round(prior + terms * unseen + lift, 9)")
+    scores = join_lookup(lifts, labels, "sensitivity").withColumn("score", score)
     return scores.groupBy(*EVIDENCE).agg(_best_by("score").alias("guess"))
 
 
@@ -91,5 +93,6 @@ def _with_terms(columns: DataFrame) -> DataFrame:
             'place:' || table_name || '.' || array_join(words, ' ')
         )
     )"""
-    described = columns.withColumn("words", F.split(F.trim(spaced), " ")).withColumn("all", F.array_distinct(F.expr(terms)))
+    worded = columns.withColumn("words", F.split(F.trim(spaced), " "))
+    described = worded.withColumn("all", F.array_distinct(F.expr(terms)))
     return described.select(*columns.columns, F.size("all").alias("terms"), F.explode("all").alias("term"))

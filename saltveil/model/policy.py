@@ -80,14 +80,14 @@ class Policy:
         """Names are compared without case, because that is how Spark resolves them."""
         if not self.outputs:
             raise PolicyError("the policy publishes no column")
+        if self.hashes and not self.entity:
+            raise PolicyError("hashing needs an entity column to choose the salt")
         if any("*" in column for column in self.inputs):
             raise PolicyError("a wildcard would publish columns that are added later")
         if SALT in _folded([*self.inputs, *self.outputs]):
             raise PolicyError("the salt must never be published")
         if any(output.treatment not in TREATMENTS for output in self.named):
             raise PolicyError(f"a treatment is one of: {', '.join(TREATMENTS)}")
-        if self.hashes and not self.entity:
-            raise PolicyError("hashing needs an entity column to choose the salt")
         # An id may stand beside its pseudonym only where a shared hash spells that out.
         masked = [output for output in self.columns if output.treatment != KEEP]
         hidden = [output.column for output in masked if not (output.shared and output.column == output.entity)]
@@ -130,7 +130,7 @@ class Policy:
     @property
     def entities(self) -> list[str]:
         """The raw columns that choose salts, the policy's own first."""
-        return list(dict.fromkeys(filter(None, (name for output in self.hashes for name in (self.entity, output.entity)))))
+        return list(dict.fromkeys([self.entity, *[output.entity for output in self.hashes]])) if self.hashes else []
 
     @property
     def store(self) -> str | None:

@@ -50,7 +50,8 @@ def curate(rows: DataFrame, policy: Policy, salts: DataFrame | None = None, name
             skew_from = None if own else rows.select(top_level(entity).alias(key))
             salted = join_lookup(masked, keyed, key, "inner" if own else "left", skew_from=skew_from)
         hashed = [output.name for output in policy.hashes if output.entity == entity]
-        masked = salted.withColumns({output: salted_hash(top_level(output), F.col(SALT)) for output in hashed}).drop(SALT)
+        hashes = {output: salted_hash(top_level(output), F.col(SALT)) for output in hashed}
+        masked = salted.withColumns(hashes).drop(SALT)
     return masked.select(*map(top_level, policy.outputs)).alias(name)
 
 

@@ -55,4 +55,5 @@ def _read_on_executors(files: DataFrame) -> set[str] | None:
             yield pa.RecordBatch.from_pylist([row], schema)
 
     variants = files.mapInArrow(read_footers, "columns array<string>, unread string").distinct().toLocalIterator()
-    return _intersection(_columns_of(Location(files.sparkSession, unread)) if unread else names for names, unread in variants)
+    spark = files.sparkSession
+    return _intersection(_columns_of(Location(spark, unread)) if unread else names for names, unread in variants)

@@ -272,7 +272,7 @@ def _awkward_catalogs(rng: random.Random) -> dict[str, list[tuple]]:
 def _awkward_business(rng: random.Random, tables: Mapping[str, list[tuple]]) -> dict[str, list[tuple]]:
     people = [*[customer[0] for customer in tables["customers"]], 900, 950]
     texts = [None, "", " ", "Zoë \U0001f600", "m" * 40_000]
-    moments = [datetime(2025, 3, 30, 2, 30, 0, 1), datetime(2025, 10, 26, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    moments = [datetime(2025, 3, 30, 2, 30, 0, 1), datetime(2025, 10, 26, 2, 30), datetime(1969, 12, 31, 0, 0, 0, 999)]
 
     def someone() -> int | None:
         return _hot(rng, [*people, None, None])

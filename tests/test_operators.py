@@ -102,7 +102,8 @@ def test_batches_are_admitted_as_if_one_after_another(spark):
 
 
 def test_unrelated_chains_of_conflicts_are_walked_by_many_tasks(spark):
-    claims = [(link * 10_000 + chain, 10 * chain + link + step) for chain in range(10_000) for link in range(5) for step in (0, 1)]
+    links = [(chain, link) for chain in range(10_000) for link in range(5)]
+    claims = [(link * 10_000 + chain, 10 * chain + link + step) for chain, link in links for step in (0, 1)]
     with settings(spark, MANY_RANGES):
         walked = walk_chains(literal_frame(spark, claims, "batch bigint, key bigint"))
         rejected = walked.select("batch", F.spark_partition_id()).collect()

@@ -207,7 +207,8 @@ def test_each_drafted_view_of_the_sample_database_gets_its_due(spark):
         "ticket_receipts": "audit_failed",
         **dict.fromkeys(["invite_pairs", "bill_regions", "bill_payers"], "unsupported"),
     }
-    sources = read_shop(spark, folder).tables() | {"bills": read_extract(spark, folder, INVOICES).dropna(subset="buyer_id")}
+    bills = read_extract(spark, folder, INVOICES).dropna(subset="buyer_id")
+    sources = read_shop(spark, folder).tables() | {"bills": bills}
     assert all(results[name].published_rows == rows.count() for name, rows in sources.items())
 
 
@@ -233,7 +234,9 @@ def test_an_email_in_a_kept_column_stops_the_shop_from_being_published(deploymen
 class TestSharedHashes:
     POLICIES = {
         "people": Policy(named=[Output("who", "hash", "email", shared="mail")], entity="customer_id"),
-        "buyers": Policy(named=[Output("payer", "hash", "email", shared="mail")], entity="buyer_id", salts="customer_id"),
+        "buyers": Policy(
+            named=[Output("payer", "hash", "email", shared="mail")], entity="buyer_id", salts="customer_id"
+        ),
     }
 
     def test_tables_that_name_their_entity_differently_join_on_their_hashes(self, shop, deployment):
