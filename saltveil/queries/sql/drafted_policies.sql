@@ -21,7 +21,7 @@ WITH RECURSIVE links AS (
     FROM (SELECT database_id, origin, node AS reader FROM paths UNION SELECT database_id, origin, origin FROM paths)
     JOIN links USING (database_id, reader)
     WHERE treatment <> 'keep'
-    GROUP BY ALL HAVING count(*) > 1
+    GROUP BY ALL HAVING count(DISTINCT (reader, treatment)) > 1
 ), treated AS (
     SELECT database_id, origin[2] AS view_name, base, column_name, if(in_clear, 'keep', masks.treatment) AS treatment,
            in_clear AND (
