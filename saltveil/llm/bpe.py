@@ -3,6 +3,7 @@
 A task gathers the distinct words of a bundle of documents. Spark folds the ranked merges over the bytes of
 each, looking ranks up in a literal map, and puts the documents together again from the words' ids. Words are
 made distinct per bundle and not per corpus, because joining every word back would shuffle more than the corpus.
+Only the words of a sample, which most bundles share, are folded once beforehand and broadcast.
 """
 
 import base64
@@ -10,12 +11,13 @@ import heapq
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +27,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from saltveil.llm.batches import Ragged, slices_of
 from saltveil.llm.columns import let, packed, text_of, unpacked
 from saltveil.llm.shipping import ship_package
+from saltveil.plans.joins import shuffle_partitions
 from saltveil.sources.filesystem import Location
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUNDLE_BYTES = 32 << 20
+BUNDLE_BYTES = 8 << 20
+# The most words that are broadcast, and the most bytes in one.
+SHARED_WORDS, SHARED_WORD_BYTES = 1 << 20, 24
 # The fold takes time in the square of a word's length.
 FOLDED_BYTES = 256
 # Ranks are lowered by this much in the fold, so that they sort before all ids in one array.
@@ -61,50 +66,65 @@ class Vocabulary:
         return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
-    """Replace the text by its ``token_ids``, of which a null or empty text has none. Nothing is shuffled.
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, sample_rows: int = 20_000, text: str = "text") -> DataFrame:
+    """Replace the text by its ``token_ids``, of which a null or empty text has none. No text is shuffled.
 
     Each match of the vocabulary's pattern is encoded on its own, and there are no special tokens. Two kinds of
     words are settled without the fold: those that are a token as they stand, and the rare ones of more than
     ``FOLDED_BYTES`` bytes, which get the same merges from a heap in time close to linear.
+
+    Args:
+        sample_rows: About how many texts give the words that are folded beforehand. It changes no result.
     """
+    ship_package()
     rows = docs.select(packed(docs, blank=text), text_of(text).alias("text"))
-    numbers = ArrayType(IntegerType())
-    document = StructType().add("row", rows.schema["row"].dataType).add("words", numbers)
-    schema = StructType().add("documents", ArrayType(document))
-    schema.add("words", ArrayType(numbers)).add("settled", ArrayType(numbers))
-    shared, arrow_schema = docs.sparkSession.sparkContext.broadcast(vocabulary), to_arrow_schema(schema)
+    word_ids, pattern = _word_ids(vocabulary), vocabulary.pattern
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of(Ragged.of_texts(batch["text"]).lengths, BUNDLE_BYTES):
-                yield _bundled(batch[part], shared.value).cast(arrow_schema)
+    def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in _bundles(batches):
+            yield pa.record_batch({"text": _split(bundle["text"], pattern)[0].cast(pa.string())})
 
-    def documents(ids: Column) -> Column:
-        def spelt(doc: Column) -> Column:
-            return F.flatten(F.transform(doc["words"], lambda word: ids[word])).alias("token_ids")
-
-        return F.transform("documents", lambda doc: F.struct(doc["row"].alias("row"), spelt(doc)))
-
-    ship_package()
-    bundles = rows.mapInArrow(bundle, schema)
-    encoded = bundles.select(F.inline(let(_word_ids(vocabulary), documents)))
-    return unpacked(encoded, {"token_ids": F.col("token_ids")}).drop(text)
+    sample = rows.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    short = sample.mapInArrow(words_in, "text string").where(F.octet_length("text") <= SHARED_WORD_BYTES)
+    words = short.distinct().limit(SHARED_WORDS).repartition(shuffle_partitions(docs), "text")
+    listed = words.select(F.col("text").cast("binary").alias("row"), "text")
+    known = _encoded(listed, replace(vocabulary, pattern=r"(?s).+"), word_ids, None).toArrow().combine_chunks()
+    return unpacked(_encoded(rows, vocabulary, word_ids, known), {"token_ids": F.col("ids")}).drop(text)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null if it is null or holds an id that is not in the vocabulary."""
+    """The bytes that an array of ids stands for. An id that is null or unknown gives the replacement character."""
     return concatenated(token_ids, vocabulary.pieces())
 
 
 def concatenated(numbers: Column, pieces: Sequence[bytes | None]) -> Column:
-    """The non-empty pieces at the given places, joined into one binary value. Null if one of them does not exist."""
+    """The pieces at the given places, joined into one binary value."""
     listed = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
     # Casts between binary and string leave the bytes alone, and only strings can be joined in linear time.
     table = _literal(listed, "array<binary>").cast("array<string>")
-    found = F.transform(numbers, lambda number: F.get(table, number))
-    # No piece is empty, so this search ends in null, and not in false, exactly if a piece is missing.
-    return let(found, lambda parts: F.when(~F.array_contains(parts, ""), F.array_join(parts, ""))).cast("binary")
+    return F.array_join(F.transform(numbers, lambda number: F.get(table, number)), "", "\ufffd").cast("binary")
+
+
+def _encoded(rows: DataFrame, vocabulary: Vocabulary, word_ids: Column, known: pa.Table | None) -> DataFrame:
+    """Each ``row`` with the ``ids`` of its ``text``. ``known`` has such rows for single words."""
+    numbers = ArrayType(IntegerType())
+    document = StructType().add("row", rows.schema["row"].dataType).add("words", numbers)
+    schema = StructType().add("documents", ArrayType(document))
+    schema.add("words", ArrayType(numbers)).add("settled", ArrayType(numbers))
+    shared, arrow_schema = rows.sparkSession.sparkContext.broadcast((vocabulary, known)), to_arrow_schema(schema)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _bundles(batches):
+            yield _bundled(texts, *shared.value).cast(arrow_schema)
+
+    def documents(ids: Column) -> Column:
+        def spelt(doc: Column) -> Column:
+            return F.transform(doc["words"], lambda word: ids[word]).alias("words")
+
+        return F.transform("documents", lambda doc: F.struct(doc["row"].alias("row"), spelt(doc)))
+
+    encoded = rows.mapInArrow(bundle, schema).select(F.inline(let(word_ids, documents)))
+    return encoded.select("row", F.flatten("words").alias("ids"))
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -163,20 +183,35 @@ def _folded(rank_of: Callable[[Column, Column], Column], ids: Column) -> Column:
     return F.aggregate(following, start, step, lambda state: F.filter(state, lambda entry: entry >= 0))
 
 
-def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row for many documents: their distinct words, and each document as a list of places among those."""
-    split, places, texts = regex.compile(vocabulary.pattern).findall, defaultdict(count().__next__), batch["text"]
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices_of(pc.binary_length(batch["text"]).to_numpy(), BUNDLE_BYTES):
+            yield batch[part]
+
+
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
+    """The distinct words of some texts, and each text as a list of places among them."""
+    matches, places = regex.compile(pattern).findall, defaultdict(count().__next__)
     decoded = (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()))
-    spelt = [np.fromiter(map(places.__getitem__, split(text)), np.int32) for text in decoded]
-    words = [word.encode() for word in places]
-    ranks, numbers = vocabulary.ranks, pa.list_(pa.int32())
-    settled = [_merged_by_heap(word, ranks) if word in ranks or len(word) > FOLDED_BYTES else None for word in words]
+    spelt = [np.fromiter(map(places.__getitem__, matches(text, concurrent=False)), np.int32) for text in decoded]
+    return pa.array(list(places), pa.binary()), pa.array(spelt, pa.list_(pa.int32()))
+
+
+def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary, known: pa.Table | None) -> pa.RecordBatch:
+    """One row for many documents, with the bytes of their distinct words and the ids of those that need no fold."""
+    (words, spelt), ranks = _split(batch["text"], vocabulary.pattern), vocabulary.ranks
+    listed = words.to_numpy(zero_copy_only=False)
+    special = [_merged_by_heap(word, ranks) if word in ranks or len(word) > FOLDED_BYTES else None for word in listed]
+    settled = pa.array(special, spelt.type)
+    if known is not None:
+        folded_before = known["ids"].take(pc.index_in(words, known["row"])).cast(spelt.type)
+        settled = pc.coalesce(settled, folded_before.combine_chunks())
     columns = {
-        "documents": pa.StructArray.from_arrays([batch["row"], pa.array(spelt, numbers)], ["row", "words"]),
-        "words": Ragged.of_texts(pa.array(words, pa.binary())).as_lists(),
-        "settled": pa.array(settled, numbers),
+        "documents": pa.StructArray.from_arrays([batch["row"], spelt], ["row", "words"]),
+        "words": Ragged.of_texts(words).as_lists(),
+        "settled": settled,
     }
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()})
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
 
 
 def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

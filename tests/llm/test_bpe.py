@@ -26,9 +26,10 @@ def library_encoder(vocabulary: Vocabulary):
     return encoding.encode_ordinary
 
 
-def assert_encodes_like_the_library(spark, vocabulary: Vocabulary, texts: list[str | None]) -> None:
-    encoded = encode(documents(spark, texts).coalesce(2), vocabulary)
-    rows, expected = by_id(encoded.withColumn("data", decode(F.col("token_ids"), vocabulary))), library_encoder(vocabulary)
+def assert_encodes_like_the_library(spark, vocabulary: Vocabulary, texts: list[str | None], sample_rows: int) -> None:
+    encoded = encode(documents(spark, texts).coalesce(2), vocabulary, sample_rows=sample_rows)
+    rows = by_id(encoded.withColumn("data", decode(F.col("token_ids"), vocabulary)))
+    expected = library_encoder(vocabulary)
     for row, text in zip(rows, texts, strict=True):
         assert (row.token_ids, row.data) == (expected(text or ""), (text or "").encode())
 
@@ -37,7 +38,8 @@ def test_odd_random_and_very_long_words(spark, vocabulary):
     rng, alphabet = random.Random(0), "aeht'slm  \n\t\r\x1c\x85  　.,!0²٣éßя語́\U0001f600<|>"
     noise = ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(400)]
     long = ["".join(rng.choices("ethanoris", k=size)) for size in (FOLDED_BYTES, FOLDED_BYTES + 1, 30_000)]
-    assert_encodes_like_the_library(spark, vocabulary, [*mixed_texts(), *noise, *long, " " * 999, "<|endoftext|>"])
+    texts = [*mixed_texts(), *noise, *long, " " * 999, "<|endoftext|>"]
+    assert_encodes_like_the_library(spark, vocabulary, texts, sample_rows=200)
 
 
 def test_ties_and_ranks_out_of_training_order(spark):
@@ -45,13 +47,13 @@ def test_ties_and_ranks_out_of_training_order(spark):
     merges = [b"aaa", b"bab", b"aa", b"ab", b"abab", b"ba", b"bb", b"aabb"]
     vocabulary = Vocabulary(BYTES | {piece: 300 + 2 * rank for rank, piece in enumerate([*merges, b"cde"])})
     texts = ["".join(rng.choices("ab", k=size)) for size in [*range(1, 40), 300, 700] for _ in range(5)]
-    assert_encodes_like_the_library(spark, vocabulary, [*texts, "cde", "cdecde"])
+    assert_encodes_like_the_library(spark, vocabulary, [*texts, "cde", "cdecde"], sample_rows=0)
 
 
-def test_unknown_ids_decode_to_null(spark):
-    ids = literal_frame(spark, [([104, 300],), ([],), (None,), ([299],), ([301],), ([-1],), ([None],)], "ids array<int>")
+def test_unknown_ids_decode_to_the_replacement_character(spark):
+    ids = literal_frame(spark, zip([[104, 300], [], None, [299], [301], [-1], [None]]), "ids array<int>")
     decoded = ids.select(decode(F.col("ids"), Vocabulary(BYTES | {b"i\xff": 300})))
-    assert [row[0] for row in decoded.collect()] == [b"hi\xff", b"", None, None, None, None, None]
+    assert [row[0] for row in decoded.collect()] == [b"hi\xff", b"", None, *["\ufffd".encode()] * 4]
 
 
 def test_a_vocabulary_must_have_every_byte():
