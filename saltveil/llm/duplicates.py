@@ -64,7 +64,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, that ``near_duplicates`` keeps: one for each id, and one for each text without an id."""
     dropped = near_duplicates(docs, similarity, key=key, text=text).where("NOT kept").select(top_level(key).alias("id"))
-    rows = docs.select(packed(docs), top_level(key).cast("long").alias("id"), F.xxhash64(text_of(text)).alias("version"))
+    version = F.xxhash64(text_of(text)).alias("version")
+    rows = docs.select(packed(docs), top_level(key).cast("long").alias("id"), version)
     same = Window.partitionBy("id", F.when(F.isnull("id"), F.col("version"))).orderBy("version")
     kept = rows.join(dropped, "id", "left_anti").withColumn("turn", F.row_number().over(same))
     return unpacked(kept.where("turn = 1"), {})
@@ -82,7 +83,8 @@ def _distinct_sets(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
 
 def _cell_members(originals: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     width = similarity.band_rows * MINIMUM.itemsize
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
+    parts = [F.substring("signature", band * width + 1, width) for band in range(similarity.bands)]
+    bands = [F.xxhash64(F.lit(band), part) for band, part in enumerate(parts)]
     banded = originals.select("id", F.explode(F.array(*bands)).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = scratch.hold(buckets.where("leader < last").drop("last"))
@@ -98,7 +100,10 @@ class _Cells:
     """Compares the documents within cells. ``candidates`` has the signatures and texts of all their members."""
 
     def __init__(self, candidates: DataFrame, similarity: Similarity, block_weight: int, scratch: Scratch):
-        self.candidates, self.similarity, self.block_weight, self.scratch = candidates, similarity, block_weight, scratch
+        self.candidates = candidates
+        self.similarity = similarity
+        self.block_weight = block_weight
+        self.scratch = scratch
 
     def connect(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
         """The connected components under the known links and those within the cells."""
@@ -110,7 +115,8 @@ class _Cells:
 
         own = F.array(F.pmod(F.xxhash64("id"), "blocks"))
         visited = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
-        links = self._compare(cells.select("leader", F.explode(visited).alias("tile"), "id", F.col("id").alias("component")))
+        tiles = cells.select("leader", F.explode(visited).alias("tile"), "id", F.col("id").alias("component"))
+        links = self._compare(tiles)
         components = connected_components(known_links.unionByName(links))
         if not measured["split"]:
             return components

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from saltveil.llm import batches
 from saltveil.llm.batches import Ragged, between
@@ -28,7 +29,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 WIDEST_BAND = 1024
 SPAN = [("start", pa.int64()), ("end", pa.int64())]
 FINDING = pa.struct([("license", pa.string()), ("coverage", pa.float64()), *SPAN, ("spans", pa.list_(pa.struct(SPAN)))])
-FINDINGS = "array<struct<license string, coverage double, start long, end long, spans array<struct<start long, end long>>>>"
+FINDINGS = from_arrow_type(pa.list_(FINDING)).simpleString()
 
 
 def scan_licenses(

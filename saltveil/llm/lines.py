@@ -88,7 +88,8 @@ def _count_in_ranges(occurrences: DataFrame) -> DataFrame:
 def _count_in_place(occurrences: DataFrame) -> DataFrame:
     """The same for lines that would overfill a range. There are at most four of them per shuffle partition."""
     place = F.struct("document", "position")
-    totals = occurrences.groupBy(*HASH).agg(F.count_distinct("document").alias("documents"), F.min(place).alias("first"))
+    documents = F.count_distinct("document").alias("documents")
+    totals = occurrences.groupBy(*HASH).agg(documents, F.min(place).alias("first"))
     return occurrences.join(F.broadcast(totals), HASH).withColumn("first", F.col("first") == place)
 
 

@@ -90,7 +90,8 @@ class Similarity:
         sets, size = self._sets(texts), self.bands * self.band_rows
         keys, hashed = sets.values >> 32, np.empty_like(sets.values)
         minima = np.empty((size, len(sets.firsts)), np.uint64)
-        for lowest, (factor, offset) in zip(minima, mix(np.arange(2 * size, dtype=np.uint64)).reshape(-1, 2), strict=True):
+        family = mix(np.arange(2 * size, dtype=np.uint64)).reshape(-1, 2)
+        for lowest, (factor, offset) in zip(minima, family, strict=True):
             np.multiply(keys, factor, out=hashed)
             hashed += offset
             np.minimum.reduceat(hashed, sets.firsts, out=lowest)

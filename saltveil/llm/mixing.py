@@ -76,7 +76,8 @@ def plan_mix(
 
     # Documents that are not taken are spread over as many groups as there are shards.
     group = F.coalesce("shard", -1 - F.pmod(F.xxhash64("document"), F.lit(shards)))
-    shuffled = Window.partitionBy(group).orderBy(F.xxhash64("epoch", "document", F.lit(recipe.seed)), "document", "epoch")
+    draw = F.xxhash64("epoch", "document", F.lit(recipe.seed))
+    shuffled = Window.partitionBy(group).orderBy(draw, "document", "epoch")
     position = F.when(F.col("shard").isNotNull(), F.row_number().over(shuffled) - 1).alias("position")
     return placed.select("document", "rows", "size", "source_size", "target", "epoch", "shard", position)
 

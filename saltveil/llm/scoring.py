@@ -133,7 +133,8 @@ def score_texts(docs: DataFrame, model: BloomModel, *, text: str = "text") -> Da
 
 
 def _entries(distinct_ngrams: np.ndarray, floors: list[int]) -> list[int]:
-    return [int(row[floor:] @ np.arange(1, LEVELS - floor + 1)) for row, floor in zip(distinct_ngrams, floors, strict=True)]
+    stored = [row[floor:] for row, floor in zip(distinct_ngrams, floors, strict=True)]
+    return [int(levels @ np.arange(1, len(levels) + 1)) for levels in stored]
 
 
 def _floors(distinct_ngrams: np.ndarray, capacity: int) -> list[int]:

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from saltveil.plans.frames import literal_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
-SYLLABLES = {"aa": ["ta", "ri", "mo", "ne", "ku", "sa"], "bb": ["sch", "ü", "ein", "pf", "ung"], "cc": ["é", "oi", "ça", "eau"]}
+SYLLABLES = {
+    "aa": ["ta", "ri", "mo", "ne", "ku", "sa"],
+    "bb": ["sch", "ü", "ein", "pf", "ung"],
+    "cc": ["é", "oi", "ça", "eau"],
+}
 ODD_TEXTS = [
     None,
     "",

@@ -18,8 +18,9 @@ def test_texts_share_a_fingerprint_exactly_when_they_are_equal_whatever_their_ne
 def test_a_passage_has_the_same_inner_phrases_at_any_offset(spark):
     passage, offsets = prose(1, 2000), [0, 1, 2, 37, 1001]
     texts = [prose(offset, 400)[:offset] + passage + prose(offset + 9, 50) for offset in offsets]
+    inside = range(801, len(passage) - 800)
     inner = [
-        {(p.level, p.start - offset, p.name) for p in row.phrases if p.level <= 4 and 800 < p.start - offset < len(passage) - 800}
+        {(p.level, p.start - offset, p.name) for p in row.phrases if p.level <= 4 and p.start - offset in inside}
         for offset, row in zip(offsets, by_id(with_phrases(documents(spark, texts), from_level=1)), strict=True)
     ]
     assert {level for level, _, _ in inner[0]} == {1, 2, 3, 4}
@@ -33,7 +34,8 @@ def test_levels_nest_and_halve_and_a_name_stands_for_one_string(spark):
         for level in sorted({phrase.level for phrase in row.phrases}):
             phrases = [phrase for phrase in row.phrases if phrase.level == level]
             cuts = [phrase.start for phrase in phrases]
-            assert cuts[0] == 0 and (not cuts_below or set(cuts) <= set(cuts_below) and 2 * len(cuts) <= len(cuts_below) + 1)
+            assert cuts[0] == 0
+            assert not cuts_below or set(cuts) <= set(cuts_below) and 2 * len(cuts) <= len(cuts_below) + 1
             for phrase, (start, end) in zip(phrases, pairwise([*cuts, len(data)]), strict=True):
                 assert spelling.setdefault(phrase.name, data[start:end]) == data[start:end]
             cuts_below = cuts

@@ -56,7 +56,8 @@ def test_held_out_sample_documents_are_recognised(spark):
 
 
 def test_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
-    rows = [(key, text, "leak" if zlib.crc32(str(key).encode()) % 3 == 1 else name, None) for key, text, name, _ in LABELLED]
+    held_out = {key for key, *_ in LABELLED if zlib.crc32(str(key).encode()) % 3 == 1}
+    rows = [(key, text, "leak" if key in held_out else name, None) for key, text, name, _ in LABELLED]
     predicted = by_id(predicted_languages(spark, write_documents(spark, tmp_path, rows)))
     assert [row.lang_pred for row in predicted] == [name for _, _, name, _ in LABELLED]
 
@@ -75,6 +76,7 @@ def test_a_tie_goes_to_the_first_language_and_unclear_texts_are_rejected(spark):
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
-    models, docs = learn_languages(literal_frame(spark, [(1, "text", None, None)], DOCUMENTS)), documents(spark, ["a", "1"])
+    models = learn_languages(literal_frame(spark, [(1, "text", None, None)], DOCUMENTS))
+    docs = documents(spark, ["a", "1"])
     assert_rows(identify_languages(docs, models).select("lang_pred", "score"), [("und", 0.0)] * 2)
     assert_rows(keep_identified(docs, models), [(0, "a")])

@@ -32,7 +32,7 @@ def test_coverage_and_spans_show_exactly_the_words_that_survived_edits(spark):
     words, texts, survivors = re.findall(r"\w+", MIT), [], []
     for seed in range(20):
         rng = random.Random(seed)
-        edits = {place: rng.choice(["", "zzz", f"zzz yyy {words[place]}"]) for place in rng.sample(range(6, 155, 6), 15)}
+        edits = {at: rng.choice(["", "zzz", f"zzz yyy {words[at]}"]) for at in rng.sample(range(6, 155, 6), 15)}
         edited = " ".join(edits.get(place, word) for place, word in enumerate(words))
         texts.append(f"{prose(seed, 30)} {edited} {prose(seed, 9)}")
         survivors.append([word for word in edited.split() if word not in ("zzz", "yyy")])

@@ -25,7 +25,9 @@ def cleaned(rows: list[tuple], min_documents: int = 10, min_length: int = 1, kee
     return result
 
 
-@pytest.mark.parametrize("options", [{}, {"min_documents": 2, "keep_first": True}, {"min_documents": 3, "min_length": 2}])
+@pytest.mark.parametrize(
+    "options", [{}, {"min_documents": 2, "keep_first": True}, {"min_documents": 3, "min_length": 2}]
+)
 def test_hot_rare_and_odd_lines_go_as_in_a_plain_count(spark, options):
     rng, forms = random.Random(0), ["Menu", " menu\r", "\x0bMENU\t", "menu ", "É", "é", "", " "]
     lines = [[rng.choice([rng.choice(forms), f"line {rng.randrange(500)}"]) for _ in range(n % 30)] for n in range(600)]

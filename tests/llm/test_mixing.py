@@ -47,7 +47,8 @@ def test_sources_come_within_half_a_document_of_their_reshared_targets(spark, tm
 
 
 def test_the_plan_depends_on_the_seed_and_not_on_partitions(spark):
-    docs, weights = literal_frame(spark, corpus(), DOCUMENTS), literal_frame(spark, [("hot", 1.0), (None, 1.0)], WEIGHTS)
+    docs = literal_frame(spark, corpus(), DOCUMENTS)
+    weights = literal_frame(spark, [("hot", 1.0), (None, 1.0)], WEIGHTS)
     plan = plan_mix(docs, weights, SMALL_SHARDS).collect()
     with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "3"}):
         assert_rows(plan_mix(docs.repartition(5), weights, SMALL_SHARDS), plan)
@@ -76,7 +77,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark, good, total, draws)
 
 def test_the_tree_deals_every_block_once_to_even_shards_as_a_full_shuffle_would(spark):
     quotas, shards = {"a": 5000, "b": 2999, "c": 2003, "d": 1}, 333
-    blocks = draw_blocks(split_quotas(literal_frame(spark, quotas.items(), "source string, quota long"), shards)).collect()
+    shares = split_quotas(literal_frame(spark, quotas.items(), "source string, quota long"), shards)
+    blocks = draw_blocks(shares).collect()
     assert_rows([row[:2] for row in blocks], [(source, n) for source, quota in quotas.items() for n in range(quota)])
     sizes, from_a = Counter(row.shard for row in blocks), Counter(row.shard for row in blocks if row.source == "a")
     assert set(sizes) == set(range(shards)) and set(sizes.values()) == {30, 31}

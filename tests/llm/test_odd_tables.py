@@ -6,7 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from saltveil.llm import bpe, duplicates, fingerprints, languages, licenses, lines, mixing, ngrams, quality, scoring, urls
+from saltveil.llm import (
+    bpe,
+    duplicates,
+    fingerprints,
+    languages,
+    licenses,
+    lines,
+    mixing,
+    ngrams,
+    quality,
+    scoring,
+    urls,
+)
 from saltveil.llm.queries import MIX, URL_RULES, cycled_weights, read_vocabulary
 from saltveil.plans.frames import literal_frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
@@ -42,7 +54,8 @@ CLASHING = """
 
 def run_thrice(spark, operator):
     docs = literal_frame(spark, ROWS, DOCUMENTS)
-    results = [operator(table) for table in (docs, docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra"))), docs.limit(0))]
+    crowded = docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    results = [operator(table) for table in (docs, crowded, docs.limit(0))]
     return [(result.dtypes, [row.asDict() for row in result.collect()]) for result in results]
 
 
@@ -62,7 +75,8 @@ def test_every_row_gets_one_result(outcomes, name):
 @pytest.mark.parametrize("name", OPERATORS | SELECTING)
 def test_extra_columns_change_nothing_and_are_passed_on_unless_replaced(outcomes, name):
     (types, plain), (_, crowded), _ = outcomes[name].result()
-    assert plain and sorted(repr({column: row[column] for column, _ in types}) for row in crowded) == sorted(map(repr, plain))
+    narrowed = [{column: row[column] for column, _ in types} for row in crowded]
+    assert plain and sorted(map(repr, narrowed)) == sorted(map(repr, plain))
     passed_on = [] if name == "duplicates" else [column for column in CLASHING if column.lower() not in dict(types)]
     assert all(row[column] == "extra" for row in crowded for column in passed_on)
     assert len(crowded[0]) == len(types) + len(passed_on)

@@ -92,6 +92,7 @@ def test_the_sample_is_scored_from_its_training_fold_alone(spark):
     docs = sample_rows(folder)
     unigrams = counted([doc["text"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 5 != 1], 1)
     rows, tokens = by_id(language_model_scores(spark, folder)), unigrams.total()
-    assert [(r.n_tokens, r.n_known, r.base_score) for r in rows] == [baseline(unigrams, tokens, d["text"]) for d in docs]
+    expected = [baseline(unigrams, tokens, doc["text"]) for doc in docs]
+    assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == expected
     assert {row.train_tokens for row in rows} == {tokens}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -50,7 +50,7 @@ def test_only_links_between_hosts_count_and_each_once(spark):
 
 
 def test_distrust_reaches_who_links_to_a_blocked_host_unless_trust_does_too(spark):
-    links = {"farm": ["bad"], "feeder": ["farm"], "bad": ["victim"], "victim": [], "news": ["worse"], "portal": ["news"]}
+    links = dict(farm=["bad"], feeder=["farm"], bad=["victim"], victim=[], news=["worse"], portal=["news"])
     pages = literal_frame(spark, [(f"http://{host}/", linking(*to)) for host, to in links.items()], PAGES)
     seeds = literal_frame(spark, [("bad", None, 1.0), ("worse", 0.0, 1.0), ("portal", 1.0, 0.0)], SEEDS)
     blocked = judge_urls(pages, [], seeds=seeds).where("verdict = 'block'")
@@ -59,7 +59,8 @@ def test_distrust_reaches_who_links_to_a_blocked_host_unless_trust_does_too(spar
 
 def test_scores_equal_power_iteration_on_a_graph_with_a_hub_and_loops(spark):
     rng = random.Random(0)
-    edges = {(str(rng.randrange(300)), str(rng.randrange(300))) for _ in range(500)} | {("0", str(n)) for n in range(300)}
+    edges = {(str(rng.randrange(300)), str(rng.randrange(300))) for _ in range(500)}
+    edges |= {("0", str(host)) for host in range(300)}
     seeds = [("0", 1.0, 0.0), ("7", 0.5, 1.0)]
     with settings(spark, NO_BROADCAST):
         links = literal_frame(spark, edges, "source string, target string")
