@@ -38,7 +38,7 @@ def keep_bitmaps(
     hot = F.col("high").isin([high for high, _ in hot_keys(occurrences, F.col("high"))])
     counted = _count_in_ranges(occurrences.where(~hot)).unionByName(_count_in_place(occurrences.where(hot)))
     dropped = counted.where((F.col("documents") >= min_documents) & ~(F.col("first") & F.lit(keep_first)))
-    gaps = dropped.groupBy("document", "n_lines").agg(F.sort_array(F.collect_list("position")).alias("gaps"))
+    gaps = dropped.groupBy("document", "n_lines").agg(F.sort_array(F.collect_set("position")).alias("gaps"))
     return gaps.select("document", _runs_between(F.col("gaps"), F.col("n_lines")).alias("keep"))
 
 

@@ -192,11 +192,15 @@ def _laid_out(sizes: DataFrame, targets: DataFrame, rows: int, seed: int) -> Dat
 
 
 def _copies(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """A document is taken in each ``epoch`` in which its middle comes before the target, in the ``block`` there."""
+    """A document is taken in each ``epoch`` in which its middle comes before the target, in the ``block`` there.
+
+    The others get one of many blocks that do not exist, so that they do not meet under one join key.
+    """
     times = F.ceil(F.try_divide(F.col("target") - F.col("middle"), "source_size")).cast("int")
     epochs = F.when((F.col("size") > 0) & (times > 0), F.sequence(F.lit(0), times - 1))
     block = F.floor((F.col("epoch") * F.col("source_size") + F.col("middle")) / recipe.block_words)
-    return documents.withColumn("epoch", F.explode_outer(epochs)).withColumn("block", block)
+    copies = documents.withColumn("epoch", F.explode_outer(epochs))
+    return copies.withColumn("block", F.coalesce(block, -1 - F.col("pile")))
 
 
 def _halves(nodes: DataFrame, seed: int) -> DataFrame:
