@@ -129,9 +129,19 @@ class Release:
         self.staged[name] = self.deployment.spark.read.parquet(str(folder.location))
         return written["written"]
 
-    def stage_all(self) -> dict[str, int]:
-        written = concurrently(self.deployment.spark, *[partial(self.stage, name) for name in self.tables])
-        return dict(zip(self.tables, written, strict=True))
+    def stage_all(self, add_salts: bool = False) -> dict[str, int]:
+        """Stage every table and return their numbers of rows. Those without a hash do not wait for new salts."""
+        written: dict[str, int] = {}
+
+        def stage_together(hashed: bool) -> None:
+            if hashed and add_salts:
+                self.backfill_salts()
+            names = [name for name in self.tables if bool(self.policies[name].hashes) == hashed]
+            counts = concurrently(self.deployment.spark, *[partial(self.stage, name) for name in names])
+            written.update(zip(names, counts, strict=True))
+
+        concurrently(self.deployment.spark, partial(stage_together, True), partial(stage_together, False))
+        return written
 
     def audit(self, sensitive: DataFrame | None = None) -> list[Finding]:
         findings = audit_masked(self.staged, self.policies, sensitive) + self._audit_shared_hashes()
@@ -215,9 +225,7 @@ def publish(
     its staged files were never visible. Without ``add_salts``, rows of unsalted entities are left out.
     """
     with Release(deployment, tables, policies) as release:
-        if add_salts:
-            release.backfill_salts()
-        release.stage_all()
+        release.stage_all(add_salts)
         require_passed(release.audit(sensitive))
         return release.promote()
 

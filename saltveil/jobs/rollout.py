@@ -122,8 +122,7 @@ def publish_drafts(
             raw[draft.view_name], policies[draft.view_name] = tables[draft.source], policy
 
     with Release(deployment, raw, policies) as release:
-        release.backfill_salts()
-        staged = release.stage_all()
+        staged = release.stage_all(add_salts=True)
         release.audit(sensitive)
         failed = release.withdraw_failed()
         release.promote()
