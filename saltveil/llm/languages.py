@@ -18,6 +18,7 @@ from saltveil.functions.columns import top_level
 from saltveil.llm.batches import LOW_BYTES, Ragged, chunks, distinct, eights, find, per_text, record
 from saltveil.llm.columns import text_of, with_fields
 from saltveil.llm.shipping import ship_package
+from saltveil.plans.joins import join_lookup
 from saltveil.plans.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -98,8 +99,7 @@ def learn_languages(
 
     Args:
         order: The longest context, in bytes.
-        sample_rows: The most texts of one language. Up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
-            each task chooses its own before a language's candidates meet.
+        sample_rows: The most texts of one language.
         sample_bytes: Shared equally by the languages. One that has used up its share takes no further text.
     """
     if not 0 <= order <= HIGHEST_ORDER:
@@ -136,7 +136,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels, *, text: str = "
     return with_fields(docs, _prediction(docs, models, text), ["lang_pred", "score", "code_bits"])
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, *, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, models: LanguageModels, *, min_score: float = 0.5, text: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose language is known with at least ``min_score``.
 
     If no language was learned there is nothing to judge by, and only texts without a letter go.
@@ -148,9 +150,12 @@ def keep_identified(docs: DataFrame, models: LanguageModels, *, min_score: float
 
 
 def _sample(labelled: DataFrame, rows: int, size: int, scratch: Scratch) -> DataFrame:
+    """Each language's lowest draws. Only those low enough to stand a chance are sorted, about twice ``rows``."""
+    texts = scratch.hold(labelled.select("language", "draw", F.octet_length("text").alias("bytes")).distinct())
+    counted = join_lookup(texts, scratch.hold(texts.groupBy("language").count()), "language", spread_by=["draw"])
+    hopeful = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * rows + 50)
     in_turn = Window.partitionBy("language").orderBy("draw")
-    texts = labelled.select("language", "draw", F.octet_length("text").alias("bytes")).distinct()
-    first = texts.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= rows)
+    first = hopeful.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= rows)
     drawn, measured = scratch.measure(first, languages=F.count_if(F.col("turn") == 1))
     spent = drawn.withColumn("spent", F.sum("bytes").over(in_turn) - F.col("bytes"))
     chosen = spent.where(F.col("spent") * measured["languages"] < size).select("language", "draw")
@@ -159,7 +164,8 @@ def _sample(labelled: DataFrame, rows: int, size: int, scratch: Scratch) -> Data
 
 def _grams(texts: Ragged, order: int) -> np.ndarray:
     """Each byte with the ``order`` bytes before it. Before a text stands 0xFF, which UTF-8 never uses."""
-    grams = eights(np.concatenate([np.zeros(order, np.uint8), texts.values]))[: len(texts.values)] & LOW_BYTES[order + 1]
+    padded = np.concatenate([np.zeros(order, np.uint8), texts.values])
+    grams = eights(padded)[: len(texts.values)] & LOW_BYTES[order + 1]
     for position in range(order):
         grams[texts.bounds[:-1][texts.lengths > position] + position] |= LOW_BYTES[order - position]
     return grams
