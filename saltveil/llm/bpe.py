@@ -27,14 +27,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from saltveil.llm.batches import Ragged, slices_of
 from saltveil.llm.columns import let, packed, text_of, unpacked
 from saltveil.llm.shipping import ship_package
-from saltveil.plans.joins import shuffle_partitions
+from saltveil.plans.scratch import Scratch
 from saltveil.sources.filesystem import Location
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUNDLE_BYTES = 8 << 20
-# The most words that are broadcast, and the most bytes in one.
-SHARED_WORDS, SHARED_WORD_BYTES = 1 << 20, 24
+BUNDLE_BYTES = 4 << 20
+# The most words that are broadcast, the most bytes in one, and the most tasks that fold them.
+SHARED_WORDS, SHARED_WORD_BYTES, SHARED_WORD_TASKS = 1 << 20, 24, 16
 # The fold takes time in the square of a word's length.
 FOLDED_BYTES = 256
 # Ranks are lowered by this much in the fold, so that they sort before all ids in one array.
@@ -78,17 +78,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, sample_rows: int = 20_000
     """
     ship_package()
     rows = docs.select(packed(docs, blank=text), text_of(text).alias("text"))
-    word_ids, pattern = _word_ids(vocabulary), vocabulary.pattern
-
-    def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in _bundles(batches):
-            yield pa.record_batch({"text": _split(bundle["text"], pattern)[0].cast(pa.string())})
-
     sample = rows.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    short = sample.mapInArrow(words_in, "text string").where(F.octet_length("text") <= SHARED_WORD_BYTES)
-    words = short.distinct().limit(SHARED_WORDS).repartition(shuffle_partitions(docs), "text")
-    listed = words.select(F.col("text").cast("binary").alias("row"), "text")
-    known = _encoded(listed, replace(vocabulary, pattern=r"(?s).+"), word_ids, None).toArrow().combine_chunks()
+    word_ids = _word_ids(vocabulary)
+    known = _folded_beforehand(sample, vocabulary, word_ids)
     return unpacked(_encoded(rows, vocabulary, word_ids, known), {"token_ids": F.col("ids")}).drop(text)
 
 
@@ -105,8 +97,36 @@ def concatenated(numbers: Column, pieces: Sequence[bytes | None]) -> Column:
     return F.array_join(F.transform(numbers, lambda number: F.get(table, number)), "", "\ufffd").cast("binary")
 
 
-def _encoded(rows: DataFrame, vocabulary: Vocabulary, word_ids: Column, known: pa.Table | None) -> DataFrame:
-    """Each ``row`` with the ``ids`` of its ``text``. ``known`` has such rows for single words."""
+def _folded_beforehand(sample: DataFrame, vocabulary: Vocabulary, word_ids: Column) -> list[bytes]:
+    """A sample's distinct words as ``row``, with their ``ids``, in compressed Arrow streams.
+
+    The steps are stored so that the rank table is in no plan with a shuffle. Spark prints such a plan
+    anew whenever it adapts it.
+    """
+    pattern = vocabulary.pattern
+
+    def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in _bundles(batches):
+            yield pa.record_batch({"text": _split(bundle["text"], pattern)[0].cast(pa.string())})
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write(batch)
+            yield pa.record_batch({"stream": [sink.getvalue().to_pybytes()]})
+
+    short = sample.mapInArrow(words_in, "text string").where(F.octet_length("text") <= SHARED_WORD_BYTES)
+    tasks = min(SHARED_WORD_TASKS, sample.sparkSession.sparkContext.defaultParallelism)
+    with Scratch(sample.sparkSession) as scratch:
+        words = scratch.hold(short.distinct().limit(SHARED_WORDS).repartition(tasks))
+        listed = words.select(F.col("text").cast("binary").alias("row"), "text")
+        folded = scratch.hold(_encoded(listed, replace(vocabulary, pattern=r"(?s).+"), word_ids, known=[]))
+        return [row.stream for row in folded.mapInArrow(compress, "stream binary").collect()]
+
+
+def _encoded(rows: DataFrame, vocabulary: Vocabulary, word_ids: Column, known: list[bytes]) -> DataFrame:
+    """Each ``row`` with the ``ids`` of its ``text``."""
     numbers = ArrayType(IntegerType())
     document = StructType().add("row", rows.schema["row"].dataType).add("words", numbers)
     schema = StructType().add("documents", ArrayType(document))
@@ -114,8 +134,12 @@ def _encoded(rows: DataFrame, vocabulary: Vocabulary, word_ids: Column, known: p
     shared, arrow_schema = rows.sparkSession.sparkContext.broadcast((vocabulary, known)), to_arrow_schema(schema)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_vocabulary, streams = shared.value
+        parts = (pa.ipc.open_stream(stream).read_all() for stream in streams)
+        table = pa.concat_tables(parts).combine_chunks() if streams else None
         for texts in _bundles(batches):
-            yield _bundled(texts, *shared.value).cast(arrow_schema)
+            yield _bundled(texts, own_vocabulary, table).cast(arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     def documents(ids: Column) -> Column:
         def spelt(doc: Column) -> Column:
@@ -204,8 +228,7 @@ def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary, known: pa.Table | No
     special = [_merged_by_heap(word, ranks) if word in ranks or len(word) > FOLDED_BYTES else None for word in listed]
     settled = pa.array(special, spelt.type)
     if known is not None:
-        folded_before = known["ids"].take(pc.index_in(words, known["row"])).cast(spelt.type)
-        settled = pc.coalesce(settled, folded_before.combine_chunks())
+        settled = pc.coalesce(settled, _looked_up(words, known).cast(spelt.type))
     columns = {
         "documents": pa.StructArray.from_arrays([batch["row"], spelt], ["row", "words"]),
         "words": Ragged.of_texts(words).as_lists(),
@@ -214,6 +237,14 @@ def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary, known: pa.Table | No
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
 
 
+def _looked_up(words: pa.Array, known: pa.Table) -> pa.Array:
+    """The ids of those words that are known. The hash table is built on the words, which are the fewer."""
+    places = pc.index_in(known["row"], words).fill_null(len(words)).to_numpy()
+    entries = np.full(len(words) + 1, -1, np.int32)
+    entries[places] = np.arange(len(places), dtype=np.int32)
+    return known["ids"].take(pa.array(entries, mask=entries < 0)[:-1]).combine_chunks()
+
+
 def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
