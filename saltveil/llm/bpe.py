@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from saltveil.llm.batches import Ragged, slices_of
 from saltveil.llm.columns import let, packed, text_of, unpacked
 from saltveil.llm.shipping import ship_package
+from saltveil.plans.frames import literal_frame
 from saltveil.plans.scratch import Scratch
 from saltveil.sources.filesystem import Location
 
@@ -79,9 +80,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, sample_rows: int = 20_000
     ship_package()
     rows = docs.select(packed(docs, blank=text), text_of(text).alias("text"))
     sample = rows.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    word_ids = _word_ids(vocabulary)
-    known = _folded_beforehand(sample, vocabulary, word_ids)
-    return unpacked(_encoded(rows, vocabulary, word_ids, known), {"token_ids": F.col("ids")}).drop(text)
+    rank_map = _rank_map(docs.sparkSession, vocabulary)
+    known = _folded_beforehand(sample, vocabulary, rank_map)
+    return unpacked(_encoded(rows, vocabulary, rank_map, known), {"token_ids": F.col("ids")}).drop(text)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -97,12 +98,8 @@ def concatenated(numbers: Column, pieces: Sequence[bytes | None]) -> Column:
     return F.array_join(F.transform(numbers, lambda number: F.get(table, number)), "", "\ufffd").cast("binary")
 
 
-def _folded_beforehand(sample: DataFrame, vocabulary: Vocabulary, word_ids: Column) -> list[bytes]:
-    """A sample's distinct words as ``row``, with their ``ids``, in compressed Arrow streams.
-
-    The steps are stored so that the rank table is in no plan with a shuffle. Spark prints such a plan
-    anew whenever it adapts it.
-    """
+def _folded_beforehand(sample: DataFrame, vocabulary: Vocabulary, rank_map: Column) -> list[bytes]:
+    """A sample's distinct words as ``row``, with their ``ids``, in compressed Arrow streams."""
     pattern = vocabulary.pattern
 
     def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +118,11 @@ def _folded_beforehand(sample: DataFrame, vocabulary: Vocabulary, word_ids: Colu
     with Scratch(sample.sparkSession) as scratch:
         words = scratch.hold(short.distinct().limit(SHARED_WORDS).repartition(tasks))
         listed = words.select(F.col("text").cast("binary").alias("row"), "text")
-        folded = scratch.hold(_encoded(listed, replace(vocabulary, pattern=r"(?s).+"), word_ids, known=[]))
+        folded = scratch.hold(_encoded(listed, replace(vocabulary, pattern=r"(?s).+"), rank_map, known=[]))
         return [row.stream for row in folded.mapInArrow(compress, "stream binary").collect()]
 
 
-def _encoded(rows: DataFrame, vocabulary: Vocabulary, word_ids: Column, known: list[bytes]) -> DataFrame:
+def _encoded(rows: DataFrame, vocabulary: Vocabulary, rank_map: Column, known: list[bytes]) -> DataFrame:
     """Each ``row`` with the ``ids`` of its ``text``."""
     numbers = ArrayType(IntegerType())
     document = StructType().add("row", rows.schema["row"].dataType).add("words", numbers)
@@ -147,7 +144,8 @@ def _encoded(rows: DataFrame, vocabulary: Vocabulary, word_ids: Column, known: l
 
         return F.transform("documents", lambda doc: F.struct(doc["row"].alias("row"), spelt(doc)))
 
-    encoded = rows.mapInArrow(bundle, schema).select(F.inline(let(word_ids, documents)))
+    bundles = rows.mapInArrow(bundle, schema).withColumn("rank_map", rank_map)
+    encoded = bundles.select(F.inline(let(_word_ids(vocabulary), documents)))
     return encoded.select("row", F.flatten("words").alias("ids"))
 
 
@@ -156,19 +154,25 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _word_ids(vocabulary: Vocabulary) -> Column:
-    """The ids of each distinct word of a bundle.
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """The rank of every pair of tokens that makes a token, as a constant.
 
-    Spark searches a map from its start, so the ranks of all pairs of tokens are kept in many small maps.
-    A pair's left id tells it from the others in its map.
+    Spark searches a map from its start, so this is an array of small maps, in each of which a pair is known by
+    its left id. It enters the plan as a one-row subquery, which Spark turns into a literal when it runs.
+    Written out in the plan, it would add megabytes to every description of it that Spark keeps.
     """
-    ranks, size = vocabulary.ranks, max(vocabulary.ranks.values()) + 1
-    maps: list[dict[int, int]] = [{} for _ in range(size)]
+    ranks = vocabulary.ranks
+    maps: list[list[tuple[int, int]]] = [[] for _ in vocabulary.pieces()]
     for token, rank in ranks.items():
         for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
             if left is not None and right is not None:
-                maps[(left * SPREAD + right) % size][left] = rank - RANK_OFFSET
-    table = _literal(maps, "array<map<string, int>>").cast("array<map<int, int>>")
+                maps[(left * SPREAD + right) % len(maps)].append((left, rank - RANK_OFFSET))
+    return literal_frame(spark, [(maps,)], "rank_map array<map<int, int>>").scalar()
+
+
+def _word_ids(vocabulary: Vocabulary) -> Column:
+    """The ids of each distinct word of a bundle."""
+    ranks, size = vocabulary.ranks, len(vocabulary.pieces())
     byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
     def with_table(pairs: Column) -> Column:
@@ -180,7 +184,7 @@ def _word_ids(vocabulary: Vocabulary) -> Column:
 
         return F.zip_with("words", "settled", ids)
 
-    return let(table, with_table)
+    return let(F.col("rank_map"), with_table)
 
 
 def _folded(rank_of: Callable[[Column, Column], Column], ids: Column) -> Column:
