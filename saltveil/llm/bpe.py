@@ -9,11 +9,10 @@ Only the words of a sample, which most bundles share, are folded once beforehand
 import base64
 import heapq
 import json
-from collections import defaultdict
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -217,12 +216,25 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
+@cache
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """The usual pattern is also spelt out for Latin-1 texts, which the standard library splits twice as fast."""
+    general = partial(regex.compile(pattern).findall, concurrent=False)
+    if pattern != SPLIT_PATTERN:
+        return general
+    latin = bytes(range(256)).decode("latin-1")
+    letter, number, space = (re.escape("".join(regex.findall(kind, latin))) for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    words = f" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    narrow = re.compile(f"{words}|[{space}]+(?![^{space}])|[{space}]+").findall
+    return lambda text: narrow(text) if len(text.encode("latin-1", "ignore")) == len(text) else general(text)
+
+
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
     """The distinct words of some texts, and each text as a list of places among them."""
-    matches, places = regex.compile(pattern).findall, defaultdict(count().__next__)
     decoded = (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()))
-    spelt = [np.fromiter(map(places.__getitem__, matches(text, concurrent=False)), np.int32) for text in decoded]
-    return pa.array(list(places), pa.binary()), pa.array(spelt, pa.list_(pa.int32()))
+    words = [pa.array(matches, pa.binary()) for matches in map(_splitter(pattern), decoded)]
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    return encoded.dictionary, Ragged.of_lengths(encoded.indices.to_numpy(), list(map(len, words))).as_lists()
 
 
 def _bundled(batch: pa.RecordBatch, vocabulary: Vocabulary, known: pa.Table | None) -> pa.RecordBatch:

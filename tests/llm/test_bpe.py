@@ -37,6 +37,8 @@ def assert_encodes_like_the_library(spark, vocabulary: Vocabulary, texts: list[s
 def test_odd_random_and_very_long_words(spark, vocabulary):
     rng, alphabet = random.Random(0), "aeht'slm  \n\t\r\x1c\x85  　.,!0²٣éßя語́\U0001f600<|>"
     noise = ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(400)]
+    latin = [*map(chr, range(256)), *["'s", "'ll", "'re", " ", "  ", "\n", "\x85", "\xa0"] * 20]
+    noise += ["".join(rng.choices(latin, k=rng.randrange(80))) for _ in range(400)]
     long = ["".join(rng.choices("ethanoris", k=size)) for size in (FOLDED_BYTES, FOLDED_BYTES + 1, 30_000)]
     texts = [*mixed_texts(), *noise, *long, " " * 999, "<|endoftext|>"]
     assert_encodes_like_the_library(spark, vocabulary, texts, sample_rows=200)
