@@ -17,7 +17,7 @@ from saltveil.llm.batches import Ragged
 from saltveil.llm.columns import packed, text_of, unpacked
 from saltveil.llm.shipping import ship_package
 from saltveil.plans.joins import join_lookup
-from saltveil.plans.scratch import Scratch
+from saltveil.plans.scratch import Scratch, shuffles_freed
 
 END = np.uint64(0)
 # An n-gram that occurs c times is on level floor(log2(c)).
@@ -67,12 +67,13 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, text: str = "text") -> Ngra
         for chunk in (chunk for batch in rows for chunk in batches.chunks(batch["text"], COUNT_CHUNK_BYTES)):
             for length, (hashes, complete) in enumerate(ngram_hashes(tokens_of(chunk), order), start=1):
                 if complete.any():
-                    yield _by_range(length, *np.unique(hashes[complete], return_counts=True), range_bits)
+                    yield by_range(length, *np.unique(hashes[complete], return_counts=True), range_bits)
 
     ship_package()
     partial = texts.mapInArrow(count, PACKED).groupBy("order", "range")
     merged = partial.applyInArrow(_merge, f"{PACKED}, distinct array<long>, occurrences array<long>")
-    table = Scratch(docs.sparkSession).hold(merged)
+    with shuffles_freed(docs.sparkSession):
+        table = Scratch(docs.sparkSession).hold(merged)
 
     levels = table.select("order", F.posexplode(F.arrays_zip("distinct", "occurrences")).alias("level", "sums"))
     summary = np.zeros((2, order, LEVELS), np.int64)
@@ -157,7 +158,8 @@ def _pack(hashes: np.ndarray, counts: np.ndarray) -> bytes:
     return pa.compress(numbers.view(np.uint8).T.copy().ravel(), "zstd", asbytes=True)
 
 
-def _by_range(order: int, hashes: np.ndarray, counts: np.ndarray, range_bits: int) -> pa.RecordBatch:
+def by_range(order: int, hashes: np.ndarray, counts: np.ndarray, range_bits: int) -> pa.RecordBatch:
+    """Ascending hashes and their counts as ``PACKED`` rows, one for each range."""
     ranges = (hashes >> 1 >> 63 - range_bits).view(np.int64)
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
     return pa.record_batch({

@@ -2,24 +2,33 @@
 
 An n-gram is put into the filter once for each doubling of its count, and its count is read back by probing
 until the first miss (Talbot and Osborne, "Smoothed Bloom Filter Language Models", 2007). A count can come
-out a level too high, but never too low. The filter has a size limit, so it can be broadcast at any scale.
+out a level too high, but never too low. The filter grows with the corpus and is stored in segments.
+A small one is broadcast, and the n-grams are sent to the segments of a larger one.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from saltveil.llm.batches import GOLDEN, Ragged, distinct, mix, per_text
-from saltveil.llm.columns import text_of
-from saltveil.llm.ngrams import LEVELS, NgramCounts, level_of, ngram_hashes, tokens_of, unpack
+from saltveil.llm.batches import GOLDEN, Ragged, chunks, distinct, mix, per_text
+from saltveil.llm.columns import packed, text_of, unpacked
+from saltveil.llm.ngrams import LEVELS, PACKED, NgramCounts, by_range, level_of, ngram_hashes, tokens_of, unpack
+from saltveil.plans.frames import union_all
+from saltveil.plans.scratch import Scratch, shuffles_freed
 
 # An entry sets this many bits, all in one 64-bit word, so a probe reads memory once.
 PROBE_BITS = 5
-MOST_SEGMENT_BITS = 10
+# A bundle sends a row to each segment, so beyond 2^10 segments they grow in size before they grow in number.
+SEGMENT_BITS = 10
+MOST_SEGMENT_WORDS = 2 << 20
+BUNDLE_BYTES = 4 << 20
+BUNDLES = "bundle long, numbers array<long>, lengths array<long>, texts binary"
 
 
 @dataclass(frozen=True)
@@ -45,107 +54,178 @@ class BloomModel:
     """Quantised counts and the weights that interpolate their relative frequencies, after Jelinek and Mercer.
 
     Attributes:
+        table: The stored filter, as the ``words`` of each ``segment``. Tasks get the model without it.
+        words: The same in memory if it is small enough to broadcast, and otherwise empty.
         floors: For each order, the lowest level in the filter. Rarer n-grams are left to the order below.
         means: For each order, the mean count on each level, which stands for all counts there.
         weights: For each order, the weight of its estimate wherever its context is known.
     """
 
     layout: Layout
+    table: DataFrame | None
     words: np.ndarray
     floors: list[int]
     means: np.ndarray
     weights: list[float]
     smoothed_tokens: float
 
-    def counts(self, hashes: np.ndarray, order: int) -> np.ndarray:
-        """The estimated counts of n-grams of one order."""
-        hashes, places = distinct(hashes)
-        counts, present = np.zeros(len(hashes)), np.arange(len(hashes))
+    def probe(self, hashes: np.ndarray, order: int, words: np.ndarray, first: int = 0) -> np.ndarray:
+        """One more than each n-gram's level, or 0 if it is absent. ``words`` are the segments from ``first`` on."""
+        heights, present = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
         for level in range(self.floors[order - 1], LEVELS):
-            words, bits = self.layout.slots(hashes, level)
-            hit = self.words[self.layout.segments(hashes), words] & bits == bits
+            slots, bits = self.layout.slots(hashes, level)
+            hit = words[self.layout.segments(hashes) - first, slots] & bits == bits
             present, hashes = present[hit], hashes[hit]
             if not len(present):
                 break
-            counts[present] = self.means[order - 1, level]
-        return counts[places]
-
-    def log10_probabilities(self, texts: Ragged) -> np.ndarray:
-        """An n-gram is probed only if both shorter ones in it are present, and is no more frequent than they."""
+            heights[present] = level + 1
+        return heights
+
+    def counts(self, hashes: np.ndarray, order: int, probed: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
+        """The estimated counts of n-grams of one order.
+
+        Args:
+            probed: For each order, what ``probe`` gave for the distinct hashes in ascending order.
+                It is needed if the filter is not in memory.
+        """
+        hashes, places = distinct(hashes) if probed is None else np.unique(hashes, return_inverse=True)
+        heights = self.probe(hashes, order, self.words) if probed is None else probed[order]
+        return np.append(0.0, self.means[order - 1])[heights[places]]
+
+    def log10_probabilities(self, texts: Ragged, probed: Mapping[int, np.ndarray] | None = None) -> np.ndarray:
+        """An n-gram counts only if both shorter ones in it are present, and is no more frequent than they."""
         tokens = tokens_of(texts)
-        shorter = self.counts(tokens.values, 1)
+        shorter = self.counts(tokens.values, 1, probed)
         chances = (shorter + 0.5) / self.smoothed_tokens
-        for order, (hashes, complete) in list(enumerate(ngram_hashes(tokens, len(self.floors)), start=1))[1:]:
+        for order, (hashes, complete) in islice(enumerate(ngram_hashes(tokens, len(self.means)), start=1), 1, None):
             contexts = np.roll(shorter, 1) * complete
             shorter = np.minimum(contexts, shorter)
-            possible = np.flatnonzero(shorter)
-            shorter[possible] = np.minimum(shorter[possible], self.counts(hashes[possible], order))
+            shorter[complete] = np.minimum(shorter[complete], self.counts(hashes[complete], order, probed))
             chances += (contexts > 0) * self.weights[order - 1] * (shorter / np.maximum(contexts, 1) - chances)
         return tokens.sums(np.log10(np.minimum(chances, 1)))
 
 
 def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entry: int = 12) -> BloomModel:
-    """Fill a filter from the counts. Tasks set the bits, and only the finished segments are collected.
+    """Fill a filter that is as large as the counts need. Tasks set the bits, one segment at a time.
 
     Args:
-        max_bytes: The most that the filter may take. If the counts need more, the count from which
-            an order's n-grams are stored doubles until they fit.
+        max_bytes: The largest filter to collect and broadcast. A larger one is joined, with the same scores.
         bits_per_entry: 12 gives about one false hit in a hundred probes.
     """
-    floors = _floors(counts.distinct, 8 * max_bytes // bits_per_entry)
-    needed = math.ceil(sum(_entries(counts.distinct, floors)) * bits_per_entry / 64)
-    segment_bits = min(counts.range_bits, MOST_SEGMENT_BITS, max(needed, 1).bit_length() - 1)
-    layout = Layout(segment_bits, max(1, needed >> segment_bits))
+    floors = [0] + [1] * (len(counts.distinct) - 1)
+    needed = max(1, math.ceil(sum(_entries(counts.distinct, floors)) * bits_per_entry / 64))
+    wanted_bits = max(SEGMENT_BITS, (needed // MOST_SEGMENT_WORDS).bit_length())
+    segment_bits = min(counts.range_bits, wanted_bits, needed.bit_length() - 1)
+    layout = Layout(segment_bits, needed >> segment_bits)
 
     def fill(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled: dict[int, np.ndarray] = {}
+        words = np.zeros(layout.segment_words, np.uint64)
         for row in (row for batch in rows for row in batch.to_pylist()):
             hashes, times = unpack(row)
             levels = level_of(times)
             for level in range(floors[row["order"] - 1], levels.max(initial=-1) + 1):
                 hashes, levels = hashes[levels >= level], levels[levels >= level]
-                words = filled.setdefault(layout.segments(hashes[:1])[0], np.zeros(layout.segment_words, np.uint64))
                 np.bitwise_or.at(words, *layout.slots(hashes, level))
-        for segment, words in filled.items():
-            yield pa.record_batch({"segment": [segment], "words": [words.tobytes()]})
-
-    def unite(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.zeros(layout.segment_words, np.uint64)
-        for row in (row for batch in parts for row in batch.to_pylist()):
-            words |= np.frombuffer(row["words"], np.uint64)
         yield pa.record_batch({"segment": [row["segment"]], "words": [words.tobytes()]})
 
-    schema, words = "segment long, words binary", np.zeros((1 << segment_bits, layout.segment_words), np.uint64)
-    for segment, data in counts.table.mapInArrow(fill, schema).groupBy("segment").applyInArrow(unite, schema).collect():
+    segments = counts.table.withColumn("segment", F.shiftright("range", counts.range_bits - segment_bits))
+    filled = segments.groupBy("segment").applyInArrow(fill, "segment long, words binary")
+    with shuffles_freed(filled.sparkSession):
+        table = Scratch(filled.sparkSession).hold(filled)
+
+    small = 8 * needed <= max_bytes
+    words = np.zeros((1 << segment_bits if small else 0, layout.segment_words), np.uint64)
+    for segment, data in table.toLocalIterator() if small else ():
         words[segment] = np.frombuffer(data, np.uint64)
     means = np.maximum(counts.occurrences / np.maximum(counts.distinct, 1), np.exp2(np.arange(LEVELS)))
-    return BloomModel(layout, words, floors, means, _weights(counts, floors), counts.smoothed_tokens)
+    return BloomModel(layout, table, words, floors, means, _weights(counts, floors), counts.smoothed_tokens)
 
 
 def score_texts(docs: DataFrame, model: BloomModel, *, text: str = "text") -> DataFrame:
-    """Add ``score``, the log10 probability of the text with its end token. Nothing is shuffled.
+    """Add ``score``, the log10 probability of the text with its end token.
 
-    A null text scores as an empty one. A model that has seen no text scores everything 0.
+    Nothing is shuffled if the filter is in memory. A null text scores as an empty one. A model that has
+    seen no text scores everything 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    if not model.words.size:
+        return _score_by_join(docs, replace(model, table=None), model.table, text)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
     score = per_text(lambda texts: pa.array(shared.value.log10_probabilities(texts)), text_of(text), "double")
     return docs.withColumn("score", score)
 
 
+def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text: str) -> DataFrame:
+    """Bundles of texts send their distinct n-grams to the segments, and get a byte back for each."""
+    orders = range(1, len(model.means) + 1)
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,), parts = bundle.to_pylist(), answers.sort_by("range").to_pylist()
+        joined = {order: b"".join(part["heights"] for part in parts if part["order"] == order) for order in orders}
+        probed = {order: np.frombuffer(heights, np.uint8) for order, heights in joined.items()}
+        return pa.table({"number": row["numbers"], "score": model.log10_probabilities(_texts_in(row), probed)})
+
+    # The row numbers and the bundles hold because they are stored.
+    results = Scratch(docs.sparkSession)
+    rows = results.hold(docs.select(packed(docs), F.monotonically_increasing_id().alias("number")))
+    texts = rows.select("number", F.col("row")[text].cast("string").alias("text"))
+    with Scratch(docs.sparkSession) as scratch, shuffles_freed(docs.sparkSession):
+        bundles = scratch.hold(texts.mapInArrow(_bundled, BUNDLES))
+        answers = union_all([scratch.hold(_answers(bundles, model, segments, order)) for order in orders])
+        answered = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        scores = results.hold(answered.applyInArrow(score, "number long, score double"))
+    return unpacked(rows.join(scores.hint("shuffle_hash"), "number"), {"score": F.col("score")})
+
+
+def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, order: int) -> DataFrame:
+    """For each ``bundle`` and ``range`` of hashes, the probed ``heights`` of its n-grams of one order."""
+
+    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in rows for row in batch.to_pylist()):
+            *_, (hashes, complete) = ngram_hashes(tokens_of(_texts_in(row)), order)
+            if complete.any():
+                asked = by_range(order, *np.unique(hashes[complete], return_counts=True), model.layout.segment_bits)
+                yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
+
+    def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A segment has no bundle, so it sorts before the questions to it. One without entries may be missing."""
+        segment, words = None, None
+        for batch in rows:
+            heights = []
+            for row in batch.to_pylist():
+                if row["bundle"] is None:
+                    segment, words = row["range"], np.frombuffer(row["packed"], np.uint64)[None]
+                elif row["range"] == segment:
+                    heights.append(model.probe(unpack(row)[0], order, words, segment).tobytes())
+                else:
+                    heights.append(bytes(row["size"]))
+            asked = batch.select(["bundle", "order", "range"]).drop_null()
+            yield asked.append_column("heights", pa.array(heights, pa.binary()))
+
+    questions = bundles.mapInArrow(ask, f"{PACKED}, bundle long")
+    both = questions.unionByName(segments.toDF("range", "packed"), allowMissingColumns=True)
+    ordered = both.repartition("range").sortWithinPartitions("range", "bundle")
+    return ordered.mapInArrow(answer, "bundle long, order int, range long, heights binary")
+
+
+def _bundled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        numbers = batch["number"].to_numpy()
+        for texts in chunks(batch["text"], BUNDLE_BYTES):
+            own, numbers = np.split(numbers, [len(texts)])
+            data = pa.compress(texts.values, "zstd", asbytes=True)
+            yield pa.record_batch({"bundle": own[:1], "numbers": [own], "lengths": [texts.lengths], "texts": [data]})
+
+
+def _texts_in(bundle: dict) -> Ragged:
+    data = pa.decompress(bundle["texts"], sum(bundle["lengths"]), "zstd", asbytes=True)
+    return Ragged.of_lengths(np.frombuffer(data, np.uint8), np.array(bundle["lengths"]))
+
+
 def _entries(distinct_ngrams: np.ndarray, floors: list[int]) -> list[int]:
     stored = [row[floor:] for row, floor in zip(distinct_ngrams, floors, strict=True)]
     return [int(levels @ np.arange(1, len(levels) + 1)) for levels in stored]
 
 
-def _floors(distinct_ngrams: np.ndarray, capacity: int) -> list[int]:
-    """Thin out the fullest order until all fit. No order reaches lower than the one before it."""
-    floors = [0] + [1] * (len(distinct_ngrams) - 1)
-    while sum(entries := _entries(distinct_ngrams, floors)) > capacity:
-        floors[np.argmax(entries)] += 1
-        floors = np.maximum.accumulate(floors).tolist()
-    return floors
-
-
 def _weights(counts: NgramCounts, floors: list[int]) -> list[float]:
     """The share of tokens after a stored context that repeat a stored n-gram."""
     stored = [int(row[floor:].sum()) for row, floor in zip(counts.occurrences, floors, strict=True)]

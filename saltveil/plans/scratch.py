@@ -5,6 +5,8 @@ the optimizer its true size, which a checkpointed join does not.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from saltveil.errors import StorageError
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Spark judges a broadcast by file size, which dictionaries can make a hundredth of the size in memory.
 WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
@@ -30,6 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 class Scratch:
     """A new folder for one run's intermediate tables.
 

@@ -31,6 +31,7 @@ OPERATORS = {
     "languages": lambda docs: languages.identify_languages(docs, languages.learn_languages(docs)),
     "lines": lambda docs: lines.apply_bitmaps(docs, lines.keep_bitmaps(docs, min_documents=2)),
     "scores": lambda docs: scoring.score_texts(docs, scoring.build_model(ngrams.count_ngrams(docs))),
+    "joined": lambda docs: scoring.score_texts(docs, scoring.build_model(ngrams.count_ngrams(docs), max_bytes=0)),
     "baseline": lambda docs: ngrams.unigram_baseline(docs, ngrams.count_ngrams(docs)),
     "duplicates": duplicates.near_duplicates,
     "tokens": lambda docs: bpe.encode(docs, read_vocabulary(docs.sparkSession)),

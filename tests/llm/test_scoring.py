@@ -87,6 +87,21 @@ def test_a_filter_stays_within_its_limit_and_still_knows_word_order(spark, count
     assert 0 > fluent > shuffled > foreign
 
 
+@pytest.mark.parametrize("texts", [SCORED, [None, ""]], ids=["mixed", "blank"])
+def test_scores_are_the_same_however_little_is_broadcast(spark, counts, texts):
+    docs = documents(spark, texts)
+    joined = by_id(score_texts(docs, build_model(counts, max_bytes=1000)))
+    assert joined == by_id(score_texts(docs, build_model(counts)))
+
+
+def test_a_joined_filter_may_have_segments_without_entries(spark):
+    with patch("saltveil.llm.ngrams.RANGE_BYTES", 1):
+        few = count_ngrams(documents(spark, ["a b"] * 8))
+    docs = documents(spark, ["a b", prose(1, 200)])
+    joined, whole = (by_id(score_texts(docs, build_model(few, max_bytes=n, bits_per_entry=200))) for n in (100, 10**6))
+    assert joined == whole
+
+
 def test_the_sample_is_scored_from_its_training_fold_alone(spark):
     folder = data_folder("sf0.01")
     docs = sample_rows(folder)
