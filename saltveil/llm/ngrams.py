@@ -54,11 +54,14 @@ class NgramCounts:
         return self.tokens + 0.5 * (int(self.distinct[0].sum()) + 1)
 
 
-def count_ngrams(docs: DataFrame, *, order: int = 3, text: str = "text") -> NgramCounts:
-    """Count the n-grams of all rows, up to an order. Beyond single tokens, only those that repeat are stored.
+def count_ngrams(docs: DataFrame, *, order: int = 3, text: str = "text", scratch: Scratch | None = None) -> NgramCounts:
+    """Count the n-grams of all rows, up to an order.
 
     A null or empty text is just the end token, and a repeated row counts again. A frequent n-gram leaves
     each chunk of texts as one entry, so no range grows with it.
+
+    Args:
+        scratch: Where to store the counts, for a caller that wants to free them early.
     """
     texts = docs.select(text_of(text).alias("text"))
     range_bits = ((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // RANGE_BYTES).bit_length()
@@ -73,7 +76,7 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, text: str = "text") -> Ngra
     partial = texts.mapInArrow(count, PACKED).groupBy("order", "range")
     merged = partial.applyInArrow(_merge, f"{PACKED}, distinct array<long>, occurrences array<long>")
     with shuffles_freed(docs.sparkSession):
-        table = Scratch(docs.sparkSession).hold(merged)
+        table = (scratch or Scratch(docs.sparkSession)).hold(merged)
 
     levels = table.select("order", F.posexplode(F.arrays_zip("distinct", "occurrences")).alias("level", "sums"))
     summary = np.zeros((2, order, LEVELS), np.int64)
@@ -176,8 +179,6 @@ def _merge(group: pa.Table) -> pa.Table:
     hashes = hashes[ascending]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
     hashes, counts = hashes[starts], np.add.reduceat(counts[ascending], starts)
-    if group["order"][0].as_py() > 1:
-        hashes, counts = hashes[counts > 1], counts[counts > 1]
     return pa.table({
         "order": group["order"][:1],
         "range": group["range"][:1],

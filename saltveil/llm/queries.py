@@ -1,6 +1,7 @@
 """Ready-made runs of the corpus operators over a folder that holds ``documents.parquet`` and ``pages.parquet``."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from saltveil.llm import bpe, duplicates, languages, licenses, lines, mixing, ngrams, quality, scoring, urls
 from saltveil.llm.columns import text_of
 from saltveil.operators.ranking import with_serial
+from saltveil.plans.scratch import Scratch
 
 URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net"),
@@ -83,8 +85,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's trigram score beside its exact unigram score, from counts that leave out a fifth of them."""
     docs = read_documents(spark, folder).select("doc_id", held_out(5).alias("held_out"), "text")
-    counts = ngrams.count_ngrams(docs.where("NOT held_out"))
-    scored = ngrams.unigram_baseline(scoring.score_texts(docs, scoring.build_model(counts)), counts)
+    with Scratch(spark) as scratch:
+        counts = ngrams.count_ngrams(docs.where("NOT held_out"), scratch=scratch)
+        model = scoring.build_model(counts)
+        # The longer n-grams are in the filter now, and the baseline reads only single tokens.
+        counts = replace(counts, table=Scratch(spark).hold(counts.table.where("order = 1")))
+    scored = ngrams.unigram_baseline(scoring.score_texts(docs, model), counts)
     train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 

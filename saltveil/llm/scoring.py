@@ -27,6 +27,8 @@ PROBE_BITS = 5
 # A bundle sends a row to each segment, so beyond 2^10 segments they grow in size before they grow in number.
 SEGMENT_BITS = 10
 MOST_SEGMENT_WORDS = 2 << 20
+# The segments are joined in so many turns, since all n-grams at once take more disk than their texts.
+TURNS = 4
 BUNDLE_BYTES = 4 << 20
 BUNDLES = "bundle long, numbers array<long>, lengths array<long>, texts binary"
 
@@ -56,7 +58,6 @@ class BloomModel:
     Attributes:
         table: The stored filter, as the ``words`` of each ``segment``. Tasks get the model without it.
         words: The same in memory if it is small enough to broadcast, and otherwise empty.
-        floors: For each order, the lowest level in the filter. Rarer n-grams are left to the order below.
         means: For each order, the mean count on each level, which stands for all counts there.
         weights: For each order, the weight of its estimate wherever its context is known.
     """
@@ -64,7 +65,6 @@ class BloomModel:
     layout: Layout
     table: DataFrame | None
     words: np.ndarray
-    floors: list[int]
     means: np.ndarray
     weights: list[float]
     smoothed_tokens: float
@@ -72,7 +72,7 @@ class BloomModel:
     def probe(self, hashes: np.ndarray, order: int, words: np.ndarray, first: int = 0) -> np.ndarray:
         """One more than each n-gram's level, or 0 if it is absent. ``words`` are the segments from ``first`` on."""
         heights, present = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
-        for level in range(self.floors[order - 1], LEVELS):
+        for level in range(LEVELS):
             slots, bits = self.layout.slots(hashes, level)
             hit = words[self.layout.segments(hashes) - first, slots] & bits == bits
             present, hashes = present[hit], hashes[hit]
@@ -112,8 +112,8 @@ def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entr
         max_bytes: The largest filter to collect and broadcast. A larger one is joined, with the same scores.
         bits_per_entry: 12 gives about one false hit in a hundred probes.
     """
-    floors = [0] + [1] * (len(counts.distinct) - 1)
-    needed = max(1, math.ceil(sum(_entries(counts.distinct, floors)) * bits_per_entry / 64))
+    entries = int((counts.distinct @ np.arange(1, LEVELS + 1)).sum())
+    needed = max(1, math.ceil(entries * bits_per_entry / 64))
     wanted_bits = max(SEGMENT_BITS, (needed // MOST_SEGMENT_WORDS).bit_length())
     segment_bits = min(counts.range_bits, wanted_bits, needed.bit_length() - 1)
     layout = Layout(segment_bits, needed >> segment_bits)
@@ -123,7 +123,7 @@ def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entr
         for row in (row for batch in rows for row in batch.to_pylist()):
             hashes, times = unpack(row)
             levels = level_of(times)
-            for level in range(floors[row["order"] - 1], levels.max(initial=-1) + 1):
+            for level in range(levels.max(initial=-1) + 1):
                 hashes, levels = hashes[levels >= level], levels[levels >= level]
                 np.bitwise_or.at(words, *layout.slots(hashes, level))
         yield pa.record_batch({"segment": [row["segment"]], "words": [words.tobytes()]})
@@ -138,7 +138,7 @@ def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entr
     for segment, data in table.toLocalIterator() if small else ():
         words[segment] = np.frombuffer(data, np.uint64)
     means = np.maximum(counts.occurrences / np.maximum(counts.distinct, 1), np.exp2(np.arange(LEVELS)))
-    return BloomModel(layout, table, words, floors, means, _weights(counts, floors), counts.smoothed_tokens)
+    return BloomModel(layout, table, words, means, _weights(counts), counts.smoothed_tokens)
 
 
 def score_texts(docs: DataFrame, model: BloomModel, *, text: str = "text") -> DataFrame:
@@ -170,21 +170,22 @@ def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text
     texts = rows.select("number", F.col("row")[text].cast("string").alias("text"))
     with Scratch(docs.sparkSession) as scratch, shuffles_freed(docs.sparkSession):
         bundles = scratch.hold(texts.mapInArrow(_bundled, BUNDLES))
-        answers = union_all([scratch.hold(_answers(bundles, model, segments, order)) for order in orders])
+        answers = union_all([scratch.hold(_answers(bundles, model, segments, turn)) for turn in range(TURNS)])
         answered = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
         scores = results.hold(answered.applyInArrow(score, "number long, score double"))
     return unpacked(rows.join(scores.hint("shuffle_hash"), "number"), {"score": F.col("score")})
 
 
-def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, order: int) -> DataFrame:
-    """For each ``bundle`` and ``range`` of hashes, the probed ``heights`` of its n-grams of one order."""
+def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, turn: int) -> DataFrame:
+    """For each ``bundle``, ``order`` and ``range`` of hashes whose turn it is, the n-grams' probed ``heights``."""
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in rows for row in batch.to_pylist()):
-            *_, (hashes, complete) = ngram_hashes(tokens_of(_texts_in(row)), order)
-            if complete.any():
-                asked = by_range(order, *np.unique(hashes[complete], return_counts=True), model.layout.segment_bits)
-                yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
+            for order, (hashes, complete) in enumerate(ngram_hashes(tokens_of(_texts_in(row)), len(model.means)), 1):
+                due = hashes[complete & (model.layout.segments(hashes) % TURNS == turn)]
+                if len(due):
+                    asked = by_range(order, *np.unique(due, return_counts=True), model.layout.segment_bits)
+                    yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
 
     def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A segment has no bundle, so it sorts before the questions to it. One without entries may be missing."""
@@ -195,14 +196,15 @@ def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, order:
                 if row["bundle"] is None:
                     segment, words = row["range"], np.frombuffer(row["packed"], np.uint64)[None]
                 elif row["range"] == segment:
-                    heights.append(model.probe(unpack(row)[0], order, words, segment).tobytes())
+                    heights.append(model.probe(unpack(row)[0], row["order"], words, segment).tobytes())
                 else:
                     heights.append(bytes(row["size"]))
             asked = batch.select(["bundle", "order", "range"]).drop_null()
             yield asked.append_column("heights", pa.array(heights, pa.binary()))
 
     questions = bundles.mapInArrow(ask, f"{PACKED}, bundle long")
-    both = questions.unionByName(segments.toDF("range", "packed"), allowMissingColumns=True)
+    stored = segments.where(F.col("segment") % TURNS == turn).toDF("range", "packed")
+    both = questions.unionByName(stored, allowMissingColumns=True)
     ordered = both.repartition("range").sortWithinPartitions("range", "bundle")
     return ordered.mapInArrow(answer, "bundle long, order int, range long, heights binary")
 
@@ -221,13 +223,7 @@ def _texts_in(bundle: dict) -> Ragged:
     return Ragged.of_lengths(np.frombuffer(data, np.uint8), np.array(bundle["lengths"]))
 
 
-def _entries(distinct_ngrams: np.ndarray, floors: list[int]) -> list[int]:
-    stored = [row[floor:] for row, floor in zip(distinct_ngrams, floors, strict=True)]
-    return [int(levels @ np.arange(1, len(levels) + 1)) for levels in stored]
-
-
-def _weights(counts: NgramCounts, floors: list[int]) -> list[float]:
+def _weights(counts: NgramCounts) -> list[float]:
     """The share of tokens after a stored context that repeat a stored n-gram."""
-    stored = [int(row[floor:].sum()) for row, floor in zip(counts.occurrences, floors, strict=True)]
-    firsts = [int(row[floor:].sum()) for row, floor in zip(counts.distinct, floors, strict=True)]
-    return [1.0] + [(stored[n] - firsts[n]) / max(stored[n - 1], 1) for n in range(1, len(floors))]
+    stored, firsts = counts.occurrences.sum(axis=1).tolist(), counts.distinct.sum(axis=1).tolist()
+    return [1.0] + [(stored[n] - firsts[n]) / max(stored[n - 1], 1) for n in range(1, len(stored))]

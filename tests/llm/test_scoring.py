@@ -46,7 +46,7 @@ def stored(counts, order: int) -> tuple[np.ndarray, np.ndarray]:
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_counts_are_exact_and_the_filter_errs_rarely_and_only_upwards(counts, order):
     (hashes, times), model = stored(counts, order), build_model(counts)
-    assert sorted(times) == sorted(count for count in counted(TRAINING, order).values() if count > 1 or order == 1)
+    assert sorted(times) == sorted(counted(TRAINING, order).values())
     errors = np.floor(np.log2(model.counts(hashes, order))) - np.floor(np.log2(times))
     assert errors.min() == 0 and (errors > 0).mean() < 0.03
     assert (model.counts(hashes + np.uint64(1), order) > 0).mean() < 0.03
@@ -63,7 +63,7 @@ def test_the_baseline_is_exact_however_little_is_broadcast(spark, counts, head):
 def test_scores_equal_interpolation_over_a_plain_table_of_quantised_counts(spark, counts):
     model, table = build_model(counts, bits_per_entry=2000), Counter()
     for order in (1, 2, 3):
-        kept = {gram: count for gram, count in counted(TRAINING, order).items() if count > 1 or order == 1}
+        kept = counted(TRAINING, order)
         table.update({gram: model.means[order - 1, count.bit_length() - 1] for gram, count in kept.items()})
 
     for row in score_texts(documents(spark, SCORED), model).collect():
@@ -102,6 +102,12 @@ def test_a_joined_filter_may_have_segments_without_entries(spark):
     assert joined == whole
 
 
+def test_word_order_that_was_seen_once_raises_the_score(spark):
+    model = build_model(count_ngrams(documents(spark, ["a b c d", *["x y"] * 3])), bits_per_entry=200)
+    seen, backwards = (row.score for row in by_id(score_texts(documents(spark, ["a b c d", "d c b a"]), model)))
+    assert seen > backwards + 1
+
+
 def test_the_sample_is_scored_from_its_training_fold_alone(spark):
     folder = data_folder("sf0.01")
     docs = sample_rows(folder)
