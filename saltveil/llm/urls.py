@@ -7,6 +7,7 @@ Detection with Anti-Trust Rank", 2006). Both are personalised PageRank, and both
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 # Words that make a host a blocked seed when they stand between dots or hyphens in its name.
 BLOCKED_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
+TOLERANCE = 1e-6
+# The arrivals of so many steps are summed into one table, which keeps storage and the last plan small.
+STEPS_PER_SUM = 16
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,8 @@ def judge_urls(
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     threshold: float = 0.5,
     damping: float = 0.85,
-    steps: int = 20,
+    tolerance: float = TOLERANCE,
+    steps: int | None = None,
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
@@ -75,7 +80,8 @@ def judge_urls(
     starts = _seeds_from_rules(ruled, blocked_words)
     if seeds is not None:
         starts = starts.unionByName(seeds.select("host", "trust", "distrust"))
-    scores = scratch.hold(host_reputation(host_links(pages, url=url, html=html), starts, damping=damping, steps=steps))
+    links = host_links(pages, url=url, html=html)
+    scores = scratch.hold(host_reputation(links, starts, damping=damping, tolerance=tolerance, steps=steps))
 
     trust, distrust = (F.coalesce(score, F.lit(0.0)) for score in ("trust", "distrust"))
     verdict = F.coalesce("rule.verdict", F.when(distrust - trust >= threshold, BLOCK).otherwise(ALLOW))
@@ -92,13 +98,21 @@ def host_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> Dat
     return links.where("source <> '' AND source <> target").distinct()
 
 
-def host_reputation(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, steps: int = 20) -> DataFrame:
-    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches in at most ``steps`` links.
+def host_reputation(
+    links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = TOLERANCE, steps: int | None = None
+) -> DataFrame:
+    """The ``trust`` and ``distrust`` of every ``host`` that the seeds' scores reach.
 
     A host's score is its seed plus ``damping`` times an equal share of each neighbour's score. Scores are
     not scaled to sum to one, so a threshold means the same in a graph of any size. Each step passes on
     only what arrived in the step before, and is stored.
+
+    Args:
+        tolerance: The steps end once all later ones could deliver no more than this, to all hosts together.
+        steps: Follow at most so many links, converged or not. By default there is no such limit.
     """
+    if steps is None and not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("scores converge only with a damping from 0 to below 1 and a positive tolerance")
     scratch = Scratch(links.sparkSession)
     forward = F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"))
     reverse = F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"))
@@ -107,15 +121,19 @@ def host_reputation(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85
 
     seeded = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
     arrivals = [scratch.hold(seeded.groupBy("kind", "host").agg(F.max("score").cast("double").alias("score")))]
-    for _ in range(steps):
+    for _ in count() if steps is None else range(steps):
         shares = arrivals[-1].join(degrees, ["kind", "host"])
         sent = join_lookup(edges, shares, ["kind", "host"], spread_by=["next"])
         share = F.col("score") * damping / F.col("count")
         received = sent.groupBy("kind", F.col("next").alias("host")).agg(F.sum(share).alias("score"))
-        arrived, measured = scratch.measure(received, hosts=F.count("*"))
-        if not measured["hosts"]:
-            break
+        arrived, measured = scratch.measure(received, moving=F.sum("score"))
         arrivals.append(arrived)
+        if (measured["moving"] or 0) * damping <= tolerance * (1 - damping):
+            break
+        if len(arrivals) > STEPS_PER_SUM:
+            earlier = union_all(arrivals[:-1]).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            arrivals = [scratch.hold(earlier), arrived]
+            scratch.keep_only(edges, degrees, *arrivals)
     return union_all(arrivals).groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
 
 

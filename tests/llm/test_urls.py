@@ -76,6 +76,18 @@ def test_scores_equal_power_iteration_on_a_graph_with_a_hub_and_loops(spark):
         assert {row.host: row[column] for row in scores if row[column]} == pytest.approx(dict(+expected))
 
 
+def test_scores_on_a_cycle_converge_and_decide_a_close_verdict(spark):
+    pages = literal_frame(spark, [("http://a/", linking("b")), ("http://b/", linking("a"))], PAGES)
+    judged = judge_urls(pages, [], seeds=literal_frame(spark, [("a", 0.0, 0.14)], SEEDS))
+    row = judged.where("host = 'a'").first()
+    assert (row.distrust, row.verdict) == (pytest.approx(0.14 / (1 - 0.85**2), abs=1e-6), BLOCK)
+
+
+def test_a_damping_that_cannot_converge_is_refused(spark):
+    with pytest.raises(ValueError):
+        judge_urls(literal_frame(spark, [], PAGES), [], damping=1.0)
+
+
 def test_every_sample_page_is_judged(spark):
     folder = data_folder("sf0.01")
     verdicts = url_verdicts(spark, folder).collect()
