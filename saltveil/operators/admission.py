@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.operators.graph import connected_components
+from saltveil.operators.ranking import with_serial
 from saltveil.plans.frames import union_all
 from saltveil.plans.joins import join_lookup
 from saltveil.plans.scratch import Scratch
 
 # A parallel pass that settles less than this share of the claims has met long chains.
 WORTHWHILE_SHARE = 0.25
+# The most claims of one connected group that a task walks, and so the most keys that it remembers.
+MOST_WALKED_CLAIMS = 1_000_000
 
 
 def conflicting_batches(claims: DataFrame, scratch: Scratch) -> DataFrame:
@@ -27,25 +30,33 @@ def conflicting_batches(claims: DataFrame, scratch: Scratch) -> DataFrame:
     Only keys that several batches claim matter. Every batch that is first in line for all of its keys is
     admitted in parallel, which also clears any crowd around one key, and this is repeated while it pays.
     What is left are chains of conflicts. Each connected group of them is walked in order, on its own.
+    Of a group that is too large for a task only the earliest batches are, whose verdicts hang on no later one.
+    The rest of it returns to the parallel passes, and is then split into groups anew.
     """
     contested = claims.groupBy("key").count().where("count > 1").select("key")
     pending, size = scratch.measure(
         join_lookup(claims, contested, "key", "left_semi", spread_by=["batch"]), claims=F.count("*")
     )
-    rejected, worthwhile = [pending.select("batch").limit(0)], True
-    while size["claims"] and worthwhile:
-        settled, before = scratch.hold(_verdicts(pending, _first_in_line(pending))), size["claims"]
-        rejected.append(settled.where("rejected").select("batch"))
-        pending, size = scratch.measure(
-            join_lookup(pending, settled, "batch", "left_anti", spread_by=["key"]), claims=F.count("*")
-        )
-        worthwhile = before - size["claims"] >= WORTHWHILE_SHARE * before
-    if size["claims"]:
-        rejected.append(scratch.hold(walk_chains(pending)))
+    rejected, stalled = [pending.select("batch").limit(0)], False
+    with Scratch(claims.sparkSession) as passes:
+        while before := size["claims"]:
+            verdicts = _walk_fronts(pending, passes) if stalled else _verdicts(pending, _first_in_line(pending))
+            settled = scratch.hold(verdicts)
+            rejected.append(settled.where("rejected").select("batch"))
+            pending, size = passes.measure(
+                join_lookup(pending, settled, "batch", "left_anti", spread_by=["key"]), claims=F.count("*")
+            )
+            passes.keep_only(pending)
+            stalled = not stalled and before - size["claims"] < WORTHWHILE_SHARE * before
     return union_all(rejected)
 
 
 def walk_chains(claims: DataFrame) -> DataFrame:
+    """The batches to reject, where each connected group is known to be small enough for one task."""
+    return _walk(_with_chains(claims))
+
+
+def _walk(chains: DataFrame) -> DataFrame:
     """The batches to reject. Claims stream past in order, and a task remembers only one group's taken keys."""
 
     def reject_in_order(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,12 +69,31 @@ def walk_chains(claims: DataFrame) -> DataFrame:
                     taken |= keys
                 else:
                     rejected.append(batch)
+            if len(rejected) >= MOST_WALKED_CLAIMS:
+                yield pd.DataFrame({"batch": rejected}, dtype="int64")
+                rejected = []
         yield pd.DataFrame({"batch": rejected}, dtype="int64")
 
+    ordered = chains.select("chain", "batch", "key").repartition("chain").sortWithinPartitions("chain", "batch")
+    return ordered.mapInPandas(reject_in_order, chains.select("batch").schema)
+
+
+def _walk_fronts(pending: DataFrame, scratch: Scratch) -> DataFrame:
+    """The verdicts on as many of each group's earliest batches as a task may walk, and on all that they block."""
+    front, size = scratch.measure(_with_chains(pending), claims=F.count("*"))
+    if size["claims"] > MOST_WALKED_CLAIMS:
+        placed = scratch.hold(with_serial(front, "place", ["chain", "batch", "key"]))
+        starts = scratch.hold(placed.groupBy("chain").agg(F.min("place").alias("start")))
+        batches = join_lookup(placed, starts, "chain", spread_by=["place"]).groupBy("batch")
+        early = batches.agg(F.expr("max(place - start) AS depth")).where(F.col("depth") < MOST_WALKED_CLAIMS)
+        front = scratch.hold(join_lookup(front, early, "batch", "left_semi", spread_by=["key"]))
+    return _verdicts(pending, scratch.hold(front.select("batch").distinct().join(_walk(front), "batch", "left_anti")))
+
+
+def _with_chains(claims: DataFrame) -> DataFrame:
+    """Add ``chain``, the first batch of the claim's connected group."""
     roots = connected_components(_with_heads(claims).select("batch", "head")).toDF("batch", "root")
-    chains = join_lookup(claims, roots, "batch", "left").selectExpr("coalesce(root, batch) AS chain", "batch", "key")
-    ordered = chains.repartition("chain").sortWithinPartitions("chain", "batch")
-    return ordered.mapInPandas(reject_in_order, claims.select("batch").schema)
+    return join_lookup(claims, roots, "batch", "left").selectExpr("coalesce(root, batch) AS chain", "batch", "key")
 
 
 def _with_heads(pending: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from saltveil.operators import admission
 from saltveil.operators.admission import conflicting_batches, walk_chains
 from saltveil.operators.baskets import recurring_pairs
 from saltveil.operators.graph import connected_components, shortest_paths
@@ -101,6 +103,21 @@ def test_batches_are_admitted_as_if_one_after_another(spark):
         assert_rows(conflicting_batches(table, scratch), rejected_in_order(claims))
 
 
+def test_a_long_chain_of_conflicts_is_walked_in_bounded_pieces(spark):
+    claims = [(batch, batch + step) for batch in [*range(14), *range(50, 55)] for step in (0, 1)]
+    walk, walked = admission._walk, []
+
+    def watched(chains):
+        walked.extend(Counter(row.chain for row in chains.collect()).values())
+        return walk(chains)
+
+    with patch.multiple(admission, MOST_WALKED_CLAIMS=11, _walk=watched), Scratch(spark) as scratch:
+        rejected = conflicting_batches(literal_frame(spark, claims, "batch bigint, key bigint"), scratch)
+        assert_rows(rejected, rejected_in_order(claims))
+    # One parallel pass leaves groups of 5 and 23 claims, and five whole batches of the larger fit the bound.
+    assert sorted(walked) == [5, 10]
+
+
 def test_unrelated_chains_of_conflicts_are_walked_by_many_tasks(spark):
     links = [(chain, link) for chain in range(10_000) for link in range(5)]
     claims = [(link * 10_000 + chain, 10 * chain + link + step) for chain, link in links for step in (0, 1)]
