@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saltveil.functions.columns import any_of, sorted_list
 from saltveil.model.catalog import COLUMN_KEY, CURATED_SCHEMA, TABLE_KEY
 from saltveil.model.shop import FORBIDDEN_COLUMNS
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, partitioned, partitions_for
 
 SOURCE_TABLE = ("database_id", "source_schema", "source_table")
 SOURCE_COLUMN = (*SOURCE_TABLE, "source_column")
@@ -32,15 +32,19 @@ def exposure_summary(catalog: DataFrame) -> DataFrame:
 def missing_sources(views: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of the drafts whose source column is not in the live catalog."""
     live = catalog.select(*COLUMN_KEY).toDF(*SOURCE_COLUMN)
-    return join_lookup(views, live, SOURCE_COLUMN, "left_anti")
+    return join_lookup(views, live, SOURCE_COLUMN, "left_anti", partitions=partitions_for(views, catalog))
 
 
 def schema_drift(views: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each view's missing source columns, with whether the whole table or only the column is gone."""
     identity = ["database_id", "view_schema", "view_name", "source_schema", "source_table", "source_column"]
     drifted = missing_sources(views, catalog).select(*identity).distinct()
-    tables = catalog.select(*TABLE_KEY).distinct().toDF(*SOURCE_TABLE).withColumn("reason", F.lit("column_missing"))
-    explained = join_lookup(drifted, tables, SOURCE_TABLE, "left", spread_by=identity, skew_from=views)
+    partitions = partitions_for(views, catalog)
+    live = partitioned(catalog.select(*TABLE_KEY).toDF(*SOURCE_TABLE), SOURCE_TABLE, partitions)
+    tables = live.distinct().withColumn("reason", F.lit("column_missing"))
+    explained = join_lookup(
+        drifted, tables, SOURCE_TABLE, "left", spread_by=identity, skew_from=views, partitions=partitions
+    )
     return explained.select(*identity, "reason").fillna("table_missing", "reason")
 
 

@@ -1,18 +1,21 @@
 """Joins that stay balanced when one key holds much of a table, and cheap when one side is small."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType
 
 from saltveil.functions.columns import top_level
-from saltveil.plans.frames import literal_frame
+from saltveil.plans.frames import literal_frame, union_all
 
 HOT_KEY_SAMPLE = 0.01
 # A key is hot once it would fill more than a quarter of an average shuffle partition.
 LANES_PER_PARTITION = 4
 REMEMBERED_SAMPLES = 256
+# A row takes a few hundred bytes in a task's sorts and hash tables, however well it compresses in a file.
+ROWS_PER_TASK = 500_000
 _hot_keys_by_plan: dict[tuple[int, int], list[tuple[int, int]]] = {}
 
 
@@ -30,6 +33,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(*tables: DataFrame) -> int | None:
+    """How many partitions a shuffle of these stored tables needs, or ``None`` if one task could hold them.
+
+    The rows are counted. Spark goes by compressed bytes, which can be a hundredth of the size in memory.
+    """
+    rows = union_all(table.select(F.lit(1)) for table in tables).count()
+    return max(ceil(rows / ROWS_PER_TASK), shuffle_partitions(tables[0])) if rows > ROWS_PER_TASK else None
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """Deal rows out by key to partitions that Spark does not merge. Without a number, leave it to Spark."""
+    return rows.repartition(partitions, *map(top_level, keys)) if partitions else rows
+
+
+def join_sized(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, partitions: int | None) -> DataFrame:
+    """Join in so many partitions and broadcast neither side. Without a number this is a plain join."""
+    if partitions:
+        left, right = partitioned(left, on, partitions), partitioned(right, on, partitions).hint("merge")
+    return left.join(right, list(on), how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,6 +62,7 @@ def join_lookup(
     *,
     spread_by: Sequence[str] = (),
     skew_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join many rows per key to a lookup with one or a few, without any key filling one task.
 
@@ -52,13 +77,14 @@ def join_lookup(
             The choice is deterministic, so retried tasks repeat it and filters are pushed below it.
         skew_from: A stored table with the same spread of keys, to sample in place of ``rows``
             when those are costly to compute.
+        partitions: What ``partitions_for`` gave. With a number, neither side is taken for small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     measured = rows if skew_from is None else skew_from
-    if rows.isStreaming or fits_broadcast(measured) or fits_broadcast(lookup):
+    if rows.isStreaming or (not partitions and (fits_broadcast(measured) or fits_broadcast(lookup))):
         return rows.join(lookup, keys, how)
-    rows, lookup, lanes = _split_hot_keys(rows, lookup, keys, measured, spread_by, "_lane")
-    return rows.join(lookup, keys + lanes, how).drop(*lanes)
+    rows, lookup, lanes = _split_hot_keys(rows, lookup, keys, measured, spread_by, "_lane", partitions)
+    return join_sized(rows, lookup, keys + lanes, how, partitions).drop(*lanes)
 
 
 def join_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -71,12 +97,18 @@ def join_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def _split_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: list[str], measured: DataFrame, spread_by: Sequence[str], lane: str
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: list[str],
+    measured: DataFrame,
+    spread_by: Sequence[str],
+    lane: str,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a ``lane`` column, and its name as a further key, if any key is hot."""
     # Keys may be personal values, so only their digests are collected and shown in plans.
     digest = F.xxhash64(*[top_level(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = hot_keys(measured, digest)
+    hot = hot_keys(measured, digest, partitions)
     if not hot:
         return rows, partners, []
 
@@ -109,14 +141,15 @@ def _is_file_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
-def hot_keys(rows: DataFrame, digest: Column) -> list[tuple[int, int]]:
+def hot_keys(rows: DataFrame, digest: Column, partitions: int | None = None) -> list[tuple[int, int]]:
     """The digest and lane count of each hot key.
 
     A hot key holds more than ``1 / all_lanes`` of the sample, so fewer than ``all_lanes`` keys
     are returned however large the table is. A table is sampled once per key: an answer that has
     gone stale can cost balance, but never a row.
     """
-    all_lanes, digests = LANES_PER_PARTITION * shuffle_partitions(rows), rows.select(digest.alias("digest"))
+    all_lanes = LANES_PER_PARTITION * (partitions or shuffle_partitions(rows))
+    digests = rows.select(digest.alias("digest"))
     question = (digests.semanticHash(), all_lanes)
     found = _hot_keys_by_plan.get(question)
     if found is None:
