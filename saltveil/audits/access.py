@@ -18,7 +18,7 @@ from saltveil.model.catalog import (
 )
 from saltveil.operators.graph import shortest_paths
 from saltveil.plans.frames import labelled, union_all
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, join_sized, partitioned, partitions_for
 
 
 def effective_roles(members: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:
@@ -44,15 +44,20 @@ def held_privileges(grants: DataFrame, members: DataFrame, roles: Sequence[str])
     direct = grants.where(F.col("grantee").isin(EVERYONE, *roles)).withColumn("role_name", F.explode(holders))
     reached = effective_roles(members.where("inherit_option"), roles)
     grantees = reached.selectExpr("database_id", "reached_role AS grantee", "role_name")
-    return direct.unionByName(join_lookup(grants, grantees, ["database_id", "grantee"]))
+    partitions = partitions_for(grants, grantees)
+    return direct.unionByName(join_lookup(grants, grantees, ["database_id", "grantee"], partitions=partitions))
 
 
-def raw_selects(catalog: DataFrame, held: DataFrame) -> DataFrame:
-    """Each base table outside the curated schema, with its ``zone``, per ``grantee`` that may select it."""
+def raw_selects(catalog: DataFrame, held: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each base table outside the curated schema, with its ``zone``, per ``grantee`` that may select it.
+
+    ``partitions`` is what ``partitions_for`` gives for the catalog and the grants behind ``held``.
+    """
     tables = catalog.where((F.col("table_type") == BASE_TABLE) & (F.col("table_schema") != CURATED_SCHEMA))
-    selects = held.where("privilege_type = 'SELECT'").select(*TABLE_KEY, "grantee").distinct()
+    selects = held.where("privilege_type = 'SELECT'").select(*TABLE_KEY, "grantee")
+    selects, tables = (partitioned(side, TABLE_KEY, partitions) for side in (selects, tables.select(*TABLE_KEY)))
     zone = F.when(F.col("table_schema") == PRIVATE_SCHEMA, "private").otherwise("raw")
-    return selects.join(tables.select(*TABLE_KEY).distinct(), list(TABLE_KEY)).withColumn("zone", zone)
+    return join_sized(selects.distinct(), tables.distinct(), TABLE_KEY, "inner", partitions).withColumn("zone", zone)
 
 
 def raw_access(catalog: DataFrame, grants: DataFrame, members: DataFrame, role: str = CURATED_ROLE) -> DataFrame:
@@ -61,7 +66,8 @@ def raw_access(catalog: DataFrame, grants: DataFrame, members: DataFrame, role:
     A table is listed even without ``schema_usage``, since that is only one grant away.
     """
     held = held_privileges(grants, members, [role])
-    tables = raw_selects(catalog, held).groupBy(*TABLE_KEY, "zone").agg(sorted_list(F.col("grantee")).alias("grantees"))
+    selects = raw_selects(catalog, held, partitions_for(catalog, grants))
+    tables = selects.groupBy(*TABLE_KEY, "zone").agg(sorted_list(F.col("grantee")).alias("grantees"))
     schema = ["database_id", "table_schema"]
     usable = held.where("privilege_type = 'USAGE' AND table_name IS NULL").select(*schema).distinct()
     usable = usable.withColumn("schema_usage", F.lit(True))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from saltveil.queries import expected_sql
 from saltveil.queries.index import all_queries
@@ -27,6 +28,19 @@ def run(spark, monkeypatch):
         yield checked_plan
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 def assert_split_by(plan: str, *keys: str) -> None:
     """No join on one of the keys broadcasts, and each shuffle by one has more partitions than the session's."""
     for key in keys:
@@ -37,3 +51,8 @@ def assert_split_by(plan: str, *keys: str) -> None:
 
 def test_drift_is_found_without_broadcasting_the_catalog(run):
     assert_split_by(run("audit_schema_drift", 3000), "source_table")
+
+
+def test_the_gate_broadcasts_neither_the_catalog_nor_the_grants(run, written):
+    run("rollout_gate", 1500)
+    assert_split_by(written[-1], "source_column", "table_name", "grantee")
