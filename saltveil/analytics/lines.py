@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from saltveil.functions.dates import order_month
 from saltveil.functions.money import MONEY, line_value, total
 from saltveil.model.shop import COMPLETED, Shop
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import fits_broadcast, join_lookup, merge_groups
 
 
 def is_completed() -> Column:
@@ -24,14 +24,21 @@ def items_of(orders: DataFrame, items: DataFrame) -> DataFrame:
     return join_lookup(items, orders.select("order_id"), "order_id", "left_semi", spread_by=["product_id"])
 
 
-def priced_lines(shop: Shop, *product_columns: str, items: DataFrame | None = None) -> DataFrame:
+def priced_lines(
+    shop: Shop, *product_columns: str, items: DataFrame | None = None, partitions: int | None = None
+) -> DataFrame:
     """Lines with their ``value`` and the named columns of their product.
 
     ``items`` stands in for the shop's lines when only a part of them is needed.
+    ``partitions`` sizes the join if the products are too many to broadcast.
     """
     products = shop.products.select("product_id", "unit_price", *product_columns)
     lines = shop.order_items if items is None else items
-    priced = join_lookup(lines, products, "product_id", spread_by=["order_id"], skew_from=shop.order_items)
+    if partitions and fits_broadcast(products):
+        partitions = None
+    priced = join_lookup(
+        lines, products, "product_id", spread_by=["order_id"], skew_from=shop.order_items, partitions=partitions
+    )
     return priced.withColumn("value", line_value())
 
 
@@ -51,15 +58,15 @@ def completed_order_values(shop: Shop) -> DataFrame:
     return shop.orders.where(is_completed()).join(order_values(shop), "order_id")
 
 
-def completed_category_values(shop: Shop) -> DataFrame:
+def completed_category_values(shop: Shop, partitions: int | None = None) -> DataFrame:
     """The ``value`` of each completed order in each ``category``, with its customer and month.
 
     Few lines of an order share a category, so the sum comes after the join and reuses its shuffle.
     """
     orders = shop.orders.where(is_completed()).select("order_id", "customer_id", order_month())
-    priced = priced_lines(shop, "category")
-    lines = join_lookup(priced, orders, "order_id", spread_by=["product_id"], skew_from=shop.order_items)
-    return lines.groupBy(*orders.columns, "category").agg(total("value").alias("value"))
+    layout = {"spread_by": ["product_id"], "skew_from": shop.order_items, "partitions": partitions}
+    lines = join_lookup(priced_lines(shop, "category", partitions=partitions), orders, "order_id", **layout)
+    return merge_groups(lines, [*orders.columns, "category"], [total("value").alias("value")], **layout)
 
 
 def product_sales(shop: Shop, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

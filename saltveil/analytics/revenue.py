@@ -17,6 +17,7 @@ from saltveil.functions.columns import first_label
 from saltveil.functions.dates import order_month
 from saltveil.functions.money import MONEY, total
 from saltveil.model.shop import REFUNDED, Shop
+from saltveil.plans.joins import join_sized, merge_groups, partitions_for
 
 # Figures that rest on fewer customers than this could be traced back to one of them.
 MIN_CUSTOMERS = 5
@@ -63,7 +64,7 @@ def revenue_rollup(shop: Shop) -> DataFrame:
     An order has one customer and a customer one region, so distinct counts add up across regions.
     Across categories, each order and each customer is counted in their first category only.
     """
-    groups = _regional_sales(completed_category_values(shop), shop.customers).cube("region", "category")
+    groups = _regional_sales(shop).cube("region", "category")
     by_region, by_category = F.grouping("region") == 0, F.grouping("category") == 0
     grain = {"region_category": by_region & by_category, "region": by_region, "category": by_category}
     counts = [
@@ -79,13 +80,13 @@ def safe_aggregates(shop: Shop, min_customers: int = MIN_CUSTOMERS) -> DataFrame
 
     There are no subtotals, because a withheld figure could be worked out from them.
     """
-    groups = _regional_sales(completed_category_values(shop), shop.customers, "order_month")
+    groups = _regional_sales(shop, "order_month")
     withheld = F.col("customers") < min_customers
     figures = [F.when(~withheld, F.col(figure)).alias(figure) for figure in ("customers", "orders", "revenue")]
     return groups.select("order_month", "region", "category", withheld.alias("withheld"), *figures).alias("aggregates")
 
 
-def _regional_sales(category_values: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
+def _regional_sales(shop: Shop, *by: str) -> DataFrame:
     """Customers, orders and revenue per region, category and ``by``.
 
     ``first_orders`` and ``first_customers`` count only those whose first category this is. The windows
@@ -95,11 +96,14 @@ def _regional_sales(category_values: DataFrame, customers: DataFrame, *by: str)
     def is_first(key: str) -> Column:
         return F.row_number().over(Window.partitionBy(key, *by).orderBy("category")) == 1
 
-    orders = category_values.withColumn("first", is_first("order_id"))
-    per_customer = orders.groupBy("customer_id", "category", *by).agg(
-        F.count("*").alias("orders"), F.count_if("first").alias("first_orders"), total("value").alias("revenue")
+    partitions = partitions_for(shop.order_items, shop.orders, shop.customers, shop.products)
+    orders = completed_category_values(shop, partitions).withColumns(
+        {"orders": F.lit(1), "first_orders": is_first("order_id").cast("int"), "revenue": F.col("value")}
     )
-    placed = per_customer.join(customers.select("customer_id", "region"), "customer_id")
+    sums = [*[F.sum(count).alias(count) for count in ("orders", "first_orders")], total("revenue").alias("revenue")]
+    keys, regions = ["customer_id", "category", *by], shop.customers.select("customer_id", "region")
+    bought = merge_groups(orders, keys, sums, spread_by=["order_id"], skew_from=shop.orders, partitions=partitions)
+    placed = join_sized(bought, regions, ["customer_id"], "inner", partitions)
     buyers = placed.withColumn("first", is_first("customer_id"))
     return buyers.groupBy("region", "category", *by).agg(
         F.count("*").alias("customers"),

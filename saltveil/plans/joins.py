@@ -96,6 +96,29 @@ def join_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return first.join(second, [on, *left_lanes, *right_lanes]).drop(*left_lanes, *right_lanes)
 
 
+def merge_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    merges: Sequence[Column],
+    *,
+    spread_by: Sequence[str],
+    skew_from: DataFrame,
+    partitions: int | None,
+) -> DataFrame:
+    """Aggregate by ``keys`` in partitions of the first one, where a later join or window on it finds the rows.
+
+    The rows of a hot key are merged in lanes first, so each of ``merges`` must keep its column's name
+    and apply to its own results, as a sum or a maximum does. The other arguments are those of ``join_lookup``.
+    """
+    digest = _digest(rows, keys[:1])
+    hot = [key for key, _ in hot_keys(skew_from, digest, partitions)] if partitions else []
+    if hot:
+        lane = F.pmod(_spread(rows, spread_by), F.lit(LANES_PER_PARTITION * partitions))
+        dealt = partitioned(rows.withColumn("_lane", F.when(digest.isin(hot), lane)), [keys[0], "_lane"], partitions)
+        rows = dealt.groupBy(*keys, "_lane").agg(*merges)
+    return partitioned(rows, keys[:1], partitions).groupBy(*keys).agg(*merges)
+
+
 def _split_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -106,8 +129,7 @@ def _split_hot_keys(
     partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a ``lane`` column, and its name as a further key, if any key is hot."""
-    # Keys may be personal values, so only their digests are collected and shown in plans.
-    digest = F.xxhash64(*[top_level(key).try_cast(rows.schema[key].dataType) for key in keys])
+    digest = _digest(rows, keys)
     hot = hot_keys(measured, digest, partitions)
     if not hot:
         return rows, partners, []
@@ -123,6 +145,11 @@ def _split_hot_keys(
     return dealt, with_lane(partners, F.explode(F.sequence(F.lit(0), lane_count - 1))), [lane]
 
 
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Keys may be personal values, so only their digests are collected and shown in plans."""
+    return F.xxhash64(*[top_level(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
 def _spread(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     if spread_by:
         return F.xxhash64(*map(top_level, spread_by))

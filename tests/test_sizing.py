@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from saltveil.plans import joins
 from saltveil.queries import expected_sql
 from saltveil.queries.index import all_queries
-from tests.support import assert_matches_sql, data_folder, plan_of, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_rows, data_folder, plan_of, settings
 
 SESSION_PARTITIONS = 2
 
@@ -56,3 +58,16 @@ def test_drift_is_found_without_broadcasting_the_catalog(run):
 def test_the_gate_broadcasts_neither_the_catalog_nor_the_grants(run, written):
     run("rollout_gate", 1500)
     assert_split_by(written[-1], "source_column", "table_name", "grantee")
+
+
+def test_the_rollup_takes_more_tasks_for_more_lines(spark, run):
+    with settings(spark, NO_BROADCAST):
+        assert_split_by(run("revenue_rollup", 15_000), "product_id", "order_id", "customer_id")
+
+
+def test_a_hot_group_is_merged_in_lanes_first(spark):
+    rows = spark.range(24_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 997 END AS key", "id")
+    merges = [F.sum("id").alias("id")]
+    merged = joins.merge_groups(rows, ["key"], merges, spread_by=["id"], skew_from=rows, partitions=5)
+    assert_split_by(plan_of(merged), "_lane")
+    assert_rows(merged, rows.groupBy("key").agg(*merges))
