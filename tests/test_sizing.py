@@ -71,3 +71,8 @@ def test_a_hot_group_is_merged_in_lanes_first(spark):
     merged = joins.merge_groups(rows, ["key"], merges, spread_by=["id"], skew_from=rows, partitions=5)
     assert_split_by(plan_of(merged), "_lane")
     assert_rows(merged, rows.groupBy("key").agg(*merges))
+
+
+def test_the_export_takes_more_tasks_for_more_lines(run, written):
+    run("safe_aggregate_export", 15_000)
+    assert_split_by(written[-1], "order_id", "customer_id")
