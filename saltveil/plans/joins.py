@@ -212,7 +212,13 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     """
     if fits_broadcast(stored):
         return stored
-    keys, leading = batch.select(*map(top_level, key)), top_level(key[0])
-    if isinstance(keys.schema[0].dataType, IntegralType):
-        stored = stored.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
-    return stored.join(keys.distinct(), list(key), "left_semi")
+    keys = batch.select(*map(top_level, key))
+    return in_range_of(stored, keys, key[0]).join(keys.distinct(), list(key), "left_semi")
+
+
+def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows between the lowest and highest key of ``batch``, or all if the key is no integer."""
+    column = top_level(key)
+    if not isinstance(batch.select(column).schema[0].dataType, IntegralType):
+        return stored
+    return stored.where(column.between(*batch.agg(F.min(column), F.max(column)).first()))

@@ -24,7 +24,15 @@ from pyspark.sql.types import StructType
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.functions.columns import top_level
 from saltveil.plans.frames import literal_frame
-from saltveil.plans.joins import estimated_bytes, fits_broadcast, join_lookup, narrowed_to
+from saltveil.plans.joins import (
+    estimated_bytes,
+    fits_broadcast,
+    join_lookup,
+    join_sized,
+    narrowed_to,
+    partitioned,
+    partitions_for,
+)
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
 MANIFESTS = "_versions"
@@ -72,9 +80,18 @@ class Snapshot:
         if not stored.changes:
             return rows
         columns = [top_level(name) for name in stored.schema.names]
-        unchanged = rows.join(self._change_sets(table), list(stored.key), "left_anti").select(*columns)
+        changes = self._change_sets(table)
+        # A few changes should not cost a shuffle of a large table.
+        partitions = partitions_for(changes) and partitions_for(rows, changes)
+        unchanged = join_sized(rows, changes, stored.key, "left_anti", partitions).select(*columns)
         return unchanged.union(self._latest_changes(table).where("NOT _deleted").select(*columns))
 
+    def unresolved(self, table: str) -> list[DataFrame]:
+        """What ``read`` has to go through: the table's rows before any change, and its changes."""
+        stored = self.tables[table]
+        rows = self._read_parts(table, stored.parts)
+        return [rows, self._change_sets(table)] if stored.changes else [rows]
+
     def absent(self, table: str, rows: DataFrame, key: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold: all, if there is no such table.
 
@@ -102,6 +119,7 @@ class Snapshot:
         changes, key = self._change_sets(table), self.tables[table].key
         if len(self.tables[table].changes) == 1:
             return changes
+        changes = partitioned(changes, key, partitions_for(changes))
         latest = F.max_by(F.struct(*[top_level(name) for name in changes.columns if name not in key]), "_turn")
         return changes.groupBy(*map(top_level, key)).agg(latest.alias("_row")).select(*map(top_level, key), "_row.*")
 
@@ -147,7 +165,7 @@ class Draft(Snapshot):
         if stored.changes and stored.key != key:
             raise StorageError(f"{table} is being changed by {stored.key}, not by {key}")
         present = self._aligned(table, rows).withColumn("_deleted", F.lit(False))
-        deleted = keys.join(rows, list(key), "left_anti").withColumn("_deleted", F.lit(True))
+        deleted = join_sized(keys, rows, key, "left_anti", partitions_for(keys)).withColumn("_deleted", F.lit(True))
         written = self._add_changes(table, key, present.unionByName(deleted, allowMissingColumns=True), stored.changes)
         if len(self.tables[table].changes) > MOST_CHANGE_SETS:
             self.compact(table)

@@ -40,10 +40,11 @@ def replay(
 def _deal_out(folder: str, feed: TableSpec, waiting: Location, deliveries: int) -> None:
     rows = read_extract(waiting.spark, folder, feed)
     delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-    if not _deliveries_in(waiting):
-        # An empty extract still arrives as a file, so that the job creates its tables.
-        rows.write.parquet(str(waiting / "delivery=0"))
+    # An empty extract still arrives as a file, so that the job creates its tables.
+    numbers = [row[0] for row in rows.select(delivery).distinct().collect()] or [0]
+    # One partitioned write would sort all the rows of each task.
+    for number in numbers:
+        rows.where(delivery == number).write.parquet(str(waiting / f"delivery={number}"))
 
 
 def _deliveries_in(waiting: Location) -> list[str]:

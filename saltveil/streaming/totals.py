@@ -8,7 +8,7 @@ from saltveil.analytics.lines import is_completed, priced_lines
 from saltveil.functions.money import total
 from saltveil.model.shop import ORDER_ITEMS, ORDERS, Shop
 from saltveil.plans.concurrency import concurrently
-from saltveil.plans.joins import join_lookup, narrowed_to
+from saltveil.plans.joins import in_range_of, join_lookup, merge_groups, narrowed_to, partitions_for
 from saltveil.plans.scratch import Scratch
 from saltveil.sources.zone import Draft, Zone
 from saltveil.streaming.runner import Arrivals, start_batches
@@ -19,9 +19,14 @@ EARLY_LINES = "lines_awaiting_order"
 ORDER_HEADER = ("customer_id", "order_date", "status")
 
 
-def _priced(lines: DataFrame, products: DataFrame, *product_columns: str) -> DataFrame:
-    known = narrowed_to(products, lines, ["product_id"])
-    return priced_lines(Shop.of({"order_items": lines, "products": known}), *product_columns)
+def _narrowed(stored: DataFrame, batch: DataFrame, key: str, partitions: int | None) -> DataFrame:
+    """Matching the keys of a batch that needs ``partitions`` would cost the very shuffle that it is to spare."""
+    return in_range_of(stored, batch, key) if partitions else narrowed_to(stored, batch, [key])
+
+
+def _priced(lines: DataFrame, products: DataFrame, *product_columns: str, partitions: int | None = None) -> DataFrame:
+    known = _narrowed(products, lines, "product_id", partitions)
+    return priced_lines(Shop.of({"order_items": lines, "products": known}), *product_columns, partitions=partitions)
 
 
 def start_category_revenue(zone: Zone, arrivals: Arrivals, orders: DataFrame, products: DataFrame) -> StreamingQuery:
@@ -69,19 +74,23 @@ def start_order_totals(zone: Zone, arrivals: Arrivals, products: DataFrame) -> S
 
 def _updated_totals(batch: DataFrame, draft: Draft, products: DataFrame) -> DataFrame:
     """What is known about each order that the batch touches: its stored state plus its new rows."""
-    new_lines = _priced(batch.where("NOT is_order").select(*ORDER_ITEMS.columns), products)
+    tables = [table for table in (ORDER_TOTALS, EARLY_LINES) if table in draft]
+    state = [rows for table in tables for rows in draft.unresolved(table)]
+    partitions = partitions_for(batch) and partitions_for(batch, products, *state)
+
+    new_lines = _priced(batch.where("NOT is_order").select(*ORDER_ITEMS.columns), products, partitions=partitions)
     facts = batch.where("is_order").select("order_id", *ORDER_HEADER, "is_order", F.lit(0).alias("lines"))
-    line_facts = new_lines.selectExpr("order_id", "false AS is_order", "1 AS lines", "value AS order_value")
+    line_facts = new_lines.selectExpr(*ORDER_ITEMS.key, "false AS is_order", "1 AS lines", "value AS order_value")
     facts = facts.unionByName(line_facts, allowMissingColumns=True).withColumn("touched", F.lit(True))
 
-    for table in (ORDER_TOTALS, EARLY_LINES):
-        if table in draft:
-            stored = draft.read(table).withColumn("is_order", F.lit(table == ORDER_TOTALS))
-            facts = facts.unionByName(narrowed_to(stored, batch, ["order_id"]), allowMissingColumns=True)
+    for table in tables:
+        stored = draft.read(table).withColumn("is_order", F.lit(table == ORDER_TOTALS))
+        facts = facts.unionByName(_narrowed(stored, batch, "order_id", partitions), allowMissingColumns=True)
 
-    combined = facts.groupBy("order_id").agg(
+    merges = [
         *[F.max(column).alias(column) for column in (*ORDER_HEADER, "is_order", "touched")],
         F.sum("lines").alias("lines"),
         total("order_value").alias("order_value"),
-    )
-    return combined.where("touched").drop("touched")
+    ]
+    totals = merge_groups(facts, ["order_id"], merges, spread_by=["product_id"], skew_from=batch, partitions=partitions)
+    return totals.where("touched").drop("touched")

@@ -76,3 +76,8 @@ def test_a_hot_group_is_merged_in_lanes_first(spark):
 def test_the_export_takes_more_tasks_for_more_lines(run, written):
     run("safe_aggregate_export", 15_000)
     assert_split_by(written[-1], "order_id", "customer_id")
+
+
+def test_large_batches_are_totalled_stored_and_read_back_in_more_tasks(run, written):
+    assert_split_by(run("stream_order_totals", 4000), "order_id")
+    assert_split_by("\n".join(written), "order_id")
