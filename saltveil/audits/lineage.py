@@ -16,7 +16,7 @@ from saltveil.model.catalog import (
 from saltveil.model.policy import TREATMENTS
 from saltveil.model.shop import FORBIDDEN_COLUMNS
 from saltveil.operators.graph import shortest_paths
-from saltveil.plans.joins import join_lookup
+from saltveil.plans.joins import join_lookup, partitions_for
 
 CURATED_COLUMN = ["database_id", "view_name", "view_column"]
 
@@ -62,7 +62,7 @@ def column_lineage(views: DataFrame, catalog: DataFrame) -> DataFrame:
 def _at_base_columns(paths: DataFrame, catalog: DataFrame) -> DataFrame:
     base = catalog.where(F.col("table_type") == BASE_TABLE).select(F.struct(*COLUMN_KEY).alias("target"), "sensitivity")
     return _named_origin(
-        join_lookup(paths, base, "target", spread_by=["origin"]),
+        join_lookup(paths, base, "target", spread_by=["origin"], partitions=partitions_for(paths, base)),
         *_as_base_column("target"),
         "hops",
         "marked AS in_clear",

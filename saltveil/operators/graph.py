@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import union_all
-from saltveil.plans.joins import fits_broadcast, join_lookup, join_many
+from saltveil.plans.joins import fits_broadcast, join_lookup, join_many, partitioned, partitions_for
 from saltveil.plans.scratch import Scratch
 
 # The stride is doubled only while that join yields at most this many rows per link.
@@ -39,16 +39,18 @@ def shortest_paths(links: DataFrame, starts: Column | DataFrame | None = None) -
     """
     spark = links.sparkSession
     scratch, results = Scratch(spark), Scratch(spark)
-    jumps, size = scratch.measure(_distinct_links(links), links=F.count("*"))
+    jumps, size = scratch.measure(_distinct_links(links, partitions_for(links)), links=F.count("*"))
     finished = []
 
     def extended(known: DataFrame, by: DataFrame, stride: int, depth: int) -> tuple[DataFrame, int]:
         is_open = F.greatest("hops", "marked_hops") == depth + stride
         longer, found = scratch.measure(_extend(known, by, stride, depth), paths=F.count("*"), open=F.count_if(is_open))
         if 0 < found["open"] < FEW_OPEN * found["paths"] and not fits_broadcast(longer):
-            going = scratch.hold(longer.where(is_open).select("origin").distinct())
-            finished.append(results.hold(join_lookup(longer, going, "origin", "left_anti", spread_by=["target"])))
-            longer = scratch.hold(join_lookup(longer, going, "origin", "left_semi", spread_by=["target"]))
+            origins = longer.where(is_open).select("origin")
+            going = scratch.hold(partitioned(origins, ["origin"], partitions_for(origins)).distinct())
+            layout = {"spread_by": ["target"], "partitions": None if fits_broadcast(going) else partitions_for(longer)}
+            finished.append(results.hold(join_lookup(longer, going, "origin", "left_anti", **layout)))
+            longer = scratch.hold(join_lookup(longer, going, "origin", "left_semi", **layout))
         return longer, found["open"]
 
     def doubled(current: DataFrame, stride: int) -> tuple[DataFrame, int]:
@@ -69,24 +71,27 @@ def shortest_paths(links: DataFrame, starts: Column | DataFrame | None = None) -
 
 def _first_steps(links: DataFrame, starts: Column | DataFrame | None) -> DataFrame:
     if isinstance(starts, DataFrame):
-        links = join_lookup(links, starts.select("source"), "source", "left_semi", spread_by=["target"])
+        origins, partitions = starts.select("source"), partitions_for(links, starts)
+        links = join_lookup(links, origins, "source", "left_semi", spread_by=["target"], partitions=partitions)
     elif starts is not None:
         links = links.where(starts)
     return links.selectExpr("source AS origin", "target", "1 AS hops", "IF(marked, 1, NULL) AS marked_hops")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.groupBy("source", "target").agg(F.bool_or("marked").alias("marked"))
+def _distinct_links(links: DataFrame, partitions: int | None) -> DataFrame:
+    ends = ["source", "target"]
+    return partitioned(links, ends, partitions).groupBy(*ends).agg(F.bool_or("marked").alias("marked"))
 
 
 def _extend(paths: DataFrame, jumps: DataFrame, stride: int, depth: int) -> DataFrame:
     """``paths`` and those that one more jump gives, each pair with its fewest links."""
     frontier = paths.where(F.greatest("hops", "marked_hops") > depth - stride).withColumnRenamed("target", "source")
-    longer = join_many(frontier, jumps, "source").selectExpr(
+    ends, partitions = ["origin", "target"], partitions_for(paths, jumps)
+    longer = join_many(frontier, jumps, "source", partitions).selectExpr(
         "origin", "target", f"hops + {stride} AS hops", f"IF(marked, marked_hops + {stride}, NULL) AS marked_hops"
     )
     shortest = [F.min("hops").alias("hops"), F.min("marked_hops").alias("marked_hops")]
-    return paths.unionByName(longer).groupBy("origin", "target").agg(*shortest)
+    return partitioned(paths.unionByName(longer), ends, partitions).groupBy(*ends).agg(*shortest)
 
 
 def _two_link_walks(jumps: DataFrame) -> float:
@@ -99,8 +104,9 @@ def _two_link_walks(jumps: DataFrame) -> float:
 def _compose(jumps: DataFrame) -> DataFrame:
     first = jumps.selectExpr("source", "target AS via", "marked AS first_marked")
     second = jumps.selectExpr("source AS via", "target", "marked")
-    walks = join_many(first, second, "via").selectExpr("source", "target", "first_marked AND marked AS marked")
-    return _distinct_links(walks)
+    partitions = partitions_for(first, second)
+    walks = join_many(first, second, "via", partitions)
+    return _distinct_links(walks.selectExpr("source", "target", "first_marked AND marked AS marked"), partitions)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

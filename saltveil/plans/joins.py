@@ -87,13 +87,14 @@ def join_lookup(
     return join_sized(rows, lookup, keys + lanes, how, partitions).drop(*lanes)
 
 
-def join_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def join_many(left: DataFrame, right: DataFrame, on: str, partitions: int | None = None) -> DataFrame:
     """An inner join of two stored tables of distinct rows, where a key may be hot on either side or both."""
-    if fits_broadcast(left) or fits_broadcast(right):
+    if not partitions and (fits_broadcast(left) or fits_broadcast(right)):
         return left.join(right, on)
-    first, second, left_lanes = _split_hot_keys(left, right, [on], left, left.columns, "_left_lane")
-    second, first, right_lanes = _split_hot_keys(second, first, [on], right, right.columns, "_right_lane")
-    return first.join(second, [on, *left_lanes, *right_lanes]).drop(*left_lanes, *right_lanes)
+    first, second, left_lanes = _split_hot_keys(left, right, [on], left, left.columns, "_left_lane", partitions)
+    second, first, right_lanes = _split_hot_keys(second, first, [on], right, right.columns, "_right_lane", partitions)
+    lanes = left_lanes + right_lanes
+    return join_sized(first, second, [on, *lanes], "inner", partitions).drop(*lanes)
 
 
 def merge_groups(
@@ -126,7 +127,7 @@ def _split_hot_keys(
     measured: DataFrame,
     spread_by: Sequence[str],
     lane: str,
-    partitions: int | None = None,
+    partitions: int | None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a ``lane`` column, and its name as a further key, if any key is hot."""
     digest = _digest(rows, keys)

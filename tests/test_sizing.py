@@ -81,3 +81,9 @@ def test_the_export_takes_more_tasks_for_more_lines(run, written):
 def test_large_batches_are_totalled_stored_and_read_back_in_more_tasks(run, written):
     assert_split_by(run("stream_order_totals", 4000), "order_id")
     assert_split_by("\n".join(written), "order_id")
+
+
+def test_lineage_splits_its_search_and_does_not_broadcast_the_catalog(run, written):
+    assert_split_by(run("audit_column_lineage", 1500), "target")
+    for first_pass in written[:3]:
+        assert_split_by(first_pass, "target")
