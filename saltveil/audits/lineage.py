@@ -16,7 +16,7 @@ from saltveil.model.catalog import (
 from saltveil.model.policy import TREATMENTS
 from saltveil.model.shop import FORBIDDEN_COLUMNS
 from saltveil.operators.graph import shortest_paths
-from saltveil.plans.joins import join_lookup, partitions_for
+from saltveil.plans.joins import join_lookup, join_sized, partitioned, partitions_for
 
 CURATED_COLUMN = ["database_id", "view_name", "view_column"]
 
@@ -85,22 +85,27 @@ def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     links = _column_links(views)
     paths = _curated_paths(links)
+    partitions = partitions_for(paths, views)
 
     # A column is treated by the first step that does more than keep it, counting from the curated end.
-    masking = links.where("NOT marked").select(F.col("source").alias("target"), "treatment").distinct()
+    masking = links.where("NOT marked").select(F.col("source").alias("target"), "treatment")
+    masking = partitioned(masking, ["target"], partitions).distinct()
     on_top = masking.where(F.col("target.table_schema") == CURATED_SCHEMA).withColumnRenamed("target", "origin")
-    beneath = join_lookup(paths, masking, "target", spread_by=["origin"]).drop("hops")
+    beneath = join_lookup(paths, masking, "target", spread_by=["origin"], partitions=partitions).drop("hops")
     steps = on_top.withColumns({"target": F.col("origin"), "marked": F.lit(True)}).unionByName(beneath)
     step = F.struct("target", "treatment")
-    masks = _named_origin(steps, "target", "treatment", "marked").groupBy(*CURATED_COLUMN).agg(
+    named_steps = partitioned(_named_origin(steps, "target", "treatment", "marked"), CURATED_COLUMN, partitions)
+    masks = named_steps.groupBy(*CURATED_COLUMN).agg(
         F.collect_set(F.when(F.col("marked"), F.col("treatment"))).alias("mask"),
         (F.min(step) != F.max(step)).alias("twice"),
     )
 
     private = F.col("base_schema") == PRIVATE_SCHEMA
     sources = _at_base_columns(paths, catalog).where(F.col("in_clear") | ~private)
-    drafted = views.where(F.col("view_schema") == CURATED_SCHEMA).select(*CURATED_COLUMN).distinct()
-    columns = drafted.join(sources, CURATED_COLUMN, "left").join(masks, CURATED_COLUMN, "left")
+    drafted = views.where(F.col("view_schema") == CURATED_SCHEMA).select(*CURATED_COLUMN)
+    columns = partitioned(drafted, CURATED_COLUMN, partitions).distinct()
+    for details in (sources, masks):
+        columns = join_sized(columns, details, CURATED_COLUMN, "left", partitions)
     columns = columns.withColumn("mask", F.explode_outer("mask"))
 
     treatment = F.when(F.col("in_clear"), "keep").otherwise(F.col("mask"))
@@ -119,7 +124,8 @@ def drafted_policies(views: DataFrame, catalog: DataFrame) -> DataFrame:
         "ready": F.lit(True),
     }
     lists = [F.array_sort(F.collect_set(F.when(treatment == t, F.col("base_column")))).alias(t) for t in TREATMENTS]
-    policies = columns.groupBy("database_id", "view_name").agg(
+    view = ["database_id", "view_name"]
+    policies = partitioned(columns, view, partitions).groupBy(*view).agg(
         F.min(table).alias("base"),
         *lists,
         F.array_sort(F.collect_set(output)).alias("outputs"),

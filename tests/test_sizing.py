@@ -87,3 +87,7 @@ def test_lineage_splits_its_search_and_does_not_broadcast_the_catalog(run, writt
     assert_split_by(run("audit_column_lineage", 1500), "target")
     for first_pass in written[:3]:
         assert_split_by(first_pass, "target")
+
+
+def test_policies_are_drafted_in_more_tasks_for_more_views(run):
+    assert_split_by(run("drafted_policies", 3000), "target", "view_name")
