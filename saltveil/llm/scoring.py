@@ -9,14 +9,16 @@ A small one is broadcast, and the n-grams are sent to the segments of a larger o
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.llm.batches import GOLDEN, Ragged, chunks, distinct, mix, per_text
+from saltveil.llm.batches import GOLDEN, Ragged, chunks, distinct, mix, per_text, slices_of
 from saltveil.llm.columns import packed, text_of, unpacked
 from saltveil.llm.ngrams import LEVELS, PACKED, NgramCounts, by_range, level_of, ngram_hashes, tokens_of, unpack
 from saltveil.plans.frames import union_all
@@ -29,6 +31,8 @@ SEGMENT_BITS = 10
 MOST_SEGMENT_WORDS = 2 << 20
 # The segments are joined in so many turns, since all n-grams at once take more disk than their texts.
 TURNS = 4
+# Each level of a probe has a fixed cost, which this many n-grams share while staying in the processor's cache.
+PROBED_AT_ONCE = 1 << 15
 BUNDLE_BYTES = 4 << 20
 BUNDLES = "bundle long, numbers array<long>, lengths array<long>, texts binary"
 
@@ -162,7 +166,8 @@ def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text
         (row,), parts = bundle.to_pylist(), answers.sort_by("range").to_pylist()
         joined = {order: b"".join(part["heights"] for part in parts if part["order"] == order) for order in orders}
         probed = {order: np.frombuffer(heights, np.uint8) for order, heights in joined.items()}
-        return pa.table({"number": row["numbers"], "score": model.log10_probabilities(_texts_in(row), probed)})
+        texts = Ragged.of_texts(_texts_in(row))
+        return pa.table({"number": row["numbers"], "score": model.log10_probabilities(texts, probed)})
 
     # The row numbers and the bundles hold because they are stored.
     results = Scratch(docs.sparkSession)
@@ -178,35 +183,47 @@ def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text
 
 def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, turn: int) -> DataFrame:
     """For each ``bundle``, ``order`` and ``range`` of hashes whose turn it is, the n-grams' probed ``heights``."""
+    in_turn = np.arange(1 << model.layout.segment_bits) % TURNS == turn
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in rows for row in batch.to_pylist()):
-            for order, (hashes, complete) in enumerate(ngram_hashes(tokens_of(_texts_in(row)), len(model.means)), 1):
-                due = hashes[complete & (model.layout.segments(hashes) % TURNS == turn)]
-                if len(due):
-                    asked = by_range(order, *np.unique(due, return_counts=True), model.layout.segment_bits)
+            due = [[] for _ in model.means]
+            for texts in chunks(_texts_in(row)):
+                for parts, (hashes, complete) in zip(due, ngram_hashes(tokens_of(texts), len(due)), strict=True):
+                    parts.append(hashes[np.flatnonzero(complete & in_turn[model.layout.segments(hashes)])])
+            for order, hashes in enumerate(map(np.concatenate, due), start=1):
+                if len(hashes):
+                    asked = by_range(order, *np.unique(hashes, return_counts=True), model.layout.segment_bits)
                     yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
 
-    def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A segment has no bundle, so it sorts before the questions to it. One without entries may be missing."""
-        segment, words = None, None
-        for batch in rows:
-            heights = []
-            for row in batch.to_pylist():
-                if row["bundle"] is None:
-                    segment, words = row["range"], np.frombuffer(row["packed"], np.uint64)[None]
-                elif row["range"] == segment:
-                    heights.append(model.probe(unpack(row)[0], row["order"], words, segment).tobytes())
-                else:
-                    heights.append(bytes(row["size"]))
-            asked = batch.select(["bundle", "order", "range"]).drop_null()
-            yield asked.append_column("heights", pa.array(heights, pa.binary()))
-
     questions = bundles.mapInArrow(ask, f"{PACKED}, bundle long")
     stored = segments.where(F.col("segment") % TURNS == turn).toDF("range", "packed")
     both = questions.unionByName(stored, allowMissingColumns=True)
-    ordered = both.repartition("range").sortWithinPartitions("range", "bundle")
-    return ordered.mapInArrow(answer, "bundle long, order int, range long, heights binary")
+    ordered = both.repartition("range").sortWithinPartitions("range", "order")
+    return ordered.mapInArrow(partial(answer_questions, model), "bundle long, order int, range long, heights binary")
+
+
+def answer_questions(model: BloomModel, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probe each segment for the questions that follow it, those of many bundles at once.
+
+    A segment has no order, so it sorts before the questions to it. One without entries may be missing.
+    """
+    segment, words = None, None
+    for batch in rows:
+        heights = []
+        for (number, order), group in groupby(batch.to_pylist(), itemgetter("range", "order")):
+            alike = list(group)
+            if order is None:
+                segment, words = number, np.frombuffer(alike[0]["packed"], np.uint64)[None]
+            elif number == segment:
+                sizes = np.array([row["size"] for row in alike])
+                for part in slices_of(sizes, PROBED_AT_ONCE):
+                    found = model.probe(np.concatenate([unpack(row)[0] for row in alike[part]]), order, words, segment)
+                    heights += [own.tobytes() for own in np.split(found, np.cumsum(sizes[part])[:-1])]
+            else:
+                heights += [bytes(row["size"]) for row in alike]
+        asked = batch.select(["bundle", "order", "range"]).drop_null()
+        yield asked.append_column("heights", pa.array(heights, pa.binary()))
 
 
 def _bundled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,9 +235,10 @@ def _bundled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"bundle": own[:1], "numbers": [own], "lengths": [texts.lengths], "texts": [data]})
 
 
-def _texts_in(bundle: dict) -> Ragged:
+def _texts_in(bundle: dict) -> pa.Array:
     data = pa.decompress(bundle["texts"], sum(bundle["lengths"]), "zstd", asbytes=True)
-    return Ragged.of_lengths(np.frombuffer(data, np.uint8), np.array(bundle["lengths"]))
+    bounds = np.cumsum([0, *bundle["lengths"]], dtype=np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 def _weights(counts: NgramCounts) -> list[float]:

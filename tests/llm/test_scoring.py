@@ -5,11 +5,12 @@ from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from saltveil.llm.ngrams import count_ngrams, unigram_baseline, unpack
+from saltveil.llm.ngrams import by_range, count_ngrams, unigram_baseline, unpack
 from saltveil.llm.queries import language_model_scores
-from saltveil.llm.scoring import build_model, score_texts
+from saltveil.llm.scoring import BloomModel, answer_questions, build_model, score_texts
 from tests.llm.corpus import by_id, documents, lower, mixed_texts, prose, sample_rows, words_of
 from tests.support import NO_BROADCAST, data_folder, settings
 
@@ -102,6 +103,17 @@ def test_a_joined_filter_may_have_segments_without_entries(spark):
     assert joined == whole
 
 
+def test_the_questions_of_many_bundles_share_one_probe(counts):
+    model, known = build_model(counts), np.sort(stored(counts, 2)[0])[:200]
+    segment = pa.record_batch({"bundle": [None], "order": [None], "range": [0], "packed": [model.words[0].tobytes()]})
+    parts = np.array_split(known + np.arange(200, dtype=np.uint64) % 2, 30)
+    asked = pa.concat_batches([by_range(2, part, np.ones(len(part)), model.layout.segment_bits) for part in parts])
+    with patch.object(BloomModel, "probe", autospec=True, side_effect=BloomModel.probe) as probe:
+        _, answers = answer_questions(model, iter([segment, asked.append_column("bundle", pa.array(range(30)))]))
+    assert probe.call_count == 1
+    assert answers["heights"].to_pylist() == [model.probe(part, 2, model.words).tobytes() for part in parts]
+
+
 def test_word_order_that_was_seen_once_raises_the_score(spark):
     model = build_model(count_ngrams(documents(spark, ["a b c d", *["x y"] * 3])), bits_per_entry=200)
     seen, backwards = (row.score for row in by_id(score_texts(documents(spark, ["a b c d", "d c b a"]), model)))
