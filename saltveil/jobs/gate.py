@@ -8,7 +8,7 @@ from saltveil.audits.catalog import SOURCE_COLUMN, forbidden_columns, missing_so
 from saltveil.functions.columns import any_of
 from saltveil.model.catalog import COLUMN_KEY, CURATED_ROLE, TABLE_KEY
 from saltveil.plans.frames import labelled, union_all
-from saltveil.plans.joins import partitions_for
+from saltveil.plans.joins import partitioned, partitions_for
 from saltveil.sources.zone import Zone
 
 GATE_REPORT = "rollout_findings"
@@ -17,7 +17,8 @@ CHECKS = ("missing_columns", "forbidden_columns", "raw_tables", "private_tables"
 
 def gate_findings(catalog: DataFrame, views: DataFrame, grants: DataFrame, members: DataFrame) -> DataFrame:
     """One row per ``check`` and the table or column that fails it."""
-    missing = missing_sources(views.select(*SOURCE_COLUMN), catalog).distinct().toDF(*COLUMN_KEY)
+    drifted = missing_sources(views.select(*SOURCE_COLUMN), catalog)
+    missing = partitioned(drifted, SOURCE_COLUMN, partitions_for(views, catalog)).distinct().toDF(*COLUMN_KEY)
     held = held_privileges(grants, members, [CURATED_ROLE])
     selectable = raw_selects(catalog, held, partitions_for(catalog, grants)).select(
         F.concat("zone", F.lit("_tables")).alias("check"), *TABLE_KEY, F.lit(None).cast("string").alias("column_name")
