@@ -123,6 +123,35 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def ascending(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and where each stood. Positions ride in the low bits, which is far quicker than ``argsort``."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    positions = keys.view(np.int64)
+    ordered = hashes[positions]
+    # The few hashes that differ only in their low bits may still be out of order.
+    mended = np.argsort(ordered, kind="stable") if (ordered[1:] < ordered[:-1]).any() else slice(None)
+    return ordered[mended], positions[mended]
+
+
+def group_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each group of equal values begins."""
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(new)
+
+
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each hash among them."""
+    ordered, positions = ascending(hashes)
+    starts, places = group_starts(ordered), np.empty_like(positions)
+    places[positions] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ordered)))
+    return ordered[starts], places
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which wanted values a sorted array holds, and where it holds those."""
     places = np.searchsorted(ordered, wanted)

@@ -4,11 +4,14 @@ A text's tokens are its words, with A to Z in lower case, and then one end token
 hashes. Tasks count their own texts first and send the counts packed, in one row for each range of hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from saltveil.llm import batches
 from saltveil.llm.batches import Ragged
 from saltveil.llm.columns import packed, text_of, unpacked
 from saltveil.llm.shipping import ship_package
+from saltveil.plans.frames import union_all
 from saltveil.plans.joins import join_lookup
 from saltveil.plans.scratch import Scratch, shuffles_freed
 
@@ -25,6 +29,8 @@ LEVELS = 63
 COUNT_CHUNK_BYTES = 8 << 20
 # There is a range of hashes for each so many bytes of text, which bounds what a task merges at once.
 RANGE_BYTES = 4 << 20
+# The counts are shuffled in so many turns, since all of them at once take more disk than their texts.
+COUNT_TURNS = 2
 PACKED = "order int, range long, size long, packed binary"
 
 
@@ -66,17 +72,17 @@ def count_ngrams(docs: DataFrame, *, order: int = 3, text: str = "text", scratch
     texts = docs.select(text_of(text).alias("text"))
     range_bits = ((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // RANGE_BYTES).bit_length()
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in rows for chunk in batches.chunks(batch["text"], COUNT_CHUNK_BYTES)):
-            for length, (hashes, complete) in enumerate(ngram_hashes(tokens_of(chunk), order), start=1):
-                if complete.any():
-                    yield by_range(length, *np.unique(hashes[complete], return_counts=True), range_bits)
+    def count(turn: range, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in rows_by_text_size(rows, COUNT_CHUNK_BYTES):
+            for length, hashes, counts in ngrams_in_turn(chunk["text"], order, turn, range_bits):
+                yield by_range(length, hashes, counts, range_bits)
+
+    def merged(turn: range) -> DataFrame:
+        groups = texts.mapInArrow(partial(count, turn), PACKED).groupBy("order", "range")
+        return groups.applyInArrow(_merge, f"{PACKED}, distinct array<long>, occurrences array<long>")
 
     ship_package()
-    partial = texts.mapInArrow(count, PACKED).groupBy("order", "range")
-    merged = partial.applyInArrow(_merge, f"{PACKED}, distinct array<long>, occurrences array<long>")
-    with shuffles_freed(docs.sparkSession):
-        table = (scratch or Scratch(docs.sparkSession)).hold(merged)
+    table = held_in_turns(scratch or Scratch(docs.sparkSession), merged, 1 << range_bits, COUNT_TURNS)
 
     levels = table.select("order", F.posexplode(F.arrays_zip("distinct", "occurrences")).alias("level", "sums"))
     summary = np.zeros((2, order, LEVELS), np.int64)
@@ -97,17 +103,18 @@ def unigram_baseline(docs: DataFrame, counts: NgramCounts, *, head: int = 1 << 2
     vocabulary = scratch.hold(counts.table.where("order = 1").mapInArrow(_listed, "token long, count long"))
     level = int(np.argmax(np.cumsum(counts.distinct[0][::-1])[::-1] <= head))
     frequent = F.col("count") >= 2**level
-    table = vocabulary.where(frequent).toArrow().sort_by("token")
-    shared = docs.sparkSession.sparkContext.broadcast((table["token"].to_numpy(), table["count"].to_numpy()))
+    table = vocabulary.where(frequent).toArrow()
+    hashes, positions = batches.ascending(table["token"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast((hashes, table["count"].to_numpy()[positions]))
 
     def look_up(texts: Ragged) -> pa.Array:
         tokens, (listed, times) = tokens_of(texts), shared.value
-        seen, places = batches.distinct(tokens.values.view(np.int64))
+        seen, places = batches.ranked(tokens.values)
         found, entries = batches.find(listed, seen)
         lift = np.zeros(len(seen))
         lift[found] = np.log10(2.0 * times[entries] + 1)
         others = tokens.positions(~found[places])
-        rest = others.holding(seen[places[others.values]]).as_lists()
+        rest = others.holding(tokens.values[others.values].view(np.int64)).as_lists()
         return batches.record(n_tokens=tokens.lengths, lift=tokens.sums(lift[places]), rest=rest)
 
     # Every token scores as an unknown one, plus a lift if it is known. The row numbers hold because they are stored.
@@ -137,11 +144,45 @@ def ngram_hashes(tokens: Ragged, order: int) -> Iterator[tuple[np.ndarray, np.nd
 
     One end token stands before a text's first word, as its start mark.
     """
-    hashes, before = tokens.values, np.arange(len(tokens.values)) - tokens.bounds[tokens.owners] + 1
+    hashes, complete = tokens.values, np.ones(len(tokens.values), bool)
     for length in range(1, order + 1):
         if length > 1:
             hashes = batches.mix(np.roll(hashes, 1) * batches.GOLDEN + tokens.values)
-        yield hashes, before >= length - 1
+        if length > 2:
+            complete = np.roll(complete, 1)
+            complete[tokens.firsts] = False
+        yield hashes, complete
+
+
+def rows_by_text_size(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Whole rows, with about ``size`` bytes of ``text`` at a time."""
+    for batch in rows:
+        for part in batches.slices_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size):
+            yield batch[part]
+
+
+def held_in_turns(scratch: Scratch, rows_of: Callable[[range], DataFrame], keys: int, turns: int) -> DataFrame:
+    """Store the rows for one part of ``range(keys)`` at a time, so that only one turn's shuffle lies on disk."""
+    edges = sorted({keys * turn // turns for turn in range(turns + 1)})
+    parts = [rows_of(range(*bounds)) for bounds in pairwise(edges)]
+    with shuffles_freed(parts[0].sparkSession):
+        return union_all([scratch.hold(part) for part in parts])
+
+
+def ngrams_in_turn(
+    texts: pa.Array, order: int, turn: range, range_bits: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each order that has n-grams in the ranges of ``turn``, with their ascending hashes and their counts."""
+    lowest, highest = np.uint64(turn.start << 64 - range_bits), np.uint64((turn.stop << 64 - range_bits) - 1)
+    due = [[] for _ in range(order)]
+    for chunk in batches.chunks(texts):
+        for parts, (hashes, complete) in zip(due, ngram_hashes(tokens_of(chunk), order), strict=True):
+            parts.append(hashes[np.flatnonzero(complete & (hashes >= lowest) & (hashes <= highest))])
+    for length, hashes in enumerate(map(np.concatenate, due), start=1):
+        if len(hashes):
+            hashes.sort()
+            starts = batches.group_starts(hashes)
+            yield length, hashes[starts], np.diff(starts, append=len(hashes))
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -150,42 +191,55 @@ def level_of(counts: np.ndarray) -> np.ndarray:
 
 def unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes and the counts in a row of ``NgramCounts.table``."""
-    planes = np.frombuffer(pa.decompress(row["packed"], 16 * row["size"], "zstd"), np.uint8).reshape(16, -1)
-    steps, counts = planes.T.copy().view(np.uint64).T
-    return np.cumsum(steps), counts.astype(np.int64)
+    size, data = row["size"], memoryview(row["packed"])
+    planes = np.frombuffer(pa.decompress(data[4 * size : -1], data[-1] * size, "zstd"), np.uint8).reshape(-1, size)
+    numbers = np.zeros((size, 16), np.uint8)
+    for place, plane in enumerate(planes, start=4):
+        numbers[:, place] = plane
+    steps, counts = numbers.view(np.uint64).T
+    return np.cumsum(steps) | np.frombuffer(data, np.uint32, size), counts.astype(np.int64)
+
 
+def _pack(hashes: np.ndarray, counts: np.ndarray, starts: list[int]) -> list[bytes]:
+    """For the part from each start on: the hashes' low halves, compressed byte planes, and the number of planes.
 
-def _pack(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-    """Steps between ascending hashes and counts are small numbers, so their bytes compress once sorted by place."""
-    numbers = np.stack([np.diff(hashes, prepend=np.uint64(0)), counts.astype(np.uint64)], axis=1)
-    return pa.compress(numbers.view(np.uint8).T.copy().ravel(), "zstd", asbytes=True)
+    Steps between ascending high halves and counts are small numbers, so their bytes compress once sorted by place.
+    """
+    low, high = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)
+    steps = np.diff(high, prepend=np.uint32(0))
+    steps[starts] = high[starts]
+    columns = steps, counts.astype(np.min_scalar_type(int(counts.max())))
+    planes = np.stack([plane for column in columns for plane in column.view(np.uint8).reshape(len(low), -1).T])
+    codec, height = pa.Codec("zstd"), bytes([len(planes)])
+    parts = (slice(*bounds) for bounds in pairwise([*starts, len(low)]))
+    return [b"".join([low[part], codec.compress(planes[:, part].tobytes()), height]) for part in parts]
 
 
 def by_range(order: int, hashes: np.ndarray, counts: np.ndarray, range_bits: int) -> pa.RecordBatch:
     """Ascending hashes and their counts as ``PACKED`` rows, one for each range."""
     ranges = (hashes >> 1 >> 63 - range_bits).view(np.int64)
-    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    starts = batches.group_starts(ranges)
     return pa.record_batch({
         "order": np.full(len(starts), order, np.int32),
         "range": ranges[starts],
         "size": np.diff(starts, append=len(hashes)),
-        "packed": list(map(_pack, np.split(hashes, starts[1:]), np.split(counts, starts[1:]))),
+        "packed": _pack(hashes, counts, starts.tolist()),
     })
 
 
 def _merge(group: pa.Table) -> pa.Table:
     hashes, counts = map(np.concatenate, zip(*map(unpack, group.to_pylist()), strict=True))
-    ascending = np.argsort(hashes)
-    hashes = hashes[ascending]
-    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    hashes, counts = hashes[starts], np.add.reduceat(counts[ascending], starts)
+    hashes, positions = batches.ascending(hashes)
+    starts = batches.group_starts(hashes)
+    hashes, counts = hashes[starts], np.add.reduceat(counts[positions], starts)
+    levels = level_of(counts)
     return pa.table({
         "order": group["order"][:1],
         "range": group["range"][:1],
         "size": [len(hashes)],
-        "packed": [_pack(hashes, counts)],
-        "distinct": [np.bincount(level_of(counts), minlength=LEVELS)],
-        "occurrences": [np.bincount(level_of(counts), counts, LEVELS).astype(np.int64)],
+        "packed": _pack(hashes, counts, [0]),
+        "distinct": [np.bincount(levels, minlength=LEVELS)],
+        "occurrences": [np.bincount(levels, counts, LEVELS).astype(np.int64)],
     })
 
 

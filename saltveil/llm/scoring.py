@@ -6,7 +6,9 @@ out a level too high, but never too low. The filter grows with the corpus and is
 A small one is broadcast, and the n-grams are sent to the segments of a larger one.
 """
 
+import json
 import math
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,15 +19,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from saltveil.llm.batches import GOLDEN, Ragged, chunks, distinct, mix, per_text, slices_of
+from saltveil.functions.columns import top_level
+from saltveil.llm.batches import GOLDEN, Ragged, mix, per_text, ranked, slices_of
 from saltveil.llm.columns import packed, text_of, unpacked
-from saltveil.llm.ngrams import LEVELS, PACKED, NgramCounts, by_range, level_of, ngram_hashes, tokens_of, unpack
-from saltveil.plans.frames import union_all
-from saltveil.plans.scratch import Scratch, shuffles_freed
-
-# An entry sets this many bits, all in one 64-bit word, so a probe reads memory once.
-PROBE_BITS = 5
+from saltveil.llm.ngrams import (
+    COUNT_TURNS,
+    LEVELS,
+    PACKED,
+    NgramCounts,
+    by_range,
+    held_in_turns,
+    level_of,
+    ngram_hashes,
+    ngrams_in_turn,
+    rows_by_text_size,
+    tokens_of,
+    unpack,
+)
+from saltveil.plans.scratch import Scratch
+
+# An entry sets five bits, all in one 64-bit word, so a probe reads memory once. They are looked up two at a time.
+ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+TWO_BITS = np.bitwise_or.outer(ONE_BIT, ONE_BIT).ravel()
 # A bundle sends a row to each segment, so beyond 2^10 segments they grow in size before they grow in number.
 SEGMENT_BITS = 10
 MOST_SEGMENT_WORDS = 2 << 20
@@ -34,7 +51,6 @@ TURNS = 4
 # Each level of a probe has a fixed cost, which this many n-grams share while staying in the processor's cache.
 PROBED_AT_ONCE = 1 << 15
 BUNDLE_BYTES = 4 << 20
-BUNDLES = "bundle long, numbers array<long>, lengths array<long>, texts binary"
 
 
 @dataclass(frozen=True)
@@ -49,9 +65,9 @@ class Layout:
 
     def slots(self, hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The word within its segment, and the bits in that word, of each n-gram's entry for a level."""
-        drawn, bits = mix(hashes ^ np.uint64(level * int(GOLDEN) % 2**64)), np.zeros_like(hashes)
-        for probe in range(PROBE_BITS):
-            bits |= np.uint64(1) << (drawn >> 6 * probe & 63)
+        drawn = mix(hashes ^ np.uint64(level * int(GOLDEN) % 2**64))
+        places = drawn.view(np.int64)
+        bits = TWO_BITS[places & 4095] | TWO_BITS[places >> 12 & 4095] | ONE_BIT[places >> 24 & 63]
         return ((drawn >> 32) * self.segment_words >> 32).view(np.int64), bits
 
 
@@ -78,7 +94,9 @@ class BloomModel:
         heights, present = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
         for level in range(LEVELS):
             slots, bits = self.layout.slots(hashes, level)
-            hit = words[self.layout.segments(hashes) - first, slots] & bits == bits
+            if len(words) > 1:
+                slots += (self.layout.segments(hashes) - first) * self.layout.segment_words
+            hit = np.flatnonzero(words.ravel()[slots] & bits == bits)
             present, hashes = present[hit], hashes[hit]
             if not len(present):
                 break
@@ -92,7 +110,7 @@ class BloomModel:
             probed: For each order, what ``probe`` gave for the distinct hashes in ascending order.
                 It is needed if the filter is not in memory.
         """
-        hashes, places = distinct(hashes) if probed is None else np.unique(hashes, return_inverse=True)
+        hashes, places = ranked(hashes)
         heights = self.probe(hashes, order, self.words) if probed is None else probed[order]
         return np.append(0.0, self.means[order - 1])[heights[places]]
 
@@ -132,10 +150,13 @@ def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entr
                 np.bitwise_or.at(words, *layout.slots(hashes, level))
         yield pa.record_batch({"segment": [row["segment"]], "words": [words.tobytes()]})
 
-    segments = counts.table.withColumn("segment", F.shiftright("range", counts.range_bits - segment_bits))
-    filled = segments.groupBy("segment").applyInArrow(fill, "segment long, words binary")
-    with shuffles_freed(filled.sparkSession):
-        table = Scratch(filled.sparkSession).hold(filled)
+    def filled(turn: range) -> DataFrame:
+        shift = counts.range_bits - segment_bits
+        due = counts.table.where(F.col("range").between(turn.start << shift, (turn.stop << shift) - 1))
+        segments = due.withColumn("segment", F.shiftright("range", shift)).groupBy("segment")
+        return segments.applyInArrow(fill, "segment long, words binary")
+
+    table = held_in_turns(Scratch(counts.table.sparkSession), filled, 1 << segment_bits, COUNT_TURNS)
 
     small = 8 * needed <= max_bytes
     words = np.zeros((1 << segment_bits if small else 0, layout.segment_words), np.uint64)
@@ -159,45 +180,57 @@ def score_texts(docs: DataFrame, model: BloomModel, *, text: str = "text") -> Da
 
 
 def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text: str) -> DataFrame:
-    """Bundles of texts send their distinct n-grams to the segments, and get a byte back for each."""
-    orders = range(1, len(model.means) + 1)
-
-    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        (row,), parts = bundle.to_pylist(), answers.sort_by("range").to_pylist()
-        joined = {order: b"".join(part["heights"] for part in parts if part["order"] == order) for order in orders}
-        probed = {order: np.frombuffer(heights, np.uint8) for order, heights in joined.items()}
-        texts = Ragged.of_texts(_texts_in(row))
-        return pa.table({"number": row["numbers"], "score": model.log10_probabilities(texts, probed)})
-
-    # The row numbers and the bundles hold because they are stored.
-    results = Scratch(docs.sparkSession)
-    rows = results.hold(docs.select(packed(docs), F.monotonically_increasing_id().alias("number")))
-    texts = rows.select("number", F.col("row")[text].cast("string").alias("text"))
-    with Scratch(docs.sparkSession) as scratch, shuffles_freed(docs.sparkSession):
-        bundles = scratch.hold(texts.mapInArrow(_bundled, BUNDLES))
-        answers = union_all([scratch.hold(_answers(bundles, model, segments, turn)) for turn in range(TURNS)])
-        answered = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
-        scores = results.hold(answered.applyInArrow(score, "number long, score double"))
-    return unpacked(rows.join(scores.hint("shuffle_hash"), "number"), {"score": F.col("score")})
-
-
-def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, turn: int) -> DataFrame:
+    """Bundles of rows send their distinct n-grams to the segments, and get a byte back for each.
+
+    A bundle carries its rows whole and compressed, so the texts are shuffled only once.
+    """
+    # A column of another type cannot be restored from its text, so it stays in the row.
+    restored = {text: F.col("text")} if (text, "string") in docs.dtypes else {}
+    rows = docs.select(packed(docs, blank=text if restored else None), top_level(text).cast("string").alias("text"))
+    row_type = rows.schema["row"].dataType
+    rows = rows.withColumn("row", F.col("row").cast(_fit_for_arrow(row_type)))
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    bundled = numbered.mapInArrow(partial(_bundled, BUNDLE_BYTES), "bundle long, rows binary")
+    with Scratch(docs.sparkSession) as scratch:
+        # The bundles' numbers hold because they are stored.
+        bundles, measured = scratch.measure(bundled, last=F.coalesce(F.max("bundle"), F.lit(0)))
+        ask = partial(_answers, bundles, model, segments)
+        answers = held_in_turns(scratch, ask, 1 << model.layout.segment_bits, TURNS)
+        score = partial(_scored, bundles.unionByName(answers, allowMissingColumns=True), model, row_type)
+        scored = held_in_turns(Scratch(docs.sparkSession), score, measured["last"] + 1, TURNS)
+    return unpacked(scored, restored | {"score": F.col("score")})
+
+
+def _scored(answered: DataFrame, model: BloomModel, row_type: StructType, turn: range) -> DataFrame:
+    """The rows of the bundles whose turn it is, with a ``score``. A bundle has no order, so it precedes its answers."""
+
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = (part for batch in parts for part in batch.to_pylist())
+        for _, (bundle, *answers) in groupby(listed, itemgetter("bundle")):
+            rows, probed = _rows_in(bundle), dict.fromkeys(range(1, len(model.means) + 1), np.zeros(0, np.uint8))
+            for order, alike in groupby(answers, itemgetter("order")):
+                probed[order] = np.frombuffer(b"".join(answer["heights"] for answer in alike), np.uint8)
+            scores = model.log10_probabilities(Ragged.of_texts(rows["text"]), probed)
+            yield rows.append_column("score", pa.array(scores))
+
+    due = answered.where(F.col("bundle").between(turn[0], turn[-1]))
+    ordered = due.repartition("bundle").sortWithinPartitions("bundle", "order", "range")
+    schema = StructType().add("row", _fit_for_arrow(row_type), False).add("text", "string").add("score", "double")
+    return ordered.mapInArrow(score, schema).withColumn("row", F.col("row").cast(row_type))
+
+
+def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, turn: range) -> DataFrame:
     """For each ``bundle``, ``order`` and ``range`` of hashes whose turn it is, the n-grams' probed ``heights``."""
-    in_turn = np.arange(1 << model.layout.segment_bits) % TURNS == turn
+    segment_bits = model.layout.segment_bits
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in rows for row in batch.to_pylist()):
-            due = [[] for _ in model.means]
-            for texts in chunks(_texts_in(row)):
-                for parts, (hashes, complete) in zip(due, ngram_hashes(tokens_of(texts), len(due)), strict=True):
-                    parts.append(hashes[np.flatnonzero(complete & in_turn[model.layout.segments(hashes)])])
-            for order, hashes in enumerate(map(np.concatenate, due), start=1):
-                if len(hashes):
-                    asked = by_range(order, *np.unique(hashes, return_counts=True), model.layout.segment_bits)
-                    yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
+            for order, hashes, _ in ngrams_in_turn(_rows_in(row)["text"], len(model.means), turn, segment_bits):
+                asked = by_range(order, hashes, np.zeros(len(hashes), np.uint8), segment_bits)
+                yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
 
     questions = bundles.mapInArrow(ask, f"{PACKED}, bundle long")
-    stored = segments.where(F.col("segment") % TURNS == turn).toDF("range", "packed")
+    stored = segments.where(F.col("segment").between(turn[0], turn[-1])).toDF("range", "packed")
     both = questions.unionByName(stored, allowMissingColumns=True)
     ordered = both.repartition("range").sortWithinPartitions("range", "order")
     return ordered.mapInArrow(partial(answer_questions, model), "bundle long, order int, range long, heights binary")
@@ -226,19 +259,22 @@ def answer_questions(model: BloomModel, rows: Iterator[pa.RecordBatch]) -> Itera
         yield asked.append_column("heights", pa.array(heights, pa.binary()))
 
 
-def _bundled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        numbers = batch["number"].to_numpy()
-        for texts in chunks(batch["text"], BUNDLE_BYTES):
-            own, numbers = np.split(numbers, [len(texts)])
-            data = pa.compress(texts.values, "zstd", asbytes=True)
-            yield pa.record_batch({"bundle": own[:1], "numbers": [own], "lengths": [texts.lengths], "texts": [data]})
+def _fit_for_arrow(row: StructType) -> StructType:
+    """PySpark cannot hand intervals of years or months to Arrow, so they travel as numbers."""
+    return StructType.fromJson(json.loads(re.sub(r'"interval (year to month|year|month)"', '"integer"', row.json())))
+
+
+def _bundled(size: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for numbered in rows_by_text_size(rows, size):
+        own, sink = numbered.drop_columns("number"), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, own.schema, options=options) as stream:
+            stream.write_batch(own)
+        yield pa.record_batch({"bundle": numbered["number"][:1], "rows": [sink.getvalue().to_pybytes()]})
 
 
-def _texts_in(bundle: dict) -> pa.Array:
-    data = pa.decompress(bundle["texts"], sum(bundle["lengths"]), "zstd", asbytes=True)
-    bounds = np.cumsum([0, *bundle["lengths"]], dtype=np.int64)
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+def _rows_in(bundle: dict) -> pa.RecordBatch:
+    return pa.ipc.open_stream(bundle["rows"], options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
 def _weights(counts: NgramCounts) -> list[float]:

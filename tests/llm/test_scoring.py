@@ -2,17 +2,23 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from saltveil.llm import batches
 from saltveil.llm.ngrams import by_range, count_ngrams, unigram_baseline, unpack
 from saltveil.llm.queries import language_model_scores
 from saltveil.llm.scoring import BloomModel, answer_questions, build_model, score_texts
 from tests.llm.corpus import by_id, documents, lower, mixed_texts, prose, sample_rows, words_of
-from tests.support import NO_BROADCAST, data_folder, settings
+from tests.support import NO_BROADCAST, data_folder, plan_of, settings
 
 TRAINING = [*mixed_texts(), *[prose(77, 200)] * 5]
 SCORED = [*mixed_texts()[:-3], prose(77, 200), prose(78, 200), prose(79, 50, "bb")]
@@ -114,6 +120,69 @@ def test_the_questions_of_many_bundles_share_one_probe(counts):
     assert answers["heights"].to_pylist() == [model.probe(part, 2, model.words).tobytes() for part in parts]
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[int]:
+    """The bytes of every table that is written during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        sizes.append(sum(file.stat().st_size for file in Path(urlparse(path).path).glob("*.parquet")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return sizes
+
+
+def test_neither_counting_nor_filling_shuffles_all_ngrams_at_once(spark, written):
+    with patch("saltveil.llm.ngrams.RANGE_BYTES", 100_000):
+        counts = count_ngrams(documents(spark, TRAINING))
+    assert max(written) < 0.6 * sum(written)
+    written.clear()
+    build_model(counts)
+    assert max(written) < 0.6 * sum(written)
+
+
+def test_a_joined_filter_gives_stored_rows_that_need_no_further_shuffle(spark, counts):
+    scored = score_texts(documents(spark, SCORED), build_model(counts, max_bytes=0))
+    assert "Exchange" not in plan_of(scored)
+    assert [row.text for row in by_id(scored)] == SCORED
+
+
+@pytest.mark.parametrize("text", ["text", "TEXT", "doc_id"])
+def test_columns_of_any_type_pass_through_many_bundles(spark, counts, text):
+    others = [
+        "timestamp_micros(doc_id) AS instant",
+        "CAST(timestamp_micros(doc_id) AS timestamp_ntz) AS clock",
+        "CAST(doc_id / 7 AS decimal(38, 20)) AS share",
+        "map(doc_id, array(named_struct('text', text, 'day', DATE '1500-01-01'), NULL)) AS nested",
+        "parse_json(CAST(doc_id AS string)) AS loose",
+        "make_dt_interval(doc_id) AS days",
+        "make_ym_interval(doc_id, 1) AS months",
+        "array(named_struct('months', make_ym_interval(-doc_id))) AS nested_months",
+        "text COLLATE UTF8_LCASE AS caseless",
+    ]
+    docs = documents(spark, SCORED).coalesce(2).selectExpr("*", *others)
+    docs = docs.withColumn("vector", array_to_vector(F.array("doc_id")))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}), patch("saltveil.llm.scoring.BUNDLE_BYTES", 50):
+        joined, whole = (score_texts(docs, build_model(counts, max_bytes=n), text=text) for n in (0, 10**7))
+        assert joined.dtypes == whole.dtypes
+        spelt = [F.col(name).cast("string") for name in whole.columns]
+        assert by_id(joined.select(spelt)) == by_id(whole.select(spelt))
+
+
+@pytest.mark.parametrize("highest", [1, 5000, 2**64 - 1])
+def test_hashes_are_ranked_even_if_only_their_low_bits_differ(highest):
+    hashes = np.tile(np.random.default_rng(0).integers(0, highest, 3000, np.uint64), 2)
+    assert all(map(np.array_equal, batches.ranked(hashes), np.unique(hashes, return_inverse=True)))
+
+
+@pytest.mark.parametrize("most", [1, 256, 2**16, 2**62])
+def test_packing_keeps_any_hash_and_count(most):
+    hashes, times = np.array([0, 1, 2**32, 2**63, 2**64 - 1], np.uint64), np.array([most, 1, 1, most, 1])
+    parts = map(unpack, by_range(1, hashes, times, 3).to_pylist())
+    assert all(map(np.array_equal, map(np.concatenate, zip(*parts, strict=True)), (hashes, times)))
+
+
 def test_word_order_that_was_seen_once_raises_the_score(spark):
     model = build_model(count_ngrams(documents(spark, ["a b c d", *["x y"] * 3])), bits_per_entry=200)
     seen, backwards = (row.score for row in by_id(score_texts(documents(spark, ["a b c d", "d c b a"]), model)))
