@@ -161,10 +161,15 @@ def rows_by_text_size(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
             yield batch[part]
 
 
+def turns_of(keys: int, turns: int) -> list[range]:
+    """``range(keys)`` in up to ``turns`` parts of about equal size."""
+    edges = sorted({keys * turn // turns for turn in range(turns + 1)})
+    return [range(*bounds) for bounds in pairwise(edges)]
+
+
 def held_in_turns(scratch: Scratch, rows_of: Callable[[range], DataFrame], keys: int, turns: int) -> DataFrame:
     """Store the rows for one part of ``range(keys)`` at a time, so that only one turn's shuffle lies on disk."""
-    edges = sorted({keys * turn // turns for turn in range(turns + 1)})
-    parts = [rows_of(range(*bounds)) for bounds in pairwise(edges)]
+    parts = [rows_of(turn) for turn in turns_of(keys, turns)]
     with shuffles_freed(parts[0].sparkSession):
         return union_all([scratch.hold(part) for part in parts])
 

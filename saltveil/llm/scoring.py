@@ -3,7 +3,8 @@
 An n-gram is put into the filter once for each doubling of its count, and its count is read back by probing
 until the first miss (Talbot and Osborne, "Smoothed Bloom Filter Language Models", 2007). A count can come
 out a level too high, but never too low. The filter grows with the corpus and is stored in segments.
-A small one is broadcast, and the n-grams are sent to the segments of a larger one.
+A small one is broadcast. A larger one is probed in turns, each of which broadcasts as many segments as fit
+and sends only the other n-grams to theirs.
 """
 
 import json
@@ -36,9 +37,11 @@ from saltveil.llm.ngrams import (
     ngrams_in_turn,
     rows_by_text_size,
     tokens_of,
+    turns_of,
     unpack,
 )
-from saltveil.plans.scratch import Scratch
+from saltveil.plans.frames import union_all
+from saltveil.plans.scratch import Scratch, shuffles_freed
 
 # An entry sets five bits, all in one 64-bit word, so a probe reads memory once. They are looked up two at a time.
 ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -46,11 +49,12 @@ TWO_BITS = np.bitwise_or.outer(ONE_BIT, ONE_BIT).ravel()
 # A bundle sends a row to each segment, so beyond 2^10 segments they grow in size before they grow in number.
 SEGMENT_BITS = 10
 MOST_SEGMENT_WORDS = 2 << 20
-# The segments are joined in so many turns, since all n-grams at once take more disk than their texts.
+# The segments are probed in so many turns, since all n-grams at once take more disk than their texts.
 TURNS = 4
 # Each level of a probe has a fixed cost, which this many n-grams share while staying in the processor's cache.
 PROBED_AT_ONCE = 1 << 15
 BUNDLE_BYTES = 4 << 20
+ANSWERS = "bundle long, order int, range long, heights binary"
 
 
 @dataclass(frozen=True)
@@ -80,6 +84,7 @@ class BloomModel:
         words: The same in memory if it is small enough to broadcast, and otherwise empty.
         means: For each order, the mean count on each level, which stands for all counts there.
         weights: For each order, the weight of its estimate wherever its context is known.
+        max_bytes: How much of the filter may be broadcast at a time.
     """
 
     layout: Layout
@@ -88,6 +93,7 @@ class BloomModel:
     means: np.ndarray
     weights: list[float]
     smoothed_tokens: float
+    max_bytes: int
 
     def probe(self, hashes: np.ndarray, order: int, words: np.ndarray, first: int = 0) -> np.ndarray:
         """One more than each n-gram's level, or 0 if it is absent. ``words`` are the segments from ``first`` on."""
@@ -131,7 +137,7 @@ def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entr
     """Fill a filter that is as large as the counts need. Tasks set the bits, one segment at a time.
 
     Args:
-        max_bytes: The largest filter to collect and broadcast. A larger one is joined, with the same scores.
+        max_bytes: How much of the filter to collect and broadcast at a time. It changes no score.
         bits_per_entry: 12 gives about one false hit in a hundred probes.
     """
     entries = int((counts.distinct @ np.arange(1, LEVELS + 1)).sum())
@@ -158,12 +164,9 @@ def build_model(counts: NgramCounts, *, max_bytes: int = 64 << 20, bits_per_entr
 
     table = held_in_turns(Scratch(counts.table.sparkSession), filled, 1 << segment_bits, COUNT_TURNS)
 
-    small = 8 * needed <= max_bytes
-    words = np.zeros((1 << segment_bits if small else 0, layout.segment_words), np.uint64)
-    for segment, data in table.toLocalIterator() if small else ():
-        words[segment] = np.frombuffer(data, np.uint64)
+    words = _collected(table, layout, range(1 << segment_bits if 8 * needed <= max_bytes else 0))
     means = np.maximum(counts.occurrences / np.maximum(counts.distinct, 1), np.exp2(np.arange(LEVELS)))
-    return BloomModel(layout, table, words, means, _weights(counts), counts.smoothed_tokens)
+    return BloomModel(layout, table, words, means, _weights(counts), counts.smoothed_tokens, max_bytes)
 
 
 def score_texts(docs: DataFrame, model: BloomModel, *, text: str = "text") -> DataFrame:
@@ -179,8 +182,17 @@ def score_texts(docs: DataFrame, model: BloomModel, *, text: str = "text") -> Da
     return docs.withColumn("score", score)
 
 
+def _collected(segments: DataFrame, layout: Layout, wanted: range) -> np.ndarray:
+    """The words of consecutive segments. One without entries may not be stored."""
+    words = np.zeros((len(wanted), layout.segment_words), np.uint64)
+    if wanted:
+        for segment, data in segments.where(F.col("segment").between(wanted[0], wanted[-1])).toLocalIterator():
+            words[segment - wanted.start] = np.frombuffer(data, np.uint64)
+    return words
+
+
 def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text: str) -> DataFrame:
-    """Bundles of rows send their distinct n-grams to the segments, and get a byte back for each.
+    """Bundles of rows get a byte from the segments for each of their distinct n-grams.
 
     A bundle carries its rows whole and compressed, so the texts are shuffled only once.
     """
@@ -194,8 +206,8 @@ def _score_by_join(docs: DataFrame, model: BloomModel, segments: DataFrame, text
     with Scratch(docs.sparkSession) as scratch:
         # The bundles' numbers hold because they are stored.
         bundles, measured = scratch.measure(bundled, last=F.coalesce(F.max("bundle"), F.lit(0)))
-        ask = partial(_answers, bundles, model, segments)
-        answers = held_in_turns(scratch, ask, 1 << model.layout.segment_bits, TURNS)
+        turns = turns_of(1 << model.layout.segment_bits, TURNS)
+        answers = union_all([_answers(bundles, model, segments, turn, scratch) for turn in turns])
         score = partial(_scored, bundles.unionByName(answers, allowMissingColumns=True), model, row_type)
         scored = held_in_turns(Scratch(docs.sparkSession), score, measured["last"] + 1, TURNS)
     return unpacked(scored, restored | {"score": F.col("score")})
@@ -219,27 +231,56 @@ def _scored(answered: DataFrame, model: BloomModel, row_type: StructType, turn:
     return ordered.mapInArrow(score, schema).withColumn("row", F.col("row").cast(row_type))
 
 
-def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, turn: range) -> DataFrame:
-    """For each ``bundle``, ``order`` and ``range`` of hashes whose turn it is, the n-grams' probed ``heights``."""
-    segment_bits = model.layout.segment_bits
+def _answers(bundles: DataFrame, model: BloomModel, segments: DataFrame, turn: range, scratch: Scratch) -> DataFrame:
+    """For each ``bundle`` and ``order``, the stored ``heights`` of the turn's n-grams from a ``range`` of hashes on.
+
+    The turn's first segments are broadcast and probed where the texts lie. Those that do not fit are joined.
+    """
+    spark, layout = bundles.sparkSession, model.layout
+    fitting = int(min(len(turn), max(0, model.max_bytes) // (8 * layout.segment_words)))
+    local, joined = turn[:fitting], turn[fitting:]
+    shared = spark.sparkContext.broadcast(_collected(segments, layout, local))
+
+    def answered_or_asked(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        for order, hashes, _ in ngrams_in_turn(texts, len(model.means), turn, layout.segment_bits):
+            here, away = np.split(hashes, [np.searchsorted(layout.segments(hashes), local.stop)])
+            if len(here):
+                parts = np.split(here, range(PROBED_AT_ONCE, len(here), PROBED_AT_ONCE))
+                heights = b"".join(model.probe(part, order, shared.value, local.start) for part in parts)
+                answer = {"order": np.int32([order]), "range": [local.start], "size": [len(here)], "packed": [heights]}
+                yield pa.record_batch(answer)
+            if len(away):
+                yield by_range(order, away, np.zeros(len(away), np.uint8), layout.segment_bits)
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in rows for row in batch.to_pylist()):
-            for order, hashes, _ in ngrams_in_turn(_rows_in(row)["text"], len(model.means), turn, segment_bits):
-                asked = by_range(order, hashes, np.zeros(len(hashes), np.uint8), segment_bits)
-                yield asked.append_column("bundle", pa.array([row["bundle"]] * len(asked), pa.int64()))
-
-    questions = bundles.mapInArrow(ask, f"{PACKED}, bundle long")
-    stored = segments.where(F.col("segment").between(turn[0], turn[-1])).toDF("range", "packed")
-    both = questions.unionByName(stored, allowMissingColumns=True)
-    ordered = both.repartition("range").sortWithinPartitions("range", "order")
-    return ordered.mapInArrow(partial(answer_questions, model), "bundle long, order int, range long, heights binary")
-
-
-def answer_questions(model: BloomModel, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in answered_or_asked(_rows_in(row)["text"]):
+                yield part.append_column("bundle", pa.array([row["bundle"]] * len(part), pa.int64()))
+
+    asked = bundles.mapInArrow(ask, f"{PACKED}, bundle long")
+    if joined:
+        stored = segments.where(F.col("segment").between(joined[0], joined[-1])).toDF("range", "packed")
+        # Ready answers ride along, spread by their bundles, so that the texts are hashed only once in a turn.
+        lane = F.when(F.col("range") < joined.start, F.col("bundle"))
+        both = asked.unionByName(stored, allowMissingColumns=True)
+        ordered = both.repartition("range", lane).sortWithinPartitions("range", "order")
+        answers = ordered.mapInArrow(partial(answer_questions, model, answered=local), ANSWERS)
+    else:
+        answers = asked.select("bundle", "order", "range", F.col("packed").alias("heights"))
+    try:
+        with shuffles_freed(spark):
+            return scratch.hold(answers)
+    finally:
+        shared.destroy()
+
+
+def answer_questions(
+    model: BloomModel, rows: Iterator[pa.RecordBatch], answered: range = range(0)
+) -> Iterator[pa.RecordBatch]:
     """Probe each segment for the questions that follow it, those of many bundles at once.
 
     A segment has no order, so it sorts before the questions to it. One without entries may be missing.
+    Rows of the ``answered`` ranges hold their heights already.
     """
     segment, words = None, None
     for batch in rows:
@@ -248,6 +289,8 @@ def answer_questions(model: BloomModel, rows: Iterator[pa.RecordBatch]) -> Itera
             alike = list(group)
             if order is None:
                 segment, words = number, np.frombuffer(alike[0]["packed"], np.uint64)[None]
+            elif number in answered:
+                heights += [row["packed"] for row in alike]
             elif number == segment:
                 sizes = np.array([row["size"] for row in alike])
                 for part in slices_of(sizes, PROBED_AT_ONCE):

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -148,6 +149,36 @@ def test_a_joined_filter_gives_stored_rows_that_need_no_further_shuffle(spark, c
     assert [row.text for row in by_id(scored)] == SCORED
 
 
+def test_no_ngram_is_shuffled_to_a_filter_that_can_be_broadcast_in_turns(spark, counts):
+    docs, whole = documents(spark, SCORED), build_model(counts)
+    model = build_model(counts, max_bytes=whole.words.nbytes // 2)
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        scored = score_texts(docs, model)
+    plans = [plan_of(call.args[0]._df) for call in write.call_args_list]
+    assert plans and not any("hashpartitioning(range" in plan for plan in plans)
+    assert by_id(scored) == by_id(score_texts(docs, whole))
+
+
+@pytest.mark.parametrize("segments", [1, 3])
+def test_a_large_filter_is_broadcast_one_bounded_part_at_a_time_and_joined_for_the_rest(spark, segments):
+    with patch("saltveil.llm.ngrams.RANGE_BYTES", 10_000):
+        counts = count_ngrams(documents(spark, TRAINING))
+    docs, whole = documents(spark, SCORED), build_model(counts)
+    limit, sizes, files, broadcast = whole.words[:segments].nbytes, [], [], SparkContext.broadcast
+
+    def recorded(context: SparkContext, words: np.ndarray):
+        assert not any(file.exists() for file in files)
+        shared = broadcast(context, words)
+        sizes.append(words.nbytes)
+        files.append(Path(shared._path))
+        return shared
+
+    with patch.object(SparkContext, "broadcast", recorded):
+        scored = score_texts(docs, build_model(counts, max_bytes=limit))
+    assert set(sizes) == {limit} and limit < sum(sizes) < whole.words.nbytes
+    assert by_id(scored) == by_id(score_texts(docs, whole))
+
+
 @pytest.mark.parametrize("text", ["text", "TEXT", "doc_id"])
 def test_columns_of_any_type_pass_through_many_bundles(spark, counts, text):
     others = [
