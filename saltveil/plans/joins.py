@@ -33,13 +33,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(*tables: DataFrame) -> int | None:
+def partitions_for(*tables: DataFrame, counted: int = 0) -> int | None:
     """How many partitions a shuffle of these stored tables needs, or ``None`` if one task could hold them.
 
     The rows are counted. Spark goes by compressed bytes, which can be a hundredth of the size in memory.
+    ``counted`` adds the rows of further tables whose size is already known.
     """
-    rows = union_all(table.select(F.lit(1)) for table in tables).count()
-    return max(ceil(rows / ROWS_PER_TASK), shuffle_partitions(tables[0])) if rows > ROWS_PER_TASK else None
+    return partitions_given(tables[0], counted + union_all(table.select(F.lit(1)) for table in tables).count())
+
+
+def partitions_given(rows: DataFrame, count: int) -> int | None:
+    """Like ``partitions_for``, for a shuffle whose number of rows is known."""
+    return max(ceil(count / ROWS_PER_TASK), shuffle_partitions(rows)) if count > ROWS_PER_TASK else None
 
 
 def partitioned(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:

@@ -32,6 +32,7 @@ from saltveil.plans.joins import (
     narrowed_to,
     partitioned,
     partitions_for,
+    partitions_given,
 )
 from saltveil.sources.filesystem import FreshFolder, Location, write_parquet
 
@@ -80,17 +81,17 @@ class Snapshot:
         if not stored.changes:
             return rows
         columns = [top_level(name) for name in stored.schema.names]
-        changes = self._change_sets(table)
+        changes, changed = self._change_sets(table), self._count_parts(table, stored.changes)
+        partitions = partitions_given(changes, changed)
         # A few changes should not cost a shuffle of a large table.
-        partitions = partitions_for(changes) and partitions_for(rows, changes)
+        if partitions:
+            partitions = partitions_given(rows, changed + self._count_parts(table, stored.parts))
         unchanged = join_sized(rows, changes, stored.key, "left_anti", partitions).select(*columns)
         return unchanged.union(self._latest_changes(table).where("NOT _deleted").select(*columns))
 
-    def unresolved(self, table: str) -> list[DataFrame]:
-        """What ``read`` has to go through: the table's rows before any change, and its changes."""
-        stored = self.tables[table]
-        rows = self._read_parts(table, stored.parts)
-        return [rows, self._change_sets(table)] if stored.changes else [rows]
+    def unresolved(self, table: str) -> int:
+        """How many rows ``read`` has to go through: the table's rows before any change, and its changes."""
+        return self._count_parts(table, sorted(self.in_use(table)))
 
     def absent(self, table: str, rows: DataFrame, key: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold: all, if there is no such table.
@@ -116,10 +117,10 @@ class Snapshot:
         return self.zone.spark.read.schema(schema).parquet(*[str(self.zone.root / table / c) for c in stored.changes])
 
     def _latest_changes(self, table: str) -> DataFrame:
-        changes, key = self._change_sets(table), self.tables[table].key
-        if len(self.tables[table].changes) == 1:
+        changes, key, sets = self._change_sets(table), self.tables[table].key, self.tables[table].changes
+        if len(sets) == 1:
             return changes
-        changes = partitioned(changes, key, partitions_for(changes))
+        changes = partitioned(changes, key, partitions_given(changes, self._count_parts(table, sets)))
         latest = F.max_by(F.struct(*[top_level(name) for name in changes.columns if name not in key]), "_turn")
         return changes.groupBy(*map(top_level, key)).agg(latest.alias("_row")).select(*map(top_level, key), "_row.*")
 
@@ -129,6 +130,12 @@ class Snapshot:
             return literal_frame(self.zone.spark, [], schema)
         return self.zone.spark.read.schema(schema).parquet(*[str(self.zone.root / table / part) for part in parts])
 
+    def _count_parts(self, table: str, parts: Sequence[str]) -> int:
+        """The rows in parts or change sets. Those that this run wrote were counted on the way and need no scan."""
+        written = self.zone.rows_written
+        others = [part for part in parts if part not in written]
+        return sum(written.get(part, 0) for part in parts) + (self._read_parts(table, others).count() if others else 0)
+
 
 class Draft(Snapshot):
     """The next version of a zone. It reads its own writes, and nobody else does before ``commit``.
@@ -154,19 +161,30 @@ class Draft(Snapshot):
         before = set(self.base.tables[table].parts) if table in self.base else set()
         return self._read_parts(table, [part for part in self.tables[table].parts if part not in before])
 
-    def upsert(self, table: str, keys: DataFrame, rows: DataFrame) -> int:
+    def upsert(self, table: str, keys: DataFrame, rows: DataFrame, deleted: str | None = None) -> int:
         """In a table with one row per key, give the distinct ``keys`` the ``rows``, and delete those without one.
 
         This writes a row per key, whatever the size of the table. Both inputs should be stored tables.
+
+        A caller that knows which keys to delete can spare the join that finds them: ``rows`` then has
+        every key, and ``deleted`` names a further column that is true for those and false for the others.
         """
+        present = rows.where(~top_level(deleted)).drop(deleted) if deleted else rows
         if not self.in_use(table):
-            return self.append(table, rows)
+            return self.append(table, present)
         stored, key = self.tables[table], tuple(keys.columns)
         if stored.changes and stored.key != key:
             raise StorageError(f"{table} is being changed by {stored.key}, not by {key}")
-        present = self._aligned(table, rows).withColumn("_deleted", F.lit(False))
-        deleted = join_sized(keys, rows, key, "left_anti", partitions_for(keys)).withColumn("_deleted", F.lit(True))
-        written = self._add_changes(table, key, present.unionByName(deleted, allowMissingColumns=True), stored.changes)
+        present = self._aligned(table, present)
+        if deleted:
+            # Nothing of a deleted row is stored but its key.
+            values = {c: F.when(~top_level(deleted), top_level(c)) for c in present.columns if c not in key}
+            marked = rows.withColumns(values).withColumnRenamed(deleted, "_deleted")
+            changes = marked.select(*map(top_level, present.columns), "_deleted")
+        else:
+            gone = join_sized(keys, rows, key, "left_anti", partitions_for(keys)).withColumn("_deleted", F.lit(True))
+            changes = present.withColumn("_deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+        written = self._add_changes(table, key, changes, stored.changes)
         if len(self.tables[table].changes) > MOST_CHANGE_SETS:
             self.compact(table)
         return written
@@ -252,6 +270,7 @@ class Draft(Snapshot):
         """Write rows to a new folder, which stays only if there are any."""
         folder = self.zone.new_folder(table)
         written = write_parquet(rows, folder, {"written": F.count("*")})["written"]
+        self.zone.rows_written[folder.name] = written
         if not written:
             folder.remove()
         return written, [folder.name] if written else []
@@ -295,11 +314,12 @@ class Draft(Snapshot):
 
 
 class Zone:
-    """A location that holds versioned tables."""
+    """A location that holds versioned tables. ``rows_written`` has the rows of each folder that this run wrote."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.rows_written: dict[str, int] = {}
         self._made: dict[str, FreshFolder] = {}
 
     def exists(self) -> bool:

@@ -1,5 +1,7 @@
 """Streams that keep revenue totals current."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,13 +61,13 @@ def start_order_totals(zone: Zone, arrivals: Arrivals, products: DataFrame) -> S
     def apply(batch: DataFrame, draft: Draft) -> None:
         with Scratch(zone.spark) as scratch:
             totals = scratch.hold(_updated_totals(batch, draft, products))
-            keys = totals.select("order_id")
-            complete = totals.where("is_order").drop("is_order")
-            early = totals.where("NOT is_order").select("order_id", "lines", "order_value")
+            # An order never leaves the totals, and its lines stop waiting when it arrives.
+            complete = totals.where("is_order").drop("is_order", "waited").withColumn("gone", F.lit(False))
+            early = totals.where("waited OR NOT is_order").select("order_id", "lines", "order_value", "is_order")
             concurrently(
                 zone.spark,
-                lambda: draft.upsert(ORDER_TOTALS, keys, complete),
-                lambda: draft.upsert(EARLY_LINES, keys, early),
+                lambda: draft.upsert(ORDER_TOTALS, complete.select("order_id"), complete, deleted="gone"),
+                lambda: draft.upsert(EARLY_LINES, early.select("order_id"), early, deleted="is_order"),
             )
 
     both = orders.unionByName(lines, allowMissingColumns=True)
@@ -73,24 +75,29 @@ def start_order_totals(zone: Zone, arrivals: Arrivals, products: DataFrame) -> S
 
 
 def _updated_totals(batch: DataFrame, draft: Draft, products: DataFrame) -> DataFrame:
-    """What is known about each order that the batch touches: its stored state plus its new rows."""
+    """What is known about each order that the batch touches: its stored state plus its new rows.
+
+    ``waited`` says whether the order had lines waiting for it before this batch.
+    """
     tables = [table for table in (ORDER_TOTALS, EARLY_LINES) if table in draft]
-    state = [rows for table in tables for rows in draft.unresolved(table)]
-    partitions = partitions_for(batch) and partitions_for(batch, products, *state)
+    partitions = partitions_for(batch) and partitions_for(batch, products, counted=sum(map(draft.unresolved, tables)))
 
     new_lines = _priced(batch.where("NOT is_order").select(*ORDER_ITEMS.columns), products, partitions=partitions)
-    facts = batch.where("is_order").select("order_id", *ORDER_HEADER, "is_order", F.lit(0).alias("lines"))
-    line_facts = new_lines.selectExpr(*ORDER_ITEMS.key, "false AS is_order", "1 AS lines", "value AS order_value")
-    facts = facts.unionByName(line_facts, allowMissingColumns=True).withColumn("touched", F.lit(True))
-
-    for table in tables:
-        stored = draft.read(table).withColumn("is_order", F.lit(table == ORDER_TOTALS))
+    facts = batch.where("is_order").select("order_id", *ORDER_HEADER, F.lit(0).alias("lines"))
+    line_facts = new_lines.selectExpr(*ORDER_ITEMS.key, "1 AS lines", "value AS order_value")
+    facts = facts.unionByName(line_facts, allowMissingColumns=True)
+    facts = facts.withColumns({"touched": F.lit(True), "waited": F.lit(False)})
+
+    if tables:
+        state = [draft.read(table).withColumn("waited", F.lit(table == EARLY_LINES)) for table in tables]
+        stored = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), state)
         facts = facts.unionByName(_narrowed(stored, batch, "order_id", partitions), allowMissingColumns=True)
 
     merges = [
-        *[F.max(column).alias(column) for column in (*ORDER_HEADER, "is_order", "touched")],
+        *[F.max(column).alias(column) for column in (*ORDER_HEADER, "touched", "waited")],
         F.sum("lines").alias("lines"),
         total("order_value").alias("order_value"),
     ]
     totals = merge_groups(facts, ["order_id"], merges, spread_by=["product_id"], skew_from=batch, partitions=partitions)
-    return totals.where("touched").drop("touched")
+    # The stream admits no order without a status, so only lines on their own have none.
+    return totals.where("touched").drop("touched").withColumn("is_order", F.col("status").isNotNull())

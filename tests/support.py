@@ -5,13 +5,13 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ProcessPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from saltveil import build_session
 
@@ -87,6 +87,29 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def evaluated(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """The DataFrames that the block counts, collects or writes, each as often as it does."""
+    frames, frame_type = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def recorded(target, *args, **options):
+            frames.append(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *args, **options)
+
+        return recorded
+
+    with ExitStack() as patches:
+        for owner, action in [(frame_type, "count"), (frame_type, "collect"), (DataFrameWriter, "parquet")]:
+            patches.enter_context(patch.object(owner, action, recording(getattr(owner, action))))
+        yield frames
+
+
+def reading(frames: Iterable[DataFrame], folder: str) -> list[DataFrame]:
+    """Those DataFrames that read a file under a folder of this name."""
+    return [rows for rows in frames if any(f"/{folder}/" in file for file in rows.inputFiles())]
+
+
 def recomputed(queries: Sequence[Callable[[SparkSession, str], DataFrame]], folder: str, scratch: Path) -> list[tuple]:
     """Each query's rows, and its rows again after the loss of all shuffle files and cached blocks.
 

@@ -149,6 +149,41 @@ def test_lines_count_whether_they_come_before_or_after_their_order(shop, zone, a
     assert_rows(zone.read(totals.EARLY_LINES), [(77, 1, Decimal("4.50"))])
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_a_batch_stores_only_the_totals_that_it_changes(shop, zone, arrivals, deliver, monkeypatch, rows_per_task):
+    def run():
+        totals.start_order_totals(zone, replace(arrivals, files_per_batch=9), shop.products).awaitTermination()
+
+    def written(table):
+        return zone.spark.read.parquet(str(zone.root / table), recursiveFileLookup=True).select("order_id")
+
+    monkeypatch.setattr("saltveil.plans.joins.ROWS_PER_TASK", rows_per_task)
+    first, second, _, fourth = SMALL_SHOP["orders"][:4]
+    deliver(ORDERS, first)
+    deliver(ORDER_ITEMS, (4, 2, 1), (4, 2, 1))
+    run()
+    deliver(ORDERS, second, fourth, fourth)
+    deliver(ORDER_ITEMS, (77, 1, 1), (1, 99, 1))
+    run()
+    deliver(ORDERS)
+    run()
+
+    stored = zone.read(totals.ORDER_TOTALS).select("order_id", "lines", "order_value")
+    assert_rows(stored, [(1, 0, None), (2, 0, None), (4, 2, Decimal(70))])
+    assert_rows(zone.read(totals.EARLY_LINES), [(77, 1, Decimal("4.50"))])
+    assert_rows(written(totals.ORDER_TOTALS), [(1,), (2,), (4,)])
+    assert_rows(written(totals.EARLY_LINES), [(4,), (4,), (77,)])
+
+
+@pytest.mark.parametrize("column", ["order_id", "status"])
+def test_an_order_without_a_required_value_stops_the_totals(shop, zone, arrivals, deliver, column):
+    order = dict(zip(ORDERS.columns, SMALL_SHOP["orders"][0], strict=True)) | {column: None}
+    deliver(ORDERS, tuple(order.values()))
+    deliver(ORDER_ITEMS, (1, 1, 1))
+    with pytest.raises(StreamingQueryException, match="lack a required value"):
+        totals.start_order_totals(zone, arrivals, shop.products).awaitTermination()
+
+
 def test_a_late_change_does_not_revive_a_deleted_customer(deployment, arrivals, deliver):
     for changes in (
         [customer_change(5, "delete", 1), customer_change(6, "insert", 2, "new@x.test")],

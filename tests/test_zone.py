@@ -10,7 +10,7 @@ from saltveil import Zone
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, evaluated, plan_of, reading
 
 
 def pairs(spark, *rows):
@@ -75,6 +75,31 @@ def test_scattered_upserts_write_only_their_own_rows(spark, zone):
     assert plan_of(after.where("id = 7")).count("EqualTo(id,7)") == 3
 
 
+def test_marked_deletes_equal_those_that_are_searched_for(spark, zone):
+    rows = pairs(spark, (1, None), (2, "gone"), (None, "keyless"), (4, "new"), (5, "gone"))
+    gone, draft = F.col("value").eqNullSafe("gone"), zone.draft()
+    for table in ("searched", "marked"):
+        draft.replace(table, pairs(spark, (1, "old"), (2, "old"), (2, "old"), (3, "old"), (3, "old"), (None, "old")))
+    draft.upsert("searched", rows.select("id"), rows.where(~gone))
+    for table in ("marked", "new"):
+        draft.upsert(table, rows.select("id"), rows.withColumn("gone", gone), deleted="gone")
+    assert_rows(draft.read("marked"), draft.read("searched"))
+    assert_rows(draft.read("new"), rows.where(~gone))
+    assert spark.read.parquet(str(zone.root / "marked"), recursiveFileLookup=True).where(gone).isEmpty()
+
+
+def test_opening_a_changed_table_counts_only_what_another_run_wrote(spark, zone, monkeypatch):
+    monkeypatch.setattr("saltveil.plans.joins.ROWS_PER_TASK", 10)
+    zone.store("a", spark.range(100))
+    zone.update(lambda draft: draft.upsert("a", spark.range(50), spark.range(20)))
+    for reader, scans in [(zone, 0), (Zone(spark, str(zone.root)), 1)]:
+        with evaluated(spark) as frames:
+            rows = reader.read("a")
+        assert [len(reading(frames, folder)) for folder in zone.current().in_use("a")] == [scans, scans]
+        assert reader.current().unresolved("a") == 150
+        assert ", 15), REPARTITION_BY_NUM" in plan_of(rows)
+
+
 @pytest.mark.parametrize("stored", [6, 20_000])
 def test_upserts_and_deletes_add_up_across_compactions_and_merges(spark, zone, stored):
     rng, expected = random.Random(0), dict.fromkeys(range(stored), "old")
