maintain_curated_zone: stop repeating searches and rewrites

Symptom: One upkeep searched for unsafe salts twice, resolved the changed customers three times and rewrote their files twice.
Evidence: On 0.2M customers it read 16.2M rows. Each salt search shuffled 26 MB and each resolve about 14 MB, merged rows were joined to their salts twice, and the search for superseded files read the live ones too.
Fix: Unsafe salts, affected rows and masked changes are computed once and reused. A merge of few keys folds pending changes into its own rewrite, and discarding reads only superseded files. Every verification still runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1325 -> 581 s, shuffle 2.72 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.81 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 2574 -> 1524 s, shuffle 17.26 -> 12.97 GB, spill 0.00 -> 0.00 GB, read 22.13 -> 16.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 972 -> 981 s, shuffle 2.73 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.81 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -86,4 +86,6 @@ def apply_customer_changes(deployment: Deployment, draft: Draft, feed: DataFrame
     with Scratch(draft.zone.spark) as scratch:
         changes = scratch.hold(unapplied)
         present = changes.where(F.col("op") != DELETE_OP)
-        target.apply(draft, changes, curate(present, policy, deployment.salts().salts_for(present)))
+        masked = curate(present, policy, deployment.salts().salts_for(present))
+        # Changing a stored table reads the rows twice, which must not repeat their join with the salts.
+        target.apply(draft, changes, scratch.hold(masked) if draft.in_use(target.table) else masked)

@@ -49,17 +49,22 @@ def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: s
         raise PolicyError(f"a rotation also needs the raw form of: {', '.join(lacking)}")
 
     with Scratch(deployment.spark) as scratch:
-        old, found = scratch.measure(_unsafe_salts(store), salts=F.count("*"))
+        seen = store.zone.current()
+        old, found = scratch.measure(_unsafe_salts(seen, entity), salts=F.count("*"))
         rotated = Scratch(deployment.spark).hold(old.select(entity))
         if not found["salts"]:
             return Rotation(rotated, [])
-        in_use = scratch.hold(store.read().join(rotated, entity, "left_semi").unionByName(old).distinct())
+        in_use = old
+        if REPLACED_SALTS in seen:
+            # An unfinished rotation may have published hashes under its new salts already.
+            in_use = scratch.hold(store.read().join(rotated, entity, "left_semi").unionByName(old).distinct())
+        rows = {name: _affected(draft, name, policy, rotated, scratch) for name, policy in policies.items()}
         for name, policy in policies.items():
-            require_none(_untraceable(name, draft.read(name), raw[name], policy, in_use))
+            require_none(_untraceable(name, rows[name], raw[name], policy, in_use))
 
-        private = replace_unsafe_salts(store)
+        private = replace_unsafe_salts(store, old, seen.version)
         salts = scratch.hold(old.join(private.read(SALTS).withColumnRenamed(SALT, "new_salt"), entity))
-        keys = {name: _rehash(draft, name, raw[name], policy, salts) for name, policy in policies.items()}
+        keys = {name: _rehash(draft, name, rows[name], raw[name], policy, salts) for name, policy in policies.items()}
         draft.commit()
         left = [f for name, ids in keys.items() if ids is not None for f in draft.zone.discard_superseded(name, ids)]
 
@@ -68,24 +73,39 @@ def rotate_salts(deployment: Deployment, raw: Mapping[str, DataFrame], entity: s
     return Rotation(rotated, left)
 
 
-def replace_unsafe_salts(store: SaltStore) -> Snapshot:
-    """The first half of a rotation. It draws nothing while an earlier rotation is unfinished."""
+def replace_unsafe_salts(store: SaltStore, found: DataFrame | None = None, version: int | None = None) -> Snapshot:
+    """The first half of a rotation. It draws nothing while an earlier rotation is unfinished.
+
+    Unsafe salts that were ``found`` in a ``version`` of the store are searched for again only if it has changed.
+    """
     draft = store.zone.draft()
     if REPLACED_SALTS not in draft:
-        if not draft.replace(REPLACED_SALTS, _unsafe_salts(store)):
+        if found is None or version != draft.base.version:
+            found = _unsafe_salts(draft.base, store.entity)
+        if not draft.replace(REPLACED_SALTS, found):
             return draft.base
         unsafe = draft.read(REPLACED_SALTS).select(store.entity)
         draft.merge(SALTS, unsafe, new_salts(unsafe, store.entity))
     return draft.commit()
 
 
-def _unsafe_salts(store: SaltStore) -> DataFrame:
+def _unsafe_salts(stored: Snapshot, entity: str) -> DataFrame:
     """The salts to replace, or those that an unfinished rotation has replaced."""
-    stored = store.zone.current()
     if REPLACED_SALTS in stored:
         return stored.read(REPLACED_SALTS)
-    faulty = salt_faults(stored.read(SALTS), store.entity).where("malformed OR shared")
-    return stored.read(SALTS).join(faulty, store.entity, "left_semi")
+    faulty = salt_faults(stored.read(SALTS), entity).where("malformed OR shared")
+    return stored.read(SALTS).join(faulty, entity, "left_semi")
+
+
+def _id_column(policy: Policy) -> str | None:
+    """The published column that has the id behind all hashes of a row, if there is one."""
+    return policy.shown_as(policy.entity) if len(policy.entities) == 1 else None
+
+
+def _affected(draft: Draft, name: str, policy: Policy, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose hashes may change: those of ``ids``, picked out once, or all if no single column says whose."""
+    key = _id_column(policy)
+    return scratch.hold(draft.read(name, only=ids.toDF(key))) if key else draft.read(name)
 
 
 def _untraceable(name: str, rows: DataFrame, raw: DataFrame, policy: Policy, salts: DataFrame) -> dict[str, DataFrame]:
@@ -104,12 +124,12 @@ def _untraceable(name: str, rows: DataFrame, raw: DataFrame, policy: Policy, sal
     return checks
 
 
-def _rehash(draft: Draft, name: str, raw: DataFrame, policy: Policy, salts: DataFrame) -> DataFrame | None:
-    """Rewrite a table's hashes. If it shows the id behind them, rewrite only those ids' files and return the ids."""
-    rows, key = draft.read(name), policy.shown_as(policy.entity) if len(policy.entities) == 1 else None
+def _rehash(
+    draft: Draft, name: str, rows: DataFrame, raw: DataFrame, policy: Policy, salts: DataFrame
+) -> DataFrame | None:
+    """Renew the hashes in ``rows``. If they show their ids, rewrite only those ids' files and return the ids."""
+    key = _id_column(policy)
     ids = salts.select(top_level(policy.store).alias(key)) if key else None
-    if key:
-        rows = join_lookup(rows, ids, key, "left_semi")
     for output in policy.hashes:
         on = {"hash": output.name} | ({"id": shown} if (shown := policy.shown_as(output.entity)) else {})
         renewal = salted_hash(F.col("value"), F.col("new_salt")).alias("_renewed")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.functions.columns import top_level
-from saltveil.plans.frames import literal_frame
+from saltveil.plans.frames import literal_frame, union_all
 from saltveil.plans.joins import (
     estimated_bytes,
     fits_broadcast,
@@ -73,11 +73,19 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or those that match one of the keys in ``only``, picked before changes are applied."""
+
+        def wanted(rows: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
+            if only is None:
+                return rows
+            matched = join_lookup(rows, only, only.columns, "left_semi", skew_from=skew_from)
+            return matched.select(*map(top_level, rows.columns))
+
         if table not in self:
             raise StorageError(f"{self.zone.root} has no table {table}")
         stored = self.tables[table]
-        rows = self._read_parts(table, stored.parts)
+        rows = wanted(self._read_parts(table, stored.parts))
         if not stored.changes:
             return rows
         columns = [top_level(name) for name in stored.schema.names]
@@ -87,7 +95,8 @@ class Snapshot:
         if partitions:
             partitions = partitions_given(rows, changed + self._count_parts(table, stored.parts))
         unchanged = join_sized(rows, changes, stored.key, "left_anti", partitions).select(*columns)
-        return unchanged.union(self._latest_changes(table).where("NOT _deleted").select(*columns))
+        present = self._latest_changes(table).where("NOT _deleted")
+        return unchanged.union(wanted(present, skew_from=changes).select(*columns))
 
     def unresolved(self, table: str) -> int:
         """How many rows ``read`` has to go through: the table's rows before any change, and its changes."""
@@ -195,15 +204,18 @@ class Draft(Snapshot):
         Unlike ``upsert`` this rewrites the files that hold one of the keys, so that none in use has
         the old rows. ``keys`` is read twice, so it should be a stored table.
         """
-        self._fold_changes(table)
-        if table not in self or not self.tables[table].parts:
+        if not fits_broadcast(keys):
+            self._fold_changes(table)
+        if not self.in_use(table):
             return 0 if rows is None else self.append(table, rows)
-        touched = _files_holding(self.read(table), keys)
-        rewritten = self._rows_without(table, touched, keys)
-        if rows is not None:
-            rewritten = rewritten.unionByName(self._aligned(table, rows))
-        untouched = self._parts_without(table, touched)
-        return self._write(table, self._aligned(table, rewritten), self.tables[table].schema, untouched)
+        stored = self.tables[table]
+        parts, added = stored.parts, [] if rows is None else [self._aligned(table, rows)]
+        if stored.changes:
+            # A few keys can be dropped while the changes are folded in, so that no file is rewritten twice.
+            folded, parts = self._folded(table)
+            added.append(folded.join(keys, keys.columns, "left_anti"))
+        others, untouched = self._split(table, parts, keys)
+        return self._write(table, self._aligned(table, union_all([others, *added])), stored.schema, untouched)
 
     def compact(self, table: str) -> None:
         """Gather the change sets and small files, of which a stream adds some with every batch, in larger files."""
@@ -219,7 +231,7 @@ class Draft(Snapshot):
         small = _files_of(self.read(table).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES).select(_file()))
         if len(small) > 1:
             rows = self._read_parts(table, small).hint("rebalance")
-            self._write(table, rows, self.tables[table].schema, self._parts_without(table, small))
+            self._write(table, rows, stored.schema, self._parts_without(table, self.tables[table].parts, small))
 
     def promote(self, table: str, staged: FreshFolder, schema: StructType) -> None:
         """Replace a table by files that this run staged elsewhere, moving them where it can."""
@@ -277,10 +289,19 @@ class Draft(Snapshot):
 
     def _fold_changes(self, table: str) -> None:
         if table in self and self.tables[table].changes:
-            stored, latest = self.tables[table], self._latest_changes(table)
-            self.tables[table] = StoredTable(stored.schema, stored.parts)
-            present = latest.where("NOT _deleted").drop("_deleted", "_turn")
-            self.merge(table, latest.select(*map(top_level, stored.key)), present)
+            folded, untouched = self._folded(table)
+            self._write(table, self._aligned(table, folded), self.tables[table].schema, untouched)
+
+    def _folded(self, table: str) -> tuple[DataFrame, list[str]]:
+        """The rows that take the place of the change sets and of the files they affect, and the parts that stay."""
+        stored, latest = self.tables[table], self._latest_changes(table)
+        others, untouched = self._split(table, stored.parts, latest.select(*map(top_level, stored.key)))
+        return others.unionByName(latest.where("NOT _deleted").drop("_deleted", "_turn")), untouched
+
+    def _split(self, table: str, parts: Sequence[str], keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The other rows of the files that hold one of ``keys``, and what is left of ``parts`` without these files."""
+        touched = _files_holding(self._read_parts(table, parts), keys) if parts else []
+        return self._rows_without(table, touched, keys), self._parts_without(table, parts, touched)
 
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order. Other columns or types would corrupt or leak."""
@@ -302,10 +323,10 @@ class Draft(Snapshot):
         others = join_lookup(placed, keys, keys.columns, "left_anti", spread_by=["_row"])
         return others.repartitionByRange(*map(top_level, keys.columns), "_row").drop("_row")
 
-    def _parts_without(self, table: str, files: Sequence[str]) -> list[str]:
+    def _parts_without(self, table: str, stored: Sequence[str], files: Sequence[str]) -> list[str]:
         opened = _by_folder(files)
         parts = set()
-        for part in self.tables[table].parts:
+        for part in stored:
             if part in opened:
                 parts.update(f"{part}/{name}" for name in _data_files(self.zone.root / table / part))
             else:
@@ -367,27 +388,22 @@ class Zone:
 
     def superseded(self) -> list[str]:
         """The data that the latest version does not use. It can go once no job or older reader is running."""
-        latest, unused = self.current(), []
+        latest = self.current()
         if not latest.version:
             raise StorageError(f"nothing is committed at {self.root}")
-        for table in set(self.root.names()) - {MANIFESTS}:
-            live = latest.in_use(table)
-            opened = _by_folder(part for part in live if "/" in part)
-            for folder in set((self.root / table).names()) - live:
-                place = self.root / table / folder
-                if folder in opened:
-                    unused += [place / file for file in _data_files(place) - opened[folder]]
-                else:
-                    unused.append(place)
-        return sorted(map(str, unused))
+        return sorted(path for table in set(self.root.names()) - {MANIFESTS} for path in self._unused(table, latest))
+
+    def files_holding(self, table: str, keys: DataFrame, unused_by: Snapshot | None = None) -> list[str]:
+        """The table's files that hold one of ``keys``, in any version or abandoned draft.
 
-    def files_holding(self, table: str, keys: DataFrame) -> list[str]:
-        """The table's files that hold one of ``keys``, in any version or abandoned draft."""
+        With ``unused_by``, the files of that version are left out and not read.
+        """
         folder = self.root / table
-        if not folder.exists():
+        paths = [str(folder)] if unused_by is None else self._unused(table, unused_by)
+        if not paths or not folder.exists():
             return []
         every_file = self.spark.read.schema(keys.schema).option("recursiveFileLookup", "true")
-        return _files_holding(every_file.parquet(str(folder)), keys)
+        return _files_holding(every_file.parquet(*paths), keys)
 
     def discard(self, table: str, version: Snapshot) -> None:
         """Remove the folders that this run wrote for a version of a table, and that are no longer in use."""
@@ -399,16 +415,26 @@ class Zone:
 
         Returns the paths of those that earlier runs wrote, which are not this run's to remove.
         """
-        live, left = self.current().in_use(table), []
-        for folder, names in _by_folder(set(self.files_holding(table, keys)) - live).items():
-            if folder in live:
-                continue
+        left = []
+        for folder, names in _by_folder(self.files_holding(table, keys, unused_by=self.current())).items():
             if folder in self._made:
                 self._made[folder].remove_files(names)
             else:
                 left += [str(self.root / table / folder / name) for name in names]
         return sorted(left)
 
+    def _unused(self, table: str, version: Snapshot) -> list[str]:
+        """The paths of a table's folders and files that a version does not read."""
+        live, unused = version.in_use(table), []
+        opened = _by_folder(part for part in live if "/" in part)
+        for folder in set((self.root / table).names()) - live:
+            place = self.root / table / folder
+            if folder in opened:
+                unused += [place / file for file in _data_files(place) - opened[folder]]
+            else:
+                unused.append(place)
+        return sorted(map(str, unused))
+
 
 def _combined(base: dict, mine: dict, theirs: dict) -> dict:
     """``theirs`` with the entries that ``mine`` has changed or dropped since ``base``."""

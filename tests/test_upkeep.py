@@ -1,8 +1,10 @@
 """Merging, rotating and erasing on one zone. All addresses and salts are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
-from saltveil import Deployment
+from saltveil import Deployment, Policy
 from saltveil.errors import ConstraintViolation
 from saltveil.jobs import erase, rotate, upkeep
 from saltveil.jobs.merge import current_customers, merge_customers
@@ -11,7 +13,7 @@ from saltveil.model.business import PERSON_POLICIES
 from saltveil.model.shop import CUSTOMER_FEED, SALT_KEYS
 from saltveil.plans.frames import literal_frame
 from tests.datasets import customer_change, frame, sha256
-from tests.support import assert_rows, crashing
+from tests.support import assert_rows, crashing, evaluated, plan_of, reading
 
 SALTS = [(1, "a" * 32), (2, "short"), (3, "d" * 32), (4, "d" * 32), (99, "")]
 CHANGES = [
@@ -47,6 +49,41 @@ def test_a_rotation_after_a_merge_changes_only_hashes_or_else_nothing(shop, depl
     assert_current(deployment)
 
 
+def test_a_merge_joins_its_changes_to_the_salts_once(spark, deployment, feed):
+    with evaluated(spark) as frames:
+        merge_customers(deployment, feed)
+    assert max(plan_of(rows).count("/private/salts/") for rows in reading(frames, "salts")) == 1
+
+
+def test_a_rotation_finds_the_unsafe_salts_and_their_rows_once(spark, shop, deployment, feed):
+    (first_write,) = merge_customers(deployment, feed).tables["customers"].parts
+    with patch.object(rotate, "salt_faults", wraps=rotate.salt_faults) as search, evaluated(spark) as frames:
+        rotate.rotate_salts(deployment, {"customers": current_customers(shop.customers, feed)})
+    assert search.call_count == 1
+    # The hashes are read once to pick the rows, and once to rewrite their files.
+    assert sum("email_hash:string" in plan_of(rows) for rows in reading(frames, first_write)) == 2
+    assert_current(deployment)
+
+
+def test_unsafe_salts_are_searched_again_if_the_store_has_changed(spark, deployment):
+    store = deployment.salts()
+    store.adopt(frame(spark, SALT_KEYS, SALTS[:2]))
+    found, version = store.read().where("customer_id = 2"), store.zone.current().version
+    store.adopt(frame(spark, SALT_KEYS, SALTS))
+    assert_rows(rotate.replace_unsafe_salts(store, found, version).read(rotate.REPLACED_SALTS), SALTS[1:])
+
+
+def test_a_rotation_keeps_repeated_rows_and_null_hashes(spark, deployment):
+    logins = [(1, "a@x.test"), (2, "b@x.test"), (2, "b@x.test"), (2, None), (3, ""), (None, "c@x.test")]
+    raw = {"logins": literal_frame(spark, logins, "customer_id long, email string")}
+    deployment.salts().adopt(frame(spark, SALT_KEYS, SALTS))
+    publish(deployment, raw, {"logins": Policy(keep=["customer_id"], hash=["email"], entity="customer_id")})
+    rotate.rotate_salts(deployment, raw)
+    salts = dict(deployment.salts().read().collect())
+    expected = [(key, None if email is None else sha256(email + salts[key])) for key, email in logins if key]
+    assert_rows(deployment.curated.read("logins"), expected)
+
+
 def test_a_rotation_reaches_both_people_in_a_row(spark, deployment):
     rows = literal_frame(spark, [(7, 1, 2), (8, 3, None)], "referral_id long, referrer_id long, referred_id long")
     deployment.salts().adopt(frame(spark, SALT_KEYS, SALTS))

@@ -10,7 +10,7 @@ from saltveil import Zone
 from saltveil.errors import StorageError, WriteConflict
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
-from tests.support import assert_rows, evaluated, plan_of, reading
+from tests.support import NO_BROADCAST, assert_rows, evaluated, plan_of, reading, settings
 
 
 def pairs(spark, *rows):
@@ -117,6 +117,32 @@ def test_upserts_and_deletes_add_up_across_compactions_and_merges(spark, zone, s
     assert_rows(merged.read("a"), [row for row in expected.items() if row[0] >= 3])
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_a_merge_folds_in_changes_and_keeps_null_and_repeated_keys(spark, zone, joins):
+    draft = zone.draft()
+    for keys in ([1, 2, 2, 3, 3, 4, None], [10, 11], [20]):
+        draft.append("a", pairs(spark, *[(key, "old") for key in keys]).coalesce(1))
+    changed = pairs(spark, (1, "changed"), (2, None), (4, "gone"))
+    draft.upsert("a", changed.select("id"), changed.where("id <> 4"))
+    before, merged = rows_on_disk(zone), pairs(spark, (1, "merged"), (10, "merged"), (None, "merged"))
+    with settings(spark, joins):
+        draft.merge("a", merged.select("id"), merged)
+
+    rewritten = [(2, None), (3, "old"), (3, "old"), (None, "old"), (11, "old"), *merged.collect()]
+    assert_rows(draft.commit().read("a"), [*rewritten, (20, "old")])
+    if not joins:
+        assert rows_on_disk(zone) == before + len(rewritten)
+
+
+def test_discarding_reads_no_file_that_is_in_use(spark, zone):
+    zone.store("a", spark.range(0, 4, numPartitions=2))
+    live = zone.update(lambda draft: draft.merge("a", spark.range(1))).read("a")
+    with evaluated(spark) as frames:
+        assert zone.discard_superseded("a", spark.range(4)) == []
+    assert {file for rows in frames for file in rows.inputFiles()}.isdisjoint(live.inputFiles())
+    assert rows_on_disk(zone) == live.count() == 3
+
+
 def test_superseded_data_is_exactly_what_the_latest_version_does_not_read(spark, zone):
     zone.store("dropped", pairs(spark, (1, "x")))
     zone.store("a", spark.range(0, 4, numPartitions=2))
