@@ -12,6 +12,7 @@ from saltveil.jobs.publish import FORBIDDEN_COLUMN, MALFORMED_HASH, audit_masked
 from saltveil.model.shop import SHOP_POLICIES, Shop
 from saltveil.plans.concurrency import concurrently
 from saltveil.plans.frames import literal_frame
+from saltveil.plans.joins import sample_for_joins
 from saltveil.plans.scratch import Scratch
 from saltveil.sources.zone import MANIFESTS, Zone
 
@@ -30,21 +31,27 @@ def validate(shop: Shop, salts: DataFrame | None = None) -> DataFrame:
     spark = shop.customers.sparkSession
     with Scratch(spark) as throwaway:
         raw = throwaway.path("raw")
-        copy = Shop(copy_tables(Zone(spark, raw), shop.tables()).read)
+        copied = copy_tables(Zone(spark, raw), shop.tables())
+        copy, orders = Shop(copied.read), copied.count("orders")
         deployment = Deployment(spark, throwaway.path("private"), throwaway.path("curated"))
 
+        def revenue_answers() -> list:
+            prices = copy.products.select("product_id", "unit_price")
+            sample_for_joins(copy.order_items, {"order_id": copy.orders.select("order_id"), "product_id": prices})
+            return concurrently(
+                spark, lambda: _leader(top_by_revenue(copy, k=1)), lambda: revenue_summary(copy).first()
+            )
+
         def build_and_inspect() -> tuple[int, int, int]:
             if salts is not None:
                 deployment.salts().adopt(salts)
             publish_shop(deployment, raw)
             return inspect_curated(deployment.curated)
 
-        orders, by_orders, by_revenue, revenue, (customers, malformed, forbidden) = concurrently(
+        by_orders, (by_revenue, revenue), (customers, malformed, forbidden) = concurrently(
             spark,
-            copy.orders.count,
             lambda: _leader(top_by_orders(copy, k=1)),
-            lambda: _leader(top_by_revenue(copy, k=1)),
-            lambda: revenue_summary(copy).first(),
+            revenue_answers,
             build_and_inspect,
         )
     report = (orders, by_orders, by_revenue, *revenue, customers, malformed, forbidden, not (malformed or forbidden))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of a table, and cheap when one side is small."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -195,6 +195,26 @@ def hot_keys(rows: DataFrame, digest: Column, partitions: int | None = None) ->
     return found
 
 
+def sample_for_joins(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> None:
+    """Find a table's hot keys in one pass for its coming joins with ``lookups``, which are listed by key column.
+
+    ``hot_keys`` then has its answers, for which each ``join_lookup`` would scan the table on its own.
+    """
+    keys = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    if len(keys) < 2 or fits_broadcast(rows):
+        return
+    all_lanes, digests = LANES_PER_PARTITION * shuffle_partitions(rows), {key: _digest(rows, [key]) for key in keys}
+    sample = rows.select(*[digests[key].alias(key) for key in keys]).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    counts = sample.unpivot([], None, "key", "digest").groupBy("key", "digest").count()
+    share = F.try_divide(F.col("count") * len(keys), counts.agg(F.sum("count")).scalar())
+    hot = counts.select("key", "digest", F.ceil(share * all_lanes).alias("lanes")).where("lanes > 1").collect()
+    if len(_hot_keys_by_plan) >= REMEMBERED_SAMPLES:
+        _hot_keys_by_plan.clear()
+    for key, digest in digests.items():
+        question = (rows.select(digest.alias("digest")).semanticHash(), all_lanes)
+        _hot_keys_by_plan[question] = [(row["digest"], row["lanes"]) for row in hot if row["key"] == key]
+
+
 def flag_known(
     rows: DataFrame,
     parent: DataFrame,

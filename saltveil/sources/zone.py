@@ -98,6 +98,10 @@ class Snapshot:
         present = self._latest_changes(table).where("NOT _deleted")
         return unchanged.union(wanted(present, skew_from=changes).select(*columns))
 
+    def count(self, table: str) -> int:
+        """A table's number of rows. It takes no scan if this run wrote them and no changes lie over them."""
+        return self.read(table).count() if self.tables[table].changes else self.unresolved(table)
+
     def unresolved(self, table: str) -> int:
         """How many rows ``read`` has to go through: the table's rows before any change, and its changes."""
         return self._count_parts(table, sorted(self.in_use(table)))

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltveil.errors import StorageError
+from saltveil.plans import joins
 from saltveil.plans.joins import join_lookup, join_many, narrowed_to
 from saltveil.plans.scratch import Scratch, shared_folder
 from saltveil.queries import masking
-from tests.support import NO_BROADCAST, assert_rows, data_folder, plan_of, settings
+from tests.support import NO_BROADCAST, assert_rows, data_folder, evaluated, plan_of, settings
 
 WIDE_SHUFFLE = {**NO_BROADCAST, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
 
@@ -35,6 +36,20 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed, spread_by):
     assert max(sizes) < sum(sizes) / 10
 
 
+def test_one_sample_finds_the_same_hot_keys_as_one_per_join(spark, skewed, monkeypatch):
+    rows, keys = skewed.selectExpr("key", "IF(id % 5 = 0, 0, id) AS other"), ["key", "other"]
+    # Two samples would differ by chance, so both take every row.
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "_hot_keys_by_plan", {})
+    with settings(spark, WIDE_SHUFFLE):
+        apart = [sorted(joins.hot_keys(rows, joins._digest(rows, [key]))) for key in keys]
+        joins._hot_keys_by_plan.clear()
+        with evaluated(spark) as frames:
+            joins.sample_for_joins(rows, {key: spark.range(1000).toDF(key) for key in keys})
+            together = [sorted(joins.hot_keys(rows, joins._digest(rows, [key]))) for key in keys]
+    assert together == apart and all(apart) and len(frames) == 1
+
+
 def test_keys_that_are_hot_on_either_side_or_both_are_joined_exactly(spark):
     left = spark.range(3000).selectExpr("IF(id < 1000, -1, IF(id < 1400, -3, id)) AS key", "id AS a")
     right = left.selectExpr("IF(key = -1 AND a > 1, -2, key) AS key", "a AS b")

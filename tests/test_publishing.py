@@ -12,7 +12,7 @@ from saltveil.errors import AuditFailed, SchemaDrift, StatementRefused, StorageE
 from saltveil.jobs.analyst import run_statement
 from saltveil.jobs.publish import AUDIT_REPORT, Finding, Release, audit_masked, publish, publish_shop
 from saltveil.jobs.rollout import publish_database, publish_drafts, roll_out
-from saltveil.jobs.validate import inspect_curated
+from saltveil.jobs.validate import inspect_curated, validate
 from saltveil.model.business import INVOICES
 from saltveil.model.catalog import CATALOG_COLUMNS, VIEW_COLUMNS
 from saltveil.model.policy import Output
@@ -23,7 +23,7 @@ from saltveil.sources.exports import read_exports
 from saltveil.sources.extracts import read_evolving, read_extract, read_shop
 from saltveil.sources.zone import Draft
 from tests.datasets import SMALL_SHOP, frame, sha256, write_extracts
-from tests.support import NO_BROADCAST, assert_rows, crashing, data_folder, plan_of, settings
+from tests.support import NO_BROADCAST, assert_rows, crashing, data_folder, evaluated, plan_of, reading, settings
 
 
 def cells_under(folder):
@@ -114,6 +114,26 @@ def test_a_crashed_publish_stays_invisible_and_its_salts_are_reused(spark, shop,
     assert_rows(deployment.salts().read(), salts)
 
 
+def test_validation_samples_the_lines_once_and_takes_the_order_count_from_its_copy(spark, tmp_path):
+    # A repeated order, a repeated line, and lines of an unknown order and of an unknown product.
+    orders = [*SMALL_SHOP["orders"], SMALL_SHOP["orders"][0]]
+    lines = [*SMALL_SHOP["order_items"], (5, 3, 1), (77, 1, 1), (1, 99, 1)]
+    odd = read_shop(spark, write_extracts(tmp_path, SMALL_SHOP | {"orders": orders, "order_items": lines}))
+    with settings(spark, NO_BROADCAST), evaluated(spark) as frames:
+        report = validate(odd)
+    assert_rows(report, [(6, "Ode Farrow", "Pim Valk", 773, 413, 4, 0, 0, True)])
+    # Each is staged and meets both revenue questions. Besides, lines are sampled and orders ranked.
+    assert [len(reading(frames, f"raw/{table}")) for table in ("order_items", "orders")] == [4, 4]
+
+
+def test_validation_reports_on_an_empty_shop_and_stops_at_a_line_without_keys(spark, empty_folder, tmp_path):
+    keyless = write_extracts(tmp_path, SMALL_SHOP | {"order_items": [(None, None, 1)]})
+    with settings(spark, NO_BROADCAST):
+        assert_rows(validate(read_shop(spark, empty_folder)), [(0, None, None, None, None, 0, 0, 0, True)])
+        with pytest.raises(AuditFailed, match="order_items.order_id: missing_value"):
+            validate(read_shop(spark, keyless))
+
+
 def test_validation_notices_a_stray_table_or_a_stray_file(spark, small_folder, shop, deployment):
     publish_shop(deployment, small_folder)
     shop.customers.select("email").write.parquet(str(deployment.curated.root / "customers" / "backup"))

@@ -96,7 +96,7 @@ def test_opening_a_changed_table_counts_only_what_another_run_wrote(spark, zone,
         with evaluated(spark) as frames:
             rows = reader.read("a")
         assert [len(reading(frames, folder)) for folder in zone.current().in_use("a")] == [scans, scans]
-        assert reader.current().unresolved("a") == 150
+        assert (reader.current().unresolved("a"), reader.current().count("a")) == (150, 70)
         assert ", 15), REPARTITION_BY_NUM" in plan_of(rows)
 
 
